@@ -1,0 +1,51 @@
+"""Merging two tables on a key, in ways that hold up when one key has a large share of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmill.sources.scratch import materialize
+
+
+def full_outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A full outer join, put together from the matches and the unmatched rows of each side.
+
+    Adaptive execution never splits a hot key of a full outer join, but does so for either side of an
+    inner join and for the left side of an anti join.
+    """
+    shared = shared_keys(left, right, key)
+    unmatched = [side.join(shared, key, "anti") for side in (left, right)]
+    return left.join(right, key).unionByName(unmatched[0], True).unionByName(unmatched[1], True)
+
+
+def shared_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null keys that both tables have, found by one aggregation of the keys alone."""
+    sides = left.selectExpr(key, "0 AS side").union(right.selectExpr(key, "1 AS side")).where(f"{key} IS NOT NULL")
+    return materialize(sides.groupBy(key).agg(F.expr("min(side) < max(side) AS shared")).where("shared").select(key))
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in `stored`. A null key matches nothing, so its rows always pass.
+
+    Only keys are shuffled to find the overlap. That is small for a usual delivery, in which case it
+    is broadcast and the wide rows never move.
+    """
+    return rows.join(shared_keys(rows, stored, key), key, "anti").select(rows.columns)
+
+
+def compare_groups(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """For each delivered key, how its distinct rows compare with the stored ones.
+
+    `change` is 'inserted' for a new key, 'unchanged' if both sets of rows are the same (null equals
+    null), else 'updated'.
+    """
+    versions = (
+        stored.selectExpr("*", "false AS _delivered")
+        .unionByName(delivered.selectExpr("*", "true AS _delivered"))
+        .groupBy(stored.columns)
+        .agg(F.expr("any(NOT _delivered) AS _was"), F.expr("any(_delivered) AS _is"))
+    )
+    change = """CASE WHEN NOT any(_is) THEN NULL
+                     WHEN NOT any(_was) THEN 'inserted'
+                     WHEN every(_was AND _is) THEN 'unchanged'
+                     ELSE 'updated' END AS change"""
+    return materialize(versions.groupBy(key).agg(F.expr(change)).where("change IS NOT NULL"))
