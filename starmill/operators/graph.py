@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.members import look_up
+from starmill.operators.joins import look_up
 from starmill.sources.scratch import materialize
 
 # The helpers below travel with their tasks, so executors need not have this package installed.

@@ -1,4 +1,4 @@
-"""Dimension members: hash keys, the unknown member, and looking members up."""
+"""Dimension members: their hash keys and the unknown member."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +24,3 @@ def keyed_dimension(members: DataFrame, code: str, key: str) -> DataFrame:
     unknown = [UNKNOWN_CODE if name == code else UNKNOWN if kind == "string" else None for name, kind in members.dtypes]
     everyone = members.unionByName(literal_rows(members.sparkSession, [unknown], members.schema))
     return everyone.select(guid(code).alias(key), "*")
-
-
-def look_up(rows: DataFrame, code: str, pairs: DataFrame, into: str, default: Column) -> DataFrame:
-    """Set column `into` to the value that the two-column table `pairs` has for `code`, else `default`.
-
-    A code that `pairs` lists several times multiplies its rows.
-    """
-    matched = rows.join(pairs.toDF("_code", "_value"), F.col(code) == F.col("_code"), "left")
-    return matched.withColumn(into, F.coalesce("_value", default)).drop("_code", "_value")

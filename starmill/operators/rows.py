@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.sources.literals import literal_rows
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same column names."""
@@ -38,7 +40,27 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column]
     return top_per_key(rows, keys, [*prefer, *ascending(*others)], 1).drop("position")
 
 
+def compare_groups(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """For each delivered key, how its distinct rows compare with the stored ones.
+
+    `change` is 'inserted' for a new key, 'unchanged' if both sets of rows are the same (null equals
+    null), else 'updated'.
+    """
+    versions = (
+        stored.selectExpr("*", "false AS _delivered")
+        .unionByName(delivered.selectExpr("*", "true AS _delivered"))
+        .groupBy(stored.columns)
+        .agg(F.expr("any(NOT _delivered) AS _was"), F.expr("any(_delivered) AS _is"))
+    )
+    change = """CASE WHEN NOT any(_is) THEN NULL
+                     WHEN NOT any(_was) THEN 'inserted'
+                     WHEN every(_was AND _is) THEN 'unchanged'
+                     ELSE 'updated' END AS change"""
+    return versions.groupBy(key).agg(F.expr(change)).where("change IS NOT NULL")
+
+
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """table_name, row_count for each of the tables that has rows, from one aggregation."""
-    named = union_all(rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
-    return named.groupBy("table_name").agg(F.count("*").alias("row_count"))
+    """table_name, row_count for each of the tables, from one aggregation."""
+    ones = union_all(rows.selectExpr(f"'{name}' AS table_name", "1L AS row_count") for name, rows in tables.items())
+    zeros = literal_rows(ones.sparkSession, [(name, 0) for name in tables], ones.schema)
+    return ones.union(zeros).groupBy("table_name").agg(F.sum("row_count").alias("row_count"))

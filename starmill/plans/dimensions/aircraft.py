@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.labels import band, decode, or_unknown
+from starmill.operators.joins import balanced_join, full_outer_join
 from starmill.operators.members import keyed_dimension
-from starmill.operators.merge import full_outer_join
 from starmill.sources.scratch import materialize
 
 # The register's codes for engines and for take-off weight.
@@ -69,7 +69,7 @@ def aircraft_dimension(registry: DataFrame, database: DataFrame, flights: DataFr
     Most listed aircraft never fly, so both sources are narrowed before they are merged.
     """
     flying = materialize(flights.select("tail_number").distinct())
-    merged = merge_aircraft(registry.join(flying, "tail_number", "semi"), database.join(flying, "tail_number", "semi"))
+    merged = merge_aircraft(*[balanced_join(source, flying, "tail_number", "semi") for source in (registry, database)])
     members = merged.select("tail_number", "manufacturer", "model", "year_built", "seat_count", *_classes())
     return keyed_dimension(members, "tail_number", "aircraft_sk")
 

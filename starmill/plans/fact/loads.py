@@ -1,7 +1,8 @@
-"""Loading and repairing the stored fact.
+"""Loading staged flights into the stored fact, and repairing it.
 
 The fact is stored by month. A business key begins with its date, so all reports of a flight fall in
-one month, and every job here reads and rewrites only the months that its input touches.
+one month, and every job here reads and rewrites only the months that its input touches. Flights are
+sifted by their keys first; only those that will be stored are joined with the dimensions.
 """
 
 from typing import Literal
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.checks import not_null, relationship, require
-from starmill.operators.members import look_up, unknown_key
-from starmill.operators.merge import unseen_rows
+from starmill.operators.joins import balanced_join, look_up, unseen_rows
+from starmill.operators.members import unknown_key
 from starmill.operators.rows import first_per_key
 from starmill.plans.dimensions.aircraft import aircraft_dimension
-from starmill.plans.fact.rows import BUSINESS_KEY, YEAR_MONTH
+from starmill.plans.fact.rows import BUSINESS_KEY, YEAR_MONTH, Lookups, fact_rows, identify
 from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Batch, Table, Warehouse
 
@@ -28,62 +29,65 @@ def open_fact(warehouse: Warehouse) -> Table:
     return warehouse.table("core.fact_flights", partition_by=YEAR_MONTH)
 
 
-def append_new_flights(fact: Table, rows: DataFrame, on_null_key: NullKeyPolicy = "keep") -> None:
-    """Append the fact rows whose business key is not stored yet. Stored rows never change.
+def append_new_flights(fact: Table, flights: DataFrame, lookups: Lookups, on_null_key: NullKeyPolicy = "keep") -> None:
+    """Append the flights whose business key is not stored yet. Stored rows never change.
 
     Rows that share a new key are all appended. A null key matches nothing, so with 'keep' its row is
     added by every load that sees it; 'drop' leaves such rows out and 'fail' raises ChecksFailed.
     """
+    flights = identify(flights)
     if on_null_key == "fail":
-        require({"fact_flights": rows}, [not_null("fact_flights", BUSINESS_KEY)])
+        require({"stg_flights": flights}, [not_null("stg_flights", BUSINESS_KEY)])
     elif on_null_key == "drop":
-        rows = rows.where(_KEYED)
+        flights = flights.where(_KEYED)
     elif on_null_key != "keep":
         raise ValueError(f"Unknown policy for null keys: {on_null_key!r}")
     if fact.exists:
-        rows = unseen_rows(rows, fact.read(fact.partitions_of(rows)), BUSINESS_KEY)
-    fact.append(rows)
+        flights = unseen_rows(flights, fact.read(fact.partitions_of(flights)), BUSINESS_KEY)
+    fact.append(fact_rows(flights, *lookups))
 
 
-def append_first_deliveries(fact: Table, rows: DataFrame, batch: Batch | None = None) -> None:
-    """Append the fact rows whose flight came in no earlier delivery, be it stored or among `rows`.
+def append_first_deliveries(fact: Table, flights: DataFrame, lookups: Lookups, batch: Batch | None = None) -> None:
+    """Append the reports whose flight came in no earlier delivery, be it stored or among `flights`.
 
     Only the few keys that were delivered on more than one day are joined back to the wide rows.
     """
-    reports = rows.select(BUSINESS_KEY, "delivered_on")
+    flights = identify(flights)
+    reports = flights.select(BUSINESS_KEY, "delivered_on")
     if fact.exists:
-        reports = reports.union(fact.read(fact.partitions_of(rows)).select(reports.columns))
+        reports = reports.union(fact.read(fact.partitions_of(flights)).select(reports.columns))
     repeated = (
         reports.groupBy(BUSINESS_KEY)
         .agg(F.expr("min(delivered_on) AS first_delivered"), F.expr("max(delivered_on) AS last_delivered"))
-        .where(f"{_KEYED} AND first_delivered < last_delivered")
-        .selectExpr(f"{BUSINESS_KEY} AS repeated_key", "first_delivered")
+        .where("first_delivered < last_delivered")
+        .drop("last_delivered")
     )
-    is_repeat = F.expr(f"{BUSINESS_KEY} = repeated_key AND delivered_on > first_delivered")
-    fact.append(rows.join(materialize(repeated), is_repeat, "anti"), batch)
+    dated = balanced_join(flights, materialize(repeated), BUSINESS_KEY, "left")
+    fact.append(fact_rows(dated.where("(delivered_on > first_delivered) IS NOT TRUE"), *lookups), batch)
 
 
-def upsert_latest(fact: Table, quarantine: Table, rows: DataFrame) -> None:
-    """Merge fact rows so that the table holds the latest delivered report of each flight, once.
+def upsert_latest(fact: Table, quarantine: Table, flights: DataFrame, lookups: Lookups) -> None:
+    """Merge flights so that the fact holds the latest delivered report of each, once.
 
     Rows without a business key go to the quarantine. Neither the order of loads nor repeating one
     changes the fact.
     """
-    keyless = rows.where(f"NOT {_KEYED}")
+    flights = identify(flights)
+    keyless = fact_rows(flights.where(f"NOT {_KEYED}"), *lookups)
     quarantine.append(keyless.exceptAll(quarantine.read()) if quarantine.exists else keyless)
-    reports = rows.where(_KEYED)
+    reports = fact_rows(flights.where(_KEYED), *lookups)
     if fact.exists:
-        reports = reports.unionByName(fact.read(fact.partitions_of(reports)))
+        reports = reports.unionByName(fact.read(fact.partitions_of(flights)))
     fact.replace_partitions(first_per_key(reports, [BUSINESS_KEY], [F.desc("delivered_on")]))
 
 
-def backfill_months(fact: Table, arrived: DataFrame, history: DataFrame) -> list[str]:
-    """Rebuild from the fact rows in `history` each month that a row of `arrived` falls in.
+def backfill_months(fact: Table, arrived: DataFrame, history: DataFrame, lookups: Lookups) -> list[str]:
+    """Rebuild from the flights in `history` each month that one of the `arrived` flights falls in.
 
     Returns the names of the rebuilt partitions.
     """
-    months = fact.partitions_of(arrived)
-    fact.replace_partitions(history.where(fact.partition.isin(months)))
+    months = fact.partitions_of(identify(arrived))
+    fact.replace_partitions(fact_rows(identify(history).where(fact.partition.isin(months)), *lookups))
     return months
 
 
@@ -97,7 +101,7 @@ def rekey_late_aircraft(fact: Table, dimension: Table, registry: DataFrame, data
     waiting = fact.read().where("unmatched_tail IS NOT NULL").withColumnRenamed("unmatched_tail", "tail_number")
     members = materialize(first_per_key(aircraft_dimension(registry, database, waiting), ["tail_number"]))
     keys = members.select("tail_number", "aircraft_sk")
-    changed = waiting.drop("aircraft_sk").join(keys, "tail_number")
+    changed = balanced_join(waiting.drop("aircraft_sk"), keys, "tail_number", "inner")
     if months := fact.partitions_of(changed):
         dimension.append(unseen_rows(members, dimension.read(), "aircraft_sk"))
         rows = look_up(fact.read(months), "unmatched_tail", keys, "aircraft_sk", F.col("aircraft_sk"))

@@ -25,16 +25,16 @@ LOADS_OUT_OF_ORDER = ((None, "2024-03-01"), ("2024-07-01", None), ("2024-03-01",
 def fact_flights(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The whole fact: business key, seven foreign keys, and measures blanked where nothing was flown."""
     fact = open_fact(Warehouse(spark, warehouse_dir))
-    return fact.replace(_fact_rows(spark, source_dir)).read().select(*FACT_COLUMNS)
+    return fact.replace(_star(spark, source_dir)["fact_flights"]).read().select(*FACT_COLUMNS)
 
 
 def fact_incremental_append(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, loads: Sequence[Period] = OVERLAPPING_LOADS
 ) -> DataFrame:
     """The fact after successive loads that append only new flights, with the load that added each row."""
-    fact, rows = open_fact(Warehouse(spark, warehouse_dir)), _fact_rows(spark, source_dir)
+    star, fact = _star(spark, source_dir), open_fact(Warehouse(spark, warehouse_dir))
     for run_no, period in enumerate(loads, start=1):
-        append_new_flights(fact, _delivered_in(rows, period).withColumn("run_no", F.lit(run_no)))
+        append_new_flights(fact, _delivered_in(star, period).withColumn("run_no", F.lit(run_no)), star.lookups)
     return fact.read().select(*FACT_COLUMNS, "run_no")
 
 
@@ -42,10 +42,10 @@ def fact_upsert_latest(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, loads: Sequence[Period] = LOADS_OUT_OF_ORDER
 ) -> DataFrame:
     """The fact after merging successive loads, holding the latest report of each flight once."""
-    warehouse, rows = Warehouse(spark, warehouse_dir), _fact_rows(spark, source_dir)
+    star, warehouse = _star(spark, source_dir), Warehouse(spark, warehouse_dir)
     fact, quarantine = open_fact(warehouse), warehouse.table("quarantine.keyless_flights")
     for period in loads:
-        upsert_latest(fact, quarantine, _delivered_in(rows, period))
+        upsert_latest(fact, quarantine, _delivered_in(star, period), star.lookups)
     return fact.read().select(*FACT_COLUMNS, "delivered_on")
 
 
@@ -53,9 +53,9 @@ def fact_month_backfill(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, new_from: str = "2024-09-01"
 ) -> DataFrame:
     """Each month of the stored fact before and after rebuilding those that new deliveries touch."""
-    fact, rows = open_fact(Warehouse(spark, warehouse_dir)), _fact_rows(spark, source_dir)
-    before = fact.replace(_delivered_in(rows, (None, new_from))).read()
-    rebuilt = backfill_months(fact, arrived=_delivered_in(rows, (new_from, None)), history=rows)
+    star, fact = _star(spark, source_dir), open_fact(Warehouse(spark, warehouse_dir))
+    before = fact.replace(star.derive("fact_flights", stg_flights=_delivered_in(star, (None, new_from)))).read()
+    rebuilt = backfill_months(fact, _delivered_in(star, (new_from, None)), star["stg_flights"], star.lookups)
     days = (
         before.selectExpr("date_sk", "false AS final", "NULL AS arrival_delay")
         .union(fact.read().selectExpr("date_sk", "true", "arrival_delay"))
@@ -84,11 +84,12 @@ def fact_quarantine(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     return publish_sound_rows(star, Warehouse(spark, warehouse_dir)).select(BUSINESS_KEY, "faults")
 
 
-def _fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Star.from_folder(spark, source_dir).pin("dim_aircraft")["fact_flights"]
+def _star(spark: SparkSession, source_dir: str) -> Star:
+    return Star.from_folder(spark, source_dir).pin("dim_aircraft")
 
 
-def _delivered_in(rows: DataFrame, period: Period) -> DataFrame:
+def _delivered_in(star: Star, period: Period) -> DataFrame:
     start, end = period
-    rows = rows.where(F.col("delivered_on") >= start) if start else rows
-    return rows.where(F.col("delivered_on") < end) if end else rows
+    flights = star["stg_flights"]
+    flights = flights.where(F.col("delivered_on") >= start) if start else flights
+    return flights.where(F.col("delivered_on") < end) if end else flights

@@ -1,13 +1,15 @@
 """Fact rows from staged flights."""
 
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import composite_key, date_key, guid, time_key
 from starmill.functions.numbers import MINUTES
-from starmill.operators.members import look_up, unknown_key
+from starmill.operators.joins import look_up
+from starmill.operators.members import unknown_key
 from starmill.plans.dimensions.codes import reason_key
 
 BUSINESS_KEY = "flight_business_key"
@@ -38,6 +40,9 @@ FACT_COLUMNS = (
     "is_diverted",
 )
 
+# Columns that say when a report was delivered and which load took it.
+LOAD_COLUMNS = ("delivered_on", "run_no")
+
 # A flight counts as late from this delay on.
 LATE_MINUTES = 15
 
@@ -47,6 +52,13 @@ COMPLETED = f"{DEPARTED} AND is_diverted IS DISTINCT FROM 1"
 YEAR_MONTH = "int(date_sk div 100)"
 
 
+class Lookups(NamedTuple):
+    """The two dimensions in which the fact looks its keys up."""
+
+    airports: DataFrame
+    aircraft: DataFrame
+
+
 def identify(flights: DataFrame) -> DataFrame:
     """Add date_sk, time_sk and the business key, which says which scheduled flight a report is about."""
     return flights.withColumns(_identifying_columns())
@@ -61,26 +73,27 @@ def blank_measures(flights: DataFrame) -> DataFrame:
 
 
 def fact_rows(flights: DataFrame, airports: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """`FACT_COLUMNS`, `delivered_on` if the flights have it, and `unmatched_tail`.
+    """`FACT_COLUMNS`, those of the `LOAD_COLUMNS` that the staged flights have, and `unmatched_tail`.
 
     Airports and aircraft that their dimensions lack get the unknown member, and `unmatched_tail`
     keeps such a tail so that the key can be put right later. A member that a dimension holds twice
     multiplies its flights, which is why the build checks those two dimensions first. Airline and
     cancellation keys are hashed without a lookup, so an unlisted airline shows up as an orphan.
 
-    Given stored dimensions under the broadcast threshold, the flights are not shuffled.
+    The flights are shuffled only if a dimension is too large to broadcast. Aircraft are the likelier
+    one, so they are looked up first, while the rows are still narrow.
     """
     unknown = unknown_key()
     airport_keys = airports.select("airport_code", "airport_sk")
     airline_key = F.coalesce(guid("airline_code"), unknown)
-    rows = blank_measures(identify(flights))
-    rows = look_up(rows, "airline_code", _usual_airline_keys(flights.sparkSession), "airline_sk", airline_key)
+    rows = look_up(flights, "tail_number", aircraft.select("tail_number", "aircraft_sk"), "aircraft_sk", unknown)
     rows = look_up(rows, "origin_airport_code", airport_keys, "origin_airport_sk", unknown)
     rows = look_up(rows, "dest_airport_code", airport_keys, "dest_airport_sk", unknown)
-    rows = look_up(rows, "tail_number", aircraft.select("tail_number", "aircraft_sk"), "aircraft_sk", unknown)
-    return rows.withColumn("cancel_reason_sk", reason_key("cancellation_reason_code")).select(
+    rows = look_up(rows, "airline_code", _usual_airline_keys(flights.sparkSession), "airline_sk", airline_key)
+    rows = blank_measures(identify(rows)).withColumn("cancel_reason_sk", reason_key("cancellation_reason_code"))
+    return rows.select(
         *FACT_COLUMNS,
-        *(["delivered_on"] if "delivered_on" in flights.columns else []),
+        *[name for name in LOAD_COLUMNS if name in flights.columns],
         F.when(F.col("aircraft_sk") == unknown, F.col("tail_number")).alias("unmatched_tail"),
     )
 

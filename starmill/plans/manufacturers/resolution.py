@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.fuzzy import token_sort_score
 from starmill.operators.graph import connected_components, earliest, greedy_leaders
-from starmill.operators.members import look_up
+from starmill.operators.joins import look_up
 from starmill.operators.similarity import approximate_cosine_pairs, cosine_pairs
 from starmill.operators.tfidf import term_scores
 from starmill.plans.manufacturers.names import apply_rules

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.labels import UNKNOWN
 from starmill.functions.numbers import TOTAL_MINUTES, exact_mean, ratio
-from starmill.operators.members import look_up
+from starmill.operators.joins import look_up
 from starmill.operators.rows import ascending, top_per_key
 from starmill.plans.dimensions.codes import describe_airlines
 from starmill.plans.fact.rows import DELAY_CAUSES, LATE_MINUTES, blank_measures

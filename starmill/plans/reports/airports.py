@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starmill.functions.labels import or_unknown
 from starmill.functions.numbers import ratio
-from starmill.operators.members import UNKNOWN_CODE, look_up
+from starmill.operators.joins import look_up
+from starmill.operators.members import UNKNOWN_CODE
 from starmill.operators.profile import mark_middle_values
 from starmill.plans.dimensions.calendar import flight_date, time_category
 from starmill.plans.fact.rows import DEPARTED

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.labels import UNKNOWN, or_unknown
 from starmill.functions.numbers import TOTAL_MINUTES, ratio
-from starmill.operators.members import look_up
+from starmill.operators.joins import look_up
 from starmill.operators.rows import first_per_key
 from starmill.plans.dimensions.calendar import flight_date, season, time_category
 from starmill.plans.dimensions.codes import describe_airlines, reason_description

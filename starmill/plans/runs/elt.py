@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from starmill.operators.rows import count_rows
 from starmill.plans.fact.loads import NullKeyPolicy
 from starmill.plans.load.raw_tables import load_delivery
 from starmill.plans.manufacturers.mapping import ensure_mapping, open_mapping, read_mapping
 from starmill.plans.manufacturers.names import name_population
-from starmill.plans.runs.build import Build, build_star
-from starmill.plans.star import Star
+from starmill.plans.runs.build import STAR_TABLES, Build, build_star
+from starmill.plans.star import MODELS, Star
 from starmill.sources.layouts import LAYOUTS, CsvLayout
 from starmill.sources.warehouse import Warehouse
 
@@ -36,3 +37,14 @@ def run_elt(
     sources["mfr_aliases"] = read_mapping(mapping).where("mfr_clean != ''")
     sources["airlines"] = warehouse.store("seed.airlines", airlines)
     return build_star(Star(warehouse.spark, sources.__getitem__), warehouse, warn_only, on_null_key)
+
+
+def count_stored_rows(warehouse: Warehouse) -> DataFrame:
+    """table_name, row_count for each table that a run writes, as stored now; 0 for one that is not."""
+    tables = {
+        **{layout.table: warehouse.table(f"raw.{layout.table}") for layout in LAYOUTS},
+        "mfr_mapping": open_mapping(warehouse),
+        **{name: warehouse.table(f"{MODELS[name].layer}.{name}") for name in STAR_TABLES},
+    }
+    no_rows = warehouse.spark.range(0)
+    return count_rows({name: table.read() if table.exists else no_rows for name, table in tables.items()})

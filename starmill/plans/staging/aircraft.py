@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import parse_date
 from starmill.functions.text import NATIONAL_PREFIX, cut, tail_number, trim_upper
-from starmill.operators.members import look_up
-from starmill.operators.merge import compare_groups
-from starmill.operators.rows import ascending, first_per_key
+from starmill.operators.joins import balanced_join, look_up
+from starmill.operators.rows import ascending, compare_groups, first_per_key
+from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Table
 
 TAIL_WIDTH = 10
@@ -39,8 +39,8 @@ def merge_register_delivery(register: Table, delivered: DataFrame) -> DataFrame:
     Returns tail_number, change for the delivered tails. Merging a delivery twice changes nothing.
     """
     stored = register.read()
-    changes = compare_groups(stored, delivered, "tail_number")
-    register.replace(stored.join(changes, "tail_number", "anti").unionByName(delivered.distinct()))
+    changes = materialize(compare_groups(stored, delivered, "tail_number"))
+    register.replace(balanced_join(stored, changes, "tail_number", "anti").unionByName(delivered.distinct()))
     return changes
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.plans.dimensions.aircraft import aircraft_dimension
 from starmill.plans.dimensions.calendar import date_dimension, impossible_dates, time_dimension
 from starmill.plans.dimensions.codes import airline_dimension, airport_dimension, cancellation_reason_dimension
-from starmill.plans.fact.rows import fact_rows
+from starmill.plans.fact.rows import Lookups, fact_rows
 from starmill.plans.staging.aircraft import stage_aircraft_db, stage_registry
 from starmill.plans.staging.flights import stage_airports, stage_flights
 from starmill.session import side_by_side
@@ -63,6 +63,10 @@ class Star(dict[str, DataFrame]):
     def __missing__(self, name: str) -> DataFrame:
         return self.setdefault(name, self.derive(name) if name in MODELS else self._read_source_table(name))
 
+    @property
+    def lookups(self) -> Lookups:
+        return Lookups(self["dim_airport"], self["dim_aircraft"])
+
     def derive(self, name: str, **substitutes: DataFrame) -> DataFrame:
         """Build a table afresh, with `substitutes` in the place of the direct inputs of their names."""
         model = MODELS[name]

@@ -112,17 +112,21 @@ class Table:
         """Whether the batch is stored already, as when a stream repeats it after a stop."""
         return self._state["batches"].get(batch.stream, -1) >= batch.number
 
+    def create(self, schema: StructType) -> "Table":
+        """Make the table exist, without rows, unless it does already."""
+        return self if self.exists else self.replace(Draft(schema, {}))
+
     def replace(self, rows: DataFrame | Draft, batch: Batch | None = None) -> "Table":
         """Make these rows the whole table."""
-        return self._publish(self._drafted(rows), {}, batch)
+        return self._publish(self.draft(rows), {}, batch)
 
     def append(self, rows: DataFrame | Draft, batch: Batch | None = None) -> "Table":
         """Add the rows, creating the table if need be. Stored files stay as they are."""
-        return self._publish(self._drafted(rows), self._state["partitions"], batch)
+        return self._publish(self.draft(rows), self._state["partitions"], batch)
 
     def replace_partitions(self, rows: DataFrame | Draft, batch: Batch | None = None) -> "Table":
         """Replace the partitions that the rows fall in, and leave the others alone."""
-        draft = self._drafted(rows)
+        draft = self.draft(rows)
         others = {name: folders for name, folders in self._state["partitions"].items() if name not in draft.folders}
         return self._publish(draft, others, batch)
 
@@ -134,7 +138,8 @@ class Table:
         bad = [f"{self.folder.location}/{folders.pop(_SET_ASIDE)}"] if _SET_ASIDE in folders else []
         return Draft(StructType([rows.schema[name] for name in columns]), folders), self._scan(bad, rows.schema)
 
-    def _drafted(self, rows: DataFrame | Draft) -> Draft:
+    def draft(self, rows: DataFrame | Draft) -> Draft:
+        """Write the rows without making them visible yet."""
         if isinstance(rows, Draft):
             return rows
         return Draft(rows.schema, self._write(rows.withColumn(_PART, self.partition) if self._partition_by else rows))
