@@ -5,14 +5,16 @@ once and shares one aggregation, in which the rows of a hot value are added up b
 Parent keys of relationship checks go through the same aggregation, so nothing is joined.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import look_up
 from starmill.operators.rows import union_all
-from starmill.sources.literals import literal_rows
+from starmill.sources.literals import sql_literal
 from starmill.sources.scratch import materialize
 
 WHOLE_ROW = "*"
@@ -34,6 +36,11 @@ class Check:
     allowed_rows: int = 0
     per_value: bool = False
 
+    @property
+    def has_values(self) -> bool:
+        """Whether violations are told apart by their value of `column`."""
+        return self.per_value or not self.is_row_rule
+
     @property
     def is_row_rule(self) -> bool:
         """Whether a row can be judged without looking at any other."""
@@ -56,7 +63,7 @@ def not_null(table: str, column: str) -> Check:
 
 def accepted_values(table: str, column: str, values: Collection[str | int]) -> Check:
     """Every non-null value is one of `values`."""
-    listed = ", ".join(map(_sql_literal, values))
+    listed = ", ".join(map(sql_literal, values))
     return Check(table, "accepted_values", column, f"`{column}` NOT IN ({listed})", per_value=True)
 
 
@@ -75,8 +82,8 @@ def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -
 
     Columns: table_name, check_name, column_name, parent_table, value (as text), occurrences.
     """
-    found = _offences(tables, checks).join(_catalogue(tables, checks), "check_no")
-    return found.select("table_name", "check_name", "column_name", "parent_table", "value", "occurrences")
+    found = _offences(tables, checks).select(_described(checks), "value", "occurrences")
+    return found.withColumn("parent_table", F.expr("string(parent_table)")).drop("per_value")
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -84,19 +91,13 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 
     Columns: table_name, check_name, column_name, bad_rows, bad_values, violations, passed.
     """
-    catalogue = _catalogue(tables, checks)
-    totals = (
-        _offences(tables, checks)
-        .unionByName(catalogue.selectExpr("check_no", "NULL AS value", "0 AS occurrences"))
-        .groupBy("check_no")
-        .agg(F.expr("sum(occurrences) AS bad_rows"), F.expr("count(value) AS bad_values"))
+    offences = _offences(tables, checks)
+    every_check = offences.sparkSession.range(0, len(checks), 1, 1).selectExpr("int(id)", "NULL", "0")
+    totals = offences.union(every_check).groupBy("check_no").agg(
+        F.expr("sum(occurrences) AS bad_rows"), F.expr("count(value) AS bad_values")
     )
-    return totals.join(catalogue, "check_no").selectExpr(
-        "table_name",
-        "check_name",
-        "column_name",
-        "bad_rows",
-        "bad_values",
+    return totals.select(_described(checks), "bad_rows", "bad_values").selectExpr(
+        "* EXCEPT (parent_table, per_value)",
         "if(per_value, bad_values, bad_rows) AS violations",
         "bad_rows = 0 AS passed",
     )
@@ -124,10 +125,11 @@ def with_faults(tables: Mapping[str, DataFrame], table: str, faults: Mapping[str
     if by_value:
         offences = materialize(_offences(tables, by_value))
         for (number,) in offences.select("check_no").distinct().collect():
-            check, offender = by_value[number], f"_offender_{number}"
-            values = offences.where(f"check_no = {number}").selectExpr(f"value AS {offender}")
-            rows = rows.join(values, F.expr(f"string(`{check.column}`) = {offender}"), "left")
-            conditions[check] = f"{offender} IS NOT NULL"
+            check = by_value[number]
+            value = F.col("value").try_cast(rows.schema[check.column].dataType)
+            offenders = offences.where(f"check_no = {number}").select(value, F.lit(True))
+            conditions[check] = f"_offends_{number}"
+            rows = look_up(rows, check.column, offenders, into=conditions[check], default=F.lit(False))
     names = [
         F.when(F.expr(" OR ".join(f"({conditions.get(check, 'false')})" for check in checks)), name)
         for name, checks in sorted(faults.items())
@@ -137,43 +139,34 @@ def with_faults(tables: Mapping[str, DataFrame], table: str, faults: Mapping[str
 
 def _offences(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """check_no, value, occurrences. The value is null for rules about whole rows or missing values."""
-    entries: dict[str, list[str]] = {}
+    suspects, parents = defaultdict(list), defaultdict(list)
     for number, check in enumerate(checks):
-        value = "NULL" if check.column == WHOLE_ROW else f"`{check.column}`"
-        entries.setdefault(check.table, []).append(_entry(number, check.suspect, value, is_parent=False))
+        value = f"string(`{check.column}`)" if check.has_values else "''"
+        suspects[check.table].append(f"if({check.suspect}, {value}, NULL) AS `{number}`")
         if check.parent:
             table, column = check.parent
-            entries.setdefault(table, []).append(_entry(number, "true", f"`{column}`", is_parent=True))
-    stacked = union_all(
-        tables[name].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (check_no, value, is_parent)")
-        for name, cells in entries.items()
+            parents[table].append(f"string(`{column}`) AS `{number}`")
+    entries = union_all(
+        tables[name].selectExpr(*cells, f"{side is parents} AS is_parent").unpivot("is_parent", None, "check_no", "value")
+        for side in (suspects, parents)
+        for name, cells in side.items()
     )
-    allowed_rows = ", ".join(str(check.allowed_rows) for check in checks)
-    return (
-        stacked.where("check_no IS NOT NULL")
-        .groupBy("check_no", "value")
-        .agg(F.expr("count(*) AS occurrences"), F.expr("any(is_parent) AS has_parent"))
-        .where(f"NOT has_parent AND occurrences > array({allowed_rows})[check_no]")
-        .drop("has_parent")
+    counts = entries.where("value IS NOT NULL").groupBy("check_no", "value").agg(
+        F.expr("count(*) AS occurrences"), F.expr("any(is_parent) AS has_parent")
+    )
+    allowed_rows = _per_check(str(check.allowed_rows) for check in checks)
+    has_values = _per_check(str(check.has_values) for check in checks)
+    return counts.where(f"NOT has_parent AND occurrences > {allowed_rows}").selectExpr(
+        "int(check_no) AS check_no", f"if({has_values}, value, NULL) AS value", "occurrences"
     )
 
 
-def _entry(number: int, condition: str, value: str, is_parent: bool) -> str:
-    return f"if({condition}, {number}, NULL), if({condition}, string({value}), NULL), {is_parent}"
-
-
-def _catalogue(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    return literal_rows(
-        tables[checks[0].table].sparkSession,
-        [
-            (number, check.table, check.name, check.column, check.parent and check.parent[0], check.per_value)
-            for number, check in enumerate(checks)
-        ],
-        "check_no int, table_name string, check_name string, column_name string, parent_table string, per_value boolean",
-    )
+def _described(checks: Sequence[Check]) -> Column:
+    """table_name, check_name, column_name, parent_table and per_value of the check `check_no`."""
+    details = [(check.table, check.name, check.column, check.parent and check.parent[0], check.per_value) for check in checks]
+    chosen = _per_check(f"struct({', '.join(map(sql_literal, detail))})" for detail in details)
+    return F.expr(f"inline(array({chosen})) AS (table_name, check_name, column_name, parent_table, per_value)")
 
 
-def _sql_literal(value: str | int) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
+def _per_check(expressions: Iterable[str]) -> str:
+    return f"array({', '.join(expressions)})[int(check_no)]"

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.planning import fits_broadcast, reads_little
 from starmill.sources.scratch import materialize
 
 # A key with more rows than this is hot, and is dealt out in shares of about this size.
@@ -13,12 +14,6 @@ ROWS_PER_SHARE = 50_000
 MAX_SHARES = 100_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """An inner, left, semi or anti join on `key` that never gathers a hot key of `rows` in one task.
 
@@ -28,7 +23,7 @@ def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> Data
     retried task arrives at the same one. Give a stored table, whose size is known, and filter the
     rows beforehand, since Spark moves no filter past the salt.
     """
-    if fits_broadcast(table) or (hot := _hot_keys(rows, key)).isEmpty():
+    if reads_little(rows) or fits_broadcast(table) or (hot := _hot_keys(rows, key)).isEmpty():
         return rows.join(table, key, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
@@ -49,7 +44,10 @@ def look_up(rows: DataFrame, code: str, pairs: DataFrame, into: str, default: Co
 
 
 def full_outer_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A full outer join as a left join plus the rest of `table`, so that hot keys of `rows` can be split."""
+    """A full outer join. Its hot keys cannot be split, so a large one is a left join plus the rest of `table`."""
+    if reads_little(rows):
+        return rows.join(table, key, "full")
+    table = materialize(table)
     unmatched = table.join(rows.select(key).distinct(), key, "anti")
     return balanced_join(rows, table, key, "left").unionByName(unmatched, allowMissingColumns=True)
 

@@ -1,0 +1,28 @@
+"""What the planner knows about the size of a table, and a nudge for the code that it generates."""
+
+from pyspark.sql import DataFrame
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(table)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all files behind the rows together are within that threshold, so that one task could take them."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size())) <= _broadcast_threshold(rows)
+
+
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows, computed in another Java method than the steps that follow.
+
+    Spark fuses a chain of projections and joins into one method, and the JVM only interprets methods
+    of more than 8,000 bytes, several times slower. A generator starts a new method; this one yields
+    a single row, and filters and column pruning pass through it.
+    """
+    return rows.selectExpr("*", "explode(array(0)) AS _once").drop("_once")
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

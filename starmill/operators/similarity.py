@@ -4,19 +4,17 @@ Both searches take `term_scores` and return earlier, later, cosine, ordered by `
 give each text a few keys, let texts with a common key meet in a join, and compute the cosine only
 for the pairs that a cheap upper bound cannot rule out. They differ in their keys.
 
-The bound comes from a sketch. Grams are hashed into 256 slots; the sketch has one bit per slot for
-whether the text has a gram there, and two for how much squared weight it has there at least. Weight
-in slots that the other text leaves empty cannot be shared, and by Cauchy-Schwarz the cosine is at
-most the product of the lengths of what remains of the two vectors. The bound is part of the join
-condition, so pairs that fail it are never emitted.
+The bound comes from the texts' sketches. Weight in slots that the other text leaves empty cannot be
+shared, and by Cauchy-Schwarz the cosine is at most the product of the lengths of what remains of the
+two vectors. The bound is part of the join condition, so pairs that fail it are never emitted.
 """
 
-from random import Random
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.graph import precedence
+from starmill.operators.joins import look_up
+from starmill.operators.vectors import SKETCH, SKETCH_WORDS, text_vectors
 from starmill.sources.scratch import materialize
 
 # Cosines are compared at this many decimals, so that the order of summing cannot decide a pair.
@@ -25,10 +23,8 @@ DECIMALS = 12
 # The texts of a key meet in square tiles of this side, so a hot key is shared among many tasks.
 TEXTS_PER_TILE = 2_000
 
+# Bounds are loosened by this much, so that rounding cannot make them rule out a pair.
 _SLACK = 1e-9
-_SKETCH_WORDS = range(4)
-_SKETCH_PLANES = {"has": "true", "ones": "units % 2 = 1", "twos": "units >= 2"}
-_SKETCH = ["unit", *[f"{plane}_{word}" for plane in _SKETCH_PLANES for word in _SKETCH_WORDS]]
 
 
 def cosine_pairs(terms: DataFrame, threshold: float, texts_per_tile: int = TEXTS_PER_TILE) -> DataFrame:
@@ -40,67 +36,38 @@ def cosine_pairs(terms: DataFrame, threshold: float, texts_per_tile: int = TEXTS
     text do, and the greater of the two exceeds the threshold itself.
     """
     floor = threshold**2 - _SLACK
-    key = F.expr(f"named_struct('key', gram_id, 'rest', rest, 'tiles', int(ceil(text_count / {texts_per_tile})))")
-    vectors = _vectors(terms, F.collect_list(F.when(F.col("rest") > floor, key)))
-    postings = vectors.selectExpr("text", *_SKETCH, "inline(keys)")
+    key_type = "struct<key long, rest double, texts long>"
+    vectors = materialize(text_vectors(terms, lambda grams: grams.prefix_keys(floor), key_type))
+    postings = vectors.selectExpr("text", *SKETCH, "inline(keys)")
     leading = postings.where(F.col("rest") > threshold - _SLACK)
-    candidates = _meet(leading, postings, f"a.rest >= b.rest AND a.rest * b.rest > {floor}D", threshold)
-    return _verified(candidates, vectors, threshold)
+    promising = f"a.rest >= b.rest AND a.rest * b.rest > {floor}D"
+    return _verified(_meet(leading, postings, promising, threshold, texts_per_tile), vectors, threshold)
 
 
 def approximate_cosine_pairs(
-    terms: DataFrame,
-    threshold: float,
-    samples: int = 32,
-    bands: int = 20,
-    band_size: int = 4,
-    texts_per_tile: int = TEXTS_PER_TILE,
+    terms: DataFrame, threshold: float, bands: int = 16, band_size: int = 3, texts_per_tile: int = TEXTS_PER_TILE
 ) -> DataFrame:
     """Most pairs with a cosine above `threshold`, and no others; always the same ones for an input.
 
-    Each text draws `samples` of its grams by squared weight, in such a way that similar texts tend
-    to draw the same ones (Moulton and Jiang, "Maximally consistent sampling", ICDM 2018). A key is a
-    band of several draws, so far fewer texts share one than share a single gram. The defaults find
-    more than nine in ten pairs at a cosine of 0.8, and nearly all closer ones.
+    Each text draws grams by squared weight, in such a way that similar texts tend to draw the same
+    ones (Moulton and Jiang, "Maximally consistent sampling", ICDM 2018). A key is a band of several
+    draws. In a list so long that no gram is rare, far fewer texts share a band than share a gram.
+    The defaults find about 99 in 100 pairs at a cosine of 0.8, and more of the closer ones.
     """
-    draws = [f"max_by(gram_id, ln(abs(hash({seed}, gram_id) + 0.5D) / {2**31}) / mass)" for seed in range(samples)]
-    keys = [f"xxhash64({band}, {', '.join(Random(band).sample(draws, band_size))})" for band in range(bands)]
-    vectors = _vectors(terms, F.expr(f"array({', '.join(keys)})"))
-    postings = vectors.selectExpr("text", *_SKETCH, "explode(keys) AS key")
-    hot = postings.groupBy("key").agg(F.expr(f"int(ceil(count(*) / {texts_per_tile})) AS tiles")).where("tiles > 1")
-    postings = postings.join(materialize(hot), "key", "left").fillna(1, "tiles")
-    return _verified(_meet(postings, postings, "a.text < b.text", threshold), vectors, threshold)
-
-
-def _vectors(terms: DataFrame, keys: Column) -> DataFrame:
-    """One stored row per text: its unit vector as `weights`, its sketch, and the aggregate `keys`."""
-    common_first = Window.partitionBy("text").orderBy(F.desc("text_count"), "gram_id")
-    so_far = common_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    squares = F.expr("sum(score * score)")
-    placed = (
-        terms.withColumns({"tail": squares.over(so_far), "total": squares.over(whole), "size": F.count("*").over(whole)})
-        .selectExpr(
-            "*",
-            "score * score / total AS mass",
-            "tail / total AS rest",
-            "0.6D / size AS unit",
-            f"pmod(hash(gram_id), {64 * len(_SKETCH_WORDS)}) AS slot",
-        )
-        .selectExpr("*", "least(3, int(mass / unit)) AS units")
-    )
-    sketch = [
-        F.expr(f"bit_or(if({is_set} AND slot div 64 = {word}, shiftleft(1L, slot % 64), 0)) AS {plane}_{word}")
-        for plane, is_set in _SKETCH_PLANES.items()
-        for word in _SKETCH_WORDS
-    ]
-    weights = F.expr("map_from_entries(collect_list(struct(gram_id, sqrt(mass)))) AS weights")
-    return materialize(placed.groupBy("text").agg(weights, keys.alias("keys"), F.min("unit").alias("unit"), *sketch))
+    vectors = materialize(text_vectors(terms, lambda grams: grams.band_keys(bands, band_size), "long"))
+    postings = vectors.selectExpr("text", *SKETCH, "explode(keys) AS key")
+    crowded = materialize(postings.groupBy("key").count().where(F.col("count") > texts_per_tile))
+    postings = look_up(postings, "key", crowded, into="texts", default=F.lit(1))
+    return _verified(_meet(postings, postings, "a.text < b.text", threshold, texts_per_tile), vectors, threshold)
 
 
-def _meet(left: DataFrame, right: DataFrame, condition: str, threshold: float) -> DataFrame:
-    """The distinct pairs of texts `a` and `b` that share a key and pass `condition` and the bound."""
-    own_tile, every_tile = "pmod(hash(text), tiles)", "explode(sequence(0, tiles - 1))"
+def _meet(left: DataFrame, right: DataFrame, condition: str, threshold: float, texts_per_tile: int) -> DataFrame:
+    """The distinct pairs of texts `a` and `b` that share a key and pass `condition` and the bound.
+
+    `texts` says about how many texts have a posting's key, and so into how many tiles it is cut.
+    """
+    tiles = f"int(ceil(texts / {texts_per_tile}))"
+    own_tile, every_tile = f"pmod(hash(text), {tiles})", f"explode(sequence(0, {tiles} - 1))"
     left = left.selectExpr("*", f"{own_tile} AS tile_row", f"{every_tile} AS tile_column").alias("a")
     right = right.selectExpr("*", f"{every_tile} AS tile_row", f"{own_tile} AS tile_column").alias("b")
     conditions = [
@@ -118,8 +85,9 @@ def _meet(left: DataFrame, right: DataFrame, condition: str, threshold: float) -
 def _shareable(side: str, other: str) -> str:
     """SQL for an upper bound on the squared weight that `side` has in grams of `other`."""
     units = " + ".join(
-        f"bit_count({side}.ones_{word} & ~{other}.has_{word}) + 2 * bit_count({side}.twos_{word} & ~{other}.has_{word})"
-        for word in _SKETCH_WORDS
+        f"{worth} * bit_count({side}.{plane}_{word} & ~{other}.has_{word})"
+        for plane, worth in (("ones", 1), ("twos", 2))
+        for word in SKETCH_WORDS
     )
     return f"(1 - {side}.unit * ({units}))"
 

@@ -23,6 +23,9 @@ NullKeyPolicy = Literal["keep", "drop", "fail"]
 
 _KEYED = f"{BUSINESS_KEY} IS NOT NULL"
 
+# Flights that were loaded from CSV files have no day of delivery, and count as delivered on this one.
+_BEFORE_ALL_DELIVERIES = "DATE'1900-01-01'"
+
 
 def open_fact(warehouse: Warehouse) -> Table:
     """The stored fact, which need not exist yet."""
@@ -55,9 +58,10 @@ def append_first_deliveries(fact: Table, flights: DataFrame, lookups: Lookups, b
     flights = identify(flights)
     reports = flights.select(BUSINESS_KEY, "delivered_on")
     if fact.exists:
-        reports = reports.union(fact.read(fact.partitions_of(flights)).select(reports.columns))
+        reports = reports.unionByName(fact.read(fact.partitions_of(flights)), allowMissingColumns=True)
     repeated = (
-        reports.groupBy(BUSINESS_KEY)
+        reports.selectExpr(BUSINESS_KEY, f"coalesce(delivered_on, {_BEFORE_ALL_DELIVERIES}) AS delivered_on")
+        .groupBy(BUSINESS_KEY)
         .agg(F.expr("min(delivered_on) AS first_delivered"), F.expr("max(delivered_on) AS last_delivered"))
         .where("first_delivered < last_delivered")
         .drop("last_delivered")

@@ -10,6 +10,7 @@ from starmill.functions.keys import composite_key, date_key, guid, time_key
 from starmill.functions.numbers import MINUTES
 from starmill.operators.joins import look_up
 from starmill.operators.members import unknown_key
+from starmill.operators.planning import compiled_apart
 from starmill.plans.dimensions.codes import reason_key
 
 BUSINESS_KEY = "flight_business_key"
@@ -84,9 +85,10 @@ def fact_rows(flights: DataFrame, airports: DataFrame, aircraft: DataFrame) -> D
     one, so they are looked up first, while the rows are still narrow.
     """
     unknown = unknown_key()
+    aircraft_keys = aircraft.select("tail_number", "aircraft_sk")
     airport_keys = airports.select("airport_code", "airport_sk")
     airline_key = F.coalesce(guid("airline_code"), unknown)
-    rows = look_up(flights, "tail_number", aircraft.select("tail_number", "aircraft_sk"), "aircraft_sk", unknown)
+    rows = look_up(compiled_apart(flights), "tail_number", aircraft_keys, "aircraft_sk", unknown)
     rows = look_up(rows, "origin_airport_code", airport_keys, "origin_airport_sk", unknown)
     rows = look_up(rows, "dest_airport_code", airport_keys, "dest_airport_sk", unknown)
     rows = look_up(rows, "airline_code", _usual_airline_keys(flights.sparkSession), "airline_sk", airline_key)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.sources.csv_files import NUMBER_SHAPES, archived_data_lines, parse_lines, split_fields
+from starmill.sources.csv_files import archived_data_lines
+from starmill.sources.csv_grammar import NUMBERS, is_well_formed, judge_lines, matches, split_line, unless_missing
 from starmill.sources.layouts import CsvLayout
 from starmill.sources.literals import literal_rows
 
 
 def rejected_lines(archive: DataFrame, layout: CsvLayout) -> DataFrame:
     """source, file_name, line_no, line, reason, column_name of the lines that a load would reject."""
-    rejected = parse_lines(archived_data_lines(archive), layout).where("reason IS NOT NULL")
+    rejected = judge_lines(archived_data_lines(archive), layout).where("reason IS NOT NULL")
     return rejected.select(F.lit(layout.archive).alias("source"), "file_name", "line_no", "line", "reason", "column_name")
 
 
@@ -19,25 +20,25 @@ def infer_types(archive: DataFrame, layout: CsvLayout) -> DataFrame:
 
     Whole numbers with gaps count as 'double', as in data frame libraries whose integers have no null.
     """
-    fields = [f"field_{position}" for position in range(1, len(layout.fields) + 1)]
     counts = (
-        split_fields(archived_data_lines(archive), layout)
-        .where("well_formed")
-        .unpivot([], fields, "field", "value")
-        .groupBy("field")
+        archived_data_lines(archive)
+        .where(is_well_formed(layout))
+        .selectExpr(f"posexplode({split_line()}) AS (place, field)")
+        .selectExpr("place + 1 AS position", f"{unless_missing('field')} AS value")
+        .groupBy("position")
         .agg(
             F.expr("count_if(value IS NULL) AS null_fields"),
-            F.count_if(~F.col("value").rlike(NUMBER_SHAPES["double"])).alias("text_fields"),
+            F.expr(f"count_if(NOT {matches('value', NUMBERS['double'])}) AS text_fields"),
             F.expr("count_if(contains(value, '.')) AS fractions"),
         )
     )
     declared = literal_rows(
         archive.sparkSession,
-        [(layout.archive, position, *names) for position, names in enumerate(zip(layout.fields, fields), start=1)],
-        "source string, position int, column_name string, field string",
+        [(layout.archive, position, name) for position, name in enumerate(layout.fields, start=1)],
+        "source string, position int, column_name string",
     )
     inferred_type = """CASE WHEN text_fields > 0 THEN 'string'
                             WHEN null_fields + fractions > 0 THEN 'double'
                             ELSE 'bigint' END AS inferred_type"""
-    described = declared.join(counts, "field", "left").fillna(0)
+    described = declared.join(counts, "position", "left").fillna(0)
     return described.selectExpr("source", "position", "column_name", inferred_type, "null_fields", "text_fields")

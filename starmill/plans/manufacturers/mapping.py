@@ -7,21 +7,24 @@ from starmill.functions.numbers import ratio
 from starmill.plans.manufacturers.names import base_name
 from starmill.plans.manufacturers.resolution import Resolution
 from starmill.sources.scratch import materialize
-from starmill.sources.warehouse import FileFormat, Table, Warehouse
+from starmill.sources.warehouse import Table, Warehouse
 
-# The mapping is kept as CSV so that curators can read it. An empty field is null and "" is the empty
-# name; Spark tells the two apart only if its null token is some text that never occurs.
-_CSV_OPTIONS = {"header": "true", "escape": '"', "lineSep": "\n"}
-MAPPING_FORMAT = FileFormat(
-    "csv",
-    write_options={**_CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    read_options={**_CSV_OPTIONS, "multiLine": "true", "nullValue": "￿"},
-)
+# The mapping is kept as CSV so that curators can read it. The empty text is a name like any other,
+# so a missing label, which only curated entries have, is written as \N.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "nullValue": r"\N",
+    "lineSep": "\n",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def open_mapping(warehouse: Warehouse) -> Table:
     """The stored mapping, which need not exist yet. One whose write was stopped does not exist."""
-    return warehouse.table("seed.mfr_mapping", file_format=MAPPING_FORMAT)
+    return warehouse.table("seed.mfr_mapping", file_format="csv", **CSV_OPTIONS)
 
 
 def read_mapping(table: Table) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmill.operators.checks import Check, offending_values, run_checks
 from starmill.operators.profile import null_counts
 from starmill.operators.rows import union_all
-from starmill.plans.fact.rows import BUSINESS_KEY, DELAY_CAUSES, identify
+from starmill.plans.fact.rows import BUSINESS_KEY, DELAY_CAUSES, blank_measures, identify
 from starmill.plans.quality import suite
 from starmill.plans.star import Star
 from starmill.sources.warehouse import Warehouse
@@ -60,28 +60,27 @@ def dq_year_built(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_cancelled_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cancelled flights that carry measures. Staging may have some; a correct fact has none."""
-    return _violations_before_and_after_blanking(_star(spark, source_dir), suite.CANCELLED_MEASURES)
+    return _violations_before_and_after_blanking(spark, source_dir, suite.CANCELLED_MEASURES)
 
 
 def dq_diverted_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Diverted flights that carry arrival measures. Staging may have some; a correct fact has none."""
-    return _violations_before_and_after_blanking(_star(spark, source_dir), suite.DIVERTED_MEASURES)
+    return _violations_before_and_after_blanking(spark, source_dir, suite.DIVERTED_MEASURES)
 
 
 def dq_delay_sum(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late flights whose five delay causes do not add up to the arrival delay."""
-    fact = _star(spark, source_dir)[suite.FACT]
-    return fact.where(suite.DELAY_SUM.suspect).select(BUSINESS_KEY, "arrival_delay", *DELAY_CAUSES)
+    return _violating_facts(spark, source_dir, suite.DELAY_SUM).select(BUSINESS_KEY, "arrival_delay", *DELAY_CAUSES)
 
 
 def dq_minor_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights that were not late but have minutes booked on a delay cause."""
-    return _star(spark, source_dir)[suite.FACT].where(suite.MINOR_DELAYS.suspect).select(BUSINESS_KEY)
+    return _violating_facts(spark, source_dir, suite.MINOR_DELAYS).select(BUSINESS_KEY)
 
 
 def dq_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights whose distance is missing or not positive."""
-    return _star(spark, source_dir)[suite.FACT].where(suite.DISTANCE.suspect).select(BUSINESS_KEY)
+    return _violating_facts(spark, source_dir, suite.DISTANCE).select(BUSINESS_KEY)
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -92,6 +91,16 @@ def _from_table(table: str, findings: DataFrame) -> DataFrame:
     return findings.select(F.lit(table).alias("table_name"), "*")
 
 
-def _violations_before_and_after_blanking(star: Star, check: Check) -> DataFrame:
-    layers = {"stg_flights": identify(star["stg_flights"]), suite.FACT: star[suite.FACT]}
-    return union_all(_from_table(name, rows.where(check.suspect).select(BUSINESS_KEY)) for name, rows in layers.items())
+def _violating_facts(spark: SparkSession, source_dir: str, check: Check) -> DataFrame:
+    """The rule looks at measures alone, so the star is built from just the flights that break it."""
+    star = Star.from_folder(spark, source_dir)
+    star["stg_flights"] = blank_measures(star["stg_flights"]).where(check.suspect)
+    return star.pin("dim_aircraft")[suite.FACT]
+
+
+def _violations_before_and_after_blanking(spark: SparkSession, source_dir: str, check: Check) -> DataFrame:
+    layers = {
+        "stg_flights": identify(Star.from_folder(spark, source_dir)["stg_flights"].where(check.suspect)),
+        suite.FACT: _violating_facts(spark, source_dir, check),
+    }
+    return union_all(_from_table(name, rows.select(BUSINESS_KEY)) for name, rows in layers.items())

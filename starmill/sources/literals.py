@@ -1,15 +1,20 @@
-"""Tiny tables stated in code, such as the list of checks in a report."""
+"""Values and tiny tables stated in code, such as the list of tables in a report."""
 
-import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
+
+
+def sql_literal(value: str | int | bool | None) -> str:
+    """The value as Spark SQL writes it."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if value is None else str(value)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Like `createDataFrame`, but the planner knows the result is small and no Python worker starts."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    document = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(document), ArrayType(schema))))
+    row_type = f"struct<{schema}>" if isinstance(schema, str) else schema.simpleString()
+    structs = ", ".join(f"struct({', '.join(map(sql_literal, row))})" for row in rows)
+    return spark.range(0, 1, 1, 1).selectExpr(f"inline(CAST(array({structs}) AS array<{row_type}>))")

@@ -1,5 +1,6 @@
 """Small-file access through Hadoop, so that a location may be any path or URI that Spark can read."""
 
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,10 @@ class Folder:
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.location}/{name}")
+        inner = copy(self)
+        inner.location = f"{self.location}/{name}"
+        inner.path = self._new_path(inner.location)
+        return inner
 
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""

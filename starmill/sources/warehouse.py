@@ -1,8 +1,8 @@
 """Stored tables whose every change is all or nothing.
 
 Spark's own overwrite and append modes change a folder in place, so a stopped job leaves half a
-table behind. Here each write goes to a new folder, and becomes visible only when a small numbered
-file that lists the table's current folders is added:
+table behind. Here Spark writes each change to a new folder, which becomes visible only when a small
+numbered file that lists the table's current folders is added:
 
     <warehouse>/<namespace>/<table>/data/<write>/...
     <warehouse>/<namespace>/<table>/versions/00000007.json
@@ -13,8 +13,8 @@ takes one writer at a time; a writer that was overtaken fails instead of undoing
 
 import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -35,15 +35,6 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table after this one opened it."""
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark file format with the options that make its files read back as they were written."""
-
-    name: str = "parquet"
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
-
-
 class Batch(NamedTuple):
     """One micro-batch of a stream. A table remembers the last one that it took from each stream."""
 
@@ -51,141 +42,155 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class Draft:
+class Draft(NamedTuple):
     """Rows that are written but not yet part of their table: a folder for each partition."""
 
     schema: StructType
     folders: Mapping[str, str]
 
 
-class Table:
-    """A stored table as it was when opened, plus the changes made through this object.
+@dataclass(frozen=True)
+class Version:
+    """What a version file says. `options` are those of Spark's reader and writer for the `file_format`."""
+
+    partition_by: str | None = None
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    number: int = 0
+    columns: Mapping[str, str] = field(default_factory=dict)
+    partitions: Mapping[str, list[str]] = field(default_factory=dict)
+    batches: Mapping[str, int] = field(default_factory=dict)
 
-    `partition_by` is a SQL expression over the table's columns with few values, such as the month.
-    """
 
-    def __init__(self, folder: Folder, partition_by: str | None = None, file_format: FileFormat = FileFormat()):
+class Table:
+    """A stored table as it was when opened, plus the changes made through this object."""
+
+    def __init__(self, folder: Folder, if_new: Version):
         self.spark = folder.spark
         self.folder = folder
-        self._partition_by = partition_by
-        self._format = file_format
         self._versions = folder / "versions"
-        self.version = self._latest_version()
-        self._state = {"partitions": {}, "batches": {}}
-        if self.exists:
-            self._state = json.loads(self._versions.read_text(_version_file(self.version)))
-            self._partition_by = self._state["partition_by"]
+        latest = self._latest_number()
+        self.version = Version(**json.loads(self._versions.read_text(_file_name(latest)))) if latest else if_new
 
     @property
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.version > 0
+        return self.version.number > 0
 
     @property
     def partition(self) -> Column:
         """The name of the partition that a row belongs to."""
-        if self._partition_by is None:
+        if self.version.partition_by is None:
             return F.lit(_WHOLE)
-        return F.expr(f"coalesce(nullif(CAST(({self._partition_by}) AS STRING), ''), 'none')")
+        return F.expr(f"coalesce(nullif(string({self.version.partition_by}), ''), 'none')")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows fall in, for reading or rewriting no others."""
-        return [name for name, in rows.select(self.partition).distinct().collect()]
+        return [name for (name,) in rows.select(self.partition).distinct().collect()]
 
-    def locations(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table, or the given partitions of it."""
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders below its own that hold the table, or the given partitions of it."""
         return [
-            f"{self.folder.location}/{folder}"
-            for name, folders in self._state["partitions"].items()
+            folder
+            for name, folders in self.version.partitions.items()
             if partitions is None or name in partitions
             for folder in folders
         ]
 
+    def superseded_locations(self) -> list[str]:
+        """The writes that the table no longer uses. Once no job is running, they may be cleared away."""
+        in_use = {folder.split("/")[1] for folder in self.folders()}
+        return [f"{self.folder.location}/data/{name}" for name in (self.folder / "data").names() if name not in in_use]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows. Later writes do not change what the returned DataFrame holds."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been stored at {self.folder.location}")
-        return self._scan(self.locations(partitions), StructType.fromJson(self._state["schema"]))
+        return self._scan(self.folders(partitions), self.version.columns)
 
     def has_taken(self, batch: Batch) -> bool:
         """Whether the batch is stored already, as when a stream repeats it after a stop."""
-        return self._state["batches"].get(batch.stream, -1) >= batch.number
+        return self.version.batches.get(batch.stream, -1) >= batch.number
 
-    def create(self, schema: StructType) -> "Table":
+    def create(self, schema: StructType) -> Self:
         """Make the table exist, without rows, unless it does already."""
         return self if self.exists else self.replace(Draft(schema, {}))
 
-    def replace(self, rows: DataFrame | Draft, batch: Batch | None = None) -> "Table":
+    def replace(self, rows: DataFrame | Draft) -> Self:
         """Make these rows the whole table."""
-        return self._publish(self.draft(rows), {}, batch)
+        return self._publish(self.draft(rows), kept={})
 
-    def append(self, rows: DataFrame | Draft, batch: Batch | None = None) -> "Table":
-        """Add the rows, creating the table if need be. Stored files stay as they are."""
-        return self._publish(self.draft(rows), self._state["partitions"], batch)
+    def append(self, rows: DataFrame | Draft, batch: Batch | None = None) -> Self:
+        """Add the rows, creating the table if need be. A column that only one side has is null on the other."""
+        return self._publish(self.draft(rows), self.version.partitions, batch)
 
-    def replace_partitions(self, rows: DataFrame | Draft, batch: Batch | None = None) -> "Table":
+    def replace_partitions(self, rows: DataFrame | Draft) -> Self:
         """Replace the partitions that the rows fall in, and leave the others alone."""
         draft = self.draft(rows)
-        others = {name: folders for name, folders in self._state["partitions"].items() if name not in draft.folders}
-        return self._publish(draft, others, batch)
+        others = {name: folders for name, folders in self.version.partitions.items() if name not in draft.folders}
+        return self._publish(draft, others)
+
+    def draft(self, rows: DataFrame | Draft) -> Draft:
+        """Write the rows without making them visible yet."""
+        if isinstance(rows, Draft):
+            return rows
+        parted = rows.withColumn(_PART, self.partition) if self.version.partition_by else rows
+        return Draft(rows.schema, self._write(parted))
 
     def sort_out(self, rows: DataFrame, is_bad: Column, columns: Sequence[str]) -> tuple[Draft, DataFrame]:
         """Compute the rows once, giving a draft with `columns` of the good ones, and the bad ones whole."""
         notes = {name: F.when(is_bad, F.col(name)) for name in rows.columns if name not in columns}
         part = F.when(is_bad, _SET_ASIDE).otherwise(self.partition)
         folders = self._write(rows.withColumns({**notes, _PART: part}))
-        bad = [f"{self.folder.location}/{folders.pop(_SET_ASIDE)}"] if _SET_ASIDE in folders else []
-        return Draft(StructType([rows.schema[name] for name in columns]), folders), self._scan(bad, rows.schema)
-
-    def draft(self, rows: DataFrame | Draft) -> Draft:
-        """Write the rows without making them visible yet."""
-        if isinstance(rows, Draft):
-            return rows
-        return Draft(rows.schema, self._write(rows.withColumn(_PART, self.partition) if self._partition_by else rows))
+        bad = self._scan([folders.pop(_SET_ASIDE)] if _SET_ASIDE in folders else [], dict(rows.dtypes))
+        return Draft(StructType([rows.schema[name] for name in columns]), folders), bad
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         name = f"data/{uuid4().hex}"
-        target = self.folder / name
-        writer = rows.write.format(self._format.name).options(**self._format.write_options)
+        location = f"{self.folder.location}/{name}"
         if _PART not in rows.columns:
-            writer.save(target.location)
+            rows.write.save(location, self.version.file_format, **self.version.options)
             return {_WHOLE: name}
-        writer.partitionBy(_PART).save(target.location)
-        parts = [part for part in target.names() if part.startswith(f"{_PART}=")]
+        rows.write.save(location, self.version.file_format, partitionBy=_PART, **self.version.options)
+        parts = [part for part in (self.folder / name).names() if part.startswith(f"{_PART}=")]
         return {unquote(part.removeprefix(f"{_PART}=")): f"{name}/{part}" for part in parts}
 
-    def _scan(self, locations: list[str], schema: StructType) -> DataFrame:
-        if not locations:
+    def _scan(self, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        if not folders:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.load(locations, self._format.name, schema, **self._format.read_options)
-
-    def _publish(self, draft: Draft, kept: Mapping[str, list[str]], batch: Batch | None) -> "Table":
-        if kept and StructType.fromJson(self._state["schema"]).simpleString() != draft.schema.simpleString():
-            raise ValueError(f"The new rows do not have the columns of {self.folder.location}")
-        added = {name: [*kept.get(name, []), folder] for name, folder in draft.folders.items()}
-        state = {
-            "schema": draft.schema.jsonValue(),
-            "partition_by": self._partition_by,
-            "partitions": {**kept, **added},
-            "batches": self._state["batches"] | ({batch.stream: batch.number} if batch else {}),
-        }
+        locations = [f"{self.folder.location}/{folder}" for folder in folders]
+        return self.spark.read.load(locations, self.version.file_format, schema, **self.version.options)
+
+    def _publish(self, draft: Draft, kept: Mapping[str, list[str]], batch: Batch | None = None) -> Self:
+        columns = dict(self.version.columns) if kept else {}
+        for column in draft.schema:
+            kind = column.dataType.simpleString()
+            if columns.setdefault(column.name, kind) != kind:
+                raise ValueError(f"{column.name} is {columns[column.name]} in {self.folder.location}, not {kind}")
+        version = replace(
+            self.version,
+            number=self.version.number + 1,
+            columns=columns,
+            partitions={**kept, **{name: [*kept.get(name, []), new] for name, new in draft.folders.items()}},
+            batches={**self.version.batches, **({batch.stream: batch.number} if batch else {})},
+        )
         try:
-            self._versions.create_text(_version_file(self.version + 1), json.dumps(state))
+            self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.folder.location} changed since it was opened") from taken
-        self.version, self._state = self.version + 1, state
+        self.version = version
         return self
 
-    def _latest_version(self) -> int:
+    def _latest_number(self) -> int:
         """Versions have no gaps, so a few probes find the last one, however many there are."""
-        version, step = 0, 1
+        number, step = 0, 1
         while step:
-            if self._versions.has(_version_file(version + step)):
-                version, step = version + step, step * 2
+            if self._versions.has(_file_name(number + step)):
+                number, step = number + step, step * 2
             else:
                 step //= 2
-        return version
+        return number
 
 
 class Warehouse:
@@ -198,9 +203,17 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, location or scratch_location(spark))
 
-    def table(self, name: str, partition_by: str | None = None, file_format: FileFormat = FileFormat()) -> Table:
-        """Open the current version of a table, which need not exist yet."""
-        return Table(self.folder / name.replace(".", "/"), partition_by, file_format)
+    def table(self, name: str, partition_by: str | None = None, file_format: str = "parquet", **options: str) -> Table:
+        """Open the current version of a table. The other arguments say how to store it if it is new.
+
+        `partition_by` is a SQL expression over the table's columns with few values, such as the month.
+        """
+        return Table(self.folder / name.replace(".", "/"), Version(partition_by, file_format, options))
+
+    def tables(self) -> dict[str, Table]:
+        """All stored tables by name."""
+        names = [f"{space}.{name}" for space in self.folder.names() for name in (self.folder / space).names()]
+        return {name: table for name in names if (table := self.table(name)).exists}
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -210,5 +223,5 @@ class Warehouse:
         return self.table(name).replace(rows).read()
 
 
-def _version_file(version: int) -> str:
-    return f"{version:08d}.json"
+def _file_name(number: int) -> str:
+    return f"{number:08d}.json"
