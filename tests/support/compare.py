@@ -31,7 +31,7 @@ def by_definition(name, source_dir, definitions=DEFINITIONS):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{source_dir}/{table}.parquet").create_view(table)
-        return database.execute(definitions.standalone(name)).to_arrow_table()
+        return database.sql(definitions.standalone(name)).to_arrow_table()
 
 
 def tuples(table):
@@ -48,9 +48,8 @@ def assert_same_rows(actual, expected):
         assert got == close, f"{got} != {wanted}"
 
 
-def assert_same_table(result, expected):
-    """A DataFrame has the columns, types and rows of an Arrow table."""
-    actual = result.toArrow()
+def assert_same_table(actual, expected):
+    """Two Arrow tables have the same columns, types and rows."""
     columns, wanted = ([(field.name, str(field.type)) for field in table.schema] for table in (actual, expected))
     assert columns == wanted, f"{columns} != {wanted}"
     assert_same_rows(tuples(actual), tuples(expected))

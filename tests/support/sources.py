@@ -9,7 +9,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from starmill.sources.layouts import AIRCRAFT_DB, AIRPORTS, FLIGHTS, REGISTRY, column_name
+from starmill.sources.layouts import AIRCRAFT_DB, AIRPORTS, FLIGHTS, LAYOUTS, REGISTRY, column_name
 from starmill.sources.tables import SCHEMAS
 
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "date": pa.date32()}
@@ -99,6 +99,13 @@ def write_csv(path, layout, rows):
     path.write_text("".join(f"{line}\n" for line in [",".join(layout.fields), *lines]), "utf-8")
 
 
+def write_delivery(folder, **sources):
+    """Write a file for each source, with only a header for those not given, and return the folder."""
+    for layout in LAYOUTS:
+        write_csv(folder / layout.name / f"{layout.name}.csv", layout, sources.get(layout.name, []))
+    return str(folder)
+
+
 def awkward_tables():
     """All source tables, thick with boundary values, nulls, repeats and hot keys."""
     random = Random(1)
