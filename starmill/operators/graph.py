@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import look_up
+from starmill.operators.joins import balanced_join, look_up
 from starmill.sources.scratch import materialize
 
 # The helpers below travel with their tasks, so executors need not have this package installed.
@@ -44,7 +44,7 @@ def greedy_leaders(edges: DataFrame) -> DataFrame:
     followers = edges.selectExpr("later AS text").limit(0)
     unsettled = edges
     while not unsettled.isEmpty():
-        claims = unsettled.join(_certain_leaders(unsettled).toDF("earlier"), "earlier", "semi")
+        claims = balanced_join(unsettled, _certain_leaders(unsettled).toDF("earlier"), "earlier", "semi")
         followers = materialize(followers.union(claims.select("later").distinct()))
         unsettled = materialize(_without(_without(unsettled, "earlier", followers), "later", followers))
     claims = _without(edges, "earlier", followers)
@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _without(edges: DataFrame, end: str, texts: DataFrame) -> DataFrame:
-    return edges.join(texts.toDF(end), end, "anti")
+    return balanced_join(edges, texts.toDF(end), end, "anti")
 
 
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# So much input is quickly done by a single task.
+LITTLE_BYTES = 2**21
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
@@ -9,9 +12,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def reads_little(rows: DataFrame) -> bool:
-    """Whether all files behind the rows together are within that threshold, so that one task could take them."""
+    """Whether the files behind the rows are so small that it does not matter how their keys are spread."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size())) <= _broadcast_threshold(rows)
+    size = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+    return size <= min(LITTLE_BYTES, _broadcast_threshold(rows))
 
 
 def compiled_apart(rows: DataFrame) -> DataFrame:

@@ -7,43 +7,28 @@ from pyspark.sql import functions as F
 
 from starmill.sources.scratch import materialize
 
-MAX_GROUP_ROWS = 1_000_000
 
-
-def crowded_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame | None:
-    """The keys that have more than `max_rows` rows, or None if there are none."""
-    crowded = materialize(rows.groupBy(*keys).count().where(f"count > {max_rows}").drop("count"))
-    return None if crowded.isEmpty() else crowded
-
-
-def look_back(
-    rows: DataFrame, keys: Sequence[str], order_by: str, value: Column, crowded: DataFrame | None = None
-) -> DataFrame:
+def look_back(rows: DataFrame, keys: Sequence[str], order_by: str, value: Column, slices: int = 1) -> DataFrame:
     """Add each row's `position` in its group, from 1, and `previous`: the last non-null `value` before it.
 
-    Keys must not be null, and `order_by` must be unique within a group. Ordinary groups go through a
-    window. The `crowded` ones are cut into consecutive slices that are worked on separately and then
-    linked through one summary row each.
+    Keys must not be null, and `order_by` must be unique within a group. With several `slices`, the
+    rows are cut into that many consecutive ranges, across the bounds of groups. The ranges are worked
+    on separately, and then linked through one summary row for each group in them.
     """
-    keys = list(keys)
-    columns = [*rows.columns, "position", "previous"]
-    rows = rows.withColumn("_value", value)
-    if crowded is None:
-        return _look_back_within(rows, keys, order_by).select(columns)
-    ordinary = _look_back_within(rows.join(crowded, keys, "anti"), keys, order_by)
-    sliced = _look_back_by_slices(rows.join(crowded, keys, "semi"), keys, order_by)
-    return ordinary.select(columns).union(sliced.select(columns))
+    valued = rows.withColumn("_value", value)
+    result = _within(valued, keys, order_by) if slices == 1 else _across_slices(valued, keys, order_by, slices)
+    return result.select(*rows.columns, "position", "previous")
 
 
-def _look_back_within(rows: DataFrame, keys: list[str], order_by: str) -> DataFrame:
+def _within(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     ordered = Window.partitionBy(*keys).orderBy(order_by)
     previous = F.last("_value", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     return rows.withColumns({"position": F.row_number().over(ordered), "previous": previous})
 
 
-def _look_back_by_slices(rows: DataFrame, keys: list[str], order_by: str) -> DataFrame:
+def _across_slices(rows: DataFrame, keys: Sequence[str], order_by: str, slices: int) -> DataFrame:
     slice_keys = [*keys, "_slice"]
-    sliced = materialize(rows.repartitionByRange(*keys, order_by).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(slices, *keys, order_by).withColumn("_slice", F.spark_partition_id()))
     summaries = sliced.groupBy(slice_keys).agg(
         F.expr("count(*) AS size"), F.expr(f"max_by(_value, `{order_by}`) FILTER (WHERE _value IS NOT NULL) AS _value")
     )
@@ -53,7 +38,9 @@ def _look_back_by_slices(rows: DataFrame, keys: list[str], order_by: str) -> Dat
         F.sum("size").over(before).alias("_rows_before"),
         F.last("_value", ignorenulls=True).over(before).alias("_value_before"),
     )
-    linked = _look_back_within(sliced, slice_keys, order_by).join(materialize(links), slice_keys)
-    return linked.withColumns(
-        {"position": F.expr("position + coalesce(_rows_before, 0)"), "previous": F.coalesce("previous", "_value_before")}
+    return (
+        _within(sliced, slice_keys, order_by)
+        .join(materialize(links), slice_keys)
+        .withColumn("position", F.expr("position + coalesce(_rows_before, 0)"))
+        .withColumn("previous", F.coalesce("previous", "_value_before"))
     )

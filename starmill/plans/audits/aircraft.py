@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import balanced_join
 from starmill.plans.staging.aircraft import latest_entries, screen_entries
 from starmill.sources.scratch import materialize
 
@@ -14,11 +15,15 @@ def source_conflicts(registry: DataFrame, database: DataFrame) -> DataFrame:
 
     Repeats are removed on each side before the join, so they cannot multiply each other.
     """
-    official, volunteered = (
-        source.unpivot("tail_number", COMPARED_ATTRIBUTES, "attribute", value).distinct()
-        for source, value in ((registry, "registry_value"), (database, "db_value"))
+    official = registry.select("tail_number", *COMPARED_ATTRIBUTES).distinct()
+    volunteered = database.selectExpr("tail_number", *[f"{name} AS db_{name}" for name in COMPARED_ATTRIBUTES])
+    cells = ", ".join(f"'{name}', {name}, db_{name}" for name in COMPARED_ATTRIBUTES)
+    return (
+        balanced_join(official, volunteered.distinct(), "tail_number", "inner")
+        .selectExpr("tail_number", f"stack({len(COMPARED_ATTRIBUTES)}, {cells}) AS (attribute, registry_value, db_value)")
+        .where("registry_value != db_value")
+        .distinct()
     )
-    return official.join(volunteered, ["tail_number", "attribute"]).where("registry_value != db_value")
 
 
 def entry_outcomes(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.checks import offending_values
+from starmill.operators.joins import balanced_join
 from starmill.operators.rows import union_all
 from starmill.plans.dimensions.calendar import flight_date
 from starmill.plans.fact.rows import BUSINESS_KEY, YEAR_MONTH, identify
@@ -73,9 +74,10 @@ def repeated_reports(flights: DataFrame) -> DataFrame:
     """
     reports = identify(flights).select(BUSINESS_KEY, *flights.columns)
     repeated = materialize(reports.groupBy(BUSINESS_KEY).count().where("count > 1").drop("count"))
+    copies = balanced_join(reports, repeated, BUSINESS_KEY, "semi").groupBy(reports.columns).count()
     version = F.struct(*flights.drop("delivered_on").columns)
-    return reports.join(repeated, BUSINESS_KEY, "semi").groupBy(BUSINESS_KEY).agg(
-        F.expr("count(*) AS reports"),
+    return copies.groupBy(BUSINESS_KEY).agg(
+        F.expr("sum(count) AS reports"),
         F.count_distinct(version).alias("versions"),
         F.expr("count(DISTINCT delivered_on) AS deliveries"),
         F.expr("min(delivered_on) AS first_delivered"),

@@ -7,6 +7,7 @@ from starmill.operators.profile import truncation_losses
 from starmill.operators.rows import union_all
 from starmill.plans.audits.aircraft import entry_outcomes, source_conflicts
 from starmill.plans.audits.flights import members_lost, reconcile_months, repeated_reports, reporting_lags, unknown_codes
+from starmill.plans.audits.repairs import likely_airports, odd_distances, repeated_members, wrong_weekdays
 from starmill.plans.staging.flights import AIRPORT_WIDTHS, FLIGHT_WIDTHS
 from starmill.plans.star import DIMENSIONS, MODELS, Star
 from starmill.sources.tables import read_source
@@ -62,3 +63,30 @@ def aircraft_db_discards(spark: SparkSession, source_dir: str, warehouse_dir: st
     outcomes = entry_outcomes(read_source(spark, source_dir, "raw_aircraft_db"))
     Warehouse(spark, warehouse_dir).store("quarantine.aircraft_db_discards", outcomes.where("outcome != 'kept'"))
     return outcomes.groupBy("outcome").agg(F.expr("count(*) AS row_count"))
+
+
+def airport_code_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The airport that each unlisted code, such as a five-digit number, most likely stands for."""
+    star = Star.from_folder(spark, source_dir)
+    return likely_airports(star["stg_flights"], star["dim_airport"])
+
+
+def repeated_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The repeated airports and aircraft that hold the fact back, with the flights that they would multiply."""
+    star = Star.from_folder(spark, source_dir)
+    return repeated_members(star["stg_flights"], star)
+
+
+def impossible_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The incomplete and impossible dates of flights, which the date dimension cannot hold."""
+    return Star.from_folder(spark, source_dir)["impossible_dates"]
+
+
+def weekday_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dates whose reported day of the week contradicts the calendar, and so repeats their key."""
+    return wrong_weekdays(Star.from_folder(spark, source_dir)["stg_flights"])
+
+
+def route_distance_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing and deviating distances, each with the one that its route usually has."""
+    return odd_distances(Star.from_folder(spark, source_dir)["stg_flights"])

@@ -1,27 +1,25 @@
-WITH cells AS (
-    SELECT table_name, column_name, width, trim(raw, ' ') AS value
-    FROM (
-        SELECT 'raw_flights',
-               unnest(['airline', 'flight_number', 'origin_airport', 'destination_airport', 'cancellation_reason']),
-               unnest([2, 10, 5, 5, 1]),
-               unnest([airline, flight_number, origin_airport, destination_airport, cancellation_reason])
-        FROM raw_flights
-        UNION ALL
-        SELECT 'raw_airports',
-               unnest(['iata_code', 'airport', 'city', 'state', 'country']),
-               unnest([3, 80, 40, 2, 3]),
-               unnest([iata_code, airport, city, state, country])
-        FROM raw_airports
-    ) stacked(table_name, column_name, width, raw)
+WITH widths(table_name, column_name, width) AS (VALUES
+    ('raw_flights', 'airline', 2), ('raw_flights', 'flight_number', 10), ('raw_flights', 'origin_airport', 5),
+    ('raw_flights', 'destination_airport', 5), ('raw_flights', 'cancellation_reason', 1),
+    ('raw_airports', 'iata_code', 3), ('raw_airports', 'airport', 80), ('raw_airports', 'city', 40),
+    ('raw_airports', 'state', 2), ('raw_airports', 'country', 3)
+), cells(column_name, raw) AS (
+    SELECT name, value
+    FROM (UNPIVOT raw_flights ON airline, flight_number, origin_airport, destination_airport, cancellation_reason)
+    UNION ALL
+    SELECT name, value FROM (UNPIVOT raw_airports ON COLUMNS(*))
 )
 SELECT table_name, column_name, width,
-       sum(cut_rows)::BIGINT AS cut_rows, sum(cut_values)::BIGINT AS cut_values, count(*) FILTER (originals > 1) AS collisions
+       sum(cut_rows)::BIGINT AS cut_rows,
+       sum(cut_values)::BIGINT AS cut_values,
+       count(*) FILTER (originals > 1) AS collisions
 FROM (
     SELECT table_name, column_name, width, left(value, width),
            count(*) FILTER (length(value) > width) AS cut_rows,
            count(DISTINCT value) FILTER (length(value) > width) AS cut_values,
            count(DISTINCT value) AS originals
-    FROM cells
+    FROM widths
+    LEFT JOIN (SELECT column_name, trim(raw, ' ') AS value FROM cells) USING (column_name)
     GROUP BY ALL
 )
 GROUP BY ALL

@@ -3,7 +3,7 @@
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import composite_key, date_key, guid, time_key
@@ -87,23 +87,22 @@ def fact_rows(flights: DataFrame, airports: DataFrame, aircraft: DataFrame) -> D
     unknown = unknown_key()
     aircraft_keys = aircraft.select("tail_number", "aircraft_sk")
     airport_keys = airports.select("airport_code", "airport_sk")
-    airline_key = F.coalesce(guid("airline_code"), unknown)
     rows = look_up(compiled_apart(flights), "tail_number", aircraft_keys, "aircraft_sk", unknown)
     rows = look_up(rows, "origin_airport_code", airport_keys, "origin_airport_sk", unknown)
     rows = look_up(rows, "dest_airport_code", airport_keys, "dest_airport_sk", unknown)
-    rows = look_up(rows, "airline_code", _usual_airline_keys(flights.sparkSession), "airline_sk", airline_key)
-    rows = blank_measures(identify(rows)).withColumn("cancel_reason_sk", reason_key("cancellation_reason_code"))
-    return rows.select(
+    rows = _with_airline_key(rows).withColumn("cancel_reason_sk", reason_key("cancellation_reason_code"))
+    return blank_measures(identify(rows)).select(
         *FACT_COLUMNS,
         *[name for name in LOAD_COLUMNS if name in flights.columns],
         F.when(F.col("aircraft_sk") == unknown, F.col("tail_number")).alias("unmatched_tail"),
     )
 
 
-def _usual_airline_keys(spark: SparkSession) -> DataFrame:
-    """The keys of all 1,296 codes of two capitals or digits, so that only odd codes are hashed per row."""
-    codes = spark.range(0, 36 * 36, 1, 1).selectExpr("lpad(conv(id, 10, 36), 2, '0') AS code")
-    return F.broadcast(codes.select("code", guid("code")))
+def _with_airline_key(rows: DataFrame) -> DataFrame:
+    """Hashing costs more than a lookup, so the 1,296 codes of two capitals or digits are hashed just once."""
+    codes = rows.sparkSession.range(0, 36 * 36, 1, 1).selectExpr("lpad(conv(id, 10, 36), 2, '0') AS airline_code")
+    keyed = rows.join(F.broadcast(codes.withColumn("airline_sk", guid("airline_code"))), "airline_code", "left")
+    return keyed.withColumn("airline_sk", F.coalesce("airline_sk", guid("airline_code"), unknown_key()))
 
 
 @cache

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import balanced_join
 from starmill.operators.rows import first_per_key
 from starmill.operators.similarity import cosine_pairs
 from starmill.operators.tfidf import term_scores
@@ -45,7 +46,7 @@ def propose_labels(training: DataFrame, names: DataFrame, threshold: float = NEI
         "stem", "predicted_label", "least(cosine, 1) * share AS confidence", "cosine"
     )
     best = first_per_key(offers, ["stem"], [F.desc(F.round("cosine", 9))]).drop("cosine")
-    return asked.join(materialize(best), "stem", "left").drop("stem")
+    return balanced_join(asked, materialize(best), "stem", "left").drop("stem")
 
 
 def held_out_quality(proposals: DataFrame, held_out: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import ratio
+from starmill.operators.joins import balanced_join
 from starmill.plans.manufacturers.names import base_name
 from starmill.plans.manufacturers.resolution import Resolution
 from starmill.sources.scratch import materialize
@@ -61,7 +62,7 @@ def extend_mapping(stored: DataFrame, names: DataFrame) -> DataFrame:
         .agg(F.min("mfr_clean").alias("mfr_clean"))
     )
     new = names.select("mfr_raw").join(stored, "mfr_raw", "anti").withColumn("base_name", base_name())
-    new = materialize(new.join(materialize(labels), "base_name", "left").drop("base_name"))
+    new = materialize(balanced_join(new, materialize(labels), "base_name", "left").drop("base_name"))
     resolved = Resolution(new.where("mfr_clean IS NULL")).mapping()
     return (
         stored.selectExpr("mfr_raw", "mfr_clean", "'stored' AS method")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.fuzzy import token_sort_score
 from starmill.operators.graph import connected_components, earliest, greedy_leaders
-from starmill.operators.joins import look_up
+from starmill.operators.joins import balanced_join, look_up
 from starmill.operators.similarity import approximate_cosine_pairs, cosine_pairs
 from starmill.operators.tfidf import term_scores
 from starmill.plans.manufacturers.names import apply_rules
@@ -90,7 +90,7 @@ class Resolution:
             F.expr("count(*) AS family_size"),
             F.expr("count_if(leader = base_name) AS leaders"),
         )
-        return members.join(materialize(families), "component").drop("component")
+        return balanced_join(members, materialize(families), "component", "inner").drop("component")
 
     def _with_leader(self, rows: DataFrame) -> DataFrame:
         return look_up(rows, "base_name", self.followers, into="leader", default=F.col("base_name"))

@@ -18,8 +18,15 @@ WITH source_keys(table_name, column_name, value) AS (
         UNION ALL SELECT 'relationships', 'destination_airport', destination_airport,
                          destination_airport IN (SELECT iata_code FROM raw_airports) FROM raw_flights
     ) coded(check_name, column_name, value, is_good)
+), checks(table_name, check_name, column_name) AS (
+    SELECT 'raw_airports', unnest(['unique', 'not_null']), 'iata_code'
+    UNION ALL SELECT 'raw_registry', unnest(['unique', 'not_null']), 'n_number'
+    UNION ALL SELECT 'raw_aircraft_db', unnest(['unique', 'not_null']), 'registration'
+    UNION ALL SELECT 'raw_flights', 'accepted_values', unnest(['cancelled', 'diverted', 'cancellation_reason'])
+    UNION ALL SELECT 'raw_flights', 'relationships', unnest(['airline', 'origin_airport', 'destination_airport'])
 )
 SELECT table_name, check_name, column_name,
        count(*) FILTER (is_bad) AS bad_rows, count(DISTINCT value) FILTER (is_bad) AS bad_values, bad_rows = 0 AS passed
-FROM verdicts
+FROM checks
+LEFT JOIN verdicts USING (table_name, check_name, column_name)
 GROUP BY table_name, check_name, column_name

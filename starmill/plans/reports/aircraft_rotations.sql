@@ -6,7 +6,7 @@ SELECT tail_number, flight_business_key, flight_date,
 FROM (
     SELECT tail_number, flight_business_key, flight_date,
            min(origin_airport_code) AS origin,
-           arg_min(dest_airport_code, origin_airport_code) AS destination,
+           min(dest_airport_code) AS destination,
            max(departure_delay) AS departure_delay,
            max(arrival_delay) FILTER (completed) AS arrival_delay
     FROM keyed_reports

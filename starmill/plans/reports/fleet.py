@@ -1,4 +1,4 @@
-"""Reports by aircraft: use of the fleet, and how delay travels with an aircraft through its day."""
+"""Reports by kind of aircraft."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,13 +6,9 @@ from pyspark.sql import functions as F
 from starmill.functions.labels import UNKNOWN
 from starmill.functions.numbers import ratio
 from starmill.operators.rows import first_per_key
-from starmill.operators.sequences import MAX_GROUP_ROWS, crowded_groups, look_back
-from starmill.plans.dimensions.calendar import flight_date
-from starmill.plans.fact.rows import BUSINESS_KEY, DEPARTED, LATE_MINUTES, blank_measures, identify
-from starmill.sources.scratch import materialize
+from starmill.plans.fact.rows import blank_measures
 
 FLEET_CLASSES = ["manufacturer", "year_built_category", "seat_count_category"]
-AIRCRAFT_DAY = ["tail_number", "flight_date"]
 
 
 def fleet_use(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
@@ -33,49 +29,3 @@ def fleet_use(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
         F.expr("coalesce(sum(seat_count * miles) FILTER (WHERE seat_count > 0), 0) AS seat_miles"),
         ratio(F.sum("minutes"), F.sum("arrived")).alias("mean_arrival_delay"),
     )
-
-
-class Rotations:
-    """The legs that each listed aircraft flew on each day, in order.
-
-    A leg is a distinct tail and business key; its repeated reports count once. A day with more than
-    `max_group_rows` reports, which only a misused tail number has, is spread over several tasks.
-    """
-
-    def __init__(self, flights: DataFrame, listed_tails: DataFrame, max_group_rows: int = MAX_GROUP_ROWS):
-        reports = (
-            blank_measures(identify(flights.where(DEPARTED)))
-            .withColumn("flight_date", flight_date())
-            .dropna(subset=[BUSINESS_KEY, "flight_date"])
-        )
-        legs = reports.groupBy(*AIRCRAFT_DAY, BUSINESS_KEY, "origin_airport_code", "dest_airport_code").agg(
-            F.expr("max(departure_delay) AS departure_delay"), F.expr("max(arrival_delay) AS arrival_delay")
-        )
-        self._legs = materialize(legs.join(materialize(listed_tails), "tail_number", "semi"))
-        self._crowded = crowded_groups(self._legs, AIRCRAFT_DAY, max_group_rows)
-
-    def legs(self) -> DataFrame:
-        """Each leg with its number, the delay it inherits, and whether it starts where the last one ended."""
-        arrival = F.struct("arrival_delay", "dest_airport_code")
-        return look_back(self._legs, AIRCRAFT_DAY, BUSINESS_KEY, arrival, self._crowded).selectExpr(
-            "tail_number",
-            BUSINESS_KEY,
-            "flight_date",
-            "int(position) AS leg_no",
-            "departure_delay",
-            "arrival_delay",
-            "previous.arrival_delay AS inbound_delay",
-            "previous.dest_airport_code = origin_airport_code AS connected",
-        )
-
-    def delay_chains(self) -> DataFrame:
-        """The runs of two or more connected late legs, each with its first leg, length and total delay."""
-        late = f"arrival_delay >= {LATE_MINUTES}"
-        opens_chain = f"(inbound_delay >= {LATE_MINUTES} AND connected) IS NOT TRUE"
-        legs = self.legs().where(late).selectExpr("*", f"if({opens_chain}, leg_no, NULL) AS opening_leg")
-        return (
-            look_back(legs, AIRCRAFT_DAY, BUSINESS_KEY, F.col("opening_leg"), self._crowded)
-            .groupBy(*AIRCRAFT_DAY, F.expr("coalesce(opening_leg, previous) AS first_leg"))
-            .agg(F.expr("int(count(*)) AS legs"), F.expr("sum(arrival_delay) AS total_delay"))
-            .where("legs >= 2")
-        )

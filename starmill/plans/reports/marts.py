@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.labels import UNKNOWN, or_unknown
 from starmill.functions.numbers import TOTAL_MINUTES, ratio
-from starmill.operators.joins import look_up
+from starmill.operators.joins import balanced_join, look_up
 from starmill.operators.rows import first_per_key
 from starmill.plans.dimensions.calendar import flight_date, season, time_category
 from starmill.plans.dimensions.codes import describe_airlines, reason_description
@@ -57,15 +57,12 @@ def labelled_flights(flights: DataFrame, airlines: DataFrame, airports: DataFram
     """
     cities = materialize(first_per_key(airports, ["airport_code"]).select("airport_code", "city"))
     classes = materialize(first_per_key(aircraft, ["tail_number"]).select("tail_number", *FLEET_CLASSES))
-    rows = (
-        blank_measures(identify(flights))
-        .withColumn("flight_date", flight_date())
-        .join(describe_airlines(airlines), "airline_code", "left")
-        .join(cities.toDF("origin_airport_code", "origin_city"), "origin_airport_code", "left")
-        .join(cities.toDF("dest_airport_code", "dest_city"), "dest_airport_code", "left")
-        .join(classes, "tail_number", "left")
-        .withColumns({"season": season("flight_date"), "time_category": time_category("scheduled_hour")})
-    )
+    rows = balanced_join(flights, classes, "tail_number", "left")
+    rows = balanced_join(rows, describe_airlines(airlines), "airline_code", "left")
+    for end in ("origin", "dest"):
+        rows = look_up(rows, f"{end}_airport_code", cities, into=f"{end}_city", default=F.lit(UNKNOWN))
+    rows = blank_measures(identify(rows)).withColumn("flight_date", flight_date())
+    rows = rows.withColumns({"season": season("flight_date"), "time_category": time_category("scheduled_hour")})
     labels = ["season", "time_category", "airline_name", "carrier_type", "origin_city", "dest_city", *FLEET_CLASSES]
     return rows.fillna(UNKNOWN, labels).select(
         BUSINESS_KEY,

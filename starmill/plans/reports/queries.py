@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.plans.reports import airlines, airports, fleet, marts
+from starmill.plans.reports import airlines, airports, fleet, marts, rotations
 from starmill.plans.staging.aircraft import listed_tails
 from starmill.plans.star import Star
 from starmill.sources.warehouse import Warehouse
@@ -60,12 +60,12 @@ def fleet_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def aircraft_rotations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each aircraft's flights of a day in order, with the delay that it brought from its previous leg."""
-    return _rotations(spark, source_dir).legs()
+    return rotations.legs_in_order(_flights(spark, source_dir), _listed_tails(spark, source_dir))
 
 
 def delay_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of consecutive late legs that one aircraft flew within a day."""
-    return _rotations(spark, source_dir).delay_chains()
+    return rotations.chains_of_late_legs(_flights(spark, source_dir), _listed_tails(spark, source_dir))
 
 
 def cancellations_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,6 +91,6 @@ def _flights(spark: SparkSession, source_dir: str) -> DataFrame:
     return Star.from_folder(spark, source_dir)["stg_flights"]
 
 
-def _rotations(spark: SparkSession, source_dir: str) -> fleet.Rotations:
+def _listed_tails(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star.from_folder(spark, source_dir)
-    return fleet.Rotations(star["stg_flights"], listed_tails(star["raw_registry"], star["raw_aircraft_db"]))
+    return listed_tails(star["raw_registry"], star["raw_aircraft_db"])

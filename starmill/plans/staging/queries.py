@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.operators.joins import balanced_join
 from starmill.plans.load.raw_tables import load_archive
 from starmill.plans.staging.aircraft import merge_register_delivery, stage_registry
 from starmill.plans.star import Star
@@ -37,4 +38,4 @@ def registry_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     delivered = stage_registry(load_archive(star[REGISTRY.archive], REGISTRY, warehouse), star["mfr_aliases"])
     register = warehouse.table("stg.stg_registry")
     changes = merge_register_delivery(register, delivered)
-    return register.read().join(changes, "tail_number", "left").fillna("kept", "change")
+    return balanced_join(register.read(), changes, "tail_number", "left").fillna("kept", "change")

@@ -63,3 +63,4 @@ def as_if_huge(configure, monkeypatch):
     """Send small tables down the paths meant for huge ones: nothing fits a broadcast, and keys are hot."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("starmill.operators.joins.ROWS_PER_SHARE", 5)
+    monkeypatch.setattr("starmill.plans.reports.rotations.REPORTS_PER_TAIL", 100)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.profile import mark_middle_values
 from starmill.operators.rows import compare_groups, first_per_key
-from starmill.operators.sequences import crowded_groups, look_back
+from starmill.operators.sequences import look_back
 from tests.support.compare import rows_of
 
 
@@ -28,9 +28,8 @@ def test_median_from_counts(spark):
     assert rows_of(marked.where("is_middle").groupBy("key").avg("value")) == expected
 
 
-@pytest.mark.parametrize("max_rows", [1000, 10])
-def test_looking_back_works_across_the_slices_of_a_crowded_group(spark, configure, max_rows):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize("slices", [1, 12])
+def test_looking_back_works_across_the_slices_of_a_crowded_group(spark, slices):
     rows, expected = [], []
     for key, size in {"crowded": 300, "also crowded": 40, "small": 3}.items():
         previous = None
@@ -40,6 +39,4 @@ def test_looking_back_works_across_the_slices_of_a_crowded_group(spark, configur
             expected.append((key, step, value, step + 1, previous))
             previous = value or previous
     table = spark.createDataFrame(rows, "key string, step int, value int")
-    crowded = crowded_groups(table, ["key"], max_rows)
-    assert (crowded is None) == (max_rows == 1000)
-    assert rows_of(look_back(table, ["key"], "step", F.col("value"), crowded)) == sorted(expected)
+    assert rows_of(look_back(table, ["key"], "step", F.col("value"), slices)) == sorted(expected)
