@@ -6,19 +6,24 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import plans
+from starmill.operators.checks import failures
+from starmill.plans.fact.loads import NullKeyPolicy
 from starmill.plans.fact.rows import Lookups
-from starmill.plans.load.export import load_into_database
+from starmill.plans.load.export import export_tables, load_into_database
 from starmill.plans.load.raw_tables import account_for_lines, archive_delivery, layouts_from_headers, load_delivery
+from starmill.plans.manufacturers.mapping import open_mapping, store_mapping
+from starmill.plans.runs.build import FactPolicy, check_stored_star
 from starmill.plans.runs.elt import run_elt
 from starmill.session import build_session
 from starmill.sources.catalog import register_views
 from starmill.sources.csv_files import read_seed
 from starmill.sources.database import Database
-from starmill.sources.tables import SCHEMAS
+from starmill.sources.tables import SEEDS
 from starmill.sources.warehouse import Warehouse
 from starmill.streaming import feeds, summaries
 from starmill.streaming.runner import Streams, watch_lines, watch_reports
@@ -29,7 +34,8 @@ _LOCATIONS = {
     "delivery": "folder with the CSV files in subfolders flights, airports, registry and aircraft_db",
     "airlines": "CSV file with the header IATA_CODE,AIRLINE",
     "warehouse": "folder of the stored tables",
-    "source": "folder of the source tables, such as raw_flights.parquet",
+    "source": "folder of the source tables, such as raw_flights.parquet, or a warehouse",
+    "database-url": "JDBC URL of the outside database",
     "landing": "folder in which new files appear",
 }
 
@@ -55,14 +61,15 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 def _run(options: argparse.Namespace) -> int:
     """Load a delivery, then build and check the star schema. Exits with 1 if the fact is held back."""
     warehouse = _warehouse(options)
+    if options.mapping:
+        store_mapping(open_mapping(warehouse), read_seed(warehouse.spark, options.mapping, SEEDS["mfr_aliases"]))
     build = run_elt(
         options.delivery,
         warehouse,
-        read_seed(warehouse.spark, options.airlines, SCHEMAS["airlines"]),
+        read_seed(warehouse.spark, options.airlines, SEEDS["airlines"]),
         layouts=layouts_from_headers(warehouse.spark, options.delivery),
         refresh_mapping=options.refresh_mapping,
-        warn_only=options.warn_only,
-        on_null_key=options.on_null_key,
+        policy=FactPolicy(options.warn_only, options.full_refresh, options.on_null_key),
     )
     _show(build.summary().orderBy("table_name"))
     return int(build.fact_held_back)
@@ -80,6 +87,19 @@ def _load(options: argparse.Namespace) -> None:
         _show(account_for_lines(options.delivery, warehouse, layouts))
 
 
+def _check(options: argparse.Namespace) -> int:
+    """Check the stored star schema. Exits with 1 if any check fails."""
+    results = check_stored_star(_warehouse(options))
+    _show(results.orderBy("passed", "table_name", "check_name", "column_name"))
+    return int(bool(failures(results)))
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Replace tables of an outside database by the stored tables of the same names."""
+    warehouse = _warehouse(options)
+    _show(export_tables(warehouse, options.tables, Database(warehouse.spark, options.database_url)))
+
+
 def _archive(options: argparse.Namespace) -> None:
     """Keep a delivery line by line among the source tables, where queries can inspect it."""
     archive_delivery(_session(options), options.delivery, options.source)
@@ -146,10 +166,15 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     run = add(_run, "delivery", "airlines", "warehouse")
-    run.add_argument("--refresh-mapping", action="store_true", help="resolve manufacturer names anew")
+    names = run.add_mutually_exclusive_group()
+    names.add_argument("--refresh-mapping", action="store_true", help="resolve manufacturer names anew")
+    names.add_argument("--mapping", help="CSV file with the header MFR_RAW,MFR_CLEAN, to replace the stored mapping")
     run.add_argument("--warn-only", action="store_true", help="load the fact even if its dimensions fail checks")
-    run.add_argument("--on-null-key", choices=["keep", "drop", "fail"], default="keep", help="for flights without a key")
-    add(_load, "delivery", "warehouse").add_argument("--database-url", help="JDBC URL")
+    run.add_argument("--full-refresh", action="store_true", help="replace the fact instead of appending to it")
+    run.add_argument("--on-null-key", choices=get_args(NullKeyPolicy), default="keep", help="for flights without a key")
+    add(_load, "delivery", "warehouse").add_argument("--database-url", help=_LOCATIONS["database-url"])
+    add(_check, "warehouse")
+    add(_export, "warehouse", "database-url").add_argument("tables", nargs="+", help="such as core.fact_flights")
     add(_archive, "delivery", "source")
     add(_list)
     query = add(_query, "source")

@@ -19,6 +19,8 @@ from starmill.sources.scratch import materialize
 
 WHOLE_ROW = "*"
 
+_DETAILS = "table_name string, check_name string, column_name string, parent_table string, per_value boolean"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -82,8 +84,7 @@ def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -
 
     Columns: table_name, check_name, column_name, parent_table, value (as text), occurrences.
     """
-    found = _offences(tables, checks).select(_described(checks), "value", "occurrences")
-    return found.withColumn("parent_table", F.expr("string(parent_table)")).drop("per_value")
+    return _offences(tables, checks).select(_described(checks), "value", "occurrences").drop("per_value")
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -103,13 +104,18 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     )
 
 
+def failures(results: DataFrame) -> list[str]:
+    """A line about each failing check among the rows of `run_checks`."""
+    return [
+        f"{row.check_name} on {row.table_name}.{row.column_name}: {row.violations}"
+        for row in results.where("NOT passed").collect()
+    ]
+
+
 def require(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> None:
     """Raise ChecksFailed unless all checks pass."""
-    failures = run_checks(tables, checks).where("NOT passed").collect()
-    if failures:
-        raise ChecksFailed(
-            "; ".join(f"{row.check_name} on {row.table_name}.{row.column_name}: {row.violations}" for row in failures)
-        )
+    if failed := failures(run_checks(tables, checks)):
+        raise ChecksFailed("; ".join(failed))
 
 
 def with_faults(tables: Mapping[str, DataFrame], table: str, faults: Mapping[str, Sequence[Check]]) -> DataFrame:
@@ -147,9 +153,9 @@ def _offences(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
             table, column = check.parent
             parents[table].append(f"string(`{column}`) AS `{number}`")
     entries = union_all(
-        tables[name].selectExpr(*cells, f"{side is parents} AS is_parent").unpivot("is_parent", None, "check_no", "value")
-        for side in (suspects, parents)
-        for name, cells in side.items()
+        tables[name].selectExpr(*cells, f"{is_parent} AS is_parent").unpivot("is_parent", None, "check_no", "value")
+        for is_parent, cells_by_table in ((False, suspects), (True, parents))
+        for name, cells in cells_by_table.items()
     )
     counts = entries.where("value IS NOT NULL").groupBy("check_no", "value").agg(
         F.expr("count(*) AS occurrences"), F.expr("any(is_parent) AS has_parent")
@@ -162,11 +168,15 @@ def _offences(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
 
 
 def _described(checks: Sequence[Check]) -> Column:
-    """table_name, check_name, column_name, parent_table and per_value of the check `check_no`."""
-    details = [(check.table, check.name, check.column, check.parent and check.parent[0], check.per_value) for check in checks]
-    chosen = _per_check(f"struct({', '.join(map(sql_literal, detail))})" for detail in details)
-    return F.expr(f"inline(array({chosen})) AS (table_name, check_name, column_name, parent_table, per_value)")
+    """The `_DETAILS` of the check `check_no`."""
+    details = []
+    for check in checks:
+        parent_table, _ = check.parent or (None, None)
+        values = map(sql_literal, (check.table, check.name, check.column, parent_table, check.per_value))
+        details.append(f"CAST(struct({', '.join(values)}) AS struct<{_DETAILS}>)")
+    return F.expr(f"inline(array({_per_check(details)}))")
 
 
 def _per_check(expressions: Iterable[str]) -> str:
+    """SQL that picks, of one expression for each check, that of the check `check_no`."""
     return f"array({', '.join(expressions)})[int(check_no)]"

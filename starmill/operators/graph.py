@@ -88,9 +88,11 @@ def _certain_leaders(edges: DataFrame) -> DataFrame:
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """text, component: of the texts that one task sees connected to a text, that with the least hash."""
+    ranked_ends = [column for end in ("earlier", "later") for column in (f"xxhash64({seed}, {end}) AS {end}_rank", end)]
     return (
         edges.repartitionByRange("earlier", "later")
-        .selectExpr(f"xxhash64({seed}, earlier) AS earlier_rank", "earlier", f"xxhash64({seed}, later) AS later_rank", "later")
+        .selectExpr(*ranked_ends)
         .mapInArrow(_roots_of_part, "text string, rank long, root string")
         .groupBy("text")
         .agg(F.expr("min(struct(rank, root)).root AS component"))
@@ -98,6 +100,7 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _leaders_of_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk a part's texts in order. One with a neighbour that is unsettled or elsewhere may stay unsettled."""
     leads: dict[str, bool] = {}
     for text, rows in groupby(_tuples(batches), itemgetter(0)):
         neighbours_lead = {leads.get(neighbour) for _, neighbour in rows if neighbour is not None}
@@ -109,6 +112,7 @@ def _leaders_of_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _roots_of_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over a part's edges."""
     parents: dict[tuple[int, str], tuple[int, str]] = {}
 
     def root_of(node: tuple[int, str]) -> tuple[int, str]:
@@ -122,7 +126,8 @@ def _roots_of_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         parents[greater] = lesser
     if parents:
         ranks, roots = zip(*map(root_of, list(parents)))
-        yield pa.record_batch({"text": [text for _, text in parents], "rank": pa.array(ranks, pa.int64()), "root": roots})
+        texts = [text for _, text in parents]
+        yield pa.record_batch({"text": texts, "rank": pa.array(ranks, pa.int64()), "root": roots})
 
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.planning import fits_broadcast, reads_little
+from starmill.operators.tuning import fits_broadcast, reads_little
 from starmill.sources.scratch import materialize
 
 # A key with more rows than this is hot, and is dealt out in shares of about this size.

@@ -26,9 +26,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         by_type.setdefault(kind, []).append(name)
     values = union_all(
         _value_counts(rows, names).selectExpr(
-            "column_name", "count", "value IS NULL AS missing", f"{'value' if kind == 'string' else 'string(NULL)'} AS text"
+            "* EXCEPT (value)", "value IS NULL AS missing", "if(typeof(value) = 'string', string(value), NULL) AS text"
         )
-        for kind, names in by_type.items()
+        for names in by_type.values()
     )
     totals = values.groupBy("column_name").agg(
         F.expr("sum(count) AS row_count"),
@@ -82,7 +82,8 @@ def mark_middle_values(histogram: DataFrame, keys: Sequence[str], value: str, co
     group = Window.partitionBy(*keys)
     weight = F.when(F.isnotnull(value), F.col(count))
     up_to_here = F.sum(weight).over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return histogram.withColumn("is_middle", F.sum(weight).over(group).between((up_to_here - weight) * 2, up_to_here * 2))
+    total = F.sum(weight).over(group)
+    return histogram.withColumn("is_middle", total.between((up_to_here - weight) * 2, up_to_here * 2))
 
 
 def _value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:

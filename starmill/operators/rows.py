@@ -14,6 +14,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def union_labelled(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """Like `union_all`, with a first column `label` that names the table of each row."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
 def ascending(*columns: str) -> list[Column]:
     """Sort order by these columns in turn, nulls last."""
     return [F.asc_nulls_last(column) for column in columns]
@@ -61,6 +66,6 @@ def compare_groups(stored: DataFrame, delivered: DataFrame, key: str) -> DataFra
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """table_name, row_count for each of the tables, from one aggregation."""
-    ones = union_all(rows.selectExpr(f"'{name}' AS table_name", "1L AS row_count") for name, rows in tables.items())
+    ones = union_labelled({name: rows.selectExpr("1L AS row_count") for name, rows in tables.items()})
     zeros = literal_rows(ones.sparkSession, [(name, 0) for name in tables], ones.schema)
     return ones.union(zeros).groupBy("table_name").agg(F.sum("row_count").alias("row_count"))

@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # text has a gram there, and `ones` and `twos` give a number of units of squared weight that it has at least.
 SKETCH_WORDS = range(4)
 SKETCH_BITS = [f"{plane}_{word}" for plane in ("has", "ones", "twos") for word in SKETCH_WORDS]
-SKETCH = ["unit", *SKETCH_BITS]
+SKETCH = {"unit": "double", **dict.fromkeys(SKETCH_BITS, "long")}
 
 # A unit is this share of the text's mean squared weight per gram.
 UNIT_SHARE = 0.6
@@ -71,14 +71,15 @@ class Grams:
 
 def text_vectors(terms: DataFrame, keys_of: Callable[[Grams], pa.ListArray], key_type: str) -> DataFrame:
     """text, weights (by gram id), keys and the `SKETCH`, from `term_scores`."""
+    types = {"weights": "map<long, double>", "keys": f"array<{key_type}>", **SKETCH}
 
     def describe(lists: pa.Array) -> pa.Array:
         grams = Grams(lists)
-        return pa.StructArray.from_arrays([grams.weights(), keys_of(grams), *grams.sketch()], ["weights", "keys", *SKETCH])
+        return pa.StructArray.from_arrays([grams.weights(), keys_of(grams), *grams.sketch()], list(types))
 
-    fields = ["weights map<long, double>", f"keys array<{key_type}>", "unit double", *[f"{name} long" for name in SKETCH_BITS]]
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
     gathered = F.expr("sort_array(collect_list(struct(text_count, gram_id, xxhash64(gram), score))) AS grams")
-    described = F.arrow_udf(describe, ", ".join(fields))("grams").alias("vector")
+    described = F.arrow_udf(describe, schema)("grams").alias("vector")
     return terms.groupBy("text").agg(gathered).select("text", described).select("text", "vector.*")
 
 

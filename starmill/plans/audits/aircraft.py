@@ -18,12 +18,9 @@ def source_conflicts(registry: DataFrame, database: DataFrame) -> DataFrame:
     official = registry.select("tail_number", *COMPARED_ATTRIBUTES).distinct()
     volunteered = database.selectExpr("tail_number", *[f"{name} AS db_{name}" for name in COMPARED_ATTRIBUTES])
     cells = ", ".join(f"'{name}', {name}, db_{name}" for name in COMPARED_ATTRIBUTES)
-    return (
-        balanced_join(official, volunteered.distinct(), "tail_number", "inner")
-        .selectExpr("tail_number", f"stack({len(COMPARED_ATTRIBUTES)}, {cells}) AS (attribute, registry_value, db_value)")
-        .where("registry_value != db_value")
-        .distinct()
-    )
+    comparisons = f"stack({len(COMPARED_ATTRIBUTES)}, {cells}) AS (attribute, registry_value, db_value)"
+    paired = balanced_join(official, volunteered.distinct(), "tail_number", "inner")
+    return paired.selectExpr("tail_number", comparisons).where("registry_value != db_value").distinct()
 
 
 def entry_outcomes(raw: DataFrame) -> DataFrame:

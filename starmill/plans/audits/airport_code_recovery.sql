@@ -11,7 +11,8 @@ WITH ends AS (
     FROM ends
     WHERE listed
     GROUP BY airline_code, flight_number, distance, route_end, code
-    QUALIFY row_number() OVER (PARTITION BY airline_code, flight_number, distance, route_end ORDER BY count(*) DESC, code) = 1
+    QUALIFY row_number() OVER (PARTITION BY airline_code, flight_number, distance, route_end
+        ORDER BY count(*) DESC, code) = 1
 )
 SELECT code,
        sum(count(*)) OVER (PARTITION BY code)::BIGINT AS flights,

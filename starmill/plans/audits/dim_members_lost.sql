@@ -6,7 +6,8 @@ WITH recent AS (
     UNION SELECT 'dim_time', time_sk::VARCHAR FROM recent
     UNION SELECT 'dim_airline', sk FROM recent JOIN hash_keys ON code = airline_code
     UNION SELECT 'dim_aircraft', sk FROM recent JOIN hash_keys ON code = tail_number
-    UNION SELECT 'dim_cancellation_reason', sk FROM recent JOIN hash_keys ON code = coalesce(cancellation_reason_code, 'NOT_CANCELLED')
+    UNION SELECT 'dim_cancellation_reason', sk
+        FROM recent JOIN hash_keys ON code = coalesce(cancellation_reason_code, 'NOT_CANCELLED')
     UNION SELECT unnest(['dim_airline', 'dim_aircraft']), sk FROM hash_keys WHERE code = 'UNKNOWN'
 )
 SELECT parent_table AS dimension, value AS member_key, count(*) AS fact_rows

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starmill.operators.checks import offending_values
 from starmill.operators.joins import balanced_join
-from starmill.operators.rows import union_all
+from starmill.operators.rows import union_labelled
 from starmill.plans.dimensions.calendar import flight_date
-from starmill.plans.fact.rows import BUSINESS_KEY, YEAR_MONTH, identify
-from starmill.plans.quality.suite import FACT, RELATIONSHIPS, TABLE_KEYS
+from starmill.plans.fact.rows import BUSINESS_KEY, FACT, YEAR_MONTH, identify
+from starmill.plans.quality.suite import RELATIONSHIPS, TABLE_KEYS
 from starmill.sources.scratch import materialize
 
 # Each code of a staged flight, with the dimension and column that it is looked up in.
@@ -48,11 +48,8 @@ def unknown_codes(flights: DataFrame, dimensions: Mapping[str, DataFrame]) -> Da
             F.expr("max(delivered_on) AS last_delivered"),
         )
     )
-    known = union_all(
-        dimensions[dimension].selectExpr(f"'{role}' AS role", f"{column} AS code")
-        for role, (_, dimension, column) in CODE_ROLES.items()
-    )
-    return used.join(known, ["role", "code"], "anti")
+    known = {role: dimensions[name].selectExpr(f"{column} AS code") for role, (_, name, column) in CODE_ROLES.items()}
+    return used.join(union_labelled(known, "role"), ["role", "code"], "anti")
 
 
 def members_lost(fact: DataFrame, current: Mapping[str, DataFrame], rebuilt: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,10 +58,8 @@ def members_lost(fact: DataFrame, current: Mapping[str, DataFrame], rebuilt: Map
     orphans = offending_values({FACT: fact, **rebuilt}, checks).selectExpr(
         "parent_table AS dimension", "value AS member_key", "occurrences AS fact_rows"
     )
-    members = union_all(
-        current[name].selectExpr(f"'{name}' AS dimension", f"string({TABLE_KEYS[name]}) AS member_key") for name in rebuilt
-    )
-    return orphans.join(members, ["dimension", "member_key"], "semi")
+    members = {name: current[name].selectExpr(f"string({TABLE_KEYS[name]}) AS member_key") for name in rebuilt}
+    return orphans.join(union_labelled(members, "dimension"), ["dimension", "member_key"], "semi")
 
 
 def repeated_reports(flights: DataFrame) -> DataFrame:

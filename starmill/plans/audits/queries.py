@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.profile import truncation_losses
-from starmill.operators.rows import union_all
-from starmill.plans.audits.aircraft import entry_outcomes, source_conflicts
-from starmill.plans.audits.flights import members_lost, reconcile_months, repeated_reports, reporting_lags, unknown_codes
-from starmill.plans.audits.repairs import likely_airports, odd_distances, repeated_members, wrong_weekdays
+from starmill.operators.rows import union_labelled
+from starmill.plans.audits import aircraft, flights, repairs
 from starmill.plans.staging.flights import AIRPORT_WIDTHS, FLIGHT_WIDTHS
 from starmill.plans.star import DIMENSIONS, MODELS, Star
 from starmill.sources.tables import read_source
@@ -17,50 +15,49 @@ from starmill.sources.warehouse import Warehouse
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staging against the fact, month by month, to reveal flights that were lost or multiplied."""
     star = Star.from_folder(spark, source_dir).pin("dim_aircraft")
-    return reconcile_months(star["stg_flights"], star["fact_flights"])
+    return flights.reconcile_months(star["stg_flights"], star["fact_flights"])
 
 
 def unknown_member_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The airport, aircraft and airline codes of flights that no dimension knows, with their weight."""
     star = Star.from_folder(spark, source_dir)
-    return unknown_codes(star["stg_flights"], star)
+    return flights.unknown_codes(star["stg_flights"], star)
 
 
 def dim_members_lost(spark: SparkSession, source_dir: str, delivered_from: str = "2024-09-01") -> DataFrame:
     """The members that stored flights would lose if dimensions were rebuilt from recent deliveries alone."""
     star = Star.from_folder(spark, source_dir).pin("dim_aircraft")
     recent = star["stg_flights"].where(F.col("delivered_on") >= delivered_from)
-    rebuilt = {name: star.derive(name, stg_flights=recent) for name in DIMENSIONS if "stg_flights" in MODELS[name].inputs}
-    return members_lost(star["fact_flights"], star, rebuilt)
+    made_from_flights = [name for name in DIMENSIONS if "stg_flights" in MODELS[name].inputs]
+    rebuilt = {name: star.derive(name, stg_flights=recent) for name in made_from_flights}
+    return flights.members_lost(star["fact_flights"], star, rebuilt)
 
 
 def repeated_flight_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights reported more than once, telling plain repeats from corrections."""
-    return repeated_reports(Star.from_folder(spark, source_dir)["stg_flights"])
+    return flights.repeated_reports(Star.from_folder(spark, source_dir)["stg_flights"])
 
 
 def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late each airline reports its flights, to decide how far back incremental loads must look."""
-    return reporting_lags(Star.from_folder(spark, source_dir)["stg_flights"])
+    return flights.reporting_lags(Star.from_folder(spark, source_dir)["stg_flights"])
 
 
 def staging_truncations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where the column widths of staging cut values off or make different values equal."""
-    return union_all(
-        truncation_losses(read_source(spark, source_dir, table), widths).select(F.lit(table).alias("table_name"), "*")
-        for table, widths in {"raw_flights": FLIGHT_WIDTHS, "raw_airports": AIRPORT_WIDTHS}.items()
-    )
+    star, widths = Star.from_folder(spark, source_dir), {"raw_flights": FLIGHT_WIDTHS, "raw_airports": AIRPORT_WIDTHS}
+    return union_labelled({table: truncation_losses(star[table], widths[table]) for table in widths})
 
 
 def aircraft_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Aircraft on whose manufacturer or model the register and the aircraft database disagree."""
     star = Star.from_folder(spark, source_dir)
-    return source_conflicts(star["stg_registry"], star["stg_aircraft_db"])
+    return aircraft.source_conflicts(star["stg_registry"], star["stg_aircraft_db"])
 
 
 def aircraft_db_discards(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The aircraft database's rows by what staging does with them; dropped ones go to the quarantine."""
-    outcomes = entry_outcomes(read_source(spark, source_dir, "raw_aircraft_db"))
+    outcomes = aircraft.entry_outcomes(read_source(spark, source_dir, "raw_aircraft_db"))
     Warehouse(spark, warehouse_dir).store("quarantine.aircraft_db_discards", outcomes.where("outcome != 'kept'"))
     return outcomes.groupBy("outcome").agg(F.expr("count(*) AS row_count"))
 
@@ -68,13 +65,13 @@ def aircraft_db_discards(spark: SparkSession, source_dir: str, warehouse_dir: st
 def airport_code_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """The airport that each unlisted code, such as a five-digit number, most likely stands for."""
     star = Star.from_folder(spark, source_dir)
-    return likely_airports(star["stg_flights"], star["dim_airport"])
+    return repairs.likely_airports(star["stg_flights"], star["dim_airport"])
 
 
 def repeated_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """The repeated airports and aircraft that hold the fact back, with the flights that they would multiply."""
     star = Star.from_folder(spark, source_dir)
-    return repeated_members(star["stg_flights"], star)
+    return repairs.repeated_members(star["stg_flights"], star)
 
 
 def impossible_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,9 +81,9 @@ def impossible_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekday_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dates whose reported day of the week contradicts the calendar, and so repeats their key."""
-    return wrong_weekdays(Star.from_folder(spark, source_dir)["stg_flights"])
+    return repairs.wrong_weekdays(Star.from_folder(spark, source_dir)["stg_flights"])
 
 
 def route_distance_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing and deviating distances, each with the one that its route usually has."""
-    return odd_distances(Star.from_folder(spark, source_dir)["stg_flights"])
+    return repairs.odd_distances(Star.from_folder(spark, source_dir)["stg_flights"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import ratio
 from starmill.operators.joins import balanced_join, look_up
-from starmill.operators.rows import union_all
+from starmill.operators.rows import union_labelled
 from starmill.plans.dimensions.calendar import flight_date
 from starmill.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def repeated_members(flights: DataFrame, dimensions: Mapping[str, DataFrame]) ->
 
     One version means plain copies, which can be dropped; more need someone to choose.
     """
-    findings = []
+    findings = {}
     for name, (code, flight_codes) in JOINED_DIMENSIONS.items():
         versions = dimensions[name].groupBy(dimensions[name].columns).count()
         repeated = versions.groupBy(F.col(code).alias("code")).agg(
@@ -55,9 +55,8 @@ def repeated_members(flights: DataFrame, dimensions: Mapping[str, DataFrame]) ->
         )
         codes = flights.select(F.explode(F.array_distinct(F.array(*flight_codes))).alias("code"))
         used = codes.groupBy("code").agg(F.expr("count(*) AS flights"))
-        weighed = repeated.where("members > 1").join(used, "code", "left").fillna(0)
-        findings.append(weighed.select(F.lit(name).alias("dimension"), "*"))
-    return union_all(findings)
+        findings[name] = repeated.where("members > 1").join(used, "code", "left").fillna(0)
+    return union_labelled(findings, "dimension")
 
 
 def wrong_weekdays(flights: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 SELECT *,
        first_value(distance) OVER (
-           PARTITION BY origin_airport_code, dest_airport_code ORDER BY distance > 0 DESC NULLS LAST, flights DESC, distance
+           PARTITION BY origin_airport_code, dest_airport_code
+           ORDER BY distance > 0 DESC NULLS LAST, flights DESC, distance
        ) AS usual_distance
 FROM (
     SELECT origin_airport_code, dest_airport_code, distance, count(*) AS flights

@@ -3,7 +3,8 @@ FROM (
     SELECT 'origin' AS role, origin_airport_code AS code, delivered_on
     FROM staged_reports ANTI JOIN dim_airport ON airport_code = origin_airport_code
     UNION ALL
-    SELECT 'dest', dest_airport_code, delivered_on FROM staged_reports ANTI JOIN dim_airport ON airport_code = dest_airport_code
+    SELECT 'dest', dest_airport_code, delivered_on FROM staged_reports
+    ANTI JOIN dim_airport ON airport_code = dest_airport_code
     UNION ALL
     SELECT 'aircraft', tail_number, delivered_on FROM staged_reports ANTI JOIN dim_aircraft USING (tail_number)
     UNION ALL

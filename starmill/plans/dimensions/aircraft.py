@@ -46,12 +46,11 @@ SEAT_CLASSES = {
 
 def merge_aircraft(registry: DataFrame, database: DataFrame) -> DataFrame:
     """The aircraft of both staged sources; where both have a value, the official register wins."""
-    paired = full_outer_join(
-        registry.selectExpr("*", "true AS registered"),
-        database.selectExpr("tail_number", "manufacturer AS db_maker", "model AS db_model", "year_built", "true AS listed"),
-        "tail_number",
+    official = registry.selectExpr("*", "true AS registered")
+    volunteered = database.selectExpr(
+        "tail_number", "manufacturer AS db_maker", "model AS db_model", "year_built", "true AS listed"
     )
-    return paired.select(
+    return full_outer_join(official, volunteered, "tail_number").select(
         "tail_number",
         or_unknown("manufacturer", "db_maker").alias("manufacturer"),
         or_unknown("model", "db_model").alias("model"),

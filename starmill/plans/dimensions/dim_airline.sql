@@ -3,8 +3,10 @@ WITH carriers AS (
     SELECT carrier_type, unnest(names) AS airline
     FROM (VALUES
         ('Low-Cost Carrier (LCC)',
-            ['Southwest Airlines Co.', 'JetBlue Airways', 'Spirit Air Lines', 'Frontier Airlines Inc.', 'Virgin America']),
-        ('Legacy Carrier', ['Delta Air Lines Inc.', 'American Airlines Inc.', 'United Air Lines Inc.', 'US Airways Inc.']),
+            ['Southwest Airlines Co.', 'JetBlue Airways', 'Spirit Air Lines', 'Frontier Airlines Inc.',
+                'Virgin America']),
+        ('Legacy Carrier', ['Delta Air Lines Inc.', 'American Airlines Inc.', 'United Air Lines Inc.',
+            'US Airways Inc.']),
         ('Regional Carrier', ['Skywest Airlines Inc.', 'Atlantic Southeast Airlines', 'American Eagle Airlines Inc.']),
         ('Major Carrier', ['Hawaiian Airlines Inc.', 'Alaska Airlines Inc.'])
     ) listed(carrier_type, names)

@@ -1,5 +1,6 @@
 WITH meanings(code, meaning) AS (VALUES
-    ('A', 'Airline'), ('B', 'Weather'), ('C', 'National Air System'), ('D', 'Security'), ('NOT_CANCELLED', 'Not Cancelled')
+    ('A', 'Airline'), ('B', 'Weather'), ('C', 'National Air System'), ('D', 'Security'),
+    ('NOT_CANCELLED', 'Not Cancelled')
 )
 SELECT DISTINCT sk AS cancel_reason_sk, cancellation_reason_code AS reason_code,
        coalesce(meaning, 'Unknown') AS reason_description

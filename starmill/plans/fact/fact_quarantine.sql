@@ -12,7 +12,8 @@ FROM (
                       OR origin_airport_sk NOT IN (SELECT airport_sk FROM dim_airport)
                       OR dest_airport_sk NOT IN (SELECT airport_sk FROM dim_airport)
                       OR aircraft_sk NOT IN (SELECT aircraft_sk FROM dim_aircraft)
-                      OR cancel_reason_sk NOT IN (SELECT cancel_reason_sk FROM dim_cancellation_reason) THEN 'orphan' END,
+                      OR cancel_reason_sk NOT IN (SELECT cancel_reason_sk FROM dim_cancellation_reason)
+                          THEN 'orphan' END,
                CASE WHEN count(flight_business_key) OVER (PARTITION BY flight_business_key) > 1 THEN 'repeated_key' END
            ) AS faults
     FROM judged_measures

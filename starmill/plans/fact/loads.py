@@ -15,7 +15,7 @@ from starmill.operators.joins import balanced_join, look_up, unseen_rows
 from starmill.operators.members import unknown_key
 from starmill.operators.rows import first_per_key
 from starmill.plans.dimensions.aircraft import aircraft_dimension
-from starmill.plans.fact.rows import BUSINESS_KEY, YEAR_MONTH, Lookups, fact_rows, identify
+from starmill.plans.fact.rows import BUSINESS_KEY, FACT, YEAR_MONTH, Lookups, fact_rows, identify
 from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Batch, Table, Warehouse
 
@@ -29,22 +29,27 @@ _BEFORE_ALL_DELIVERIES = "DATE'1900-01-01'"
 
 def open_fact(warehouse: Warehouse) -> Table:
     """The stored fact, which need not exist yet."""
-    return warehouse.table("core.fact_flights", partition_by=YEAR_MONTH)
+    return warehouse.table(f"core.{FACT}", partition_by=YEAR_MONTH)
 
 
-def append_new_flights(fact: Table, flights: DataFrame, lookups: Lookups, on_null_key: NullKeyPolicy = "keep") -> None:
+def admit_flights(flights: DataFrame, on_null_key: NullKeyPolicy) -> DataFrame:
+    """The flights to load: those without a business key are kept, dropped, or raise ChecksFailed."""
+    if on_null_key == "drop":
+        return identify(flights).where(_KEYED)
+    if on_null_key == "fail":
+        require({"stg_flights": identify(flights)}, [not_null("stg_flights", BUSINESS_KEY)])
+    elif on_null_key != "keep":
+        raise ValueError(f"Unknown policy for null keys: {on_null_key!r}")
+    return flights
+
+
+def append_new_flights(fact: Table, flights: DataFrame, lookups: Lookups) -> None:
     """Append the flights whose business key is not stored yet. Stored rows never change.
 
-    Rows that share a new key are all appended. A null key matches nothing, so with 'keep' its row is
-    added by every load that sees it; 'drop' leaves such rows out and 'fail' raises ChecksFailed.
+    Rows that share a new key are all appended. A null key matches nothing, so its row is added by
+    every load that sees it.
     """
     flights = identify(flights)
-    if on_null_key == "fail":
-        require({"stg_flights": flights}, [not_null("stg_flights", BUSINESS_KEY)])
-    elif on_null_key == "drop":
-        flights = flights.where(_KEYED)
-    elif on_null_key != "keep":
-        raise ValueError(f"Unknown policy for null keys: {on_null_key!r}")
     if fact.exists:
         flights = unseen_rows(flights, fact.read(fact.partitions_of(flights)), BUSINESS_KEY)
     fact.append(fact_rows(flights, *lookups))
@@ -112,7 +117,7 @@ def rekey_late_aircraft(fact: Table, dimension: Table, registry: DataFrame, data
         still_unmatched = F.when(F.col("aircraft_sk") == unknown_key(), F.col("unmatched_tail"))
         fact.replace_partitions(rows.withColumn("unmatched_tail", still_unmatched))
     require(
-        {"fact_flights": fact.read(), "dim_aircraft": dimension.read()},
-        [relationship("fact_flights", "aircraft_sk", "dim_aircraft", "aircraft_sk")],
+        {FACT: fact.read(), "dim_aircraft": dimension.read()},
+        [relationship(FACT, "aircraft_sk", "dim_aircraft", "aircraft_sk")],
     )
     return changed.select(BUSINESS_KEY, "tail_number", "aircraft_sk")

@@ -10,9 +10,10 @@ from starmill.functions.keys import composite_key, date_key, guid, time_key
 from starmill.functions.numbers import MINUTES
 from starmill.operators.joins import look_up
 from starmill.operators.members import unknown_key
-from starmill.operators.planning import compiled_apart
+from starmill.operators.tuning import compiled_apart
 from starmill.plans.dimensions.codes import reason_key
 
+FACT = "fact_flights"
 BUSINESS_KEY = "flight_business_key"
 
 # Each foreign key with its dimension and that dimension's key.

@@ -2,6 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -21,14 +22,12 @@ MAX_ITERATIONS = 25
 # Each effect is drawn towards zero, so that airports with a handful of flights get no extreme one.
 PRIOR_STRENGTH = 5.0
 
-# Scores that agree to this many decimals count as tied when the model is judged.
-SCORE_DECIMALS = 3
-
 
 def observed_arrivals(flights: DataFrame) -> DataFrame:
     """The arrived flights with a real date: business key, flight_date, the features and `is_late`."""
     arrivals = identify(flights.where(ARRIVED)).withColumn("flight_date", flight_date()).dropna(subset="flight_date")
-    return arrivals.selectExpr(BUSINESS_KEY, "flight_date", *FEATURES, f"int(arrival_delay >= {LATE_MINUTES}) AS is_late")
+    is_late = f"int(arrival_delay >= {LATE_MINUTES}) AS is_late"
+    return arrivals.selectExpr(BUSINESS_KEY, "flight_date", *FEATURES, is_late)
 
 
 def train(arrivals: DataFrame) -> PipelineModel:
@@ -42,7 +41,9 @@ def train(arrivals: DataFrame) -> PipelineModel:
     cells = arrivals.unionByName(prior, allowMissingColumns=True).groupBy(*FEATURES, "is_late").count()
     cells = materialize(cells)
     flights = cells.agg(F.sum("count")).first()[0]
-    hasher = FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES
+    )
     regression = LogisticRegression(
         labelCol="is_late",
         weightCol="count",
@@ -60,22 +61,12 @@ def score(model: PipelineModel, flights: DataFrame) -> DataFrame:
 
 
 def forecast_quality(scored: DataFrame) -> DataFrame:
-    """One row: flights, late_share, mean_probability, brier_score and area_under_roc.
-
-    The area is the chance that a late flight scores above a punctual one. It is worked out from a
-    histogram of the scores, which has about a thousand rows at most.
-    """
-    histogram = scored.groupBy(F.round("probability", SCORE_DECIMALS).alias("score")).agg(
-        F.expr("double(count_if(is_late = 1)) AS late"),
-        F.expr("double(count_if(is_late = 0)) AS punctual"),
-        F.expr("sum(probability) AS expected"),
-        F.expr("sum(pow(probability - is_late, 2)) AS squared_error"),
-    )
-    ranked = histogram.selectExpr("*", "sum(punctual) OVER (ORDER BY score) - punctual / 2 AS punctual_below")
-    return ranked.selectExpr(
-        "bigint(coalesce(sum(late + punctual), 0)) AS flights",
-        "sum(late) / sum(late + punctual) AS late_share",
-        "sum(expected) / sum(late + punctual) AS mean_probability",
-        "sum(squared_error) / sum(late + punctual) AS brier_score",
-        "try_divide(sum(late * punctual_below), sum(late) * sum(punctual)) AS area_under_roc",
+    """One row: flights, late_share, mean_probability, brier_score and area_under_roc."""
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="is_late").evaluate(scored)
+    return scored.selectExpr(
+        "count(*) AS flights",
+        "avg(is_late) AS late_share",
+        "avg(probability) AS mean_probability",
+        "avg(pow(probability - is_late, 2)) AS brier_score",
+        f"if(min(is_late) < max(is_late), double('{area}'), NULL) AS area_under_roc",
     )

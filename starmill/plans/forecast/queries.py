@@ -27,5 +27,6 @@ def late_arrival_model(
     model.save(location)
     scored = score(model, arrivals.where(~is_past)).select(BUSINESS_KEY, "is_late", "probability")
     scored = warehouse.store("mart.late_arrival_scores", scored)
-    warehouse.table("audit.late_arrival_models").append(forecast_quality(scored).withColumn("location", F.lit(location)))
+    quality = forecast_quality(scored).withColumn("location", F.lit(location))
+    warehouse.table("audit.late_arrival_models").append(quality)
     return scored

@@ -1,5 +1,6 @@
 SELECT source, position, name AS column_name,
-       CASE WHEN text_fields > 0 THEN 'string' WHEN null_fields > 0 OR fractions > 0 THEN 'double' ELSE 'bigint' END AS inferred_type,
+       CASE WHEN text_fields > 0 THEN 'string' WHEN null_fields > 0 OR fractions > 0 THEN 'double'
+           ELSE 'bigint' END AS inferred_type,
        null_fields, text_fields
 FROM (
     SELECT source, position, name,

@@ -1,6 +1,7 @@
 -- The fields of each source in file order, with the type of those that are loaded as numbers.
 SELECT source, position::INT AS position, name,
-       CASE WHEN name IN ('YEAR', 'MONTH', 'DAY', 'DAY_OF_WEEK', 'DISTANCE', 'DIVERTED', 'CANCELLED', 'TYPE-ENG', 'NO-SEATS')
+       CASE WHEN name IN ('YEAR', 'MONTH', 'DAY', 'DAY_OF_WEEK', 'DISTANCE', 'DIVERTED', 'CANCELLED', 'TYPE-ENG',
+           'NO-SEATS')
             THEN 'int'
             WHEN name IN ('SCHEDULED_DEPARTURE', 'TAXI_OUT', 'AIR_TIME', 'TAXI_IN') OR suffix(name, '_DELAY')
             THEN 'double' END AS kind
@@ -14,6 +15,7 @@ FROM (
             'AIR_SYSTEM_DELAY', 'SECURITY_DELAY', 'AIRLINE_DELAY', 'LATE_AIRCRAFT_DELAY', 'WEATHER_DELAY']),
         ('airports_csv', ['IATA_CODE', 'AIRPORT', 'CITY', 'STATE', 'COUNTRY', 'LATITUDE', 'LONGITUDE']),
         ('registry_csv', ['N-NUMBER', 'SERIAL', 'MFR', 'MODEL', 'TYPE-ENG', 'AC-WEIGHT', 'NO-SEATS', 'STATUS']),
-        ('aircraft_db_csv', ['hexcode', 'registration', 'manufacturericao', 'manufacturername', 'model', 'notes', 'built'])
+        ('aircraft_db_csv', ['hexcode', 'registration', 'manufacturericao', 'manufacturername', 'model', 'notes',
+            'built'])
     ) layouts(source, names)
 )

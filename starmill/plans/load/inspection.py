@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.sources.csv_files import archived_data_lines
-from starmill.sources.csv_grammar import NUMBERS, is_well_formed, judge_lines, matches, split_line, unless_missing
+from starmill.sources.csv_records import NUMBERS, is_well_formed, judge_lines, matches, split_line, unless_missing
 from starmill.sources.layouts import CsvLayout
 from starmill.sources.literals import literal_rows
 
 
 def rejected_lines(archive: DataFrame, layout: CsvLayout) -> DataFrame:
-    """source, file_name, line_no, line, reason, column_name of the lines that a load would reject."""
+    """file_name, line_no, line, reason, column_name of the lines that a load would reject."""
     rejected = judge_lines(archived_data_lines(archive), layout).where("reason IS NOT NULL")
-    return rejected.select(F.lit(layout.archive).alias("source"), "file_name", "line_no", "line", "reason", "column_name")
+    return rejected.select("file_name", "line_no", "line", "reason", "column_name")
 
 
 def infer_types(archive: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -32,13 +32,9 @@ def infer_types(archive: DataFrame, layout: CsvLayout) -> DataFrame:
             F.expr("count_if(contains(value, '.')) AS fractions"),
         )
     )
-    declared = literal_rows(
-        archive.sparkSession,
-        [(layout.archive, position, name) for position, name in enumerate(layout.fields, start=1)],
-        "source string, position int, column_name string",
-    )
+    declared = literal_rows(archive.sparkSession, enumerate(layout.fields, start=1), "position int, column_name string")
     inferred_type = """CASE WHEN text_fields > 0 THEN 'string'
                             WHEN null_fields + fractions > 0 THEN 'double'
                             ELSE 'bigint' END AS inferred_type"""
     described = declared.join(counts, "position", "left").fillna(0)
-    return described.selectExpr("source", "position", "column_name", inferred_type, "null_fields", "text_fields")
+    return described.selectExpr("position", "column_name", inferred_type, "null_fields", "text_fields")

@@ -1,10 +1,11 @@
 """Inspect the archived CSV delivery and the raw tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.operators.profile import profile_columns
-from starmill.operators.rows import union_all
+from starmill.operators.rows import union_labelled
 from starmill.plans.load.inspection import infer_types, rejected_lines
 from starmill.sources.layouts import LAYOUTS
 from starmill.sources.tables import read_source
@@ -13,18 +14,21 @@ from starmill.sources.warehouse import Warehouse
 
 def load_rejected_lines(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every archived line that cannot be loaded, with the reason; stored as `quarantine.rejected_lines`."""
-    rejected = union_all(rejected_lines(read_source(spark, source_dir, layout.archive), layout) for layout in LAYOUTS)
+    rejected = _inspect_archives(spark, source_dir, rejected_lines)
     return Warehouse(spark, warehouse_dir).store("quarantine.rejected_lines", rejected)
 
 
 def csv_infer_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """The type that each field of each source appears to have, to draft a layout or notice a change."""
-    return union_all(infer_types(read_source(spark, source_dir, layout.archive), layout) for layout in LAYOUTS)
+    return _inspect_archives(spark, source_dir, infer_types)
 
 
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, distinct values, padding and length for every column of the four raw tables."""
-    return union_all(
-        profile_columns(read_source(spark, source_dir, layout.table)).select(F.lit(layout.table).alias("table_name"), "*")
-        for layout in LAYOUTS
-    )
+    names = [layout.table for layout in LAYOUTS]
+    return union_labelled({name: profile_columns(read_source(spark, source_dir, name)) for name in names})
+
+
+def _inspect_archives(spark: SparkSession, source_dir: str, inspect: Callable[..., DataFrame]) -> DataFrame:
+    findings = {layout.archive: inspect(read_source(spark, source_dir, layout.archive), layout) for layout in LAYOUTS}
+    return union_labelled(findings, "source")

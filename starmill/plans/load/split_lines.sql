@@ -9,7 +9,8 @@ WITH data_lines AS (
     )
     WHERE line_no <> 1 AND line <> ''
 ), unquoted AS (
-    SELECT *, [CASE WHEN piece LIKE '"%' THEN replace(piece[2:-2], '""', '"') ELSE piece END FOR piece IN pieces] AS texts
+    SELECT *, [CASE WHEN piece LIKE '"%' THEN replace(piece[2:-2], '""', '"') ELSE piece END
+               FOR piece IN pieces] AS texts
     FROM data_lines
 )
 SELECT source, file_name, line_no, line,

@@ -96,6 +96,5 @@ def pairwise_agreement(mapping: DataFrame, curated: DataFrame) -> DataFrame:
         "sum(pairs) FILTER (WHERE mfr_clean IS NULL) AS labelled_pairs",
         "sum(pairs) FILTER (WHERE label IS NOT NULL AND mfr_clean IS NOT NULL) AS agreed_pairs",
     ).fillna(0)
-    return totals.withColumns(
-        {"pair_precision": ratio("agreed_pairs", "mapped_pairs"), "pair_recall": ratio("agreed_pairs", "labelled_pairs")}
-    )
+    precision, recall = ratio("agreed_pairs", "mapped_pairs"), ratio("agreed_pairs", "labelled_pairs")
+    return totals.withColumns({"pair_precision": precision, "pair_recall": recall})

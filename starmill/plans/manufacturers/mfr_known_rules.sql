@@ -13,9 +13,11 @@ WITH keywords AS (
     FROM mfr_name_population
     LEFT JOIN keywords
       ON prefix(mfr_raw, keyword)
-      OR CASE WHEN contains(mfr_raw, keyword) THEN regexp_matches(mfr_raw, '[^\pL\pN_]' || keyword || '($|[^\pL\pN_])') END
+      OR CASE WHEN contains(mfr_raw, keyword)
+          THEN regexp_matches(mfr_raw, '[^\pL\pN_]' || keyword || '($|[^\pL\pN_])') END
     GROUP BY mfr_raw
 )
 SELECT mfr_raw,
-       if(regexp_matches(mfr_raw, 'MCDONNELL|MDD'), 'MCDONNELL DOUGLAS', replace(keyword, 'HAWKER', 'BEECH')) AS known_name
+       if(regexp_matches(mfr_raw, 'MCDONNELL|MDD'), 'MCDONNELL DOUGLAS',
+           replace(keyword, 'HAWKER', 'BEECH')) AS known_name
 FROM first_matches

@@ -5,7 +5,8 @@ WITH names AS (
 ), terms AS (
     SELECT base_name, gram, count(*) AS term_count, count(*) OVER (PARTITION BY gram) AS name_count
     FROM (
-        SELECT base_name, unnest(flatten([[substr(word, i, n) FOR i IN range(1, length(word) - n + 2)] FOR n IN [2, 3, 4]])) AS gram
+        SELECT base_name, unnest(flatten([[substr(word, i, n) FOR i IN range(1, length(word) - n + 2)]
+                   FOR n IN [2, 3, 4]])) AS gram
         FROM words
     )
     GROUP BY base_name, gram

@@ -46,7 +46,7 @@ class Resolution:
     @cached_property
     def checked_pairs(self) -> DataFrame:
         """earlier, later, token_score, accepted: a second opinion on each similar pair."""
-        scored = self.similar_pairs.select("earlier", "later", token_sort_score("earlier", "later").alias("token_score"))
+        scored = self.similar_pairs.drop("cosine").withColumn("token_score", token_sort_score("earlier", "later"))
         return scored.withColumn("accepted", F.col("token_score") > TOKEN_SCORE_THRESHOLD)
 
     @cached_property

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starmill.operators.checks import not_null, require, unique, with_faults
 from starmill.plans.fact.loads import open_fact
-from starmill.plans.fact.rows import BUSINESS_KEY
-from starmill.plans.quality.suite import DELAY_SUM, DISTANCE, FACT, MINOR_DELAYS, RELATIONSHIPS
+from starmill.plans.fact.rows import BUSINESS_KEY, FACT
+from starmill.plans.quality.suite import DELAY_SUM, DISTANCE, MINOR_DELAYS, RELATIONSHIPS
 from starmill.sources.warehouse import Warehouse
 
 FAULTS = {

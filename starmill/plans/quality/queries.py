@@ -1,12 +1,13 @@
 """Run the quality checks: as a report with one row per check, or one kind at a time with its findings."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.operators.checks import Check, offending_values, run_checks
 from starmill.operators.profile import null_counts
-from starmill.operators.rows import union_all
-from starmill.plans.fact.rows import BUSINESS_KEY, DELAY_CAUSES, blank_measures, identify
+from starmill.operators.rows import union_labelled
+from starmill.plans.fact.rows import BUSINESS_KEY, DELAY_CAUSES, FACT, blank_measures, identify
 from starmill.plans.quality import suite
 from starmill.plans.star import Star
 from starmill.sources.warehouse import Warehouse
@@ -15,7 +16,7 @@ from starmill.sources.warehouse import Warehouse
 def dq_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The outcome of each of the 40 checks on the star schema, stored as `audit.check_results`."""
     results = run_checks(_star(spark, source_dir), suite.STAR_CHECKS)
-    return Warehouse(spark, warehouse_dir).store("audit.check_results", results).drop("bad_rows", "bad_values")
+    return Warehouse(spark, warehouse_dir).store(suite.CHECK_RESULTS, results).drop("bad_rows", "bad_values")
 
 
 def dq_source_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,9 +42,10 @@ def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many rows each key column of the star schema has, and how many of them lack a value."""
-    star = _star(spark, source_dir)
-    columns = {table: [check.column for check in suite.FILLED_KEYS if check.table == table] for table in suite.TABLE_KEYS}
-    return union_all(_from_table(table, null_counts(star[table], keys)) for table, keys in columns.items())
+    star, columns = _star(spark, source_dir), defaultdict(list)
+    for check in suite.FILLED_KEYS:
+        columns[check.table].append(check.column)
+    return union_labelled({table: null_counts(star[table], keys) for table, keys in columns.items()})
 
 
 def dq_seat_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,20 +89,16 @@ def _star(spark: SparkSession, source_dir: str) -> Star:
     return Star.from_folder(spark, source_dir).pin("dim_aircraft")
 
 
-def _from_table(table: str, findings: DataFrame) -> DataFrame:
-    return findings.select(F.lit(table).alias("table_name"), "*")
-
-
 def _violating_facts(spark: SparkSession, source_dir: str, check: Check) -> DataFrame:
     """The rule looks at measures alone, so the star is built from just the flights that break it."""
     star = Star.from_folder(spark, source_dir)
     star["stg_flights"] = blank_measures(star["stg_flights"]).where(check.suspect)
-    return star.pin("dim_aircraft")[suite.FACT]
+    return star.pin("dim_aircraft")[FACT]
 
 
 def _violations_before_and_after_blanking(spark: SparkSession, source_dir: str, check: Check) -> DataFrame:
     layers = {
         "stg_flights": identify(Star.from_folder(spark, source_dir)["stg_flights"].where(check.suspect)),
-        suite.FACT: _violating_facts(spark, source_dir, check),
+        FACT: _violating_facts(spark, source_dir, check),
     }
-    return union_all(_from_table(name, rows.select(BUSINESS_KEY)) for name, rows in layers.items())
+    return union_labelled({name: rows.select(BUSINESS_KEY) for name, rows in layers.items()})

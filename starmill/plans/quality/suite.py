@@ -8,12 +8,13 @@ from starmill.plans.fact.rows import (
     BUSINESS_KEY,
     DELAY_CAUSES,
     DEPARTURE_MEASURES,
+    FACT,
     FOREIGN_KEYS,
     LATE_MINUTES,
 )
 from starmill.plans.staging.aircraft import EARLIEST_YEAR_BUILT
 
-FACT = "fact_flights"
+CHECK_RESULTS = "audit.check_results"
 
 # The year of the aircraft database's edition; it does not follow today's date.
 LATEST_YEAR_BUILT = 2024

@@ -1,4 +1,5 @@
-SELECT if(origin_airport_code IN (SELECT airport_code FROM dim_airport), origin_airport_code, 'UNKNOWN') AS airport_code,
+SELECT if(origin_airport_code IN (SELECT airport_code FROM dim_airport), origin_airport_code,
+           'UNKNOWN') AS airport_code,
        coalesce(time_category, 'Unknown') AS time_category,
        count(*) AS departures,
        avg(taxi_out) AS mean_taxi_out,

@@ -26,7 +26,9 @@ def departures_by_time_of_day(flights: DataFrame, airports: DataFrame) -> DataFr
         flights.where(DEPARTED)
         .withColumn("time_category", or_unknown(time_category("scheduled_hour")))
         .groupBy("origin_airport_code", "time_category", "departure_delay")
-        .agg(F.expr("count(*) AS flights"), F.expr("count(taxi_out) AS taxied"), F.expr("sum(taxi_out) AS taxi_minutes"))
+        .agg(
+            F.expr("count(*) AS flights"), F.expr("count(taxi_out) AS taxied"), F.expr("sum(taxi_out) AS taxi_minutes")
+        )
     )
     histogram = (
         _with_member_code(by_code, "origin_airport_code", airports, "airport_code")

@@ -1,6 +1,7 @@
 SELECT *, minutes::DOUBLE / nullif(sum(minutes) OVER (PARTITION BY carrier_type), 0)::DOUBLE AS share
 FROM (
-    SELECT carrier_type, cause, sum(coalesce(booked, 0))::DECIMAL(20, 2) AS minutes, count(*) FILTER (booked > 0) AS flights
+    SELECT carrier_type, cause, sum(coalesce(booked, 0))::DECIMAL(20, 2) AS minutes,
+           count(*) FILTER (booked > 0) AS flights
     FROM (
         SELECT coalesce(carrier_type, 'Unknown') AS carrier_type,
                unnest(['weather', 'airline', 'late_aircraft', 'security', 'air_system']) AS cause,

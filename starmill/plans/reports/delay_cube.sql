@@ -1,4 +1,5 @@
-SELECT coalesce(carrier, 'ALL') AS carrier_type, coalesce(time_of_year, 'ALL') AS season, coalesce(time_of_day, 'ALL') AS time_category,
+SELECT coalesce(carrier, 'ALL') AS carrier_type, coalesce(time_of_year, 'ALL') AS season,
+       coalesce(time_of_day, 'ALL') AS time_category,
        count(*) AS flights,
        count(*) FILTER (is_cancelled = 1) AS cancelled,
        count(*) FILTER (arrival_delay >= 15) AS late,

@@ -22,8 +22,8 @@ def fleet_use(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
         F.expr("sum(arrival_delay) AS minutes"),
         F.expr("sum(distance) FILTER (WHERE arrival_delay IS NOT NULL AND distance > 0) AS miles"),
     )
-    described = tails.join(first_per_key(aircraft, ["tail_number"]), "tail_number", "left").fillna(UNKNOWN, FLEET_CLASSES)
-    return described.groupBy(FLEET_CLASSES).agg(
+    described = tails.join(first_per_key(aircraft, ["tail_number"]), "tail_number", "left")
+    return described.fillna(UNKNOWN, FLEET_CLASSES).groupBy(FLEET_CLASSES).agg(
         F.expr("count(aircraft_sk) + int(any(aircraft_sk IS NULL)) AS aircraft"),
         F.expr("sum(flights) AS flights"),
         F.expr("coalesce(sum(seat_count * miles) FILTER (WHERE seat_count > 0), 0) AS seat_miles"),

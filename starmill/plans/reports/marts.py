@@ -33,7 +33,11 @@ def delay_totals(fact: DataFrame, airlines: DataFrame, dates: DataFrame, times:
 
     The finest combinations are added up first, so the subtotals multiply only their few rows.
     """
-    lookups = {"carrier_type": (airlines, "airline_sk"), "season": (dates, "date_sk"), "time_category": (times, "time_sk")}
+    lookups = {
+        "carrier_type": (airlines, "airline_sk"),
+        "season": (dates, "date_sk"),
+        "time_category": (times, "time_sk"),
+    }
     for label, (dimension, key) in lookups.items():
         fact = look_up(fact, key, dimension.select(key, label).distinct(), into=label, default=F.lit(UNKNOWN))
     cells = fact.groupBy(*lookups).agg(

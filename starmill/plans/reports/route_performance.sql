@@ -1,5 +1,6 @@
 WITH cities AS (SELECT airport_code AS code, min(city) AS city FROM dim_airport GROUP BY ALL)
-SELECT origin.code AS origin_code, destination.code AS dest_code, origin.city AS origin_city, destination.city AS dest_city,
+SELECT origin.code AS origin_code, destination.code AS dest_code, origin.city AS origin_city,
+       destination.city AS dest_city,
        count(*) AS flights,
        count(DISTINCT airline_code) AS airline_count,
        avg(air_time) FILTER (has_arrived) AS mean_air_time,

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starmill.operators.rows import count_rows
-from starmill.plans.fact.loads import NullKeyPolicy
 from starmill.plans.load.raw_tables import load_delivery
 from starmill.plans.manufacturers.mapping import ensure_mapping, open_mapping, read_mapping
 from starmill.plans.manufacturers.names import name_population
-from starmill.plans.runs.build import STAR_TABLES, Build, build_star
-from starmill.plans.star import MODELS, Star
+from starmill.plans.runs.build import Build, FactPolicy, build_star
+from starmill.plans.star import STAR_TABLES, Star, stored_name
 from starmill.sources.layouts import LAYOUTS, CsvLayout
 from starmill.sources.warehouse import Warehouse
 
@@ -22,8 +21,7 @@ def run_elt(
     *,
     layouts: Sequence[CsvLayout] = LAYOUTS,
     refresh_mapping: bool = False,
-    warn_only: bool = False,
-    on_null_key: NullKeyPolicy = "keep",
+    policy: FactPolicy = FactPolicy(),
 ) -> Build:
     """Load the delivery, resolve manufacturer names unless a mapping is stored, and build the star schema.
 
@@ -34,9 +32,8 @@ def run_elt(
     mapping = open_mapping(warehouse)
     ensure_mapping(mapping, name_population(sources["raw_registry"], sources["raw_aircraft_db"]), refresh_mapping)
     # A name made only of legal forms maps to the empty text; staging keeps such a name as it is.
-    sources["mfr_aliases"] = read_mapping(mapping).where("mfr_clean != ''")
-    sources["airlines"] = warehouse.store("seed.airlines", airlines)
-    return build_star(Star(warehouse.spark, sources.__getitem__), warehouse, warn_only, on_null_key)
+    sources |= {"airlines": airlines, "mfr_aliases": read_mapping(mapping).where("mfr_clean != ''")}
+    return build_star(Star(warehouse.spark, sources.__getitem__), warehouse, policy)
 
 
 def count_stored_rows(warehouse: Warehouse) -> DataFrame:
@@ -44,7 +41,7 @@ def count_stored_rows(warehouse: Warehouse) -> DataFrame:
     tables = {
         **{layout.table: warehouse.table(f"raw.{layout.table}") for layout in LAYOUTS},
         "mfr_mapping": open_mapping(warehouse),
-        **{name: warehouse.table(f"{MODELS[name].layer}.{name}") for name in STAR_TABLES},
+        **{name: warehouse.table(stored_name(name)) for name in STAR_TABLES},
     }
     no_rows = warehouse.spark.range(0)
     return count_rows({name: table.read() if table.exists else no_rows for name, table in tables.items()})

@@ -2,25 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.plans.runs.build import Build, build_star
+from starmill.plans.runs.build import FactPolicy, build_star
 from starmill.plans.star import Star
-from starmill.session import side_by_side
 from starmill.sources.warehouse import Warehouse
 
-SEEDS = ("airlines", "mfr_aliases")
-
 
 def star_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and check all tables, holding the fact back if a dimension that it reads fails a check."""
-    return _build(spark, source_dir, warehouse_dir, warn_only=False).summary().drop("violations")
+    build = build_star(Star.from_folder(spark, source_dir), Warehouse(spark, warehouse_dir))
+    return build.summary().drop("violations")
 
 
 def star_build_warn_only(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and check all tables despite dirty data, with failing checks as warnings."""
-    return _build(spark, source_dir, warehouse_dir, warn_only=True).summary().drop("status")
-
-
-def _build(spark: SparkSession, source_dir: str, warehouse_dir: str | None, warn_only: bool) -> Build:
-    star, warehouse = Star.from_folder(spark, source_dir), Warehouse(spark, warehouse_dir)
-    star.update(zip(SEEDS, side_by_side(spark, lambda name: warehouse.store(f"seed.{name}", star[name]), SEEDS)))
-    return build_star(star, warehouse, warn_only)
+    build = build_star(Star.from_folder(spark, source_dir), Warehouse(spark, warehouse_dir), FactPolicy(warn_only=True))
+    return build.summary().drop("status")

@@ -8,7 +8,8 @@ FROM (
            trim(built, ' ') AS written,
            TRY_CAST(CASE WHEN written SIMILAR TO '\d{4}-\d\d-\d\d' THEN written
                          WHEN written SIMILAR TO '\d{8}' THEN written[1:4] || '-' || written[5:6] || '-' || written[7:8]
-                         WHEN written SIMILAR TO '\d\d/\d\d/\d{4}' THEN written[7:10] || '-' || written[1:2] || '-' || written[4:5]
+                         WHEN written SIMILAR TO '\d\d/\d\d/\d{4}'
+                             THEN written[7:10] || '-' || written[1:2] || '-' || written[4:5]
                          WHEN written SIMILAR TO '\d{4}' THEN written || '-01-01' END AS DATE) AS built_on
     FROM judged_database_entries
     WHERE outcome = 'kept'

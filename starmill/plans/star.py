@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.plans.dimensions.aircraft import aircraft_dimension
 from starmill.plans.dimensions.calendar import date_dimension, impossible_dates, time_dimension
 from starmill.plans.dimensions.codes import airline_dimension, airport_dimension, cancellation_reason_dimension
-from starmill.plans.fact.rows import Lookups, fact_rows
+from starmill.plans.fact.rows import FACT, Lookups, fact_rows
 from starmill.plans.staging.aircraft import stage_aircraft_db, stage_registry
 from starmill.plans.staging.flights import stage_airports, stage_flights
 from starmill.session import side_by_side
 from starmill.sources.scratch import materialize
-from starmill.sources.tables import read_source
+from starmill.sources.tables import SEEDS, read_source
 from starmill.sources.warehouse import Warehouse
 
 
@@ -42,6 +42,12 @@ MODELS = {
 }
 STAGING = tuple(name for name in MODELS if name.startswith("stg_"))
 DIMENSIONS = tuple(name for name in MODELS if name.startswith("dim_"))
+STAR_TABLES = (*STAGING, *DIMENSIONS, FACT)
+
+
+def stored_name(name: str) -> str:
+    """The name that a seed or a derived table has in the warehouse."""
+    return f"{'seed' if name in SEEDS else MODELS[name].layer}.{name}"
 
 
 class Star(dict[str, DataFrame]):
@@ -73,8 +79,8 @@ class Star(dict[str, DataFrame]):
         return model.build(*[substitutes[table] if table in substitutes else self[table] for table in model.inputs])
 
     def store(self, name: str, warehouse: Warehouse) -> DataFrame:
-        """Replace a derived table in the warehouse, and return it as read back."""
-        self[name] = warehouse.store(f"{MODELS[name].layer}.{name}", self[name])
+        """Replace a table in the warehouse, and return it as read back."""
+        self[name] = warehouse.store(stored_name(name), self[name])
         return self[name]
 
     def store_all(self, names: Iterable[str], warehouse: Warehouse) -> None:

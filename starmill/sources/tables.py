@@ -1,23 +1,32 @@
-"""The source tables: one Parquet table for each name, lying together in a folder."""
+"""The source tables that everything else is derived from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.sources.layouts import AIRCRAFT_DB, AIRPORTS, FLIGHTS, LAYOUTS, REGISTRY
+from starmill.sources.warehouse import Warehouse
 
 # An archived CSV delivery holds its files line by line.
 ARCHIVE_SCHEMA = "file_name string, line_no int, line string"
 
+# Lists that are kept by hand.
+SEEDS = {"airlines": "iata_code string, airline string", "mfr_aliases": "mfr_raw string, mfr_clean string"}
+
 SCHEMAS = {
     "raw_flights": f"{FLIGHTS.schema}, delivered_on date",
     "raw_airports": AIRPORTS.schema,
     "raw_registry": REGISTRY.schema,
     "raw_aircraft_db": AIRCRAFT_DB.schema,
-    "airlines": "iata_code string, airline string",
-    "mfr_aliases": "mfr_raw string, mfr_clean string",
+    **SEEDS,
     **{layout.archive: ARCHIVE_SCHEMA for layout in LAYOUTS},
 }
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read `<source_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
+    """Read `<source_dir>/<name>.parquet`, a file or a folder, with its declared schema.
+
+    If `source_dir` is a warehouse that a run has filled, the table stored there is read instead.
+    """
+    stored = Warehouse(spark, source_dir).table(f"{'seed' if name in SEEDS else 'raw'}.{name}")
+    if stored.exists:
+        return stored.read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")

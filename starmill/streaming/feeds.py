@@ -7,7 +7,7 @@ from starmill.plans.fact.loads import append_first_deliveries, open_fact
 from starmill.plans.fact.rows import Lookups
 from starmill.plans.staging.flights import stage_flights
 from starmill.sources.csv_files import with_file_names, without_headers
-from starmill.sources.csv_grammar import REJECTION_COLUMNS, parse_lines
+from starmill.sources.csv_records import REJECTION_COLUMNS, parse_lines
 from starmill.sources.layouts import FLIGHTS, CsvLayout
 from starmill.sources.warehouse import Batch
 from starmill.streaming.runner import Streams

@@ -1,6 +1,6 @@
 """Running streams into warehouse tables, so that a stop at any point neither loses nor repeats rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,11 +67,15 @@ class Streams:
 
         self.start(table_name, rows, append)
 
-    def keep_current(self, table_name: str, totals: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> None:
+    def keep_current(
+        self, table_name: str, totals: DataFrame, keys: list[str], partition_by: str | None = None
+    ) -> None:
         """Mirror a streaming aggregation in a table, rewriting only partitions in which a total changed."""
-        self.start(
-            table_name, totals, lambda changed, _: _upsert(self.warehouse.table(table_name, partition_by), changed, keys)
-        )
+
+        def upsert(changed: DataFrame, _: Batch) -> None:
+            _upsert(self.warehouse.table(table_name, partition_by), changed, keys)
+
+        self.start(table_name, totals, upsert)
 
     def wait(self) -> None:
         """Return when all streams have ended. If one fails, stop the others and raise its error."""
@@ -91,14 +95,14 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
 
-def _upsert(table: Table, changed: DataFrame, keys: Sequence[str]) -> None:
+def _upsert(table: Table, changed: DataFrame, keys: list[str]) -> None:
     """A repeated batch holds the same totals, so storing it again does no harm."""
     if table.exists:
         changed = materialize(changed)
         partitions = table.partitions_of(changed)
         if not partitions:
             return
-        changed = changed.unionByName(table.read(partitions).join(changed, list(keys), "anti"))
+        changed = changed.unionByName(table.read(partitions).join(changed, keys, "anti"))
     table.replace_partitions(changed)
 
 

@@ -1,15 +1,21 @@
 import os
+from uuid import uuid4
 
 import pytest
 
 from starmill.session import build_session
+from starmill.sources.database import Database
 from starmill.sources.warehouse import Warehouse
 from tests.support.sources import awkward_tables, write_sources
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -40,6 +46,13 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    """Derby, held in the memory of Spark's own JVM, plays the outside database; no server is started."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

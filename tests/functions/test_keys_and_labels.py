@@ -18,14 +18,19 @@ def test_date_key_needs_no_real_date_and_survives_overflow(spark):
 
 
 def test_one_null_part_makes_a_composite_key_null(spark):
-    assert evaluate(spark, keys.composite_key, [("a", "b"), ("", ""), ("a", None)], "x string, y string") == ["a_b", "_", None]
+    found = evaluate(spark, keys.composite_key, [("a", "b"), ("", ""), ("a", None)], "x string, y string")
+    assert found == ["a_b", "_", None]
 
 
 def test_bands_include_their_upper_bound(spark):
-    found = evaluate(spark, lambda size: labels.band(size, {"few": 3, "many": 20}), [-1, 3, 4, 20, 21, None], "size int")
+    found = evaluate(
+        spark, lambda size: labels.band(size, {"few": 3, "many": 20}), [-1, 3, 4, 20, 21, None], "size int"
+    )
     assert found == ["few", "few", "many", "many", "Unknown", "Unknown"]
 
 
 def test_unlisted_codes_and_null_get_the_default(spark):
-    assert evaluate(spark, lambda code: labels.decode(code, {"A": "first"}), ["A", "a", None]) == ["first", "Unknown", "Unknown"]
-    assert evaluate(spark, lambda code: labels.classify(code, {"vowel": "AE"}, "other"), ["E", None]) == ["vowel", "other"]
+    found = evaluate(spark, lambda code: labels.decode(code, {"A": "first"}), ["A", "a", None])
+    assert found == ["first", "Unknown", "Unknown"]
+    found = evaluate(spark, lambda code: labels.classify(code, {"vowel": "AE"}, "other"), ["E", None])
+    assert found == ["vowel", "other"]

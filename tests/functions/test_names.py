@@ -26,7 +26,13 @@ def test_base_names_lose_legal_forms_before_punctuation(spark):
 
 
 def test_token_score_ignores_word_order(spark):
-    pairs = {("OLD GEAR", "COLD GEAR"): 800 / 17, ("A B B", "B A B"): 100, ("ABCDE", "ABCDX"): 80, ("𝐀𝐁", "𝐀𝐂"): 50, ("A", None): None}
+    pairs = {
+        ("OLD GEAR", "COLD GEAR"): 800 / 17,
+        ("A B B", "B A B"): 100,
+        ("ABCDE", "ABCDX"): 80,
+        ("𝐀𝐁", "𝐀𝐂"): 50,
+        ("A", None): None,
+    }
     assert evaluate(spark, fuzzy.token_sort_score, pairs, "a string, b string") == pytest.approx(list(pairs.values()))
 
 

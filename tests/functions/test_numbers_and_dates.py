@@ -11,7 +11,8 @@ from tests.support.compare import evaluate
 def test_minutes_round_half_away_from_zero_or_become_null(spark):
     fitting = {0.125: "0.13", -0.125: "-0.13", 2.675: "2.68", 7.0: "7", 99999999.0: "99999999"}
     assert evaluate(spark, numbers.to_minutes, fitting, "value double") == list(map(Decimal, fitting.values()))
-    assert set(evaluate(spark, numbers.to_minutes, [None, nan, inf, 1e8, 99999999.999, -1e30], "value double")) == {None}
+    unfit = [None, nan, inf, 1e8, 99999999.999, -1e30]
+    assert set(evaluate(spark, numbers.to_minutes, unfit, "value double")) == {None}
 
 
 def test_any_number_but_zero_sets_a_flag(spark):
@@ -20,16 +21,27 @@ def test_any_number_but_zero_sets_a_flag(spark):
 
 def test_only_days_of_the_calendar_are_real(spark):
     real = [(2024, 2, 29), (1, 1, 1), (9999, 12, 31), (1582, 10, 10)]
-    unreal = [(2023, 2, 29), (1900, 2, 29), (2024, 13, 1), (2024, 4, 31), (2024, 1, 0), (0, 1, 1), (10000, 1, 1), (None, 1, 1)]
+    unreal = [
+        (2023, 2, 29), (1900, 2, 29), (2024, 13, 1), (2024, 4, 31), (2024, 1, 0), (0, 1, 1), (10000, 1, 1),
+        (None, 1, 1),
+    ]
     expected = [date(*parts) for parts in real] + [None] * len(unreal)
     assert evaluate(spark, dates.real_date, real + unreal, "year int, month int, day int") == expected
 
 
 def test_dates_must_follow_a_format_exactly(spark):
-    texts = {"2015-01-02": date(2015, 1, 2), "01/02/2015": date(2015, 1, 2), "2015-1-2": None, "2015-02-30": None, "soon": None}
-    assert evaluate(spark, lambda text: dates.parse_date(text, ["yyyy-MM-dd", "MM/dd/yyyy"]), texts) == list(texts.values())
+    texts = {
+        "2015-01-02": date(2015, 1, 2),
+        "01/02/2015": date(2015, 1, 2),
+        "2015-1-2": None,
+        "2015-02-30": None,
+        "soon": None,
+    }
+    found = evaluate(spark, lambda text: dates.parse_date(text, ["yyyy-MM-dd", "MM/dd/yyyy"]), texts)
+    assert found == list(texts.values())
 
 
 def test_clock_times_come_from_the_last_four_digits(spark):
     times = {5.0: [0, 5], 815.9: [8, 15], 2400.0: [24, 0], 10730.0: [7, 30], -1.0: [None] * 2, nan: [None] * 2}
-    assert evaluate(spark, lambda time: F.array(*dates.split_clock(time)), times, "value double") == list(times.values())
+    found = evaluate(spark, lambda time: F.array(*dates.split_clock(time)), times, "value double")
+    assert found == list(times.values())

@@ -20,7 +20,9 @@ def tables(spark):
 
 
 def test_each_kind_of_check_counts_its_own_violations(tables):
-    report = checks.run_checks(tables, [UNIQUE, FILLED, LISTED, RELATED, POSITIVE, checks.rule("parent", "never", "false")])
+    report = checks.run_checks(
+        tables, [UNIQUE, FILLED, LISTED, RELATED, POSITIVE, checks.rule("parent", "never", "false")]
+    )
     assert rows_of(report, "check_name", "bad_rows", "bad_values", "violations", "passed") == [
         ("accepted_values", 3, 2, 2, False),
         ("never", 0, 0, 0, True),
@@ -33,7 +35,8 @@ def test_each_kind_of_check_counts_its_own_violations(tables):
 
 def test_offending_values_are_named(tables):
     found = checks.offending_values(tables, [UNIQUE, RELATED])
-    assert rows_of(found, "parent_table", "value", "occurrences") == [(None, "1", 3), ("parent", "", 2), ("parent", "it's", 1)]
+    expected = [(None, "1", 3), ("parent", "", 2), ("parent", "it's", 1)]
+    assert rows_of(found, "parent_table", "value", "occurrences") == expected
 
 
 def test_rows_carry_all_their_faults(tables):

@@ -10,7 +10,9 @@ from tests.support.compare import rows_of
 
 
 def test_ties_go_to_the_smallest_row_with_nulls_last(spark):
-    rows = spark.createDataFrame([(1, 5, None), (1, 5, "b"), (1, 5, "a"), (1, 4, "A"), (None, 1, "x")], "key int, age int, name string")
+    rows = spark.createDataFrame(
+        [(1, 5, None), (1, 5, "b"), (1, 5, "a"), (1, 4, "A"), (None, 1, "x")], "key int, age int, name string"
+    )
     assert rows_of(first_per_key(rows, ["key"], [F.desc("age")])) == [(None, 1, "x"), (1, 5, "a")]
 
 
@@ -24,7 +26,10 @@ def test_median_from_counts(spark):
     groups = {1: {1: 1}, 2: {1: 2, 9: 2}, 3: {1: 1, 2: 5, 3: 1, None: 20}, 4: {1: 1, 2: 1, 7: 1, 9: 1}}
     counts = [(group, value, count) for group, values in groups.items() for value, count in values.items()]
     marked = mark_middle_values(spark.createDataFrame(counts, "key int, value int, n long"), ["key"], "value", "n")
-    expected = [(key, median(value for value, count in values.items() if value for _ in range(count))) for key, values in groups.items()]
+    expected = [
+        (key, median(value for value, count in values.items() if value for _ in range(count)))
+        for key, values in groups.items()
+    ]
     assert rows_of(marked.where("is_middle").groupBy("key").avg("value")) == expected
 
 

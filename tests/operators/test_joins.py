@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import balanced_join, full_outer_join, look_up, unseen_rows
-from starmill.operators.planning import fits_broadcast
+from starmill.operators.tuning import fits_broadcast
 from starmill.sources.scratch import materialize
 from tests.support.compare import rows_of
 
@@ -15,7 +15,9 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark):
-    return spark.createDataFrame([(0, "hot"), (0, "hot again"), (4, "cold"), (-1, "unused"), (None, "null")], "key long, label string")
+    return spark.createDataFrame(
+        [(0, "hot"), (0, "hot again"), (4, "cold"), (-1, "unused"), (None, "null")], "key long, label string"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -42,9 +44,12 @@ def test_broadcast_follows_the_stored_size(spark, configure):
 def test_look_up_falls_back_for_missing_codes_and_null_values(spark):
     pairs = spark.createDataFrame([("a", "x"), ("b", None)], "code string, value string")
     codes = spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "code string")
-    assert rows_of(look_up(codes, "code", pairs, "label", F.lit("?"))) == [(None, "?"), ("a", "x"), ("b", "?"), ("c", "?")]
+    found = rows_of(look_up(codes, "code", pairs, "label", F.lit("?")))
+    assert found == [(None, "?"), ("a", "x"), ("b", "?"), ("c", "?")]
 
 
 def test_null_keys_are_never_seen(spark):
-    arriving, stored = (spark.createDataFrame([(key,) for key in keys], "key int") for keys in ([1, 2, 2, None], [1, 1, 3, None]))
+    arriving, stored = (
+        spark.createDataFrame([(key,) for key in keys], "key int") for keys in ([1, 2, 2, None], [1, 1, 3, None])
+    )
     assert rows_of(unseen_rows(arriving, stored, "key")) == [(None,), (2,), (2,)]

@@ -13,7 +13,9 @@ from tests.support.compare import assert_same_rows, rows_of
 
 def grams_of(text):
     words = [f" {word} " for word in text.lower().split()]
-    return Counter(word[start : start + size] for word in words for size in (2, 3, 4) for start in range(len(word) - size + 1))
+    return Counter(
+        word[start : start + size] for word in words for size in (2, 3, 4) for start in range(len(word) - size + 1)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +33,9 @@ def vectors(texts):
     holders = Counter(gram for text in texts for gram in grams_of(text))
     vectors = {}
     for text in texts:
-        scores = {gram: count * (log((1 + len(texts)) / (1 + holders[gram])) + 1) for gram, count in grams_of(text).items()}
+        scores = {
+            gram: count * (log((1 + len(texts)) / (1 + holders[gram])) + 1) for gram, count in grams_of(text).items()
+        }
         length = sqrt(sum(score**2 for score in scores.values()))
         vectors[text] = {gram: score / length for gram, score in scores.items()}
     return vectors
@@ -39,7 +43,10 @@ def vectors(texts):
 
 @pytest.fixture(scope="module")
 def cosines(vectors):
-    return {(a, b): sum(weight * vectors[b].get(gram, 0) for gram, weight in vectors[a].items()) for a, b in combinations(vectors, 2)}
+    return {
+        (a, b): sum(weight * vectors[b].get(gram, 0) for gram, weight in vectors[a].items())
+        for a, b in combinations(vectors, 2)
+    }
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,9 @@ def test_disguised_airport_codes_are_recovered(spark, sample_dir):
     listed = star["dim_airport"].selectExpr("airport_code AS origin_airport_code")
     # The codes of one month are corrupted on purpose, so that their true airport is known.
     disguised = F.expr("if(month = 5, '?' || origin_airport_code, origin_airport_code)")
-    flights = star["stg_flights"].join(listed, "origin_airport_code", "semi").withColumn("origin_airport_code", disguised)
+    flights = star["stg_flights"].join(listed, "origin_airport_code", "semi").withColumn(
+        "origin_airport_code", disguised
+    )
 
     proposals = likely_airports(flights, star["dim_airport"]).where("code LIKE '?%' AND votes > 0").collect()
 

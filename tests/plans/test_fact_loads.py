@@ -39,17 +39,17 @@ def test_repeated_append_adds_only_keyless_rows_and_changes_none(fact, staged, s
     loads.append_new_flights(fact, staged(flight(), flight(), flight(airline=None)), star.lookups)
     stored = fact.folders()
     loads.append_new_flights(fact, staged(flight(distance=999), flight(airline=None)), star.lookups)
-    assert rows_of(fact.read(), "flight_business_key", "distance") == [(None, 400)] * 2 + [("20240304_0900_AA_1_HUB_BBB", 400)] * 2
+    keyless, keyed = (None, 400), ("20240304_0900_AA_1_HUB_BBB", 400)
+    assert rows_of(fact.read(), "flight_business_key", "distance") == [keyless, keyless, keyed, keyed]
     assert set(stored) < set(fact.folders())
 
 
-def test_keyless_flights_can_be_dropped_or_refused(fact, staged, star):
+def test_keyless_flights_can_be_dropped_or_refused(staged):
     flights = staged(flight(), flight(day=None))
+    assert rows_of(loads.admit_flights(flights, "keep"), "day") == [(None,), (4,)]
+    assert rows_of(loads.admit_flights(flights, "drop"), "day") == [(4,)]
     with pytest.raises(ChecksFailed, match="not_null"):
-        loads.append_new_flights(fact, flights, star.lookups, on_null_key="fail")
-    assert not fact.exists
-    loads.append_new_flights(fact, flights, star.lookups, on_null_key="drop")
-    assert rows_of(fact.read(), "date_sk") == [(20240304,)]
+        loads.admit_flights(flights, "fail")
 
 
 def test_older_report_never_replaces_a_newer_one(fact, staged, star, warehouse):
@@ -79,15 +79,21 @@ def test_rekeying_changes_only_the_aircraft_key_and_only_once(spark, fact, stage
     entries = [{"n_number": "2", "model": "A"}, {"n_number": "2", "model": "B"}, {"n_number": "9"}]
     delivered = stage_registry(source_frame(spark, "raw_registry", entries), star["mfr_aliases"])
 
-    changes = [rows_of(loads.rekey_late_aircraft(fact, dimension, delivered, star["stg_aircraft_db"]), "tail_number") for _ in range(2)]
+    changes = [
+        rows_of(loads.rekey_late_aircraft(fact, dimension, delivered, star["stg_aircraft_db"]), "tail_number")
+        for _ in range(2)
+    ]
 
     assert changes == [[("N2",)], []]
     assert rows_of(fact.read().drop("aircraft_sk", "unmatched_tail")) == before
-    assert rows_of(fact.read().join(dimension.read(), "aircraft_sk"), "tail_number") == [("N1",), ("N2",), ("UNKNOWN",), ("UNKNOWN",)]
+    found = rows_of(fact.read().join(dimension.read(), "aircraft_sk"), "tail_number")
+    assert found == [("N1",), ("N2",), ("UNKNOWN",), ("UNKNOWN",)]
     assert fact.folders(["202401"]) == january
 
 
 def test_published_and_quarantined_rows_together_are_the_fact(spark, awkward_dir, warehouse):
     queries.fact_quarantine(spark, awkward_dir, warehouse.folder.location)
-    published, quarantined = (warehouse.read(f"{space}.fact_flights").select(*FACT_COLUMNS) for space in ("core", "quarantine"))
+    published, quarantined = (
+        warehouse.read(f"{space}.fact_flights").select(*FACT_COLUMNS) for space in ("core", "quarantine")
+    )
     assert_same_table(published.union(quarantined).toArrow(), by_definition("fact_flights", awkward_dir))

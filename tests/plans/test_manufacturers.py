@@ -41,7 +41,9 @@ def resolved_alone(folder, names):
 
 
 def test_token_scores(results, truth):
-    assert_same_rows(results("mfr_token_sort_check"), [(*pair, score, score > 80) for pair, score in truth.scores.items()])
+    assert_same_rows(
+        results("mfr_token_sort_check"), [(*pair, score, score > 80) for pair, score in truth.scores.items()]
+    )
 
 
 def test_approximate_search_finds_nine_in_ten_pairs_and_no_others(results, truth):
@@ -52,7 +54,9 @@ def test_approximate_search_finds_nine_in_ten_pairs_and_no_others(results, truth
 
 def test_clusters(results, truth):
     sizes = Counter(truth.leaders.values())
-    assert_same_rows(results("mfr_leader_clusters"), [(name, leader, sizes[leader]) for name, leader in truth.leaders.items()])
+    assert_same_rows(
+        results("mfr_leader_clusters"), [(name, leader, sizes[leader]) for name, leader in truth.leaders.items()]
+    )
 
 
 def test_families(results, truth):
@@ -70,13 +74,17 @@ def test_mapping(results, truth):
 
 def test_statistics(results, truth):
     names, others = len(truth.known), len(truth.bases)
-    assert results("mfr_mapping_stats") == [(names, names - others, others, len(truth.leaders), len(set(truth.mapping.values())))]
+    expected = [(names, names - others, others, len(truth.leaders), len(set(truth.mapping.values())))]
+    assert results("mfr_mapping_stats") == expected
 
 
 def test_agreement_counts_the_pairs_that_it_never_forms(results, truth, source_dir):
-    labels = {name: label for name, label in aliases_in(source_dir).items() if label is not None and name in truth.mapping}
+    labels = {
+        name: label for name, label in aliases_in(source_dir).items() if label is not None and name in truth.mapping
+    }
     kinds = Counter((truth.mapping[a] == truth.mapping[b], labels[a] == labels[b]) for a, b in combinations(labels, 2))
-    agreed, mapped, labelled = kinds[True, True], kinds[True, True] + kinds[True, False], kinds[True, True] + kinds[False, True]
+    agreed = kinds[True, True]
+    mapped, labelled = agreed + kinds[True, False], agreed + kinds[False, True]
     shares = [agreed / pairs if pairs else None for pairs in (mapped, labelled)]
     assert_same_rows(results("mfr_mapping_agreement"), [(len(labels), mapped, labelled, agreed, *shares)])
 
@@ -97,7 +105,8 @@ def test_extension_keeps_entries_and_resolves_the_rest_among_themselves(results,
     for name, label, method in results("mfr_mapping_extend"):
         by_method[method][name] = label
     assert by_method["stored"] == aliases_in(source_dir)
-    assert sorted([*by_method["alias"], *by_method["resolved"]]) == sorted(truth.mapping.keys() - by_method["stored"].keys())
+    expected = sorted(truth.mapping.keys() - by_method["stored"].keys())
+    assert sorted([*by_method["alias"], *by_method["resolved"]]) == expected
     assert by_method["resolved"] == resolved_alone(tmp_path, by_method["resolved"]).mapping
 
 
@@ -111,7 +120,14 @@ def test_new_spelling_takes_the_smallest_label_of_its_base_name(spark):
 
 
 def test_stored_mapping_reads_back_exactly(spark, warehouse):
-    entries = [("", ""), (" A, \"B\"\t", " a "), ("TWO\nLINES\r", "back\\"), ("NULL", None), ("MFR_RAW", "MFR_CLEAN"), ("#1", "x")]
+    entries = [
+        ("", ""),
+        (" A, \"B\"\t", " a "),
+        ("TWO\nLINES\r", "back\\"),
+        ("NULL", None),
+        ("MFR_RAW", "MFR_CLEAN"),
+        ("#1", "x"),
+    ]
     table = mapping.open_mapping(warehouse)
     mapping.store_mapping(table, spark.createDataFrame(entries, "mfr_raw string, mfr_clean string").coalesce(1))
     assert rows_of(mapping.read_mapping(mapping.open_mapping(warehouse))) == in_order(entries)
@@ -141,7 +157,9 @@ def test_label_model_recovers_held_out_labels(spark, sample_dir, warehouse):
     assert sorted((row.mfr_raw, row.role) for row in proposals) == sorted(roles)
     assert all(row.confidence is None if row.predicted_label is None else 0 <= row.confidence <= 1 for row in proposals)
     verdicts = Counter(
-        row.predicted_label == aliases[row.mfr_raw] for row in proposals if row.role == "held_out" and row.predicted_label
+        row.predicted_label == aliases[
+            row.mfr_raw
+        ] for row in proposals if row.role == "held_out" and row.predicted_label
     )
     right, wrong = verdicts[True] / len(held_out), verdicts[False] / len(held_out)
     assert right >= 0.7 and wrong <= 0.15

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from starmill.operators.checks import run_checks
-from starmill.plans.quality.suite import FACT, checks_on
+from starmill.plans.fact.rows import FACT
+from starmill.plans.quality.suite import checks_on
 from starmill.plans.reports.queries import airport_rolling_delay
 from starmill.plans.star import Star
-from starmill.sources.csv_grammar import parse_lines
+from starmill.sources.csv_records import parse_lines
 from starmill.sources.layouts import FLIGHTS
 
 # The JVM does not compile longer methods to machine code.
@@ -38,7 +39,8 @@ def test_fact_is_built_without_a_shuffle(star, explain):
 
 def test_reports_read_only_their_columns(spark, sample_dir, explain):
     (schema,) = re.findall(r"ReadSchema: (.*)", explain(airport_rolling_delay(spark, sample_dir)))
-    assert set(re.findall(r"(\w+):", schema)) == {"year", "month", "day", "origin_airport", "departure_delay", "cancelled"}
+    expected = {"year", "month", "day", "origin_airport", "departure_delay", "cancelled"}
+    assert set(re.findall(r"(\w+):", schema)) == expected
 
 
 def test_delivery_filter_reaches_the_scan(star, explain):

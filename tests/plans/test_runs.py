@@ -7,8 +7,17 @@ from starmill.sources.warehouse import Table
 from tests.support.compare import rows_of
 from tests.support.sources import flight, source_frame, write_delivery
 
-FLIGHTS = [flight(), flight(flight_number="2", tail_number="2"), flight(flight_number="3", tail_number="N3"), flight(airline=None, tail_number="N9")]
-REGISTRY = [{"n_number": "1", "mfr": "The Boeing Company"}, {"n_number": "2", "mfr": "ZORVAK AERO WORKS INC"}, {"n_number": "3", "mfr": "LLC"}]
+FLIGHTS = [
+    flight(),
+    flight(flight_number="2", tail_number="2"),
+    flight(flight_number="3", tail_number="N3"),
+    flight(airline=None, tail_number="N9"),
+]
+REGISTRY = [
+    {"n_number": "1", "mfr": "The Boeing Company"},
+    {"n_number": "2", "mfr": "ZORVAK AERO WORKS INC"},
+    {"n_number": "3", "mfr": "LLC"},
+]
 DATABASE = [{"registration": "N-4", "manufacturername": "Works Aero Zorvak"}]
 
 
@@ -18,7 +27,9 @@ def airlines(spark):
 
 
 def test_stopped_run_is_finished_by_running_it_again(warehouse, airlines, tmp_path, monkeypatch):
-    delivery = write_delivery(tmp_path / "delivery", flights=[*FLIGHTS, "cut,off"], registry=REGISTRY, aircraft_db=DATABASE)
+    delivery = write_delivery(
+        tmp_path / "delivery", flights=[*FLIGHTS, "cut,off"], registry=REGISTRY, aircraft_db=DATABASE
+    )
 
     def write_and_stop(table, rows):
         table.draft(rows)
@@ -33,7 +44,8 @@ def test_stopped_run_is_finished_by_running_it_again(warehouse, airlines, tmp_pa
     makers = [("1", "BOEING"), ("1", "Unknown"), ("2", "WORKS AERO ZORVAK"), ("3", "LLC")]
     assert rows_of(build.flights_with_manufacturer(), "flight_number", "manufacturer") == makers
     assert rows_of(warehouse.read("quarantine.raw_flights"), "file_name", "line") == [("flights.csv", "cut,off")]
-    assert rows_of(build.check_results.where("NOT passed"), "check_name", "column_name") == [("not_null", "flight_business_key")]
+    found = rows_of(build.check_results.where("NOT passed"), "check_name", "column_name")
+    assert found == [("not_null", "flight_business_key")]
     assert warehouse.read("audit.check_results").count() == 40
 
     after_restart = dict(count_stored_rows(warehouse).collect())
@@ -43,7 +55,9 @@ def test_stopped_run_is_finished_by_running_it_again(warehouse, airlines, tmp_pa
 
 
 def test_repeated_aircraft_holds_the_fact_back(warehouse, airlines, tmp_path):
-    build = run_elt(write_delivery(tmp_path / "delivery", flights=FLIGHTS, registry=REGISTRY[:1] * 2), warehouse, airlines)
+    build = run_elt(
+        write_delivery(tmp_path / "delivery", flights=FLIGHTS, registry=REGISTRY[:1] * 2), warehouse, airlines
+    )
     assert build.fact_held_back and not warehouse.table("core.fact_flights").exists
     assert build.flights_with_manufacturer().isEmpty()
     outcomes = rows_of(build.summary().where("status != 'passed'"), "table_name", "status", "row_count")

@@ -7,7 +7,7 @@ import pytest
 
 from starmill.plans.load.raw_tables import account_for_lines, load_delivery, load_files
 from starmill.sources.csv_files import number_lines, read_lines
-from starmill.sources.csv_grammar import NULL_WORDS, NUMBERS, parse_lines
+from starmill.sources.csv_records import NULL_WORDS, NUMBERS, parse_lines
 from starmill.sources.layouts import AIRPORTS, CsvLayout
 from tests.support.compare import rows_of
 from tests.support.sources import write_csv
@@ -62,7 +62,8 @@ def test_every_short_line_is_split_as_the_csv_module_does_or_rejected(spark):
 
 @pytest.mark.parametrize("zeros", ["", "000"])
 def test_integers_must_fit_their_type(zeros):
-    for number in {2**31 + step * 10**place for place in range(11) for step in range(-9, 10)} | {0, 7, 10**9 - 1, 10**9}:
+    near_limit = [2**31 + step * 10**place for place in range(11) for step in range(-9, 10)]
+    for number in [0, 7, 10**9 - 1, 10**9, *near_limit]:
         for sign in ("", "+", "-"):
             text = f"{sign}{zeros}{abs(number)}"
             assert bool(re.fullmatch(NUMBERS["int"], text)) == (-(2**31) <= int(text) < 2**31), text

@@ -1,24 +1,16 @@
-"""The outside database is played by Derby, held in the memory of Spark's own JVM; no server is started."""
-
-from uuid import uuid4
-
 import pytest
 
 from starmill.plans.load.export import load_into_database
-from starmill.sources.database import Database
 from starmill.sources.layouts import REGISTRY
 from tests.support.compare import rows_of
 from tests.support.sources import write_delivery
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true")
-
-
 def test_each_load_replaces_the_table_with_the_loaded_rows(database, warehouse, tmp_path):
-    deliveries = [[{"n_number": "0"}], [{"n_number": "1", "mfr": " Aéro, \"X\"", "no_seats": 4}, {"n_number": "2"}, "cut,off"]]
+    deliveries = [
+        [{"n_number": "0"}],
+        [{"n_number": "1", "mfr": " Aéro, \"X\"", "no_seats": 4}, {"n_number": "2"}, "cut,off"],
+    ]
     for number, entries in enumerate(deliveries):
         delivery = write_delivery(tmp_path / str(number), registry=entries)
         outcome = load_into_database(delivery, warehouse, database, layouts=[REGISTRY])

@@ -34,7 +34,9 @@ def test_overtaken_writer_fails(spark, warehouse):
 
 
 def test_columns_may_be_added_but_not_change_type(spark, warehouse):
-    table = warehouse.table("core.numbers").append(spark.range(1)).append(spark.range(1).selectExpr("id", "'new' AS note"))
+    table = warehouse.table("core.numbers").append(spark.range(1)).append(
+        spark.range(1).selectExpr("id", "'new' AS note")
+    )
     assert rows_of(table.read()) == [(0, None), (0, "new")]
     with pytest.raises(ValueError, match="id is bigint"):
         table.append(spark.range(1).selectExpr("string(id) AS id"))
@@ -55,7 +57,8 @@ def test_batches_and_the_latest_version_are_remembered(spark, warehouse):
         table.append(draft, Batch("stream", number))
     reopened = warehouse.table("core.numbers")
     assert reopened.version.number == 11
-    assert [reopened.has_taken(Batch(*batch)) for batch in [("stream", 10), ("stream", 11), ("other", 0)]] == [True, False, False]
+    found = [reopened.has_taken(Batch(*batch)) for batch in [("stream", 10), ("stream", 11), ("other", 0)]]
+    assert found == [True, False, False]
 
 
 def test_tables_are_registered_for_sql(spark, warehouse):

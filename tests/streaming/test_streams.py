@@ -73,7 +73,8 @@ def test_stop_between_quarantine_and_staging_repeats_no_line(spark, warehouse, t
     ingest()
     staged = rows_of(warehouse.read(feeds.STAGED_FLIGHTS), "file_name", "tail_number")
     assert staged == [("a.csv", "N7"), ("a.csv", "N7"), ("b.csv", "N1")]
-    assert rows_of(warehouse.read(feeds.REJECTED_LINES), "file_name", "reason") == [("a.csv", "bad_shape"), ("b.csv", "bad_number")]
+    found = rows_of(warehouse.read(feeds.REJECTED_LINES), "file_name", "reason")
+    assert found == [("a.csv", "bad_shape"), ("b.csv", "bad_number")]
 
 
 def test_fact_keeps_first_deliveries_across_a_stop(spark, warehouse, deliver, stop_after, airports):
@@ -84,15 +85,20 @@ def test_fact_keeps_first_deliveries_across_a_stop(spark, warehouse, deliver, st
 
     with stop_after("append"):
         deliver(job, on(20, 21, distance=1), on(20, 21, distance=2, airline=None))
-    rest_of_delivery, correction, late_first_report = on(20, 21, distance=3), on(20, 30, distance=4), on(1, 30, distance=5)
+    rest_of_delivery, correction = on(20, 21, distance=3), on(20, 30, distance=4)
+    late_first_report = on(1, 30, distance=5)
     deliver(job, rest_of_delivery, correction, late_first_report, on(20, 30, distance=6, airline=None))
     assert rows_of(warehouse.read("core.fact_flights"), "distance") == [(1,), (2,), (3,), (5,), (6,)]
 
 
 def test_hours_take_reports_up_to_a_week_late(warehouse, deliver):
     job = summaries.track_hourly_departures
-    deliver(job, on(1, 2, scheduled_departure=5.0, departure_delay=20.0), on(8, 8, scheduled_departure=2359.0, cancelled=1))
-    deliver(job, on(1, 8, scheduled_departure=0.0), on(1, 9, scheduled_departure=0.0), on(9, 9, scheduled_departure=2400.0))
+    deliver(
+        job, on(1, 2, scheduled_departure=5.0, departure_delay=20.0), on(8, 8, scheduled_departure=2359.0, cancelled=1)
+    )
+    deliver(
+        job, on(1, 8, scheduled_departure=0.0), on(1, 9, scheduled_departure=0.0), on(9, 9, scheduled_departure=2400.0)
+    )
     assert rows_of(warehouse.read(summaries.HOURLY_DEPARTURES)) == [
         ("HUB", date(2024, 3, 1), 0, 2, 0, 1, 21),
         ("HUB", date(2024, 3, 8), 23, 1, 1, 0, None),

@@ -15,7 +15,9 @@ from starmill.sources.tables import SCHEMAS
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "date": pa.date32()}
 CAUSES = ("air_system_delay", "security_delay", "airline_delay", "late_aircraft_delay", "weather_delay")
 
-ODD_MINUTES = [None, 0.0, -0.0, 0.005, -0.005, 0.125, 14.994, 14.995, 15.0, 2.675, -3.0, 99999999.99, 1e8, 1e30, inf, nan]
+ODD_MINUTES = [
+    None, 0.0, -0.0, 0.005, -0.005, 0.125, 14.994, 14.995, 15.0, 2.675, -3.0, 99999999.99, 1e8, 1e30, inf, nan,
+]
 ODD_AIRPORTS = [None, "", " ", " HUB ", "hub", "10397", "HUBHUBHUB", "ZZZ", "\tHUB", "ÅÄÖ"]
 ODD_FLIGHT_VALUES = {
     "year": [None, 0, -2024, 1, 999, 1582, 9999, 10000, 2**31 - 1],
@@ -43,7 +45,8 @@ MAKERS = [
 ]
 BUILT = [
     None, "", "1969-12-31", "1970", "19991231", "01/02/2000", " 2015-06-01 ", "2016-02-29", "2015-02-29", "0001-01-01",
-    "1899-12-31", "1900-01-01", "2024", "2025", "2015-1-1", "13/01/2015", "2015-01-01 10:00", "1582-10-10", "0000", "soon",
+    "1899-12-31", "1900-01-01", "2024", "2025", "2015-1-1", "13/01/2015", "2015-01-01 10:00", "1582-10-10",
+    "0000", "soon",
 ]
 
 # Deliberately broken pieces of CSV.
@@ -125,12 +128,19 @@ def awkward_tables():
         "raw_aircraft_db": database,
         "airlines": [
             {"iata_code": code, "airline": name}
-            for code, name in [("AA", "Virgin America"), ("BB", None), ("CC", "Sea Air"), ("", "Blank Air"), ("XX", "Idle")]
+            for code, name in [
+                ("AA", "Virgin America"),
+                ("BB", None),
+                ("CC", "Sea Air"),
+                ("", "Blank Air"),
+                ("XX", "Idle"),
+            ]
         ],
         "mfr_aliases": [
             {"mfr_raw": spelling, "mfr_clean": label}
             for spelling, label in [
-                ("BOEING", "Boeing"), ("ZORVAK INC", "Zorvak"), ("ZORVAK CO", "A Zorvak"), ("BELLANCA", None), ("INC", "Inc"),
+                ("BOEING", "Boeing"), ("ZORVAK INC", "Zorvak"), ("ZORVAK CO", "A Zorvak"), ("BELLANCA", None),
+                ("INC", "Inc"),
                 ("GROSSFLUG", " Gross, \"flug\" " * 4), ("RETIRED NAME", "Retired"), ("OLD WIDGET PLANES", ""),
             ]
         ],
@@ -142,7 +152,9 @@ def awkward_tables():
 
 
 def _flights(random, count):
-    days = [date(2023, 12, 29) + timedelta(start + step) for start in (0, 60, 90, 182, 212, 244) for step in (0, 1, 3, 6, 7)]
+    days = [
+        date(2023, 12, 29) + timedelta(start + step) for start in (0, 60, 90, 182, 212, 244) for step in (0, 1, 3, 6, 7)
+    ]
     reports = []
     for _ in range(count):
         day, delay = random.choice(days), float(random.choice([-5, 0, 14, 15, 16, 40, 90]))

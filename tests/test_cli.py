@@ -1,33 +1,71 @@
 """The commands, called as a user would call them."""
 
+from itertools import count
+
 import pyarrow.parquet as pq
+import pytest
 
 from starmill.cli import main, named_queries
+from tests.support.compare import rows_of, tuples
 from tests.support.sources import arrow_table, flight, write_delivery
 
 
-def test_run_then_stream_then_ask_in_sql(spark, tmp_path, capsys):
-    delivery = write_delivery(tmp_path / "delivery", flights=[flight()], registry=[{"n_number": "1", "mfr": "CESSNA"}])
-    (tmp_path / "delivery/airports/airports.csv").write_text("CITY,IATA_CODE,AIRPORT,STATE,COUNTRY\nHubton,HUB,Hub,HS,USA\n")
+@pytest.fixture
+def starmill(warehouse):
+    return lambda *arguments: main([*map(str, arguments), "--warehouse", warehouse.folder.location])
+
+
+@pytest.fixture
+def answer(starmill, tmp_path):
+    numbers = count()
+
+    def table_from(*arguments):
+        output = tmp_path / f"answer {next(numbers)}"
+        assert starmill(*arguments, "--output", output) == 0
+        return pq.read_table(output)
+
+    return table_from
+
+
+@pytest.fixture
+def run(starmill, tmp_path):
+    delivery = write_delivery(tmp_path / "in", flights=[flight()], registry=[{"n_number": "1", "mfr": "Cessna Co"}])
+    (tmp_path / "in/airports/airports.csv").write_text("CITY,IATA_CODE,AIRPORT,STATE,COUNTRY\nHubton,HUB,Hub,HS,USA\n")
     (tmp_path / "airlines.csv").write_text("IATA_CODE,AIRLINE\nAA,Made-up Air\n")
+    return lambda *options: starmill("run", "--delivery", delivery, "--airlines", tmp_path / "airlines.csv", *options)
+
+
+def test_warehouse_is_built_fed_asked_and_refreshed(starmill, run, answer, warehouse, tmp_path, capsys):
+    flights_by_maker = "SELECT manufacturer, count(*) AS n FROM fact_flights NATURAL JOIN dim_aircraft GROUP BY ALL"
+    assert run() == 0
+    assert capsys.readouterr().out.count("passed") == 11
+    assert starmill("check") == 0
+    routes = answer("query", "route_performance", "--source", warehouse.folder.location)
+    assert tuples(routes.select(["origin_city", "dest_city", "flights"])) == [("Hubton", "Unknown", 1)]
+
     (tmp_path / "landing").mkdir()
     pq.write_table(arrow_table("raw_flights", [flight(), flight(day=5)]), tmp_path / "landing/reports.parquet")
-    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    assert starmill("stream", "fact", "--landing", tmp_path / "landing") == 0
+    assert tuples(answer("sql", flights_by_maker)) == [("CESSNA", 2)]
+    assert starmill("check") == 1
+    assert tuples(answer("sql", "SELECT column_name FROM check_results WHERE NOT passed")) == [("date_sk",)]
 
-    assert main(["run", "--delivery", delivery, "--airlines", str(tmp_path / "airlines.csv"), *warehouse]) == 0
-    assert capsys.readouterr().out.count("passed") == 11
-    assert main(["stream", "fact", "--landing", str(tmp_path / "landing"), *warehouse]) == 0
-    statement = "SELECT city, count(*) AS flights FROM fact_flights JOIN dim_airport ON airport_sk = origin_airport_sk GROUP BY city"
-    assert main(["sql", statement, "--output", str(tmp_path / "answer"), *warehouse]) == 0
-    assert pq.read_table(tmp_path / "answer").to_pylist() == [{"city": "Hubton", "flights": 2}]
+    (tmp_path / "mapping.csv").write_text("MFR_RAW,MFR_CLEAN\nCESSNA CO,Curated\n")
+    assert run("--full-refresh", "--mapping", tmp_path / "mapping.csv") == 0
+    assert tuples(answer("sql", flights_by_maker)) == [("Curated", 1)]
+
+
+def test_loaded_tables_can_be_exported(starmill, database, tmp_path):
+    assert starmill("load", "--delivery", write_delivery(tmp_path / "in", airports=[{"iata_code": "HUB"}])) == 0
+    assert starmill("export", "raw.raw_airports", "--database-url", database.url) == 0
+    assert rows_of(database.read("raw.raw_airports"), "iata_code") == [("HUB",)]
 
 
-def test_archived_delivery_can_be_inspected(spark, tmp_path, capsys):
-    delivery = write_delivery(tmp_path / "delivery", flights=[flight(), "", flight(distance="far")])
+def test_archived_delivery_can_be_inspected(answer, tmp_path):
+    delivery = write_delivery(tmp_path / "in", flights=[flight(), "", flight(distance="far")])
     assert main(["archive", "--delivery", delivery, "--source", str(tmp_path)]) == 0
-    assert main(["query", "load_rejected_lines", "--source", str(tmp_path), "--output", str(tmp_path / "answer")]) == 0
-    rejected = pq.read_table(tmp_path / "answer", columns=["file_name", "line_no", "column_name"])
-    assert rejected.to_pylist() == [{"file_name": "flights.csv", "line_no": 4, "column_name": "distance"}]
+    rejected = answer("query", "load_rejected_lines", "--source", tmp_path)
+    assert tuples(rejected.select(["file_name", "line_no", "column_name"])) == [("flights.csv", 4, "distance")]
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
