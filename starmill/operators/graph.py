@@ -7,8 +7,8 @@ texts mostly sort close together, so even long chains take few passes.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
-from itertools import chain, count, groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, count, cycle, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,20 +17,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import balanced_join, look_up
+from starmill.operators.rows import top_per_key, union_all
 from starmill.sources.scratch import materialize
 
 # The helpers below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How many texts of each crowd are explored in successive turns. None takes all that still lead: a
+# crowd that so many have not claimed is not a dense one.
+_CROWD_QUOTAS = (2, 32, 512, None)
 
-def precedence(text: str) -> Column:
-    """The value by which texts are ordered: shorter ones first, then by code point."""
-    return F.expr(f"named_struct('size', length({text}), 'text', {text})")
+
+def precedence(text: str) -> str:
+    """SQL for the value by which texts are ordered: shorter ones first, then by code point."""
+    return f"named_struct('size', length({text}), 'text', {text})"
 
 
 def earliest(text: str) -> Column:
     """Aggregate: the first text by `precedence`."""
-    return F.min(precedence(text))["text"]
+    return F.expr(f"min({precedence(text)}).text")
 
 
 def greedy_leaders(edges: DataFrame) -> DataFrame:
@@ -48,7 +53,27 @@ def greedy_leaders(edges: DataFrame) -> DataFrame:
         followers = materialize(followers.union(claims.select("later").distinct()))
         unsettled = materialize(_without(_without(unsettled, "earlier", followers), "later", followers))
     claims = _without(edges, "earlier", followers)
-    return claims.groupBy(F.col("later").alias("text")).agg(earliest("earlier").alias("leader"))
+    return materialize(claims.groupBy(F.col("later").alias("text")).agg(earliest("earlier").alias("leader")))
+
+
+def leaders_on_demand(texts: DataFrame, crowds: DataFrame, edges_from: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`greedy_leaders` of a graph whose `crowds` (key, text) may have too many edges to list.
+
+    A follower claims nobody, so the edges that start from it do not matter. `edges_from` is asked for
+    those of the texts outside the crowds and of the first few in each, which tend to claim the others.
+    It is asked again for as long as a text leads whose edges are unknown, so the result is exact.
+    """
+    unexplored, outsiders, edges = crowds, [texts.join(crowds, "text", "anti")], []
+    leading = crowds
+    for quota in cycle(_CROWD_QUOTAS):
+        chosen = top_per_key(leading, ["key"], [F.length("text"), F.col("text")], quota) if quota else leading
+        starts = materialize(union_all([chosen.select("text").distinct(), *outsiders]))
+        edges.append(edges_from(starts))
+        followers = greedy_leaders(union_all(edges))
+        unexplored, outsiders = materialize(unexplored.join(starts, "text", "anti")), []
+        leading = unexplored.join(followers, "text", "anti")
+        if leading.isEmpty():
+            return followers
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,53 +1,106 @@
 """Pairs of texts whose TF-IDF vectors have a cosine above a threshold, without comparing all pairs.
 
-Both searches take `term_scores` and return earlier, later, cosine, ordered by `precedence`. They
-give each text a few keys, let texts with a common key meet in a join, and compute the cosine only
-for the pairs that a cheap upper bound cannot rule out. They differ in their keys.
+Each text gets a few keys, texts with a common key meet in a join, and the cosine is computed only for
+the pairs that a cheap upper bound cannot rule out. The two searches differ in their keys.
 
 The bound comes from the texts' sketches. Weight in slots that the other text leaves empty cannot be
 shared, and by Cauchy-Schwarz the cosine is at most the product of the lengths of what remains of the
 two vectors. The bound is part of the join condition, so pairs that fail it are never emitted.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.graph import precedence
-from starmill.operators.joins import look_up
+from starmill.operators.joins import balanced_join, look_up
 from starmill.operators.vectors import SKETCH, SKETCH_WORDS, text_vectors
 from starmill.sources.scratch import materialize
 
 # Cosines are compared at this many decimals, so that the order of summing cannot decide a pair.
 DECIMALS = 12
 
-# The texts of a key meet in square tiles of this side, so a hot key is shared among many tasks.
+# A key with more texts than this is crowded. They meet in square tiles of this side, in many tasks.
 TEXTS_PER_TILE = 2_000
 
 # Bounds are loosened by this much, so that rounding cannot make them rule out a pair.
 _SLACK = 1e-9
 
 
-def cosine_pairs(terms: DataFrame, threshold: float, texts_per_tile: int = TEXTS_PER_TILE) -> DataFrame:
-    """Every pair with a cosine above `threshold`, by prefix filtering (Bayardo, Ma and Srikant, WWW 2007).
+@dataclass(frozen=True)
+class Search:
+    """Texts that are ready to be paired.
+
+    `postings` has a row for each text and key, with the text's sketch, about how many `texts` have the
+    key, and as `rest` how much of the text's squared weight a pair that first meets there can share.
+    """
+
+    vectors: DataFrame
+    postings: DataFrame
+    threshold: float
+
+    def pairs(self) -> DataFrame:
+        """earlier, later, cosine, ordered by `precedence`. Of the two rests, the greater exceeds the threshold."""
+        leading = self.postings.where(F.col("rest") > self.threshold - _SLACK)
+        return self._verified(self._meet(leading, "a.rest > b.rest OR (a.rest = b.rest AND a.text < b.text)"))
+
+    def pairs_from(self, texts: DataFrame) -> DataFrame:
+        """Those of the `pairs` whose earlier text is one of `texts`."""
+        starts = self.postings.join(texts, "text", "semi")
+        return self._verified(self._meet(starts, f"{precedence('a.text')} < {precedence('b.text')}"))
+
+    def crowds(self) -> DataFrame:
+        """key, text for the crowded keys. Any large family of texts that resemble one another is among them."""
+        return balanced_join(self.postings.select("key", "text"), _crowded_keys(self.postings), "key", "semi")
+
+    def _meet(self, starts: DataFrame, condition: str) -> DataFrame:
+        """The distinct pairs of a start `a` and a text `b` that share a key and pass the bounds and `condition`."""
+        tiles = f"int(ceil(texts / {TEXTS_PER_TILE}))"
+        own_tile, every_tile = f"pmod(hash(text), {tiles})", f"explode(sequence(0, {tiles} - 1))"
+        left = starts.selectExpr("*", f"{own_tile} AS tile_row", f"{every_tile} AS tile_column").alias("a")
+        right = self.postings.selectExpr("*", f"{every_tile} AS tile_row", f"{own_tile} AS tile_column").alias("b")
+        floor = _floor(self.threshold)
+        conditions = [
+            *[f"a.{name} = b.{name}" for name in ("key", "tile_row", "tile_column")],
+            f"a.rest * b.rest > {floor}D",
+            f"{_shareable('a', 'b')} * {_shareable('b', 'a')} > {floor}D",
+            f"({condition})",
+        ]
+        # The planner does not see that the postings are many times the size of the table they come from.
+        met = left.join(right.hint("shuffle_merge"), F.expr(" AND ".join(conditions)))
+        both = f"{precedence('a.text')}, {precedence('b.text')}"
+        return met.selectExpr(f"least({both}).text AS earlier", f"greatest({both}).text AS later").distinct()
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        """The grams of a pair fan out and are summed again within one task, so they are never shuffled."""
+        pairs = materialize(candidates)
+        for end in ("earlier", "later"):
+            weights = self.vectors.selectExpr(f"text AS {end}", f"weights AS {end}_weights")
+            pairs = balanced_join(pairs, weights, end, "inner")
+        return (
+            pairs.selectExpr("earlier", "later", "later_weights", "explode(earlier_weights) AS (gram_id, weight)")
+            .groupBy("earlier", "later")
+            .agg(F.expr("sum(weight * try_element_at(later_weights, gram_id)) AS cosine"))
+            .where(F.round("cosine", DECIMALS) > self.threshold)
+        )
+
+
+def exact_search(terms: DataFrame, threshold: float) -> Search:
+    """A search of `term_scores` that misses no pair, by prefix filtering (Bayardo, Ma and Srikant, WWW 2007).
 
     Put the grams in order from rare to common, and let `rest` be a text's squared weight from a gram
     on. At the first gram that two texts share, their squared cosine is at most the product of their
-    rests. So both rests exceed the squared threshold there, which only the few rarest grams of a
-    text do, and the greater of the two exceeds the threshold itself.
+    rests. So both rests exceed the squared threshold there, which only a text's few rarest grams do.
     """
-    floor = threshold**2 - _SLACK
+    floor = _floor(threshold)
     key_type = "struct<key long, rest double, texts long>"
     vectors = materialize(text_vectors(terms, lambda grams: grams.prefix_keys(floor), key_type))
-    postings = vectors.selectExpr("text", *SKETCH, "inline(keys)")
-    leading = postings.where(F.col("rest") > threshold - _SLACK)
-    promising = f"a.rest >= b.rest AND a.rest * b.rest > {floor}D"
-    return _verified(_meet(leading, postings, promising, threshold, texts_per_tile), vectors, threshold)
+    return Search(vectors, vectors.selectExpr("text", *SKETCH, "inline(keys)"), threshold)
 
 
-def approximate_cosine_pairs(
-    terms: DataFrame, threshold: float, bands: int = 16, band_size: int = 3, texts_per_tile: int = TEXTS_PER_TILE
-) -> DataFrame:
-    """Most pairs with a cosine above `threshold`, and no others; always the same ones for an input.
+def approximate_search(terms: DataFrame, threshold: float, bands: int = 16, band_size: int = 3) -> Search:
+    """A search of `term_scores` that finds most pairs and no others; always the same ones for an input.
 
     Each text draws grams by squared weight, in such a way that similar texts tend to draw the same
     ones (Moulton and Jiang, "Maximally consistent sampling", ICDM 2018). A key is a band of several
@@ -55,31 +108,16 @@ def approximate_cosine_pairs(
     The defaults find about 99 in 100 pairs at a cosine of 0.8, and more of the closer ones.
     """
     vectors = materialize(text_vectors(terms, lambda grams: grams.band_keys(bands, band_size), "long"))
-    postings = vectors.selectExpr("text", *SKETCH, "explode(keys) AS key")
-    crowded = materialize(postings.groupBy("key").count().where(F.col("count") > texts_per_tile))
-    postings = look_up(postings, "key", crowded, into="texts", default=F.lit(1))
-    return _verified(_meet(postings, postings, "a.text < b.text", threshold, texts_per_tile), vectors, threshold)
+    postings = vectors.selectExpr("text", *SKETCH, "explode(keys) AS key", "1D AS rest")
+    return Search(vectors, look_up(postings, "key", _crowded_keys(postings), "texts", default=F.lit(1)), threshold)
 
 
-def _meet(left: DataFrame, right: DataFrame, condition: str, threshold: float, texts_per_tile: int) -> DataFrame:
-    """The distinct pairs of texts `a` and `b` that share a key and pass `condition` and the bound.
+def _floor(threshold: float) -> float:
+    return threshold**2 - _SLACK
 
-    `texts` says about how many texts have a posting's key, and so into how many tiles it is cut.
-    """
-    tiles = f"int(ceil(texts / {texts_per_tile}))"
-    own_tile, every_tile = f"pmod(hash(text), {tiles})", f"explode(sequence(0, {tiles} - 1))"
-    left = left.selectExpr("*", f"{own_tile} AS tile_row", f"{every_tile} AS tile_column").alias("a")
-    right = right.selectExpr("*", f"{every_tile} AS tile_row", f"{own_tile} AS tile_column").alias("b")
-    conditions = [
-        *[f"a.{name} = b.{name}" for name in ("key", "tile_row", "tile_column")],
-        condition,
-        f"{_shareable('a', 'b')} * {_shareable('b', 'a')} > {threshold**2 - _SLACK}D",
-        "a.text != b.text",
-    ]
-    # The planner does not see that the postings are many times the size of the table they come from.
-    met = left.join(right.hint("shuffle_merge"), F.expr(" AND ".join(conditions)))
-    texts = precedence("a.text"), precedence("b.text")
-    return met.select(F.least(*texts)["text"].alias("earlier"), F.greatest(*texts)["text"].alias("later")).distinct()
+
+def _crowded_keys(postings: DataFrame) -> DataFrame:
+    return materialize(postings.groupBy("key").count().where(F.col("count") > TEXTS_PER_TILE))
 
 
 def _shareable(side: str, other: str) -> str:
@@ -90,15 +128,3 @@ def _shareable(side: str, other: str) -> str:
         for word in SKETCH_WORDS
     )
     return f"(1 - {side}.unit * ({units}))"
-
-
-def _verified(candidates: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The grams of a pair fan out and are summed again within one task, so they are never shuffled."""
-    return (
-        candidates.join(vectors.selectExpr("text AS earlier", "weights AS earlier_weights"), "earlier")
-        .join(vectors.selectExpr("text AS later", "weights AS later_weights"), "later")
-        .selectExpr("earlier", "later", "later_weights", "explode(earlier_weights) AS (gram_id, weight)")
-        .groupBy("earlier", "later")
-        .agg(F.expr("sum(weight * try_element_at(later_weights, gram_id)) AS cosine"))
-        .where(F.round("cosine", DECIMALS) > threshold)
-    )

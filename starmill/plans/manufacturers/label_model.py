@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.joins import balanced_join
 from starmill.operators.rows import first_per_key
-from starmill.operators.similarity import cosine_pairs
+from starmill.operators.similarity import exact_search
 from starmill.operators.tfidf import term_scores
 from starmill.plans.manufacturers.names import base_name, known_name
 from starmill.sources.scratch import materialize
@@ -38,7 +38,8 @@ def propose_labels(training: DataFrame, names: DataFrame, threshold: float = NEI
             F.expr("max(count) / sum(count) AS share"),
         )
     )
-    pairs = cosine_pairs(term_scores(examples.selectExpr("stem AS text").union(asked.select("stem"))), threshold)
+    stems = examples.selectExpr("stem AS text").union(asked.select("stem"))
+    pairs = exact_search(term_scores(stems), threshold).pairs()
     neighbours = pairs.selectExpr("stack(2, earlier, later, later, earlier) AS (stem, neighbour)", "cosine").union(
         labels.selectExpr("neighbour", "neighbour", "1D")
     )

@@ -16,7 +16,7 @@ from starmill.plans.manufacturers.mapping import (
     store_mapping,
 )
 from starmill.plans.manufacturers.names import apply_rules, name_population
-from starmill.plans.manufacturers.resolution import Resolution
+from starmill.plans.manufacturers.resolution import Resolution, check_pairs
 from starmill.sources.tables import read_source
 from starmill.sources.warehouse import Warehouse
 
@@ -48,18 +48,18 @@ def mfr_name_tfidf(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mfr_cosine_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """All pairs of base names whose cosine similarity is above the threshold."""
-    return _resolution(spark, source_dir).similar_pairs.withColumnsRenamed(_PAIR_NAMES)
+    return _resolution(spark, source_dir).search.pairs().withColumnsRenamed(_PAIR_NAMES)
 
 
 def mfr_pairs_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most of those pairs, by a search meant for name lists too long for the exact one."""
     resolution = Resolution(mfr_name_population(spark, source_dir), approximate=True)
-    return resolution.similar_pairs.withColumnsRenamed(_PAIR_NAMES)
+    return resolution.search.pairs().withColumnsRenamed(_PAIR_NAMES)
 
 
 def mfr_token_sort_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each similar pair, accepted or rejected by a second score that ignores word order."""
-    return _resolution(spark, source_dir).checked_pairs.withColumnsRenamed(_PAIR_NAMES)
+    return check_pairs(_resolution(spark, source_dir).search.pairs()).withColumnsRenamed(_PAIR_NAMES)
 
 
 def mfr_leader_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

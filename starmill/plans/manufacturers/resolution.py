@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.fuzzy import token_sort_score
-from starmill.operators.graph import connected_components, earliest, greedy_leaders
+from starmill.operators.graph import connected_components, earliest, greedy_leaders, leaders_on_demand
 from starmill.operators.joins import balanced_join, look_up
-from starmill.operators.similarity import approximate_cosine_pairs, cosine_pairs
+from starmill.operators.similarity import Search, approximate_search, exact_search
 from starmill.operators.tfidf import term_scores
 from starmill.plans.manufacturers.names import apply_rules
 from starmill.sources.scratch import materialize
@@ -18,6 +18,12 @@ COSINE_THRESHOLD = 0.80
 TOKEN_SCORE_THRESHOLD = 80
 
 
+def check_pairs(pairs: DataFrame) -> DataFrame:
+    """earlier, later, token_score, accepted: a second opinion on each similar pair."""
+    scored = pairs.drop("cosine").withColumn("token_score", token_sort_score("earlier", "later"))
+    return scored.withColumn("accepted", F.col("token_score") > TOKEN_SCORE_THRESHOLD)
+
+
 class Resolution:
     """The steps that lead from distinct names (`mfr_raw`) to their mapping, each taken on first use.
 
@@ -26,7 +32,7 @@ class Resolution:
 
     def __init__(self, names: DataFrame, approximate: bool = False):
         self._input = names
-        self._search = approximate_cosine_pairs if approximate else cosine_pairs
+        self._prepare_search = approximate_search if approximate else exact_search
 
     @cached_property
     def names(self) -> DataFrame:
@@ -39,25 +45,23 @@ class Resolution:
         return term_scores(self.names.selectExpr("base_name AS text"))
 
     @cached_property
-    def similar_pairs(self) -> DataFrame:
-        """earlier, later, cosine for base names that are written much alike."""
-        return self._search(self.terms, COSINE_THRESHOLD)
-
-    @cached_property
-    def checked_pairs(self) -> DataFrame:
-        """earlier, later, token_score, accepted: a second opinion on each similar pair."""
-        scored = self.similar_pairs.drop("cosine").withColumn("token_score", token_sort_score("earlier", "later"))
-        return scored.withColumn("accepted", F.col("token_score") > TOKEN_SCORE_THRESHOLD)
+    def search(self) -> Search:
+        """The search for base names that are written much alike."""
+        return self._prepare_search(self.terms, COSINE_THRESHOLD)
 
     @cached_property
     def links(self) -> DataFrame:
-        """earlier, later for the accepted pairs."""
-        return materialize(self.checked_pairs).where("accepted").select("earlier", "later")
+        """earlier, later for all accepted pairs."""
+        return _accepted(self.search.pairs())
 
     @cached_property
     def followers(self) -> DataFrame:
         """text, leader for the base names that a shorter or alphabetically earlier one claims."""
-        return materialize(greedy_leaders(self.links))
+        crowds = self.search.crowds()
+        if crowds.isEmpty():
+            return greedy_leaders(self.links)
+        texts = self.search.vectors.select("text")
+        return leaders_on_demand(texts, materialize(crowds), lambda starts: _accepted(self.search.pairs_from(starts)))
 
     def mapping(self) -> DataFrame:
         """mfr_raw, mfr_clean for every name."""
@@ -97,3 +101,7 @@ class Resolution:
 
     def _resolved(self) -> DataFrame:
         return self._with_leader(self.names).withColumn("mfr_clean", F.coalesce("known_name", "leader"))
+
+
+def _accepted(pairs: DataFrame) -> DataFrame:
+    return materialize(check_pairs(pairs)).where("accepted").select("earlier", "later")

@@ -1,10 +1,10 @@
 from collections import defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
 
-from starmill.operators.graph import connected_components, greedy_leaders
+from starmill.operators.graph import connected_components, greedy_leaders, leaders_on_demand
 from tests.support.brute_force import families_of, leaders_of, shortest_first
 
 
@@ -40,6 +40,26 @@ def test_components_equal_a_flood_fill(edges, links):
     assert sorted(map(sorted, components.values())) == sorted(map(sorted, families_of(links)))
 
 
+def test_crowd_is_settled_exactly_from_few_of_its_edges(spark):
+    clique, loners = [f"clique {number:03}" for number in range(300)], [f"loner {number}" for number in range(5)]
+    # The outsider claims the first two of the clique, so that exploring just those is not enough.
+    links = [*combinations(clique, 2), ("out", clique[0]), ("out", clique[1]), (loners[3], loners[4])]
+    edges, asked = spark.createDataFrame(links, "earlier string, later string"), []
+
+    def edges_from(starts):
+        asked.append(starts.count())
+        return edges.join(starts.toDF("earlier"), "earlier", "semi")
+
+    texts = spark.createDataFrame([(text,) for text in ["out", *clique, *loners]], "text string")
+    followers = leaders_on_demand(
+        texts, texts.where("text != 'out'").selectExpr("left(text, 1) AS key", "text"), edges_from
+    )
+
+    leaders = leaders_of(["out", *clique, *loners], links)
+    assert dict(followers.collect()) == {name: leader for name, leader in leaders.items() if name != leader}
+    assert sum(asked) < 50
+
+
 def test_graph_without_edges(spark):
     edges = spark.createDataFrame([], "earlier string, later string")
     assert greedy_leaders(edges).isEmpty() and connected_components(edges).isEmpty()

@@ -5,7 +5,8 @@ from random import Random
 
 import pytest
 
-from starmill.operators.similarity import approximate_cosine_pairs, cosine_pairs
+from starmill.operators import similarity
+from starmill.operators.similarity import approximate_search, exact_search
 from starmill.operators.tfidf import term_scores, unit_weights
 from tests.support.brute_force import shortest_first
 from tests.support.compare import assert_same_rows, rows_of
@@ -60,16 +61,25 @@ def test_weights_equal_the_formula(terms, vectors):
 
 
 @pytest.mark.parametrize("threshold, texts_per_tile", [(0.8, 2000), (0.8, 5), (0.5, 40)])
-def test_exact_search_equals_comparing_all_pairs(terms, cosines, threshold, texts_per_tile):
+def test_exact_search_equals_comparing_all_pairs(terms, cosines, threshold, texts_per_tile, monkeypatch):
+    monkeypatch.setattr(similarity, "TEXTS_PER_TILE", texts_per_tile)
     expected = [(*pair, cosine) for pair, cosine in cosines.items() if round(cosine, 12) > threshold]
-    assert_same_rows(cosine_pairs(terms, threshold, texts_per_tile).collect(), expected)
+    assert_same_rows(exact_search(terms, threshold).pairs().collect(), expected)
 
 
-def test_approximate_search_is_a_large_subset_whatever_the_partitioning(spark, texts, terms, cosines, configure):
+def test_pairs_can_be_asked_for_from_some_texts(spark, texts, terms, cosines):
+    starts = texts[::3]
+    found = exact_search(terms, 0.8).pairs_from(spark.createDataFrame([(text,) for text in starts], "text string"))
+    expected = [(a, b, cosine) for (a, b), cosine in cosines.items() if round(cosine, 12) > 0.8 and a in starts]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_approximate_search_is_a_large_and_stable_subset(spark, texts, terms, cosines, configure, monkeypatch):
     true_pairs = {pair for pair, cosine in cosines.items() if round(cosine, 12) > 0.8}
-    found = rows_of(approximate_cosine_pairs(terms, 0.8), "earlier", "later")
+    found = rows_of(approximate_search(terms, 0.8).pairs(), "earlier", "later")
     assert set(found) <= true_pairs and len(found) >= 0.97 * len(true_pairs)
 
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(similarity, "TEXTS_PER_TILE", 2)
     reordered = term_scores(spark.createDataFrame([(text,) for text in reversed(texts)], "text string"))
-    assert rows_of(approximate_cosine_pairs(reordered, 0.8, texts_per_tile=2), "earlier", "later") == found
+    assert rows_of(approximate_search(reordered, 0.8).pairs(), "earlier", "later") == found

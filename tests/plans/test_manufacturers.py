@@ -72,6 +72,11 @@ def test_mapping(results, truth):
     assert_same_rows(results("mfr_mapping"), truth.mapping.items())
 
 
+def test_mapping_is_the_same_when_names_count_as_crowded(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("starmill.operators.similarity.TEXTS_PER_TILE", 2)
+    assert_same_rows(queries.mfr_mapping(spark, awkward_dir).collect(), Resolved(awkward_dir).mapping.items())
+
+
 def test_statistics(results, truth):
     names, others = len(truth.known), len(truth.bases)
     expected = [(names, names - others, others, len(truth.leaders), len(set(truth.mapping.values())))]
