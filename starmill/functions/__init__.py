@@ -1,11 +1,33 @@
 """Column functions. Each takes columns or column names and returns a column."""
 
+from collections.abc import Callable
+from functools import cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Columns = TypeVar("Columns")
 
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def built_once(build: Callable[..., Columns]) -> Callable[..., Columns]:
+    """Keep the columns that a function builds from column names for as long as the Spark application lasts.
+
+    Every operation on a column is several calls into the JVM, so a long expression is slow to build.
+    """
+    kept = cache(lambda application, *names: build(*names))
+
+    @wraps(build)
+    def reuse(*arguments: ColumnOrName) -> Columns:
+        if all(isinstance(argument, str) for argument in arguments):
+            return kept(SparkContext.getOrCreate(), *arguments)
+        return build(*arguments)
+
+    return reuse

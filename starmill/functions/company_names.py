@@ -21,6 +21,11 @@ def first_keyword(name: ColumnOrName, keywords: Sequence[str]) -> Column:
     return F.get(F.array_intersect(F.lit(list(keywords)), found), 0)
 
 
+def whole_words(name: ColumnOrName, words: Sequence[str]) -> Column:
+    """Those of `words` that stand in the name on their own."""
+    return F.regexp_extract_all(name, F.lit(_whole_word(words)), 0)
+
+
 def base_name(name: ColumnOrName, filler_words: Sequence[str], glued_suffixes: Sequence[str]) -> Column:
     """The name without filler words, a closing legal suffix and punctuation, single-spaced.
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmill.functions import ColumnOrName, as_column
+from starmill.functions import ColumnOrName, as_column, built_once
 
 
+@built_once
 def guid(text: ColumnOrName) -> Column:
     """The MD5 of the text, written as a GUID: the bytes of the first three groups are reversed."""
     return F.regexp_replace(
@@ -13,12 +14,14 @@ def guid(text: ColumnOrName) -> Column:
     )
 
 
+@built_once
 def date_key(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """The integer yyyymmdd, whether or not that day exists; null if it overflows."""
     wide = as_column(year).cast("long") * 10000 + as_column(month).cast("long") * 100 + as_column(day)
     return wide.try_cast("int")
 
 
+@built_once
 def time_key(hour: ColumnOrName, minute: ColumnOrName) -> Column:
     """The integer hhmm."""
     return as_column(hour) * 100 + as_column(minute)

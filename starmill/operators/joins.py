@@ -52,13 +52,19 @@ def full_outer_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return balanced_join(rows, table, key, "left").unionByName(unmatched, allowMissingColumns=True)
 
 
+def narrowed_to(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """At least the stored rows whose key is among `rows`, and no others if those are few enough to broadcast."""
+    return stored.join(rows.select(key), key, "semi") if reads_little(rows) else stored
+
+
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in `stored`. A null key matches nothing, so its rows always pass.
 
     Only keys are shuffled to find the overlap. That is small for a usual delivery, in which case it
     is broadcast and the wide rows never move.
     """
-    sides = rows.selectExpr(key, "0 AS side").union(stored.selectExpr(key, "1")).dropna()
+    known = narrowed_to(stored.select(key), rows, key)
+    sides = rows.selectExpr(key, "0 AS side").union(known.selectExpr(key, "1")).dropna()
     overlap = sides.groupBy(key).agg(F.expr("min(side) < max(side) AS in_both")).where("in_both").select(key)
     return balanced_join(rows, materialize(overlap), key, "anti").select(rows.columns)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions import built_once
 from starmill.functions.keys import guid
 from starmill.functions.labels import UNKNOWN
 from starmill.sources.literals import literal_rows
@@ -10,6 +11,7 @@ from starmill.sources.literals import literal_rows
 UNKNOWN_CODE = "UNKNOWN"
 
 
+@built_once
 def unknown_key() -> Column:
     """The surrogate key of the unknown member, the same in every dimension."""
     return guid(F.lit(UNKNOWN_CODE))

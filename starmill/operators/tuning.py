@@ -1,9 +1,13 @@
-"""What the planner knows about the size of a table, and a nudge for the code that it generates."""
+"""Choices that depend on the size of a table, and a nudge for the code that Spark generates."""
+
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 # So much input is quickly done by a single task.
-LITTLE_BYTES = 2**21
+LITTLE_BYTES = 2 * 2**20
+
+BYTES_PER_FILE = 32 * 2**20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -13,9 +17,12 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether the files behind the rows are so small that it does not matter how their keys are spread."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
-    return size <= min(LITTLE_BYTES, _broadcast_threshold(rows))
+    return _bytes_read(rows) <= min(LITTLE_BYTES, _broadcast_threshold(rows))
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Stored rows in only as many partitions as their size calls for, so that rewriting them merges small files."""
+    return rows.coalesce(max(ceil(_bytes_read(rows) / BYTES_PER_FILE), 1))
 
 
 def compiled_apart(rows: DataFrame) -> DataFrame:
@@ -28,5 +35,10 @@ def compiled_apart(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "explode(array(0)) AS _once").drop("_once")
 
 
+def _bytes_read(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,11 +1,11 @@
 """The aircraft master list and the aircraft dimension."""
 
-from functools import cache
 from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions import built_once
 from starmill.functions.labels import band, decode, or_unknown
 from starmill.operators.joins import balanced_join, full_outer_join
 from starmill.operators.members import keyed_dimension
@@ -73,7 +73,7 @@ def aircraft_dimension(registry: DataFrame, database: DataFrame, flights: DataFr
     return keyed_dimension(members, "tail_number", "aircraft_sk")
 
 
-@cache
+@built_once
 def _classes() -> tuple[Column, ...]:
     return (
         decode("engine_code", ENGINE_TYPES).alias("engine_type"),

@@ -1,11 +1,9 @@
 """The date and time-of-day dimensions, which hold the values that flights use."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions import ColumnOrName
+from starmill.functions import ColumnOrName, built_once
 from starmill.functions.dates import real_date
 from starmill.functions.keys import date_key, time_key
 from starmill.functions.labels import classify
@@ -17,17 +15,19 @@ AUTUMN = "Autumn"
 NIGHT = "Night"
 
 
-@cache
+@built_once
 def flight_date() -> Column:
     """The date of a staged flight; null if its parts are incomplete or impossible."""
     return real_date("year", "month", "day")
 
 
+@built_once
 def season(date: ColumnOrName) -> Column:
     """The season of a date; null for null."""
     return F.when(F.isnotnull(date), classify(F.month(date), SEASONS, AUTUMN))
 
 
+@built_once
 def time_category(hour: ColumnOrName) -> Column:
     """The part of the day; hours beyond the clock count as night. Null for null."""
     return F.when(F.isnotnull(hour), classify(hour, TIMES_OF_DAY, NIGHT))

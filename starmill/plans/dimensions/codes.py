@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions import ColumnOrName
+from starmill.functions import ColumnOrName, built_once
 from starmill.functions.keys import guid
 from starmill.functions.labels import classify, decode
 from starmill.operators.members import keyed_dimension
@@ -42,11 +42,13 @@ def airline_dimension(airlines: DataFrame, flights: DataFrame) -> DataFrame:
     return keyed_dimension(flying, "airline_code", "airline_sk")
 
 
+@built_once
 def reason_key(code: ColumnOrName) -> Column:
     """The surrogate key of a cancellation code. Most flights have none, and their key is a constant."""
     return F.coalesce(guid(code), guid(F.lit("NOT_CANCELLED")))
 
 
+@built_once
 def reason_description(code: ColumnOrName) -> Column:
     """The meaning of a cancellation code."""
     return F.when(F.isnull(code), "Not Cancelled").otherwise(decode(code, CANCELLATION_REASONS))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.checks import not_null, relationship, require
-from starmill.operators.joins import balanced_join, look_up, unseen_rows
+from starmill.operators.joins import balanced_join, look_up, narrowed_to, unseen_rows
 from starmill.operators.members import unknown_key
 from starmill.operators.rows import first_per_key
 from starmill.plans.dimensions.aircraft import aircraft_dimension
@@ -63,7 +63,8 @@ def append_first_deliveries(fact: Table, flights: DataFrame, lookups: Lookups, b
     flights = identify(flights)
     reports = flights.select(BUSINESS_KEY, "delivered_on")
     if fact.exists:
-        reports = reports.unionByName(fact.read(fact.partitions_of(flights)), allowMissingColumns=True)
+        stored = narrowed_to(fact.read(fact.partitions_of(flights)), flights, BUSINESS_KEY)
+        reports = reports.unionByName(stored, allowMissingColumns=True)
     repeated = (
         reports.selectExpr(BUSINESS_KEY, f"coalesce(delivered_on, {_BEFORE_ALL_DELIVERIES}) AS delivered_on")
         .groupBy(BUSINESS_KEY)

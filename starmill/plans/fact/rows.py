@@ -1,11 +1,11 @@
 """Fact rows from staged flights."""
 
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions import built_once
 from starmill.functions.keys import composite_key, date_key, guid, time_key
 from starmill.functions.numbers import MINUTES
 from starmill.operators.joins import look_up
@@ -106,7 +106,7 @@ def _with_airline_key(rows: DataFrame) -> DataFrame:
     return keyed.withColumn("airline_sk", F.coalesce("airline_sk", guid("airline_code"), unknown_key()))
 
 
-@cache
+@built_once
 def _identifying_columns() -> dict[str, Column]:
     date_sk, time_sk = date_key("year", "month", "day"), time_key("scheduled_hour", "scheduled_minute")
     business_key = composite_key(
@@ -120,7 +120,7 @@ def _identifying_columns() -> dict[str, Column]:
     return {BUSINESS_KEY: business_key, "date_sk": date_sk, "time_sk": time_sk}
 
 
-@cache
+@built_once
 def _blanked_measures() -> dict[str, Column]:
     kept_when = dict.fromkeys(DEPARTURE_MEASURES, DEPARTED) | dict.fromkeys(ARRIVAL_MEASURES, COMPLETED)
     values = {cause: f"coalesce({cause}, CAST(0 AS {MINUTES}))" for cause in DELAY_CAUSES}

@@ -1,11 +1,9 @@
 """The spellings in use, and what can be told from each on its own."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions import company_names
+from starmill.functions import company_names, built_once
 from starmill.functions.text import strip_white_space
 from starmill.plans.staging.aircraft import database_maker
 
@@ -44,7 +42,7 @@ def name_population(registry: DataFrame, database: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def known_name() -> Column:
     """The well-known maker that `mfr_raw` belongs to by the rules above, else null."""
     name = F.col("mfr_raw")
@@ -54,7 +52,7 @@ def known_name() -> Column:
     return F.coalesce(*by_fragment, *merged, keyword)
 
 
-@cache
+@built_once
 def base_name() -> Column:
     """`mfr_raw` without legal forms and punctuation. It may be empty."""
     return company_names.base_name("mfr_raw", FILLER_WORDS, GLUED_SUFFIXES)
@@ -64,3 +62,15 @@ def apply_rules(names: DataFrame) -> DataFrame:
     """mfr_raw with either its `known_name` or, if no rule knows it, its `base_name`."""
     ruled = names.select("mfr_raw", known_name().alias("known_name"))
     return ruled.withColumn("base_name", F.when(F.isnull("known_name"), base_name()))
+
+
+def loosely_matched(population: DataFrame) -> DataFrame:
+    """mfr_raw, known_name, source_rows for the names that hold their maker only as part of a longer word.
+
+    Some are typing errors, as the rules intend. Others are different firms, like `BELLANCA` and `BELL`.
+    """
+    makers = {keyword: keyword for keyword in KEYWORDS} | MERGED_MAKERS | FRAGMENTS
+    maker_of = F.map_from_arrays(F.lit(list(makers)), F.lit(list(makers.values())))
+    named = F.transform(company_names.whole_words("mfr_raw", list(makers)), lambda word: maker_of[word])
+    known = population.withColumn("known_name", known_name()).where(~F.array_contains(named, F.col("known_name")))
+    return known.selectExpr("mfr_raw", "known_name", "registry_rows + db_rows AS source_rows")

@@ -15,7 +15,7 @@ from starmill.plans.manufacturers.mapping import (
     read_mapping,
     store_mapping,
 )
-from starmill.plans.manufacturers.names import apply_rules, name_population
+from starmill.plans.manufacturers.names import apply_rules, loosely_matched, name_population
 from starmill.plans.manufacturers.resolution import Resolution, check_pairs
 from starmill.sources.tables import read_source
 from starmill.sources.warehouse import Warehouse
@@ -34,6 +34,11 @@ def mfr_known_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return apply_rules(mfr_name_population(spark, source_dir)).select("mfr_raw", "known_name")
 
 
+def mfr_loose_rule_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names that a keyword rule caught only inside a longer word, and that may be other firms."""
+    return loosely_matched(mfr_name_population(spark, source_dir))
+
+
 def mfr_base_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """The names that no rule resolves, each without its legal forms and punctuation."""
     return apply_rules(mfr_name_population(spark, source_dir)).where("known_name IS NULL").drop("known_name")

@@ -28,6 +28,7 @@ def publish_sound_rows(star: Mapping[str, DataFrame], warehouse: Warehouse) -> D
     """
     fact = open_fact(warehouse)
     sound, faulty = fact.sort_out(with_faults(star, FACT, FAULTS), F.expr("faults != ''"), star[FACT].columns)
+    require({FACT: fact.preview(sound)}, [*FAULTS["null_key"], *FAULTS["repeated_key"]])
     quarantined = warehouse.store(f"quarantine.{FACT}", faulty)
-    require({FACT: fact.replace(sound).read()}, [*FAULTS["null_key"], *FAULTS["repeated_key"]])
+    fact.replace(sound)
     return quarantined

@@ -1,10 +1,9 @@
 """Staging of the two aircraft sources: the national register and the volunteers' database."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions import built_once
 from starmill.functions.dates import parse_date
 from starmill.functions.text import NATIONAL_PREFIX, cut, tail_number, trim_upper
 from starmill.operators.joins import balanced_join, look_up
@@ -80,7 +79,7 @@ def _with_manufacturer(rows: DataFrame, spelling: Column, aliases: DataFrame) ->
     return look_up(spelled, "manufacturer", labels, into="manufacturer", default=F.col("manufacturer"))
 
 
-@cache
+@built_once
 def _registry_tail() -> Column:
     return cut(tail_number("n_number"), TAIL_WIDTH).alias("tail_number")
 
@@ -89,13 +88,13 @@ def _database_tail() -> Column:
     return cut("mark", TAIL_WIDTH).alias("tail_number")
 
 
-@cache
+@built_once
 def _maker_and_model() -> tuple[Column, Column]:
     manufacturer = cut("manufacturer", MANUFACTURER_WIDTH)
     return manufacturer.alias("manufacturer"), cut(trim_upper("model"), MODEL_WIDTH).alias("model")
 
 
-@cache
+@built_once
 def _screening_columns() -> tuple[Column, Column]:
     registration, cleaned = F.col("registration"), trim_upper("registration")
     rejection = (
@@ -107,7 +106,7 @@ def _screening_columns() -> tuple[Column, Column]:
     return F.upper(F.replace(registration, F.lit("-"))).alias("mark"), rejection.alias("rejection")
 
 
-@cache
+@built_once
 def _year_built() -> Column:
     year = F.year(parse_date(F.trim("built"), BUILT_FORMATS))
     return F.when(year >= EARLIEST_YEAR_BUILT, year)

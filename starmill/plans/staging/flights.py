@@ -1,9 +1,8 @@
 """Staging of flights and airports. Both are plain projections and shuffle nothing."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 
+from starmill.functions import built_once
 from starmill.functions.dates import split_clock
 from starmill.functions.numbers import to_flag, to_minutes
 from starmill.functions.text import tail_number, trim_and_cut
@@ -38,7 +37,7 @@ def stage_airports(raw: DataFrame) -> DataFrame:
     return raw.where("iata_code IS NOT NULL").select(columns).withColumnRenamed("airport", "airport_name")
 
 
-@cache
+@built_once
 def _staged_flight_columns() -> tuple[Column | str, ...]:
     codes = {name: trim_and_cut(name, width) for name, width in FLIGHT_WIDTHS.items()}
     hour, minute = split_clock("scheduled_departure")

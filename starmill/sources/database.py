@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_INSERT = 10_000
+ATTEMPTS = 3
 
 
 class IncompleteCopy(RuntimeError):
@@ -43,14 +44,18 @@ class Database:
         """Make the stored `rows` the whole table, and return their number as the database counts it.
 
         Each task inserts in one transaction, so a failed one leaves nothing behind. One that is lost
-        just after committing is repeated, though, which the count reveals.
+        just after committing is repeated, though. The count reveals that, and the table is written anew.
         """
         writer = rows.write.options(batchsize=ROWS_PER_INSERT, numPartitions=self.connections)
-        writer.jdbc(self.url, table, "overwrite", dict(self.properties))
-        sent, held = rows.count(), int(self.read(f"(SELECT COUNT(*) AS held FROM {table}) counted").first()[0])
-        if held != sent:
-            raise IncompleteCopy(f"{table} holds {held} rows instead of {sent}; load it again")
-        return held
+        sent = rows.count()
+        for _ in range(ATTEMPTS):
+            writer.jdbc(self.url, table, "overwrite", dict(self.properties))
+            if (held := self.count(table)) == sent:
+                return held
+        raise IncompleteCopy(f"{table} holds {held} rows instead of {sent}")
+
+    def count(self, table: str) -> int:
+        return int(self.read(f"(SELECT COUNT(*) AS held FROM {table}) counted").first()[0])
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))

@@ -20,7 +20,6 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmill.sources.literals import literal_rows
 from starmill.sources.scratch import scratch_location
@@ -45,7 +44,7 @@ class Batch(NamedTuple):
 class Draft(NamedTuple):
     """Rows that are written but not yet part of their table: a folder for each partition."""
 
-    schema: StructType
+    columns: Mapping[str, str]
     folders: Mapping[str, str]
 
 
@@ -112,9 +111,9 @@ class Table:
         """Whether the batch is stored already, as when a stream repeats it after a stop."""
         return self.version.batches.get(batch.stream, -1) >= batch.number
 
-    def create(self, schema: StructType) -> Self:
-        """Make the table exist, without rows, unless it does already."""
-        return self if self.exists else self.replace(Draft(schema, {}))
+    def create_like(self, rows: DataFrame) -> Self:
+        """Make the table exist, with the columns of `rows` but empty, unless it does already."""
+        return self if self.exists else self.replace(Draft(dict(rows.dtypes), {}))
 
     def replace(self, rows: DataFrame | Draft) -> Self:
         """Make these rows the whole table."""
@@ -135,15 +134,20 @@ class Table:
         if isinstance(rows, Draft):
             return rows
         parted = rows.withColumn(_PART, self.partition) if self.version.partition_by else rows
-        return Draft(rows.schema, self._write(parted))
+        return Draft(dict(rows.dtypes), self._write(parted))
+
+    def preview(self, draft: Draft) -> DataFrame:
+        """The rows of a draft, to check them before they become visible."""
+        return self._scan(list(draft.folders.values()), draft.columns)
 
     def sort_out(self, rows: DataFrame, is_bad: Column, columns: Sequence[str]) -> tuple[Draft, DataFrame]:
         """Compute the rows once, giving a draft with `columns` of the good ones, and the bad ones whole."""
         notes = {name: F.when(is_bad, F.col(name)) for name in rows.columns if name not in columns}
         part = F.when(is_bad, _SET_ASIDE).otherwise(self.partition)
         folders = self._write(rows.withColumns({**notes, _PART: part}))
-        bad = self._scan([folders.pop(_SET_ASIDE)] if _SET_ASIDE in folders else [], dict(rows.dtypes))
-        return Draft(StructType([rows.schema[name] for name in columns]), folders), bad
+        types = dict(rows.dtypes)
+        bad = self._scan([folders.pop(_SET_ASIDE)] if _SET_ASIDE in folders else [], types)
+        return Draft({name: types[name] for name in columns}, folders), bad
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         name = f"data/{uuid4().hex}"
@@ -164,10 +168,9 @@ class Table:
 
     def _publish(self, draft: Draft, kept: Mapping[str, list[str]], batch: Batch | None = None) -> Self:
         columns = dict(self.version.columns) if kept else {}
-        for column in draft.schema:
-            kind = column.dataType.simpleString()
-            if columns.setdefault(column.name, kind) != kind:
-                raise ValueError(f"{column.name} is {columns[column.name]} in {self.folder.location}, not {kind}")
+        for name, kind in draft.columns.items():
+            if columns.setdefault(name, kind) != kind:
+                raise ValueError(f"{name} is {columns[name]} in {self.folder.location}, not {kind}")
         version = replace(
             self.version,
             number=self.version.number + 1,

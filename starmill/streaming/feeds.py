@@ -29,13 +29,13 @@ def ingest_flight_files(lines: DataFrame, streams: Streams, layout: CsvLayout =
         staging, quarantine = streams.warehouse.table(STAGED_FLIGHTS), streams.warehouse.table(REJECTED_LINES)
         if staging.has_taken(batch):
             return
-        accepted, rejected = staging.sort_out(clean(batch_lines), F.isnotnull("reason"), staged.names)
+        accepted, rejected = staging.sort_out(clean(batch_lines), F.isnotnull("reason"), staged.columns)
         if not quarantine.has_taken(batch):
             quarantine.append(rejected.select("file_name", *REJECTION_COLUMNS), batch)
         staging.append(accepted, batch)
 
-    staged = clean(lines).drop(*REJECTION_COLUMNS).schema
-    streams.warehouse.table(STAGED_FLIGHTS).create(staged)
+    staged = clean(lines).drop(*REJECTION_COLUMNS)
+    streams.warehouse.table(STAGED_FLIGHTS).create_like(staged)
     streams.start(STAGED_FLIGHTS, lines, ingest)
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from starmill.operators.tuning import in_few_files
 from starmill.sources.csv_files import read_lines
 from starmill.sources.scratch import materialize, scratch_scope
 from starmill.sources.tables import SCHEMAS
@@ -97,13 +98,11 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 def _upsert(table: Table, changed: DataFrame, keys: list[str]) -> None:
     """A repeated batch holds the same totals, so storing it again does no harm."""
-    if table.exists:
-        changed = materialize(changed)
-        partitions = table.partitions_of(changed)
-        if not partitions:
-            return
-        changed = changed.unionByName(table.read(partitions).join(changed, keys, "anti"))
-    table.replace_partitions(changed)
+    changed = materialize(changed)
+    table.create_like(changed)
+    if partitions := table.partitions_of(changed):
+        unchanged = table.read(partitions).join(changed, keys, "anti")
+        table.replace_partitions(in_few_files(changed.unionByName(unchanged)))
 
 
 def _insist_on_order(query: StreamingQuery) -> None:

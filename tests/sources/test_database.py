@@ -1,6 +1,7 @@
 import pytest
 
 from starmill.plans.load.export import load_into_database
+from starmill.sources.database import Database, IncompleteCopy
 from starmill.sources.layouts import REGISTRY
 from tests.support.compare import rows_of
 from tests.support.sources import write_delivery
@@ -18,6 +19,15 @@ def test_each_load_replaces_the_table_with_the_loaded_rows(database, warehouse,
     assert rows_of(database.read("raw.raw_registry")) == rows_of(warehouse.read("raw.raw_registry"))
 
 
+def test_table_with_a_wrong_count_is_written_anew_but_not_for_ever(spark, database, monkeypatch):
+    counts = iter([4, 2, 4, 4, 4])
+    monkeypatch.setattr(Database, "count", lambda *_: next(counts))
+    assert database.replace("numbers", spark.range(2)) == 2
+    assert rows_of(database.read("numbers")) == [(0,), (1,)]
+    with pytest.raises(IncompleteCopy):
+        database.replace("numbers", spark.range(2))
+
+
 def test_schema_name_must_be_plain(database):
     with pytest.raises(ValueError):
         database.ensure_schema("raw; DROP TABLE x")

@@ -121,6 +121,21 @@ def test_fault_counts_add_up_across_batches_and_a_stop(warehouse, deliver, stop_
     ]
 
 
+def test_stream_with_an_interval_keeps_taking_new_files(spark, warehouse, tmp_path):
+    write_csv(tmp_path / "in/a.csv", FLIGHTS, [flight()])
+    write_csv(tmp_path / "b.csv", FLIGHTS, [flight()])
+    streams = Streams(warehouse, every="100 milliseconds")
+    feeds.ingest_flight_files(watch_lines(spark, str(tmp_path / "in")), streams)
+    (query,) = streams.running
+    query.processAllAvailable()
+    (tmp_path / "b.csv").rename(tmp_path / "in/b.csv")
+    # The first call may be answered by a trigger that looked just before the file arrived.
+    query.processAllAvailable()
+    query.processAllAvailable()
+    query.stop()
+    assert rows_of(warehouse.read(feeds.STAGED_FLIGHTS), "file_name") == [("a.csv",), ("b.csv",)]
+
+
 def test_late_report_of_an_older_flight_replaces_nothing(warehouse, deliver):
     deliver(summaries.track_active_aircraft, on(9, 10, destination_airport="NEW"), on(9, 10, tail_number="N2"))
     deliver(summaries.track_active_aircraft, on(1, 20, destination_airport="OLD"), on(19, 20, cancelled=1))
