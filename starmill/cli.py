@@ -17,7 +17,7 @@ from starmill.plans.fact.rows import Lookups
 from starmill.plans.load.export import export_tables, load_into_database
 from starmill.plans.load.raw_tables import account_for_lines, archive_delivery, layouts_from_headers, load_delivery
 from starmill.plans.manufacturers.mapping import open_mapping, store_mapping
-from starmill.plans.runs.build import FactPolicy, check_stored_star
+from starmill.plans.runs.build import BuildMode, BuildPolicy, check_stored_star
 from starmill.plans.runs.elt import run_elt
 from starmill.session import build_session
 from starmill.sources.catalog import register_views
@@ -69,7 +69,7 @@ def _run(options: argparse.Namespace) -> int:
         read_seed(warehouse.spark, options.airlines, SEEDS["airlines"]),
         layouts=layouts_from_headers(warehouse.spark, options.delivery),
         refresh_mapping=options.refresh_mapping,
-        policy=FactPolicy(options.warn_only, options.full_refresh, options.on_null_key),
+        policy=BuildPolicy(options.mode, options.warn_only, options.on_null_key),
     )
     _show(build.summary().orderBy("table_name"))
     return int(build.fact_held_back)
@@ -170,7 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     names.add_argument("--refresh-mapping", action="store_true", help="resolve manufacturer names anew")
     names.add_argument("--mapping", help="CSV file with the header MFR_RAW,MFR_CLEAN, to replace the stored mapping")
     run.add_argument("--warn-only", action="store_true", help="load the fact even if its dimensions fail checks")
-    run.add_argument("--full-refresh", action="store_true", help="replace the fact instead of appending to it")
+    run.add_argument(
+        "--mode",
+        choices=get_args(BuildMode),
+        default="append",
+        help="append new flights; also keep stored dimension members (increment); or replace the fact",
+    )
     run.add_argument("--on-null-key", choices=get_args(NullKeyPolicy), default="keep", help="for flights without a key")
     add(_load, "delivery", "warehouse").add_argument("--database-url", help=_LOCATIONS["database-url"])
     add(_check, "warehouse")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import look_up
+from starmill.operators.joins import look_up, with_known_size
 from starmill.operators.rows import union_all
 from starmill.sources.literals import sql_literal
 from starmill.sources.scratch import materialize
@@ -133,7 +133,7 @@ def with_faults(tables: Mapping[str, DataFrame], table: str, faults: Mapping[str
         for (number,) in offences.select("check_no").distinct().collect():
             check = by_value[number]
             value = F.col("value").try_cast(rows.schema[check.column].dataType)
-            offenders = offences.where(f"check_no = {number}").select(value, F.lit(True))
+            offenders = with_known_size(offences.where(f"check_no = {number}").select(value, F.lit(True)))
             conditions[check] = f"_offends_{number}"
             rows = look_up(rows, check.column, offenders, into=conditions[check], default=F.lit(False))
     names = [

@@ -34,6 +34,11 @@ def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> Data
     return salted(rows, "pmod(spark_partition_id(), _shares)").join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def with_known_size(table: DataFrame) -> DataFrame:
+    """A filtered stored table, stored anew unless even the planner's size for it, the unfiltered one, is small."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def look_up(rows: DataFrame, code: str, pairs: DataFrame, into: str, default: Column) -> DataFrame:
     """Set column `into` to the value that the two-column table `pairs` has for `code`, else `default`.
 
@@ -52,6 +57,16 @@ def full_outer_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return balanced_join(rows, table, key, "left").unionByName(unmatched, allowMissingColumns=True)
 
 
+def mark_listed(totals: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add `listed`: whether a row's values in the columns of that table occur there.
+
+    This is for the output of an aggregation. Spark may move a semi or anti join below one, where it
+    would meet the hot keys that the aggregation was to add up first.
+    """
+    marks = listed.distinct().selectExpr("*", "true AS listed")
+    return totals.join(marks, listed.columns, "left").fillna(False, "listed")
+
+
 def narrowed_to(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """At least the stored rows whose key is among `rows`, and no others if those are few enough to broadcast."""
     return stored.join(rows.select(key), key, "semi") if reads_little(rows) else stored

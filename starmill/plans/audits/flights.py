@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.checks import offending_values
-from starmill.operators.joins import balanced_join
+from starmill.operators.joins import balanced_join, mark_listed
 from starmill.operators.rows import union_labelled
 from starmill.plans.dimensions.calendar import flight_date
 from starmill.plans.fact.rows import BUSINESS_KEY, FACT, YEAR_MONTH, identify
@@ -49,7 +49,7 @@ def unknown_codes(flights: DataFrame, dimensions: Mapping[str, DataFrame]) -> Da
         )
     )
     known = {role: dimensions[name].selectExpr(f"{column} AS code") for role, (_, name, column) in CODE_ROLES.items()}
-    return used.join(union_labelled(known, "role"), ["role", "code"], "anti")
+    return mark_listed(used, union_labelled(known, "role")).where("NOT listed").drop("listed")
 
 
 def members_lost(fact: DataFrame, current: Mapping[str, DataFrame], rebuilt: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,7 +59,7 @@ def members_lost(fact: DataFrame, current: Mapping[str, DataFrame], rebuilt: Map
         "parent_table AS dimension", "value AS member_key", "occurrences AS fact_rows"
     )
     members = {name: current[name].selectExpr(f"string({TABLE_KEYS[name]}) AS member_key") for name in rebuilt}
-    return orphans.join(union_labelled(members, "dimension"), ["dimension", "member_key"], "semi")
+    return mark_listed(orphans, union_labelled(members, "dimension")).where("listed").drop("listed")
 
 
 def repeated_reports(flights: DataFrame) -> DataFrame:

@@ -73,6 +73,6 @@ def odd_distances(flights: DataFrame) -> DataFrame:
     reported = flights.dropna(subset=route).groupBy(*route, "distance").agg(F.expr("count(*) AS flights"))
     reported = materialize(reported.withColumn("route", F.struct(*route)))
     most_reported = F.expr("min(struct(-flights, distance)).distance AS usual_distance")
-    usual = reported.where("distance > 0").groupBy("route").agg(most_reported)
+    usual = materialize(reported.where("distance > 0").groupBy("route").agg(most_reported))
     compared = balanced_join(reported, usual, "route", "inner").drop("route")
     return compared.where("distance IS DISTINCT FROM usual_distance")

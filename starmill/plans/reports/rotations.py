@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import balanced_join
+from starmill.operators.joins import balanced_join, mark_listed, with_known_size
 from starmill.operators.rows import union_all
 from starmill.operators.sequences import look_back
 from starmill.plans.dimensions.calendar import flight_date
@@ -37,7 +37,7 @@ def _portions_of_legs(flights: DataFrame, listed_tails: DataFrame) -> Iterator[t
 
     Ordinary reports are shuffled once, by aircraft and day, which serves all later steps too.
     """
-    tails = materialize(flights.groupBy("tail_number").count().join(listed_tails, "tail_number", "semi"))
+    tails = materialize(mark_listed(flights.groupBy("tail_number").count(), listed_tails).where("listed"))
     is_misused = F.col("count") > REPORTS_PER_TAIL
     reports = blank_measures(identify(flights.where(DEPARTED))).withColumn("flight_date", flight_date())
     reports = reports.dropna(subset=[BUSINESS_KEY, "flight_date"])
@@ -45,7 +45,7 @@ def _portions_of_legs(flights: DataFrame, listed_tails: DataFrame) -> Iterator[t
     ordinary = balanced_join(reports, tails.where(~is_misused), "tail_number", "semi")
     yield _legs(ordinary.repartition(*AIRCRAFT_DAY)), 1
     if misused_reports := tails.where(is_misused).agg(F.sum("count")).first()[0]:
-        misused = balanced_join(reports, tails.where(is_misused), "tail_number", "semi")
+        misused = balanced_join(reports, with_known_size(tails.where(is_misused)), "tail_number", "semi")
         yield _legs(misused), ceil(misused_reports / REPORTS_PER_TAIL)
 
 

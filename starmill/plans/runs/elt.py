@@ -8,7 +8,7 @@ from starmill.operators.rows import count_rows
 from starmill.plans.load.raw_tables import load_delivery
 from starmill.plans.manufacturers.mapping import ensure_mapping, open_mapping, read_mapping
 from starmill.plans.manufacturers.names import name_population
-from starmill.plans.runs.build import Build, FactPolicy, build_star
+from starmill.plans.runs.build import Build, BuildPolicy, build_star
 from starmill.plans.star import STAR_TABLES, Star, stored_name
 from starmill.sources.layouts import LAYOUTS, CsvLayout
 from starmill.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ def run_elt(
     *,
     layouts: Sequence[CsvLayout] = LAYOUTS,
     refresh_mapping: bool = False,
-    policy: FactPolicy = FactPolicy(),
+    policy: BuildPolicy = BuildPolicy(),
 ) -> Build:
     """Load the delivery, resolve manufacturer names unless a mapping is stored, and build the star schema.
 

@@ -1,8 +1,9 @@
 """Build the whole star schema from the raw tables, and sum up the outcome table by table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.plans.runs.build import FactPolicy, build_star
+from starmill.plans.runs.build import BuildPolicy, build_star
 from starmill.plans.star import Star
 from starmill.sources.warehouse import Warehouse
 
@@ -15,5 +16,20 @@ def star_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 
 def star_build_warn_only(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and check all tables despite dirty data, with failing checks as warnings."""
-    build = build_star(Star.from_folder(spark, source_dir), Warehouse(spark, warehouse_dir), FactPolicy(warn_only=True))
+    star, warehouse = Star.from_folder(spark, source_dir), Warehouse(spark, warehouse_dir)
+    return build_star(star, warehouse, BuildPolicy(warn_only=True)).summary().drop("status")
+
+
+def star_build_increment(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, new_from: str = "2024-09-01"
+) -> DataFrame:
+    """Build from the earlier deliveries, then add the later ones alone without losing a dimension member.
+
+    Failing checks are warnings. Those on the fact cover the months of the later deliveries.
+    """
+    warehouse, is_new = Warehouse(spark, warehouse_dir), F.col("delivered_on") >= new_from
+    for delivered in (~is_new, is_new):
+        star = Star.from_folder(spark, source_dir)
+        star["raw_flights"] = star["raw_flights"].where(delivered)
+        build = build_star(star, warehouse, BuildPolicy("increment", warn_only=True))
     return build.summary().drop("status")

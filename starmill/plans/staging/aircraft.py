@@ -52,9 +52,9 @@ def stage_aircraft_db(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def listed_tails(raw_registry: DataFrame, raw_database: DataFrame) -> DataFrame:
-    """The distinct tail numbers that the two sources have once staged, without staging the rest."""
+    """The tail numbers that the two sources have once staged, without staging the rest."""
     usable = screen_entries(raw_database).where("rejection IS NULL")
-    return raw_registry.select(_registry_tail()).dropna().union(usable.select(_database_tail())).distinct()
+    return raw_registry.select(_registry_tail()).dropna().union(usable.select(_database_tail()))
 
 
 def database_maker() -> Column:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import balanced_join, full_outer_join, look_up, unseen_rows
+from starmill.operators.joins import balanced_join, full_outer_join, look_up, mark_listed, unseen_rows
 from starmill.operators.tuning import fits_broadcast
 from starmill.sources.scratch import materialize
 from tests.support.compare import rows_of
@@ -48,6 +48,14 @@ def test_look_up_falls_back_for_missing_codes_and_null_values(spark):
     assert found == [(None, "?"), ("a", "x"), ("b", "?"), ("c", "?")]
 
 
+def test_totals_are_marked_after_they_are_added_up(spark, rows, capsys):
+    marked = mark_listed(rows.groupBy("key").count(), spark.range(2).toDF("key"))
+    assert rows_of(marked.where("listed OR count > 1")) == [(None, 300, False), (0, 300, True), (1, 1, True)]
+    marked.where("listed").explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("count(1)")
+
+
 def test_null_keys_are_never_seen(spark):
     arriving, stored = (
         spark.createDataFrame([(key,) for key in keys], "key int") for keys in ([1, 2, 2, None], [1, 1, 3, None])

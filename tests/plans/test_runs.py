@@ -2,9 +2,12 @@
 
 import pytest
 
+from starmill.plans.fact.rows import YEAR_MONTH
+from starmill.plans.quality.suite import DISTANCE, TABLE_KEYS
 from starmill.plans.runs.elt import count_stored_rows, run_elt
+from starmill.plans.runs.queries import star_build_increment
 from starmill.sources.warehouse import Table
-from tests.support.compare import rows_of
+from tests.support.compare import by_definition, rows_of, tuples
 from tests.support.sources import flight, source_frame, write_delivery
 
 FLIGHTS = [
@@ -62,3 +65,15 @@ def test_repeated_aircraft_holds_the_fact_back(warehouse, airlines, tmp_path):
     assert build.flights_with_manufacturer().isEmpty()
     outcomes = rows_of(build.summary().where("status != 'passed'"), "table_name", "status", "row_count")
     assert outcomes == [("dim_aircraft", "failed", 3), ("fact_flights", "skipped", None)]
+
+
+def test_increment_loses_no_member_or_flight_and_checks_only_its_months(spark, awkward_dir, warehouse):
+    star_build_increment(spark, awkward_dir, warehouse.folder.location)
+    for name, key in TABLE_KEYS.items():
+        stored = warehouse.read(f"core.{name}").toArrow()
+        assert set(stored[key].to_pylist()) == set(by_definition(name, awkward_dir)[key].to_pylist()), name
+
+    touched = {month for month, rebuilt, *_ in tuples(by_definition("fact_month_backfill", awkward_dir)) if rebuilt}
+    faulty = warehouse.read("core.fact_flights").where(DISTANCE.suspect).selectExpr(YEAR_MONTH).collect()
+    found = warehouse.read("audit.check_results").where("check_name = 'distance'").first().violations
+    assert 0 < found == sum(month in touched for (month,) in faulty) < len(faulty)

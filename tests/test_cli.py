@@ -51,7 +51,7 @@ def test_warehouse_is_built_fed_asked_and_refreshed(starmill, run, answer, wareh
     assert tuples(answer("sql", "SELECT column_name FROM check_results WHERE NOT passed")) == [("date_sk",)]
 
     (tmp_path / "mapping.csv").write_text("MFR_RAW,MFR_CLEAN\nCESSNA CO,Curated\n")
-    assert run("--full-refresh", "--mapping", tmp_path / "mapping.csv") == 0
+    assert run("--mode", "replace", "--mapping", tmp_path / "mapping.csv") == 0
     assert tuples(answer("sql", flights_by_maker)) == [("Curated", 1)]
 
 
