@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 from starmill.operators.graph import precedence
 from starmill.operators.joins import balanced_join, look_up
+from starmill.operators.rows import first_per_key
 from starmill.operators.vectors import SKETCH, SKETCH_WORDS, text_vectors
 from starmill.sources.scratch import materialize
 
 # Cosines are compared at this many decimals, so that the order of summing cannot decide a pair.
 DECIMALS = 12
 
-# A key with more texts than this is crowded. They meet in square tiles of this side, in many tasks.
+# The texts of a key meet in square tiles of this side, so a hot key is shared among many tasks.
 TEXTS_PER_TILE = 2_000
 
+# A key with more texts than this may hide a family that has too many pairs to list without need.
+CROWD_SIZE = 500
+
 # Bounds are loosened by this much, so that rounding cannot make them rule out a pair.
 _SLACK = 1e-9
 
@@ -42,24 +46,46 @@ class Search:
 
     def pairs(self) -> DataFrame:
         """earlier, later, cosine, ordered by `precedence`. Of the two rests, the greater exceeds the threshold."""
-        leading = self.postings.where(F.col("rest") > self.threshold - _SLACK)
-        return self._verified(self._meet(leading, "a.rest > b.rest OR (a.rest = b.rest AND a.text < b.text)"))
+        postings = self.postings.selectExpr("*", "texts AS starts")
+        leading = postings.where(F.col("rest") > self.threshold - _SLACK)
+        return self._meet(leading, postings, "a.rest > b.rest OR (a.rest = b.rest AND a.text < b.text)")
 
     def pairs_from(self, texts: DataFrame) -> DataFrame:
         """Those of the `pairs` whose earlier text is one of `texts`."""
         starts = self.postings.join(texts, "text", "semi")
-        return self._verified(self._meet(starts, f"{precedence('a.text')} < {precedence('b.text')}"))
+        return self._meet_all(starts, f"{precedence('a.text')} < {precedence('b.text')}")
+
+    def pairs_across(self, groups: DataFrame) -> DataFrame:
+        """At least those of the `pairs` that are not within one of the `groups` (text, group).
+
+        Such a pair has a text outside the largest group of the key where it meets, so only those start.
+        """
+        grouped = self.postings.join(groups.toDF("text", "own_group"), "text", "left")
+        sizes = grouped.where("own_group IS NOT NULL").groupBy("key", "own_group").count()
+        largest = materialize(first_per_key(sizes, ["key"], [F.desc("count")]).drop("count"))
+        compared = look_up(grouped, "key", largest, into="largest_group", default=F.lit(None))
+        return self._meet_all(compared.where("(own_group = largest_group) IS NOT TRUE"), "a.text != b.text")
 
     def crowds(self) -> DataFrame:
-        """key, text for the crowded keys. Any large family of texts that resemble one another is among them."""
-        return balanced_join(self.postings.select("key", "text"), _crowded_keys(self.postings), "key", "semi")
-
-    def _meet(self, starts: DataFrame, condition: str) -> DataFrame:
-        """The distinct pairs of a start `a` and a text `b` that share a key and pass the bounds and `condition`."""
-        tiles = f"int(ceil(texts / {TEXTS_PER_TILE}))"
-        own_tile, every_tile = f"pmod(hash(text), {tiles})", f"explode(sequence(0, {tiles} - 1))"
-        left = starts.selectExpr("*", f"{own_tile} AS tile_row", f"{every_tile} AS tile_column").alias("a")
-        right = self.postings.selectExpr("*", f"{every_tile} AS tile_row", f"{own_tile} AS tile_column").alias("b")
+        """text, key for the texts with a crowded key. Each gets its largest, which keeps a family together."""
+        crowded = balanced_join(self.postings.select("key", "text"), _crowded_keys(self.postings), "key", "inner")
+        return crowded.groupBy("text").agg(F.expr("max(struct(count, key)).key AS key"))
+
+    def _meet_all(self, starts: DataFrame, condition: str) -> DataFrame:
+        """Let some postings meet all. They are counted, so that few starts of a hot key cost no copies of it."""
+        counts = materialize(starts.groupBy("key").agg(F.expr("count(*) AS starts")))
+        left, right = (balanced_join(side, counts, "key", "inner") for side in (starts, self.postings))
+        return self._meet(left, right, condition)
+
+    def _meet(self, left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+        """The similar pairs of a left text `a` and a right one `b` that share a key and pass `condition`.
+
+        A key has about as many postings as `starts` says on the left, and as `texts` says on the right.
+        """
+        rows, columns = (f"int(ceil({count} / {TEXTS_PER_TILE}))" for count in ("starts", "texts"))
+        one_of, each_of = "pmod(hash(text), {})".format, "explode(sequence(0, {} - 1))".format
+        left = left.selectExpr("*", f"{one_of(rows)} AS tile_row", f"{each_of(columns)} AS tile_column").alias("a")
+        right = right.selectExpr("*", f"{each_of(rows)} AS tile_row", f"{one_of(columns)} AS tile_column").alias("b")
         floor = _floor(self.threshold)
         conditions = [
             *[f"a.{name} = b.{name}" for name in ("key", "tile_row", "tile_column")],
@@ -70,11 +96,11 @@ class Search:
         # The planner does not see that the postings are many times the size of the table they come from.
         met = left.join(right.hint("shuffle_merge"), F.expr(" AND ".join(conditions)))
         both = f"{precedence('a.text')}, {precedence('b.text')}"
-        return met.selectExpr(f"least({both}).text AS earlier", f"greatest({both}).text AS later").distinct()
+        return self._verified(met.selectExpr(f"least({both}).text AS earlier", f"greatest({both}).text AS later"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The grams of a pair fan out and are summed again within one task, so they are never shuffled."""
-        pairs = materialize(candidates)
+        pairs = materialize(candidates.distinct())
         for end in ("earlier", "later"):
             weights = self.vectors.selectExpr(f"text AS {end}", f"weights AS {end}_weights")
             pairs = balanced_join(pairs, weights, end, "inner")
@@ -117,7 +143,7 @@ def _floor(threshold: float) -> float:
 
 
 def _crowded_keys(postings: DataFrame) -> DataFrame:
-    return materialize(postings.groupBy("key").count().where(F.col("count") > TEXTS_PER_TILE))
+    return materialize(postings.groupBy("key").count().where(F.col("count") > CROWD_SIZE))
 
 
 def _shareable(side: str, other: str) -> str:

@@ -65,15 +65,16 @@ def members_lost(fact: DataFrame, current: Mapping[str, DataFrame], rebuilt: Map
 def repeated_reports(flights: DataFrame) -> DataFrame:
     """The flights reported more than once; more than one of their `versions` means a correction.
 
-    Repeated keys are found from the keys alone, so only their reports are shuffled whole.
+    Repeated keys are found from the keys alone, so only their reports are shuffled whole. The
+    scheduled time need not be compared, since the key fixes it.
     """
-    reports = identify(flights).select(BUSINESS_KEY, *flights.columns)
+    details = flights.drop("delivered_on", "scheduled_hour", "scheduled_minute").columns
+    reports = identify(flights).select(BUSINESS_KEY, "delivered_on", *details)
     repeated = materialize(reports.groupBy(BUSINESS_KEY).count().where("count > 1").drop("count"))
     copies = balanced_join(reports, repeated, BUSINESS_KEY, "semi").groupBy(reports.columns).count()
-    version = F.struct(*flights.drop("delivered_on").columns)
     return copies.groupBy(BUSINESS_KEY).agg(
         F.expr("sum(count) AS reports"),
-        F.count_distinct(version).alias("versions"),
+        F.count_distinct(F.struct(details)).alias("versions"),
         F.expr("count(DISTINCT delivered_on) AS deliveries"),
         F.expr("min(delivered_on) AS first_delivered"),
         F.expr("max(delivered_on) AS last_delivered"),

@@ -54,14 +54,19 @@ class Resolution:
         """earlier, later for all accepted pairs."""
         return _accepted(self.search.pairs())
 
+    @cached_property
+    def crowds(self) -> DataFrame | None:
+        """key, text for the names that may have too many links to list; usually there are none."""
+        crowds = self.search.crowds()
+        return None if crowds.isEmpty() else materialize(crowds)
+
     @cached_property
     def followers(self) -> DataFrame:
         """text, leader for the base names that a shorter or alphabetically earlier one claims."""
-        crowds = self.search.crowds()
-        if crowds.isEmpty():
+        if self.crowds is None:
             return greedy_leaders(self.links)
         texts = self.search.vectors.select("text")
-        return leaders_on_demand(texts, materialize(crowds), lambda starts: _accepted(self.search.pairs_from(starts)))
+        return leaders_on_demand(texts, self.crowds, lambda starts: _accepted(self.search.pairs_from(starts)))
 
     def mapping(self) -> DataFrame:
         """mfr_raw, mfr_clean for every name."""
@@ -88,7 +93,7 @@ class Resolution:
 
         Clustering does not follow chains, so a family with several leaders is worth a look.
         """
-        members = connected_components(self.links).withColumnRenamed("text", "base_name")
+        members = connected_components(self._connecting_links()).withColumnRenamed("text", "base_name")
         families = self._with_leader(members).groupBy("component").agg(
             earliest("base_name").alias("family"),
             F.expr("count(*) AS family_size"),
@@ -96,6 +101,12 @@ class Resolution:
         )
         return balanced_join(members, materialize(families), "component", "inner").drop("component")
 
+    def _connecting_links(self) -> DataFrame:
+        """Links that connect what all links do; within a cluster, those to its leader are enough."""
+        if self.crowds is None:
+            return self.links
+        return _accepted(self.search.pairs_across(self.followers)).union(self.followers.select("leader", "text"))
+
     def _with_leader(self, rows: DataFrame) -> DataFrame:
         return look_up(rows, "base_name", self.followers, into="leader", default=F.col("base_name"))
 

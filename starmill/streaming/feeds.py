@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.tuning import compiled_apart
 from starmill.plans.fact.loads import append_first_deliveries, open_fact
 from starmill.plans.fact.rows import Lookups
 from starmill.plans.staging.flights import stage_flights
@@ -23,7 +24,8 @@ def ingest_flight_files(lines: DataFrame, streams: Streams, layout: CsvLayout =
     """
 
     def clean(file_lines: DataFrame) -> DataFrame:
-        return stage_flights(parse_lines(with_file_names(without_headers(file_lines, layout)), layout))
+        reports = parse_lines(with_file_names(without_headers(file_lines, layout)), layout)
+        return stage_flights(compiled_apart(reports))
 
     def ingest(batch_lines: DataFrame, batch: Batch) -> None:
         staging, quarantine = streams.warehouse.table(STAGED_FLIGHTS), streams.warehouse.table(REJECTED_LINES)

@@ -93,7 +93,9 @@ class Streams:
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    """Left to itself, Spark ignores a new file that was last changed over a week before the latest one."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def _upsert(table: Table, changed: DataFrame, keys: list[str]) -> None:

@@ -81,5 +81,6 @@ def test_approximate_search_is_a_large_and_stable_subset(spark, texts, terms, co
 
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(similarity, "TEXTS_PER_TILE", 2)
+    monkeypatch.setattr(similarity, "CROWD_SIZE", 2)
     reordered = term_scores(spark.createDataFrame([(text,) for text in reversed(texts)], "text string"))
     assert rows_of(approximate_search(reordered, 0.8).pairs(), "earlier", "later") == found

@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmill.cli import named_queries
-from starmill.plans.manufacturers import mapping, queries
+from starmill.plans.manufacturers import mapping, queries, resolution
 from tests.support.background import run_together
-from tests.support.brute_force import Resolved, families_of, shortest_first
+from tests.support.brute_force import Resolved
 from tests.support.compare import DEFINITIONS, assert_same_rows, by_definition, in_order, rows_of, tuples
 from tests.support.sources import write_sources
 
@@ -60,21 +60,38 @@ def test_clusters(results, truth):
 
 
 def test_families(results, truth):
-    expected = [
-        (name, min(family, key=shortest_first), len(family), len({truth.leaders[member] for member in family}))
-        for family in families_of(truth.links)
-        for name in family
-    ]
-    assert_same_rows(results("mfr_similarity_components"), expected)
+    assert_same_rows(results("mfr_similarity_components"), truth.families)
 
 
 def test_mapping(results, truth):
     assert_same_rows(results("mfr_mapping"), truth.mapping.items())
 
 
-def test_mapping_is_the_same_when_names_count_as_crowded(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("starmill.operators.similarity.TEXTS_PER_TILE", 2)
-    assert_same_rows(queries.mfr_mapping(spark, awkward_dir).collect(), Resolved(awkward_dir).mapping.items())
+def test_results_are_the_same_when_names_count_as_crowded(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("starmill.operators.similarity.TEXTS_PER_TILE", 3)
+    monkeypatch.setattr("starmill.operators.similarity.CROWD_SIZE", 3)
+    steps, truth = resolution.Resolution(queries.mfr_name_population(spark, sample_dir)), Resolved(sample_dir)
+    assert steps.crowds is not None
+    assert_same_rows(steps.mapping().collect(), truth.mapping.items())
+    assert_same_rows(steps.families().collect(), truth.families)
+
+
+def test_large_family_is_resolved_from_a_few_pairs_per_name(spark, monkeypatch):
+    checked, check_pairs = [], resolution.check_pairs
+
+    def count_and_check(pairs):
+        checked.append(pairs.count())
+        return check_pairs(pairs)
+
+    monkeypatch.setattr(resolution, "check_pairs", count_and_check)
+    monkeypatch.setattr("starmill.operators.similarity.CROWD_SIZE", 20)
+    others = spark.range(3000).selectExpr("upper(left(md5(string(id)), 12)) AS mfr_raw")
+    family = spark.range(1000).selectExpr("repeat('ZORVAK QUIXTON FLYWORKS ', 5) || id")
+
+    families = resolution.Resolution(others.union(family)).families()
+
+    assert rows_of(families.select("family_size", "leaders").distinct()) == [(1000, 1)]
+    assert sum(checked) < 5 * 1000
 
 
 def test_statistics(results, truth):

@@ -1,5 +1,6 @@
 """Streams are started anew after every delivery, so each test also resumes from a checkpoint."""
 
+import os
 from datetime import date
 from itertools import count
 
@@ -121,9 +122,10 @@ def test_fault_counts_add_up_across_batches_and_a_stop(warehouse, deliver, stop_
     ]
 
 
-def test_stream_with_an_interval_keeps_taking_new_files(spark, warehouse, tmp_path):
+def test_stream_with_an_interval_takes_new_files_of_any_age(spark, warehouse, tmp_path):
     write_csv(tmp_path / "in/a.csv", FLIGHTS, [flight()])
     write_csv(tmp_path / "b.csv", FLIGHTS, [flight()])
+    os.utime(tmp_path / "b.csv", (0, 0))
     streams = Streams(warehouse, every="100 milliseconds")
     feeds.ingest_flight_files(watch_lines(spark, str(tmp_path / "in")), streams)
     (query,) = streams.running

@@ -65,3 +65,8 @@ class Resolved:
         self.links = [pair for pair, score in self.scores.items() if score > 80]
         self.leaders = leaders_of(set(self.bases.values()), self.links)
         self.mapping = {name: maker or self.leaders[self.bases[name]] for name, maker in self.known.items()}
+        self.families = [
+            (name, min(family, key=shortest_first), len(family), len({self.leaders[member] for member in family}))
+            for family in families_of(self.links)
+            for name in family
+        ]
