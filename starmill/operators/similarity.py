@@ -45,10 +45,9 @@ class Search:
     threshold: float
 
     def pairs(self) -> DataFrame:
-        """earlier, later, cosine, ordered by `precedence`. Of the two rests, the greater exceeds the threshold."""
+        """earlier, later, cosine, the texts of a pair being ordered by `precedence`."""
         postings = self.postings.selectExpr("*", "texts AS starts")
-        leading = postings.where(F.col("rest") > self.threshold - _SLACK)
-        return self._meet(leading, postings, "a.rest > b.rest OR (a.rest = b.rest AND a.text < b.text)")
+        return self._meet(self._leading(postings), postings, "a.rest > b.rest OR (a.rest = b.rest AND a.text < b.text)")
 
     def pairs_from(self, texts: DataFrame) -> DataFrame:
         """Those of the `pairs` whose earlier text is one of `texts`."""
@@ -68,9 +67,14 @@ class Search:
 
     def crowds(self) -> DataFrame:
         """text, key for the texts with a crowded key. Each gets its largest, which keeps a family together."""
-        crowded = balanced_join(self.postings.select("key", "text"), _crowded_keys(self.postings), "key", "inner")
+        keys = _crowded_keys(self._leading(self.postings))
+        crowded = balanced_join(self.postings.select("key", "text"), keys, "key", "inner")
         return crowded.groupBy("text").agg(F.expr("max(struct(count, key)).key AS key"))
 
+    def _leading(self, postings: DataFrame) -> DataFrame:
+        """Where a similar pair first meets, the greater of its two rests exceeds the threshold."""
+        return postings.where(F.col("rest") > self.threshold - _SLACK)
+
     def _meet_all(self, starts: DataFrame, condition: str) -> DataFrame:
         """Let some postings meet all. They are counted, so that few starts of a hot key cost no copies of it."""
         counts = materialize(starts.groupBy("key").agg(F.expr("count(*) AS starts")))

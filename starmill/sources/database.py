@@ -16,7 +16,7 @@ class IncompleteCopy(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """`properties` are those of Spark's JDBC source, such as `user`, `password` and `driver`.
+    """`properties` are those of Spark's JDBC source, such as `user` and `password`.
 
     Executors write over at most `connections` at a time, which is as many as the database should bear.
     """

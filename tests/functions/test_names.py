@@ -19,7 +19,7 @@ def test_order_of_the_list_decides_among_keywords(spark):
 def test_base_names_lose_legal_forms_before_punctuation(spark):
     names = {
         "S.A. FOO CO.": "SA FOO", "FOOINC": "FOO", "FOOLLC INC": "FOOLLC", "THE COMPANY": "", "COCO CO-OP": "COCO OP",
-        "AÉRO \tCLUB": "AÉRO CLUB", "ÉCO": "ÉCO", None: None,
+        "AÉRO\u00a0\tCLUB": "AÉRO CLUB", "ÉCO": "ÉCO", None: None,
     }
     found = evaluate(spark, lambda name: company_names.base_name(name, FILLER_WORDS, GLUED_SUFFIXES), names)
     assert found == list(names.values())

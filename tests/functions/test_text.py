@@ -13,5 +13,5 @@ def test_cutting_counts_code_points_and_does_not_trim_again(spark):
 
 
 def test_stripping_takes_all_outer_white_space(spark):
-    values = {"\t a  b  \n": "a  b", " ": "", None: None}
+    values = {"\t a\u00a0 b \u00a0\n": "a\u00a0 b", "\u2003": "", None: None}
     assert evaluate(spark, text.strip_white_space, values) == list(values.values())

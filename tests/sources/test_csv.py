@@ -71,7 +71,7 @@ def test_integers_must_fit_their_type(zeros):
 
 def test_files_may_be_compressed_or_come_from_windows(warehouse, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/windows.csv").write_bytes('﻿"a",b\r\n1,2\r\n\r\nA,B\r\n'.encode())
+    (tmp_path / "in/windows.csv").write_bytes('\ufeff"a",b\r\n1,2\r\n\r\nA,B\r\n'.encode())
     (tmp_path / "in/packed 100%.csv.gz").write_bytes(gzip.compress(b"A,B\n3,4\n5"))
     assert len(rows_of(load_files(str(tmp_path / "in"), PAIRS, warehouse))) == 3
     assert rows_of(warehouse.read("quarantine.raw_pairs")) == [("packed 100%.csv.gz", "5", "bad_shape", None)]

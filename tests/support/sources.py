@@ -39,7 +39,7 @@ ODD_FLIGHT_VALUES = {
 MAKERS = [
     None, "", " ", "\t", "INC", "The Co.", "BOEING", "the boeing company", "Bellanca", "PIPER/CESSNA", "HAWKER_X",
     "X HAWKER", "ÉBELL", "MCDONNELL-BOEING", "AMDDX", "S.A. ZORVAK CO.", "ZORVAKINC", "ZORVAK INC", "ZORVAKLLC INC",
-    " zorvak ", "ZORVAK AERO WORKS", "ZORVAK AERO WORK", "WORKS AERO ZORVAK", "ZORVAK AERO WORKS, LTD.",
+    " zorvak\u00a0", "ZORVAK AERO WORKS", "ZORVAK AERO WORK", "WORKS AERO ZORVAK", "ZORVAK AERO WORKS, LTD.",
     "ZORVAKK AERO WORKS", "OLD WIDGET PLANES", "COLD WIDGET PLANES", "GOLD WIDGET PLANES", "Großflug GmbH",
     "GROSSFLUG", 'QUOTE "AIR", INC', "BACK\\SLASH", "NULL", "飛行機 工場", "飛行機 工場 二", "𝐀𝐁𝐂 AIR", "VERY LONG " * 20,
 ]
