@@ -21,8 +21,9 @@ from starmill.plans.runs.build import BuildMode, BuildPolicy, check_stored_star
 from starmill.plans.runs.elt import run_elt
 from starmill.session import build_session
 from starmill.sources.catalog import register_views
-from starmill.sources.csv_files import read_seed
+from starmill.sources.csv_files import layout_in_files, read_seed
 from starmill.sources.database import Database
+from starmill.sources.layouts import FLIGHTS
 from starmill.sources.tables import SEEDS
 from starmill.sources.warehouse import Warehouse
 from starmill.streaming import feeds, summaries
@@ -133,7 +134,7 @@ def _stream(options: argparse.Namespace) -> None:
     rows = watch(warehouse.spark, options.landing, options.files_per_batch)
     match options.job:
         case "ingest":
-            feeds.ingest_flight_files(rows, streams)
+            feeds.ingest_flight_files(rows, streams, layout_in_files(warehouse.spark, options.landing, FLIGHTS))
         case "fact":
             lookups = Lookups(warehouse.read("core.dim_airport"), warehouse.read("core.dim_aircraft"))
             feeds.feed_fact(rows, lookups, streams)

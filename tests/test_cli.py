@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmill.cli import main, named_queries
+from starmill.sources.layouts import FLIGHTS, CsvLayout
 from tests.support.compare import rows_of, tuples
-from tests.support.sources import arrow_table, flight, write_delivery
+from tests.support.sources import arrow_table, flight, write_csv, write_delivery
 
 
 @pytest.fixture
@@ -55,6 +56,21 @@ def test_warehouse_is_built_fed_asked_and_refreshed(starmill, run, answer, wareh
     assert tuples(answer("sql", flights_by_maker)) == [("Curated", 1)]
 
 
+def test_stream_finds_fields_by_name(starmill, warehouse, tmp_path):
+    backwards = CsvLayout(FLIGHTS.name, dict(reversed(FLIGHTS.fields.items())))
+    write_csv(tmp_path / "landing/late.csv", backwards, [flight()])
+    assert starmill("stream", "ingest", "--landing", tmp_path / "landing") == 0
+    assert rows_of(warehouse.read("stg.stg_flights"), "file_name", "year", "distance") == [("late.csv", 2024, 400)]
+
+
+def test_superseded_folders_are_named_but_stay(spark, starmill, warehouse, capsys):
+    replaced = warehouse.store("core.numbers", spark.range(1))
+    warehouse.store("core.numbers", spark.range(2))
+    assert starmill("superseded") == 0
+    (location,) = capsys.readouterr().out.splitlines()
+    assert rows_of(spark.read.parquet(location)) == rows_of(replaced)
+
+
 def test_loaded_tables_can_be_exported(starmill, database, tmp_path):
     assert starmill("load", "--delivery", write_delivery(tmp_path / "in", airports=[{"iata_code": "HUB"}])) == 0
     assert starmill("export", "raw.raw_airports", "--database-url", database.url) == 0
