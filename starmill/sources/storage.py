@@ -28,6 +28,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self.file_system.listStatus(self.path))
 
+    def hidden_locations(self) -> list[str]:
+        """The files and folders at any depth whose names begin with `_` or `.`."""
+        found, level = [], self.location
+        while self.file_system.globStatus(self._new_path(f"{level}/*")):
+            found += self.file_system.globStatus(self._new_path(f"{level}/[_.]*"))
+            level += "/*"
+        return [status.getPath().toString() for status in found]
+
     def has(self, name: str) -> bool:
         return self.file_system.exists(self._new_path(self.path, name))
 

@@ -25,7 +25,7 @@ def watch_reports(spark: SparkSession, landing_dir: str, files_per_batch: int |
 
 def watch_lines(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the CSV files that appear below a folder, oldest file first."""
-    return read_lines(_reader(spark, files_per_batch), landing_dir)
+    return read_lines(spark, landing_dir, _reader(spark, files_per_batch))
 
 
 @dataclass

@@ -80,12 +80,33 @@ def test_files_may_be_compressed_or_come_from_windows(warehouse, tmp_path):
 def test_unexpected_header_fails_and_leaves_the_table(warehouse, tmp_path):
     write_csv(tmp_path / "in/good.csv", PAIRS, ["1,2"])
     load_files(str(tmp_path / "in"), PAIRS, warehouse)
-    (tmp_path / "in/swapped.csv").write_text("B,A\n3,4\n")
+    (tmp_path / "in/swapped.csv").write_text("B,A\n3,4\nA,B\n5,6\n")
     with pytest.raises(Exception, match="Unexpected header in .*swapped.csv"):
         load_files(str(tmp_path / "in"), PAIRS, warehouse)
     assert rows_of(warehouse.read("raw.raw_pairs")) == [("1", "2")]
 
 
+def test_only_the_first_line_is_a_header(warehouse, tmp_path):
+    for name in ("one", "two"):
+        write_csv(tmp_path / f"in/{name}.csv", PAIRS, ["a,b", "A,B"])
+    assert rows_of(load_files(str(tmp_path / "in"), PAIRS, warehouse)) == [("A", "B")] * 2 + [("a", "b")] * 2
+
+
+def test_lone_carriage_return_stays_in_its_field(warehouse, tmp_path):
+    (tmp_path / "pairs.csv").write_bytes(b'A,B\r\n"x\ry",1\r\nz,2\r\r\n')
+    assert rows_of(load_files(str(tmp_path / "pairs.csv"), PAIRS, warehouse)) == [("x\ry", "1"), ("z", "2\r")]
+
+
+def test_hidden_files_are_never_skipped_silently(warehouse, tmp_path, caplog):
+    for name in ("x.csv", "_SUCCESS", ".upload.tmp"):
+        write_csv(tmp_path / "in" / name, PAIRS, ["1,2"])
+    assert rows_of(load_files(str(tmp_path / "in"), PAIRS, warehouse)) == [("1", "2")]
+    assert ".upload.tmp is hidden" in caplog.text and "_SUCCESS" not in caplog.text
+    write_csv(tmp_path / "in/deeper/_y.csv", PAIRS, ["3,4"])
+    with pytest.raises(ValueError, match="would skip .*_y.csv"):
+        load_files(str(tmp_path / "in"), PAIRS, warehouse)
+
+
 def test_layout_follows_a_rearranged_header():
     rearranged = PARTS.arranged_as("weight,Extra,in-stock,NAME")
     assert list(rearranged.fields.values()) == ["double", None, "int", "string"]
@@ -97,7 +118,7 @@ def test_file_read_in_many_splits_is_numbered_loaded_and_accounted_for(spark, wa
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     lines = [f"{number},x" if number % 50 else "bad" for number in range(500)]
     write_csv(tmp_path / "pairs/big.csv", PAIRS, lines)
-    numbered = number_lines(read_lines(spark.read, str(tmp_path / "pairs")))
+    numbered = number_lines(read_lines(spark, str(tmp_path / "pairs")))
     assert rows_of(numbered, "line_no", "line") == list(enumerate(["A,B", *lines], start=1))
     load_delivery(str(tmp_path), warehouse, [PAIRS])
     assert rows_of(account_for_lines(str(tmp_path), warehouse, [PAIRS])) == [("raw_pairs", 1, 500, 490, 10)]
