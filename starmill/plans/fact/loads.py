@@ -23,13 +23,19 @@ NullKeyPolicy = Literal["keep", "drop", "fail"]
 
 _KEYED = f"{BUSINESS_KEY} IS NOT NULL"
 
+# Plausible months have a partition each. All others share eight, so garbage cannot multiply the folders.
+_PARTITION = f"""CASE
+    WHEN {YEAR_MONTH} BETWEEN 197001 AND 209912 AND {YEAR_MONTH} % 100 BETWEEN 1 AND 12 THEN string({YEAR_MONTH})
+    WHEN date_sk IS NOT NULL THEN 'other-' || pmod(hash({YEAR_MONTH}), 8)
+END"""
+
 # Flights that were loaded from CSV files have no day of delivery, and count as delivered on this one.
 _BEFORE_ALL_DELIVERIES = "DATE'1900-01-01'"
 
 
 def open_fact(warehouse: Warehouse) -> Table:
     """The stored fact, which need not exist yet."""
-    return warehouse.table(f"core.{FACT}", partition_by=YEAR_MONTH)
+    return warehouse.table(f"core.{FACT}", partition_by=_PARTITION)
 
 
 def admit_flights(flights: DataFrame, on_null_key: NullKeyPolicy) -> DataFrame:

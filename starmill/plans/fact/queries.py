@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import TOTAL_MINUTES
 from starmill.plans.fact.loads import append_new_flights, backfill_months, open_fact, rekey_late_aircraft, upsert_latest
-from starmill.plans.fact.rows import BUSINESS_KEY, FACT_COLUMNS, YEAR_MONTH
+from starmill.plans.fact.rows import BUSINESS_KEY, FACT_COLUMNS, YEAR_MONTH, identify
 from starmill.plans.load.raw_tables import load_archive
 from starmill.plans.quality.quarantine import publish_sound_rows
 from starmill.plans.staging.aircraft import stage_registry
@@ -55,16 +55,19 @@ def fact_month_backfill(
     """Each month of the stored fact before and after rebuilding those that new deliveries touch."""
     star, fact = _star(spark, source_dir), open_fact(Warehouse(spark, warehouse_dir))
     before = fact.replace(star.derive("fact_flights", stg_flights=_delivered_in(star, (None, new_from)))).read()
-    rebuilt = backfill_months(fact, _delivered_in(star, (new_from, None)), star["stg_flights"], star.lookups)
+    arrived = _delivered_in(star, (new_from, None))
+    backfill_months(fact, arrived, star["stg_flights"], star.lookups)
     days = (
-        before.selectExpr("date_sk", "false AS final", "NULL AS arrival_delay")
-        .union(fact.read().selectExpr("date_sk", "true", "arrival_delay"))
-        .groupBy("date_sk", "final")
+        before.selectExpr("date_sk", "'before' AS state", "NULL AS arrival_delay")
+        .union(identify(arrived).selectExpr("date_sk", "'arrived'", "NULL"))
+        .union(fact.read().selectExpr("date_sk", "'after'", "arrival_delay"))
+        .groupBy("date_sk", "state")
         .agg(F.expr("count(*) AS stored"), F.expr("sum(arrival_delay) AS minutes"))
     )
-    return days.groupBy(F.expr(f"{YEAR_MONTH} AS year_month"), fact.partition.isin(rebuilt).alias("rebuilt")).agg(
-        F.expr("sum(if(final, 0, stored)) AS rows_before"),
-        F.expr("sum(if(final, stored, 0)) AS rows_after"),
+    return days.groupBy(F.expr(f"{YEAR_MONTH} AS year_month")).agg(
+        F.expr("any(state = 'arrived') AS rebuilt"),
+        F.expr("sum(if(state = 'before', stored, 0)) AS rows_before"),
+        F.expr("sum(if(state = 'after', stored, 0)) AS rows_after"),
         F.sum("minutes").cast(TOTAL_MINUTES).alias("arrival_minutes"),
     )
 

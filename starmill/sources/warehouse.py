@@ -155,6 +155,9 @@ class Table:
         if _PART not in rows.columns:
             rows.write.save(location, self.version.file_format, **self.version.options)
             return {_WHOLE: name}
+        if self.version.partition_by:
+            # Otherwise every task writes a file for every partition. Adaptive execution splits the large ones.
+            rows = rows.hint("rebalance", _PART)
         rows.write.save(location, self.version.file_format, partitionBy=_PART, **self.version.options)
         parts = [part for part in (self.folder / name).names() if part.startswith(f"{_PART}=")]
         return {unquote(part.removeprefix(f"{_PART}=")): f"{name}/{part}" for part in parts}

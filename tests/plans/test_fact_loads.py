@@ -71,6 +71,20 @@ def test_backfill_leaves_untouched_months_where_they_are(fact, staged, star):
     assert rows_of(fact.read(), "date_sk") == [(None,), (20240104,), (20240204,), (20240209,)]
 
 
+def test_mixed_splits_give_few_files_and_garbage_years_few_folders(spark, fact):
+    months = spark.range(0, 24_000, 1, 40).selectExpr("int(20240101 + id % 12 * 100) AS date_sk")
+    garbage = spark.range(3000, 13_000, 1, 4).selectExpr("int(id * 10000 + 101) AS date_sk")
+    stored = fact.replace(months.union(garbage)).read()
+    assert len(stored.inputFiles()) == len(fact.folders()) == 12 + 8
+    assert stored.count() == 34_000
+
+
+def test_large_month_is_written_by_several_tasks(spark, fact, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    stored = fact.replace(spark.range(0, 200_000, 1, 8).selectExpr("20240101 AS date_sk", "xxhash64(id) AS key")).read()
+    assert len(stored.inputFiles()) == 8
+
+
 def test_rekeying_changes_only_the_aircraft_key_and_only_once(spark, fact, staged, star, warehouse):
     flights = staged(flight(month=1), flight(tail_number="N2"), flight(tail_number="N3"), flight(tail_number=None))
     loads.append_new_flights(fact, flights, star.lookups)
