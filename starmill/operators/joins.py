@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.tuning import fits_broadcast, reads_little
+from starmill.operators.tuning import fits_broadcast
 from starmill.sources.scratch import materialize
 
 # A key with more rows than this is hot, and is dealt out in shares of about this size.
@@ -23,7 +23,7 @@ def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> Data
     retried task arrives at the same one. Give a stored table, whose size is known, and filter the
     rows beforehand, since Spark moves no filter past the salt.
     """
-    if reads_little(rows) or fits_broadcast(table) or (hot := _hot_keys(rows, key)).isEmpty():
+    if fits_broadcast(table) or (hot := _hot_keys(rows, key)).isEmpty():
         return rows.join(table, key, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
@@ -49,9 +49,7 @@ def look_up(rows: DataFrame, code: str, pairs: DataFrame, into: str, default: Co
 
 
 def full_outer_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A full outer join. Its hot keys cannot be split, so a large one is a left join plus the rest of `table`."""
-    if reads_little(rows):
-        return rows.join(table, key, "full")
+    """A left join plus the rest of `table`, since the hot keys of Spark's full outer join cannot be split."""
     table = materialize(table)
     unmatched = table.join(rows.select(key).distinct(), key, "anti")
     return balanced_join(rows, table, key, "left").unionByName(unmatched, allowMissingColumns=True)
@@ -67,21 +65,15 @@ def mark_listed(totals: DataFrame, listed: DataFrame) -> DataFrame:
     return totals.join(marks, listed.columns, "left").fillna(False, "listed")
 
 
-def narrowed_to(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """At least the stored rows whose key is among `rows`, and no others if those are few enough to broadcast."""
-    return stored.join(rows.select(key), key, "semi") if reads_little(rows) else stored
-
-
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in `stored`. A null key matches nothing, so its rows always pass.
 
-    Only keys are shuffled to find the overlap. That is small for a usual delivery, in which case it
-    is broadcast and the wide rows never move.
+    This is a single anti join, whose hot keys adaptive execution splits. Rows without a key are salted
+    by the partition that they come from, so they do not gather either.
     """
-    known = narrowed_to(stored.select(key), rows, key)
-    sides = rows.selectExpr(key, "0 AS side").union(known.selectExpr(key, "1")).dropna()
-    overlap = sides.groupBy(key).agg(F.expr("min(side) < max(side) AS in_both")).where("in_both").select(key)
-    return balanced_join(rows, materialize(overlap), key, "anti").select(rows.columns)
+    salted = rows.withColumn("_salt", F.when(F.isnull(key), F.spark_partition_id()).otherwise(0))
+    known = stored.select(key, F.isnull(key).cast("int").alias("_salt"))
+    return salted.join(known, [key, "_salt"], "anti").select(rows.columns)
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -4,9 +4,6 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-# So much input is quickly done by a single task.
-LITTLE_BYTES = 2 * 2**20
-
 BYTES_PER_FILE = 32 * 2**20
 
 
@@ -15,11 +12,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(table)
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether the files behind the rows are so small that it does not matter how their keys are spread."""
-    return _bytes_read(rows) <= min(LITTLE_BYTES, _broadcast_threshold(rows))
-
-
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Stored rows in only as many partitions as their size calls for, so that rewriting them merges small files."""
     return rows.coalesce(max(ceil(_bytes_read(rows) / BYTES_PER_FILE), 1))

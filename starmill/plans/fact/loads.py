@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.checks import not_null, relationship, require
-from starmill.operators.joins import balanced_join, look_up, narrowed_to, unseen_rows
+from starmill.operators.joins import balanced_join, look_up, unseen_rows
 from starmill.operators.members import unknown_key
 from starmill.operators.rows import first_per_key
 from starmill.plans.dimensions.aircraft import aircraft_dimension
@@ -69,8 +69,7 @@ def append_first_deliveries(fact: Table, flights: DataFrame, lookups: Lookups, b
     flights = identify(flights)
     reports = flights.select(BUSINESS_KEY, "delivered_on")
     if fact.exists:
-        stored = narrowed_to(fact.read(fact.partitions_of(flights)), flights, BUSINESS_KEY)
-        reports = reports.unionByName(stored, allowMissingColumns=True)
+        reports = reports.unionByName(fact.read(fact.partitions_of(flights)), allowMissingColumns=True)
     repeated = (
         reports.selectExpr(BUSINESS_KEY, f"coalesce(delivered_on, {_BEFORE_ALL_DELIVERIES}) AS delivered_on")
         .groupBy(BUSINESS_KEY)
@@ -86,15 +85,26 @@ def upsert_latest(fact: Table, quarantine: Table, flights: DataFrame, lookups: L
     """Merge flights so that the fact holds the latest delivered report of each, once.
 
     Rows without a business key go to the quarantine. Neither the order of loads nor repeating one
-    changes the fact.
+    changes the fact. Only the months in which a report wins are written anew.
     """
     flights = identify(flights)
     keyless = fact_rows(flights.where(f"NOT {_KEYED}"), *lookups)
     quarantine.append(keyless.exceptAll(quarantine.read()) if quarantine.exists else keyless)
     reports = fact_rows(flights.where(_KEYED), *lookups)
-    if fact.exists:
-        reports = reports.unionByName(fact.read(fact.partitions_of(flights)))
-    fact.replace_partitions(first_per_key(reports, [BUSINESS_KEY], [F.desc("delivered_on")]))
+    if not fact.exists:
+        fact.replace(_latest(reports))
+        return
+    winners = materialize(winning_reports(reports, fact.read(fact.partitions_of(flights)), flights))
+    if months := fact.partitions_of(winners):
+        unchanged = fact.read(months).join(winners.select(BUSINESS_KEY), BUSINESS_KEY, "anti")
+        fact.replace_partitions(winners.unionByName(unchanged))
+
+
+def winning_reports(reports: DataFrame, stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The reports that are new or beat the stored one. Only stored rows with one of their `keys` are ranked."""
+    rivals = stored.join(keys.select(BUSINESS_KEY).distinct(), BUSINESS_KEY, "semi")
+    contest = reports.withColumn("is_new", F.lit(True)).unionByName(rivals.withColumn("is_new", F.lit(False)))
+    return _latest(contest).where("is_new").drop("is_new")
 
 
 def backfill_months(fact: Table, arrived: DataFrame, history: DataFrame, lookups: Lookups) -> list[str]:
@@ -128,3 +138,7 @@ def rekey_late_aircraft(fact: Table, dimension: Table, registry: DataFrame, data
         [relationship(FACT, "aircraft_sk", "dim_aircraft", "aircraft_sk")],
     )
     return changed.select(BUSINESS_KEY, "tail_number", "aircraft_sk")
+
+
+def _latest(reports: DataFrame) -> DataFrame:
+    return first_per_key(reports, [BUSINESS_KEY], [F.desc("delivered_on")])

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,12 @@ def test_totals_are_marked_after_they_are_added_up(spark, rows, capsys):
     assert plan.index("Join") < plan.index("count(1)")
 
 
+def test_unseen_rows_without_a_key_stay_spread_out(rows, table, as_if_huge, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "30"})
+    unseen = unseen_rows(rows, table, "key").selectExpr("spark_partition_id() AS task").collect()
+    assert len(unseen) == 599 and max(Counter(unseen).values()) < 100
+
+
 def test_null_keys_are_never_seen(spark):
     arriving, stored = (
         spark.createDataFrame([(key,) for key in keys], "key int") for keys in ([1, 2, 2, None], [1, 1, 3, None])

@@ -61,6 +61,19 @@ def test_older_report_never_replaces_a_newer_one(fact, staged, star, warehouse):
     assert rows_of(quarantine.read(), "flight_number") == [(None,)]
 
 
+def test_upsert_ranks_only_delivered_keys_and_rewrites_only_changed_months(fact, staged, star, warehouse, monkeypatch):
+    quarantine, ranked, latest = warehouse.table("quarantine.keyless_flights"), [], loads._latest
+    stored = [flight(month=month, day=day) for month in (1, 2) for day in range(1, 21)]
+    loads.upsert_latest(fact, quarantine, staged(*stored), star.lookups)
+    january, february = fact.folders(["202401"]), fact.folders(["202402"])
+    monkeypatch.setattr(loads, "_latest", lambda reports: ranked.append(reports.count()) or latest(reports))
+    repeat, correction = flight(month=1), flight(month=2, distance=7, delivered_on=date(2024, 6, 1))
+    loads.upsert_latest(fact, quarantine, staged(repeat, correction), star.lookups)
+    assert ranked == [4]
+    assert fact.folders(["202401"]) == january and fact.folders(["202402"]) != february
+    assert rows_of(fact.read().groupBy("distance").count()) == [(7, 1), (400, 39)]
+
+
 def test_backfill_leaves_untouched_months_where_they_are(fact, staged, star):
     earlier, arrived = [flight(month=1), flight(month=2)], [flight(month=2, day=9), flight(month=None)]
     loads.append_new_flights(fact, staged(*earlier), star.lookups)
