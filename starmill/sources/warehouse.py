@@ -123,11 +123,11 @@ class Table:
         """Add the rows, creating the table if need be. A column that only one side has is null on the other."""
         return self._publish(self.draft(rows), self.version.partitions, batch)
 
-    def replace_partitions(self, rows: DataFrame | Draft) -> Self:
+    def replace_partitions(self, rows: DataFrame | Draft, batch: Batch | None = None) -> Self:
         """Replace the partitions that the rows fall in, and leave the others alone."""
         draft = self.draft(rows)
         others = {name: folders for name, folders in self.version.partitions.items() if name not in draft.folders}
-        return self._publish(draft, others)
+        return self._publish(draft, others, batch)
 
     def draft(self, rows: DataFrame | Draft) -> Draft:
         """Write the rows without making them visible yet."""

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from starmill.operators.tuning import in_few_files
@@ -13,10 +14,6 @@ from starmill.sources.tables import SCHEMAS
 from starmill.sources.warehouse import Batch, Table, Warehouse
 
 
-class OutOfOrderDelivery(RuntimeError):
-    """A stream that relies on the order of deliveries was given an old one, and could not count it."""
-
-
 def watch_reports(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw flight reports in the Parquet files that appear below a folder, oldest file first."""
     reader = _reader(spark, files_per_batch).schema(SCHEMAS["raw_flights"])
@@ -68,13 +65,41 @@ class Streams:
 
         self.start(table_name, rows, append)
 
-    def keep_current(
-        self, table_name: str, totals: DataFrame, keys: list[str], partition_by: str | None = None
+    def add_up(
+        self,
+        table_name: str,
+        rows: DataFrame,
+        totals_of: Callable[[DataFrame], DataFrame],
+        keys: list[str],
+        partition_by: str | None = None,
     ) -> None:
-        """Mirror a streaming aggregation in a table, rewriting only partitions in which a total changed."""
+        """Add the totals of each micro-batch, once, to the stored ones with the same keys.
+
+        The table is the only state, so rows may come however late, and memory does not grow with time.
+        Only the partitions that a batch touches are read and rewritten.
+        """
+
+        def add(batch_rows: DataFrame, batch: Batch) -> None:
+            table = self.warehouse.table(table_name, partition_by)
+            if table.has_taken(batch):
+                return
+            totals, partitions = totals_of(batch_rows), None
+            if partition_by:
+                totals = materialize(totals)
+                partitions = table.partitions_of(totals)
+            sums = [F.sum(name).cast(kind).alias(name) for name, kind in totals.dtypes if name not in keys]
+            stored = table.create_like(totals).read(partitions)
+            table.replace_partitions(totals.unionByName(stored).groupBy(keys).agg(*sums), batch)
+
+        self.start(table_name, rows, add)
+
+    def keep_current(self, table_name: str, totals: DataFrame, keys: list[str]) -> None:
+        """Mirror a streaming aggregation in a table. A repeated batch holds the same totals, and does no harm."""
 
         def upsert(changed: DataFrame, _: Batch) -> None:
-            _upsert(self.warehouse.table(table_name, partition_by), changed, keys)
+            changed = materialize(changed)
+            table = self.warehouse.table(table_name).create_like(changed)
+            table.replace(in_few_files(changed.unionByName(table.read().join(changed, keys, "anti"))))
 
         self.start(table_name, totals, upsert)
 
@@ -83,9 +108,7 @@ class Streams:
         try:
             while self.running:
                 for query in list(self.running):
-                    ended = query.awaitTermination(timeout=1)
-                    _insist_on_order(query)
-                    if ended:
+                    if query.awaitTermination(timeout=1):
                         self.running.remove(query)
         finally:
             while self.running:
@@ -96,17 +119,3 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     """Left to itself, Spark ignores a new file that was last changed over a week before the latest one."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def _upsert(table: Table, changed: DataFrame, keys: list[str]) -> None:
-    """A repeated batch holds the same totals, so storing it again does no harm."""
-    changed = materialize(changed)
-    table.create_like(changed)
-    if partitions := table.partitions_of(changed):
-        unchanged = table.read(partitions).join(changed, keys, "anti")
-        table.replace_partitions(in_few_files(changed.unionByName(unchanged)))
-
-
-def _insist_on_order(query: StreamingQuery) -> None:
-    if any(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators):
-        raise OutOfOrderDelivery("A delivery came after later ones had closed its hours; rebuild the totals in order")

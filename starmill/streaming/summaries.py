@@ -1,12 +1,13 @@
 """Running summaries of a stream of raw flight reports.
 
-Each is a streaming aggregation whose changed totals are merged into a stored table after every batch.
-Rows are added up before the shuffle, so a hub or a placeholder tail is one row of state like any other.
+Each is merged into a stored table after every batch, and none depends on the order of deliveries. Rows
+are added up before the shuffle, so a hub or a placeholder tail is one row like any other.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import look_up
 from starmill.plans.dimensions.calendar import flight_date
 from starmill.plans.fact.rows import BUSINESS_KEY, DEPARTED, LATE_MINUTES, blank_measures, identify
 from starmill.plans.quality.suite import DELAY_SUM, DISTANCE, MINOR_DELAYS
@@ -28,50 +29,53 @@ FAULTS = {
     "bad_distance": DISTANCE.suspect,
     "bad_delay_sum": DELAY_SUM.suspect,
     "bad_minor_delays": MINOR_DELAYS.suspect,
-    "unknown_airport": "origin_listed IS NULL OR dest_listed IS NULL",
+    "unknown_airport": "NOT (origin_listed AND dest_listed)",
 }
 
 
 def track_hourly_departures(reports: DataFrame, streams: Streams) -> None:
     """Keep departures and delays per airport and scheduled hour, and set overdue reports aside.
 
-    Deliveries must arrive in order. No report that counts is then more than `REPORTING_DAYS` and a
-    day behind the latest one, so the watermark frees the state of older hours without losing any.
+    A report is overdue by the day of its delivery, not by when the stream comes upon it. An old
+    delivery that turns up late therefore still counts towards its hours.
     """
     flights = stage_flights(reports).withColumn("flight_date", flight_date())
     days_taken = F.datediff("delivered_on", "flight_date")
     keys = ["origin_airport_code", "flight_date", "scheduled_hour"]
-    hours = (
-        flights.where(days_taken.between(0, REPORTING_DAYS))
-        .where("scheduled_hour < 24 AND origin_airport_code IS NOT NULL")
-        # Counted from the epoch, so that the session's time zone and its clock changes play no part.
-        .selectExpr("*", "timestamp_seconds(3600L * (24L * unix_date(flight_date) + scheduled_hour)) AS hour_start")
-        .withWatermark("hour_start", f"{REPORTING_DAYS + 1} days")
-        .groupBy(*keys, "hour_start")
-        .agg(
+
+    def hours(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(keys).agg(
             F.expr("count(*) AS flights"),
             F.expr("count_if(is_cancelled = 1) AS cancelled"),
             F.expr(f"count_if({DEPARTED} AND departure_delay >= {LATE_MINUTES}) AS delayed"),
             F.expr(f"sum(if({DEPARTED}, departure_delay, NULL)) AS delay_minutes"),
         )
+
+    timely = (
+        flights.where(days_taken.between(0, REPORTING_DAYS))
+        .where("scheduled_hour < 24 AND origin_airport_code IS NOT NULL")
+        .select(*keys, "is_cancelled", "departure_delay")
     )
-    streams.keep_current(HOURLY_DEPARTURES, hours.drop("hour_start"), keys, partition_by="trunc(flight_date, 'month')")
+    streams.add_up(HOURLY_DEPARTURES, timely, hours, keys, partition_by="trunc(flight_date, 'month')")
     streams.append_to(OVERDUE_REPORTS, flights.where(days_taken > REPORTING_DAYS))
 
 
 def monitor_quality(reports: DataFrame, airports: DataFrame, streams: Streams) -> None:
     """Keep, for each delivery, the number of reports with each of the `FAULTS` and with any of them."""
     listed = materialize(airports.select("airport_code", F.lit(True).alias("listed")).distinct())
-    flights = blank_measures(identify(stage_flights(reports)))
-    for end in ("origin", "dest"):
-        flights = flights.join(listed.toDF(f"{end}_airport_code", f"{end}_listed"), f"{end}_airport_code", "left")
-    faults = flights.selectExpr("delivered_on", *[f"({condition}) AS {name}" for name, condition in FAULTS.items()])
-    deliveries = faults.groupBy("delivered_on").agg(
-        F.expr("count(*) AS reports"),
-        *[F.count_if(name).alias(name) for name in FAULTS],
-        F.expr(f"count_if({' OR '.join(FAULTS)}) AS faulty"),
-    )
-    streams.keep_current(DELIVERY_FAULTS, deliveries, ["delivered_on"])
+
+    def deliveries(batch: DataFrame) -> DataFrame:
+        flights = blank_measures(identify(stage_flights(batch)))
+        for end in ("origin", "dest"):
+            flights = look_up(flights, f"{end}_airport_code", listed, f"{end}_listed", F.lit(False))
+        faults = flights.selectExpr("delivered_on", *[f"({rule}) AS {name}" for name, rule in FAULTS.items()])
+        return faults.groupBy("delivered_on").agg(
+            F.expr("count(*) AS reports"),
+            *[F.count_if(name).alias(name) for name in FAULTS],
+            F.expr(f"count_if({' OR '.join(FAULTS)}) AS faulty"),
+        )
+
+    streams.add_up(DELIVERY_FAULTS, reports, deliveries, ["delivered_on"])
 
 
 def track_active_aircraft(reports: DataFrame, streams: Streams) -> None:

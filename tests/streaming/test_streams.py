@@ -13,7 +13,7 @@ from starmill.sources.layouts import FLIGHTS
 from starmill.sources.literals import literal_rows
 from starmill.sources.warehouse import Table
 from starmill.streaming import feeds, summaries
-from starmill.streaming.runner import OutOfOrderDelivery, Streams, watch_lines, watch_reports
+from starmill.streaming.runner import Streams, watch_lines, watch_reports
 from tests.support.compare import rows_of
 from tests.support.sources import arrow_table, flight, write_csv
 
@@ -78,7 +78,7 @@ def test_stop_between_quarantine_and_staging_repeats_no_line(spark, warehouse, t
     assert found == [("a.csv", "bad_shape"), ("b.csv", "bad_number")]
 
 
-def test_fact_keeps_first_deliveries_across_a_stop(spark, warehouse, deliver, stop_after, airports):
+def test_fact_keeps_first_deliveries_across_a_stop(spark, warehouse, deliver, stop_after, airports, as_if_huge):
     lookups = Lookups(airports, literal_rows(spark, [], "tail_number string, aircraft_sk string"))
 
     def job(reports, streams):
@@ -105,8 +105,19 @@ def test_hours_take_reports_up_to_a_week_late(warehouse, deliver):
         ("HUB", date(2024, 3, 8), 23, 1, 1, 0, None),
     ]
     assert rows_of(warehouse.read(summaries.OVERDUE_REPORTS), "day", "delivered_on") == [(1, date(2024, 3, 9))]
-    with pytest.raises(OutOfOrderDelivery):
-        deliver(job, flight(month=1, delivered_on=date(2024, 1, 5)))
+
+
+def test_old_delivery_after_a_new_one_and_a_stop_is_counted_once(warehouse, deliver, stop_after):
+    job, timely = summaries.track_hourly_departures, flight(month=1, delivered_on=date(2024, 1, 5))
+    deliver(job, timely, flight(month=9, delivered_on=date(2024, 9, 5)))
+    september = warehouse.table(summaries.HOURLY_DEPARTURES).folders(["2024-09-01"])
+    with stop_after("replace_partitions"):
+        deliver(job, timely, flight(month=1, delivered_on=date(2024, 1, 25)))
+    deliver(job)
+    totals = warehouse.table(summaries.HOURLY_DEPARTURES)
+    assert rows_of(totals.read(), "flight_date", "flights") == [(date(2024, 1, 4), 2), (date(2024, 9, 4), 1)]
+    assert rows_of(warehouse.read(summaries.OVERDUE_REPORTS), "delivered_on") == [(date(2024, 1, 25),)]
+    assert totals.folders(["2024-09-01"]) == september != []
 
 
 def test_fault_counts_add_up_across_batches_and_a_stop(warehouse, deliver, stop_after, airports):
