@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from starmill.operators.profile import truncation_losses
 from starmill.operators.rows import union_labelled
 from starmill.plans.audits import aircraft, flights, repairs
+from starmill.plans.dimensions.flown import FLOWN_COLUMNS, flown_values
 from starmill.plans.staging.flights import AIRPORT_WIDTHS, FLIGHT_WIDTHS
-from starmill.plans.star import DIMENSIONS, MODELS, Star
+from starmill.plans.star import DIMENSIONS, Star
 from starmill.sources.tables import read_source
 from starmill.sources.warehouse import Warehouse
 
@@ -26,10 +27,11 @@ def unknown_member_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_members_lost(spark: SparkSession, source_dir: str, delivered_from: str = "2024-09-01") -> DataFrame:
     """The members that stored flights would lose if dimensions were rebuilt from recent deliveries alone."""
-    star = Star.from_folder(spark, source_dir).pin("dim_aircraft")
-    recent = star["stg_flights"].where(F.col("delivered_on") >= delivered_from)
-    made_from_flights = [name for name in DIMENSIONS if "stg_flights" in MODELS[name].inputs]
-    rebuilt = {name: star.derive(name, stg_flights=recent) for name in made_from_flights}
+    star = Star.from_folder(spark, source_dir)
+    flown = materialize(flown_values(star["stg_flights"], F.max("delivered_on").alias("last_delivered")))
+    star.with_flown_values(flown).pin("dim_aircraft")
+    recent = Star.from_folder(spark, source_dir).with_flown_values(flown.where(flown.last_delivered >= delivered_from))
+    rebuilt = {name: recent[name] for name in DIMENSIONS if name in FLOWN_COLUMNS}
     return flights.members_lost(star["fact_flights"], star, rebuilt)
 
 

@@ -53,10 +53,14 @@ def date_dimension(flights: DataFrame) -> DataFrame:
 
 
 def impossible_dates(flights: DataFrame) -> DataFrame:
-    """year, month, day, problem, flights for the reported dates that the dimension cannot hold."""
+    """year, month, day, problem, flights for the reported dates that the dimension cannot hold.
+
+    Rows that are counted already say in `reports` how many flights they stand for.
+    """
     problem = F.expr("if(year IS NULL OR month IS NULL OR day IS NULL, 'incomplete', 'impossible') AS problem")
     undated = flights.where(flight_date().isNull())
-    return undated.groupBy("year", "month", "day", problem).agg(F.expr("count(*) AS flights"))
+    total = F.sum("reports") if "reports" in flights.columns else F.count("*")
+    return undated.groupBy("year", "month", "day", problem).agg(total.alias("flights"))
 
 
 def time_dimension(flights: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.operators.checks import Check, offending_values, run_checks
 from starmill.operators.profile import null_counts
 from starmill.operators.rows import union_labelled
-from starmill.plans.fact.rows import BUSINESS_KEY, DELAY_CAUSES, FACT, blank_measures, identify
+from starmill.plans.fact.rows import BUSINESS_KEY, DELAY_CAUSES, FACT, identify
 from starmill.plans.quality import suite
 from starmill.plans.star import Star
 from starmill.sources.warehouse import Warehouse
@@ -86,14 +86,11 @@ def dq_distance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
-    return Star.from_folder(spark, source_dir).pin("dim_aircraft")
+    return Star.from_folder(spark, source_dir).with_flown_values().pin("dim_aircraft")
 
 
 def _violating_facts(spark: SparkSession, source_dir: str, check: Check) -> DataFrame:
-    """The rule looks at measures alone, so the star is built from just the flights that break it."""
-    star = Star.from_folder(spark, source_dir)
-    star["stg_flights"] = blank_measures(star["stg_flights"]).where(check.suspect)
-    return star.pin("dim_aircraft")[FACT]
+    return Star.from_folder(spark, source_dir).pin("dim_aircraft")[FACT].where(check.suspect)
 
 
 def _violations_before_and_after_blanking(spark: SparkSession, source_dir: str, check: Check) -> DataFrame:

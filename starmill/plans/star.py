@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.plans.dimensions.aircraft import aircraft_dimension
 from starmill.plans.dimensions.calendar import date_dimension, impossible_dates, time_dimension
 from starmill.plans.dimensions.codes import airline_dimension, airport_dimension, cancellation_reason_dimension
+from starmill.plans.dimensions.flown import FLOWN_COLUMNS, flown_values, values_for
 from starmill.plans.fact.rows import FACT, Lookups, fact_rows
 from starmill.plans.staging.aircraft import stage_aircraft_db, stage_registry
 from starmill.plans.staging.flights import stage_airports, stage_flights
@@ -61,6 +62,7 @@ class Star(dict[str, DataFrame]):
         super().__init__()
         self.spark = spark
         self._read_source_table = read_source_table
+        self._stand_ins: dict[str, dict[str, DataFrame]] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source_dir: str) -> "Star":
@@ -75,9 +77,15 @@ class Star(dict[str, DataFrame]):
 
     def derive(self, name: str, **substitutes: DataFrame) -> DataFrame:
         """Build a table afresh, with `substitutes` in the place of the direct inputs of their names."""
-        model = MODELS[name]
+        model, substitutes = MODELS[name], self._stand_ins.get(name, {}) | substitutes
         return model.build(*[substitutes[table] if table in substitutes else self[table] for table in model.inputs])
 
+    def with_flown_values(self, flown: DataFrame | None = None) -> "Star":
+        """Let all dimensions share one pass over the flights, or the stored `flown_values` of one."""
+        flown = materialize(flown_values(self["stg_flights"])) if flown is None else flown
+        self._stand_ins = {name: {"stg_flights": values_for(name, flown)} for name in FLOWN_COLUMNS}
+        return self
+
     def store(self, name: str, warehouse: Warehouse) -> DataFrame:
         """Replace a table in the warehouse, and return it as read back."""
         self[name] = warehouse.store(stored_name(name), self[name])

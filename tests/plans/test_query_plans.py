@@ -5,7 +5,9 @@ import re
 import pytest
 
 from starmill.operators.checks import run_checks
+from starmill.plans.audits.queries import dim_members_lost
 from starmill.plans.fact.rows import FACT
+from starmill.plans.quality.queries import dq_report
 from starmill.plans.quality.suite import checks_on
 from starmill.plans.reports.queries import airport_rolling_delay
 from starmill.plans.star import Star
@@ -59,6 +61,17 @@ def test_all_checks_on_the_fact_share_one_scan_and_no_join(spark, sample_dir, ex
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize("query", [dq_report, dim_members_lost])
+def test_dimensions_and_fact_together_read_the_flights_twice(spark, sample_dir, monkeypatch, query):
+    def scans(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("Relation [year#")
+
+    written, write = [], type(spark.range(0)).write.fget
+    monkeypatch.setattr(type(spark.range(0)), "write", property(lambda rows: written.append(rows) or write(rows)))
+    result = query(spark, sample_dir)
+    assert sum(scans(rows) for rows in [*written, result] if "raw_flights" in str(rows.inputFiles())) == 2
+
+
 def test_generated_code_is_short_enough_to_be_compiled(star, explain):
     for rows in (star[FACT], parse_lines(star[FLIGHTS.archive], FLIGHTS), run_checks(star, checks_on(FACT))):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
