@@ -28,10 +28,11 @@ def parse_date(text: ColumnOrName, formats: Sequence[str]) -> Column:
 def split_clock(hhmm: ColumnOrName) -> tuple[Column, Column]:
     """Hour and minute from the last four whole digits of a number; null for a negative one.
 
-    There is no range check: 2400 gives hour 24, so that the warehouse shows what was reported.
+    The sign is tested first, so -0.5 is negative. A number of any size has last digits, unless it is
+    infinite. There is no range check: 2400 gives hour 24, so that the warehouse shows what was reported.
     """
-    number = as_column(hhmm).try_cast("int")
-    digits = F.when(number >= 0, number % 10000)
+    number = as_column(hhmm)
+    digits = F.when(number >= 10000, number % 10000).when(number >= 0, number).try_cast("int")
     return (digits / 100).cast("int"), digits % 100
 
 

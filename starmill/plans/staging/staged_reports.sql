@@ -5,8 +5,8 @@ SELECT year, month, day, day_of_week,
        CASE WHEN mark LIKE 'N%' THEN mark ELSE 'N' || mark END AS tail_number,
        left(trim(origin_airport, ' '), 5) AS origin_airport_code,
        left(trim(destination_airport, ' '), 5) AS dest_airport_code,
-       CASE WHEN hhmm >= 0 THEN hhmm % 10000 // 100 END AS scheduled_hour,
-       CASE WHEN hhmm >= 0 THEN hhmm % 100 END AS scheduled_minute,
+       hhmm // 100 AS scheduled_hour,
+       hhmm % 100 AS scheduled_minute,
        distance,
        TRY_CAST(air_time::VARCHAR AS DECIMAL(10, 2)) AS air_time,
        TRY_CAST(taxi_out::VARCHAR AS DECIMAL(10, 2)) AS taxi_out,
@@ -25,6 +25,6 @@ SELECT year, month, day, day_of_week,
 FROM (
     SELECT *,
            upper(replace(trim(left(tail_number, 30), ' '), 'ß', 'SS')) AS mark,
-           TRY_CAST(trunc(scheduled_departure) AS INT) AS hhmm
+           CASE WHEN scheduled_departure >= 0 THEN TRY_CAST(trunc(scheduled_departure) % 10000 AS INT) END AS hhmm
     FROM raw_flights
 )

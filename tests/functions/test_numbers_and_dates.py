@@ -43,5 +43,6 @@ def test_dates_must_follow_a_format_exactly(spark):
 
 def test_clock_times_come_from_the_last_four_digits(spark):
     times = {5.0: [0, 5], 815.9: [8, 15], 2400.0: [24, 0], 10730.0: [7, 30], -1.0: [None] * 2, nan: [None] * 2}
+    times |= {-0.5: [None] * 2, -0.0: [0, 0], 0.5: [0, 0], 3000000730.0: [7, 30], inf: [None] * 2}
     found = evaluate(spark, lambda time: F.array(*dates.split_clock(time)), times, "value double")
     assert found == list(times.values())
