@@ -2,7 +2,9 @@
 
 import sys
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,30 +21,35 @@ def token_sort_score(left: ColumnOrName, right: ColumnOrName) -> Column:
     Null if either text is null or both are empty.
     """
     left, right = _sorted_words(left), _sorted_words(right)
-    common = F.arrow_udf(_common_lengths, "int")(left, right)
+    common = F.arrow_udf(common_subsequence_lengths, "int")(left, right)
     return F.try_divide(common * 200.0, F.length(left) + F.length(right))
 
 
-def common_subsequence_length(left: str, right: str) -> int:
-    """Length of the longest common subsequence, for which Spark has no function.
+def common_subsequence_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
+    """For each pair, the length of the longest common subsequence, for which Spark has no function.
 
-    One row of the usual table is held in the bits of an integer (Hyyrö, "Bit-parallel LCS-length
-    computation revisited", 2004), so texts of any length take one step per character of `right`.
+    The usual table is filled a row at a time for all pairs at once. Pairs are grouped by the power of two
+    of their length, so that one long name does not widen the table of all others.
     """
-    places: dict[str, int] = {}
-    for index, character in enumerate(left):
-        places[character] = places.get(character, 0) | 1 << index
-    row = all_places = (1 << len(left)) - 1
-    for character in right:
-        matches = row & places.get(character, 0)
-        row = ((row + matches) | (row - matches)) & all_places
-    return len(left) - row.bit_count()
+    left, right = left.fill_null(""), right.fill_null("")
+    longer = np.maximum(pc.utf8_length(left), pc.utf8_length(right))
+    magnitude, lengths = np.frexp(longer)[1], np.zeros(len(left), np.int32)
+    for group in np.unique(magnitude[longer > 0]):
+        pairs = np.flatnonzero(magnitude == group)
+        width = int(longer[pairs].max())
+        ours, theirs = _code_points(left.take(pairs), width, -1), _code_points(right.take(pairs), width, -2)
+        row = np.zeros((width + 1, len(pairs)), np.int32)
+        for characters in ours:
+            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (theirs == characters)))
+        lengths[pairs] = row[-1]
+    return pa.array(lengths)
 
 
 def _sorted_words(text: ColumnOrName) -> Column:
     return F.array_join(F.sort_array(F.split(text, " ")), " ")
 
 
-def _common_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
-    pairs = zip(left.fill_null("").to_pylist(), right.fill_null("").to_pylist())
-    return pa.array([common_subsequence_length(*pair) for pair in pairs], pa.int32())
+def _code_points(texts: pa.Array, width: int, padding: int) -> np.ndarray:
+    """A row for each position and a column for each text."""
+    codes = texts.to_numpy(zero_copy_only=False).astype(f"U{width}").view(np.int32).reshape(-1, width).T
+    return np.where(np.arange(width)[:, None] < pc.utf8_length(texts).to_numpy(), codes, padding).copy("C")

@@ -8,9 +8,9 @@ texts mostly sort close together, so even long chains take few passes.
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, count, cycle, groupby
-from operator import itemgetter
+from itertools import count, cycle
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # crowd that so many have not claimed is not a dense one.
 _CROWD_QUOTAS = (2, 32, 512, None)
 
+# A task works on so many edges at a time, and follows chains among them for so many steps. What that
+# leaves open is settled in a later pass.
+EDGES_AT_ONCE = 1_000_000
+_STEPS_PER_PASS = 1000
+
 
 def precedence(text: str) -> str:
     """SQL for the value by which texts are ordered: shorter ones first, then by code point."""
@@ -46,13 +51,12 @@ def greedy_leaders(edges: DataFrame) -> DataFrame:
     independent set, which can be settled in parallel (Blelloch, Fineman and Shun, SPAA 2012): a text
     leads once all its earlier neighbours are known to follow.
     """
-    followers = edges.selectExpr("later AS text").limit(0)
-    unsettled = edges
+    followers, unsettled = [edges.selectExpr("later AS text").limit(0)], edges
     while not unsettled.isEmpty():
         claims = balanced_join(unsettled, _certain_leaders(unsettled).toDF("earlier"), "earlier", "semi")
-        followers = materialize(followers.union(claims.select("later").distinct()))
-        unsettled = materialize(_without(_without(unsettled, "earlier", followers), "later", followers))
-    claims = _without(edges, "earlier", followers)
+        followers.append(materialize(claims.selectExpr("later AS text").distinct()))
+        unsettled = materialize(_without(_without(unsettled, "earlier", followers[-1]), "later", followers[-1]))
+    claims = _without(edges, "earlier", union_all(followers))
     return materialize(claims.groupBy(F.col("later").alias("text")).agg(earliest("earlier").alias("leader")))
 
 
@@ -93,6 +97,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def smallest_reachable(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+    """Within a task: for each node numbered below `count`, the smallest that the given links connect it to.
+
+    Each root is hooked under its smallest neighbour, the trees are flattened, and that is repeated.
+    """
+    roots = np.arange(count)
+    while len(one):
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        apart = roots[one] != roots[other]
+        one, other = roots[one[apart]], roots[other[apart]]
+    return roots
+
+
 def _without(edges: DataFrame, end: str, texts: DataFrame) -> DataFrame:
     return balanced_join(edges, texts.toDF(end), end, "anti")
 
@@ -102,12 +121,12 @@ def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _certain_leaders(edges: DataFrame) -> DataFrame:
-    """Each text meets its earlier neighbours as a run of rows; one without any has a row with null."""
-    starts = edges.selectExpr("earlier AS text").distinct().selectExpr("text", "string(NULL) AS neighbour")
+    """A text has a row with its number of earlier neighbours, and one for each. Many may spread over several parts."""
+    ends = edges.selectExpr("stack(2, earlier, 0, later, 1) AS (text, neighbours)")
+    counts = ends.groupBy("text").agg(F.sum("neighbours").alias("neighbours"))
     return (
-        starts.union(edges.select("later", "earlier"))
-        .repartitionByRange("text")
-        .sortWithinPartitions(F.length("text"), "text")
+        counts.unionByName(edges.selectExpr("later AS text", "earlier AS neighbour"), allowMissingColumns=True)
+        .repartitionByRange("text", "neighbour")
         .mapInArrow(_leaders_of_part, "text string")
     )
 
@@ -125,35 +144,45 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _leaders_of_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk a part's texts in order. One with a neighbour that is unsettled or elsewhere may stay unsettled."""
-    leads: dict[str, bool] = {}
-    for text, rows in groupby(_tuples(batches), itemgetter(0)):
-        neighbours_lead = {leads.get(neighbour) for _, neighbour in rows if neighbour is not None}
-        if True in neighbours_lead:
-            leads[text] = False
-        elif None not in neighbours_lead:
-            leads[text] = True
-    yield pa.record_batch({"text": pa.array([text for text in leads if leads[text]], pa.string())})
+    """A text leads once all its earlier neighbours are seen to follow. With some elsewhere, it stays unsettled."""
+    for rows in _in_lots(batches):
+        counts, edges = rows.filter(rows["neighbour"].is_null()), rows.filter(rows["neighbour"].is_valid())
+        texts, (counted, later, earlier) = _numbered(counts["text"], edges["text"], edges["neighbour"])
+        awaited, follows = np.full(len(texts), -1), np.zeros(len(texts), bool)
+        awaited[counted] = counts["neighbours"].to_numpy()
+        for _ in range(_STEPS_PER_PASS):
+            if not len(claimed := later[awaited[earlier] == 0]):
+                break
+            follows[claimed] = True
+            np.subtract.at(awaited, later[follows[earlier]], 1)
+            is_open = ~follows[earlier] & ~follows[later]
+            earlier, later = earlier[is_open], later[is_open]
+        yield pa.record_batch({"text": texts.filter(awaited == 0)})
 
 
 def _roots_of_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over a part's edges."""
-    parents: dict[tuple[int, str], tuple[int, str]] = {}
-
-    def root_of(node: tuple[int, str]) -> tuple[int, str]:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for row in _tuples(batches):
-        lesser, greater = sorted((root_of(row[:2]), root_of(row[2:])))
-        parents[greater] = lesser
-    if parents:
-        ranks, roots = zip(*map(root_of, list(parents)))
-        texts = [text for _, text in parents]
-        yield pa.record_batch({"text": texts, "rank": pa.array(ranks, pa.int64()), "root": roots})
-
-
-def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    return chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+    for edges in _in_lots(batches):
+        texts, (earlier, later) = _numbered(edges["earlier"], edges["later"])
+        ranks = np.empty(len(texts), np.int64)
+        ranks[earlier], ranks[later] = edges["earlier_rank"].to_numpy(), edges["later_rank"].to_numpy()
+        by_rank = np.argsort(ranks)
+        place = np.argsort(by_rank)
+        roots = by_rank[smallest_reachable(place[earlier], place[later], len(texts))[place]]
+        yield pa.record_batch({"text": texts, "rank": ranks[roots], "root": texts.take(roots)})
+
+
+def _numbered(*columns: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct texts of the columns, and each column as indices into them."""
+    encoded = pa.concat_arrays(columns).dictionary_encode()
+    return encoded.dictionary, np.split(encoded.indices.to_numpy(), np.cumsum([len(each) for each in columns[:-1]]))
+
+
+def _in_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lot = []
+    for batch in batches:
+        lot.append(batch)
+        if sum(map(len, lot)) >= EDGES_AT_ONCE:
+            yield pa.concat_batches(lot)
+            lot = []
+    if lot:
+        yield pa.concat_batches(lot)

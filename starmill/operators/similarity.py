@@ -8,7 +8,7 @@ shared, and by Cauchy-Schwarz the cosine is at most the product of the lengths o
 two vectors. The bound is part of the join condition, so pairs that fail it are never emitted.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,11 @@ class Search:
         starts = self.postings.join(texts, "text", "semi")
         return self._meet_all(starts, f"{precedence('a.text')} < {precedence('b.text')}")
 
+    def pairs_between(self, texts: DataFrame, others: DataFrame) -> DataFrame:
+        """Those of the `pairs` that join one of `texts` to one of `others`. No text may be among both."""
+        starts, targets = (self.postings.join(side, "text", "semi") for side in (texts, others))
+        return replace(self, postings=targets)._meet_all(starts, "true")
+
     def pairs_across(self, groups: DataFrame) -> DataFrame:
         """At least those of the `pairs` that are not within one of the `groups` (text, group).
 

@@ -39,11 +39,13 @@ def propose_labels(training: DataFrame, names: DataFrame, threshold: float = NEI
         )
     )
     stems = examples.selectExpr("stem AS text").union(asked.select("stem"))
-    pairs = exact_search(term_scores(stems), threshold).pairs()
+    labelled = labels.selectExpr("neighbour AS text")
+    unlabelled = materialize(asked.selectExpr("stem AS text").distinct()).join(labelled, "text", "anti")
+    pairs = exact_search(term_scores(stems), threshold).pairs_between(unlabelled, labelled)
     neighbours = pairs.selectExpr("stack(2, earlier, later, later, earlier) AS (stem, neighbour)", "cosine").union(
         labels.selectExpr("neighbour", "neighbour", "1D")
     )
-    offers = neighbours.join(labels, "neighbour").selectExpr(
+    offers = balanced_join(materialize(neighbours), labels, "neighbour", "inner").selectExpr(
         "stem", "predicted_label", "least(cosine, 1) * share AS confidence", "cosine"
     )
     best = first_per_key(offers, ["stem"], [F.desc(F.round("cosine", 9))]).drop("cosine")

@@ -11,7 +11,8 @@ from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Table, Warehouse
 
 # The mapping is kept as CSV so that curators can read it. The empty text is a name like any other,
-# so a missing label, which only curated entries have, is written as \N.
+# so a missing label, which only curated entries have, is written as \N. A name that consists of
+# backslashes and an N gets one more backslash, which tells it from that mark.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -21,6 +22,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_COLUMNS = ("mfr_raw", "mfr_clean")
 
 
 def open_mapping(warehouse: Warehouse) -> Table:
@@ -30,23 +32,24 @@ def open_mapping(warehouse: Warehouse) -> Table:
 
 def read_mapping(table: Table) -> DataFrame:
     """mfr_raw, mfr_clean."""
-    return table.read().toDF("mfr_raw", "mfr_clean")
+    return table.read().select([F.regexp_replace(name, r"\A\\(\\+N)\z", "$1").alias(name) for name in _COLUMNS])
 
 
 def store_mapping(table: Table, mapping: DataFrame) -> None:
     """Replace the stored mapping as a whole."""
-    table.replace(mapping.selectExpr("mfr_raw AS MFR_RAW", "mfr_clean AS MFR_CLEAN"))
+    escaped = [F.regexp_replace(name, r"\A\\+N\z", r"\\$0").alias(name.upper()) for name in _COLUMNS]
+    table.replace(mapping.select(escaped))
 
 
-def ensure_mapping(table: Table, names: DataFrame, refresh: bool = False) -> str:
+def ensure_mapping(table: Table, names: DataFrame, refresh: bool = False, approximate: bool = False) -> str:
     """Resolve the names and store their mapping, unless one is stored and no `refresh` is asked for.
 
     Returns 'built' or 'reused'. Reuse keeps manufacturers stable from load to load, at the price of
-    leaving new spellings unmapped.
+    leaving new spellings unmapped. For `approximate`, see `Resolution`.
     """
     if table.exists and not refresh:
         return "reused"
-    store_mapping(table, Resolution(names).mapping())
+    store_mapping(table, Resolution(names, approximate).mapping())
     return "built"
 
 

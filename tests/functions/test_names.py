@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -37,6 +38,7 @@ def test_token_score_ignores_word_order(spark):
 
 
 @settings(database=None, deadline=None)
-@given(st.text("ab é", max_size=90), st.text("ab é", max_size=90))
-def test_common_subsequence_equals_the_textbook_table(left, right):
-    assert fuzzy.common_subsequence_length(left, right) == brute_force.common_subsequence_length(left, right)
+@given(st.lists(st.tuples(st.text("ab é𝐀\0", max_size=90), st.text("ab é𝐀\0", max_size=90)), min_size=1))
+def test_common_subsequence_equals_the_textbook_table(pairs):
+    found = fuzzy.common_subsequence_lengths(*map(pa.array, zip(*pairs)))
+    assert found.to_pylist() == [brute_force.common_subsequence_length(*pair) for pair in pairs]

@@ -33,6 +33,15 @@ def test_leaders_equal_the_walk_in_order(edges, links):
     assert dict(greedy_leaders(edges).collect()) == {name: leader for name, leader in leaders.items() if name != leader}
 
 
+def test_chain_that_jumps_between_parts_and_a_hub_that_spans_them(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"})
+    links = list(pairwise("az"[length % 2] * length for length in range(1, 9)))
+    links += [link for number in range(60) for link in [(f"m{number:02}", f"n{number:02}"), (f"n{number:02}", "n hub")]]
+    leaders = leaders_of({name for link in links for name in link}, links)
+    found = greedy_leaders(spark.createDataFrame(links, "earlier string, later string"))
+    assert dict(found.collect()) == {name: leader for name, leader in leaders.items() if name != leader}
+
+
 def test_components_equal_a_flood_fill(edges, links):
     components = defaultdict(list)
     for text, component in connected_components(edges).collect():

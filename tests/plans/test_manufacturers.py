@@ -149,6 +149,8 @@ def test_stored_mapping_reads_back_exactly(spark, warehouse):
         ("NULL", None),
         ("MFR_RAW", "MFR_CLEAN"),
         ("#1", "x"),
+        ("\\N", "\\\\N"),
+        ("\\\\N", "\\N"),
     ]
     table = mapping.open_mapping(warehouse)
     mapping.store_mapping(table, spark.createDataFrame(entries, "mfr_raw string, mfr_clean string").coalesce(1))
