@@ -70,7 +70,8 @@ def _run(options: argparse.Namespace) -> int:
         read_seed(warehouse.spark, options.airlines, SEEDS["airlines"]),
         layouts=layouts_from_headers(warehouse.spark, options.delivery),
         refresh_mapping=options.refresh_mapping,
-        policy=BuildPolicy(options.mode, options.warn_only, options.on_null_key),
+        approximate_mapping=options.approximate_mapping,
+        policy=BuildPolicy(options.mode, options.warn_only, options.on_null_key, options.ignore_case),
     )
     _show(build.summary().orderBy("table_name"))
     return int(build.fact_held_back)
@@ -170,12 +171,14 @@ def _parser() -> argparse.ArgumentParser:
     names = run.add_mutually_exclusive_group()
     names.add_argument("--refresh-mapping", action="store_true", help="resolve manufacturer names anew")
     names.add_argument("--mapping", help="CSV file with the header MFR_RAW,MFR_CLEAN, to replace the stored mapping")
+    run.add_argument("--approximate-mapping", action="store_true", help="miss a few similar names, to resolve millions")
+    run.add_argument("--ignore-case", action="store_true", help="match codes regardless of case and trailing spaces")
     run.add_argument("--warn-only", action="store_true", help="load the fact even if its dimensions fail checks")
     run.add_argument(
         "--mode",
         choices=get_args(BuildMode),
         default="append",
-        help="append new flights; also keep stored dimension members (increment); or replace the fact",
+        help="append the new flights of a whole history; merge a delivery of only what is new; or replace the fact",
     )
     run.add_argument("--on-null-key", choices=get_args(NullKeyPolicy), default="keep", help="for flights without a key")
     add(_load, "delivery", "warehouse").add_argument("--database-url", help=_LOCATIONS["database-url"])

@@ -87,12 +87,23 @@ def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -
     return _offences(tables, checks).select(_described(checks), "value", "occurrences").drop("per_value")
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check, passing ones included.
+def tally_suspects(rows: DataFrame, checks: Sequence[Check], part: str) -> DataFrame:
+    """For each `part` of a table, what its checks need to know: check_no, value, occurrences.
+
+    Tallies can be kept while their part stays the same, whatever happens to parent tables. All rows with
+    one value of a column that is checked for uniqueness must lie in the same part.
+    """
+    cells = rows.selectExpr(part, *(_suspect_cell(number, check) for number, check in enumerate(checks)))
+    entries = cells.unpivot(part, None, "check_no", "value").where("value IS NOT NULL")
+    return entries.groupBy(entries.columns).agg(F.count("*").alias("occurrences")).where(_too_many(checks))
+
+
+def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], tallies: DataFrame | None = None) -> DataFrame:
+    """One row per check, passing ones included. Given the checked table's `tallies`, only its parents are read.
 
     Columns: table_name, check_name, column_name, bad_rows, bad_values, violations, passed.
     """
-    offences = _offences(tables, checks)
+    offences = _offences(tables, checks, tallies)
     every_check = offences.sparkSession.range(0, len(checks), 1, 1).selectExpr("int(id)", "NULL", "0")
     totals = offences.union(every_check).groupBy("check_no").agg(
         F.expr("sum(occurrences) AS bad_rows"), F.expr("count(value) AS bad_values")
@@ -143,30 +154,41 @@ def with_faults(tables: Mapping[str, DataFrame], table: str, faults: Mapping[str
     return rows.select(*columns, F.concat_ws(",", *names).alias("faults"))
 
 
-def _offences(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def _offences(tables: Mapping[str, DataFrame], checks: Sequence[Check], tallies: DataFrame | None = None) -> DataFrame:
     """check_no, value, occurrences. The value is null for rules about whole rows or missing values."""
     suspects, parents = defaultdict(list), defaultdict(list)
     for number, check in enumerate(checks):
-        value = f"string(`{check.column}`)" if check.has_values else "''"
-        suspects[check.table].append(f"if({check.suspect}, {value}, NULL) AS `{number}`")
+        if tallies is None:
+            suspects[check.table].append(_suspect_cell(number, check))
         if check.parent:
             table, column = check.parent
             parents[table].append(f"string(`{column}`) AS `{number}`")
-    entries = union_all(
-        tables[name].selectExpr(*cells, f"{is_parent} AS is_parent").unpivot("is_parent", None, "check_no", "value")
-        for is_parent, cells_by_table in ((False, suspects), (True, parents))
+    # An entry that stands for no rows is a parent key.
+    entries = [
+        tables[name].selectExpr(*cells, f"{weight}L AS occurrences").unpivot("occurrences", None, "check_no", "value")
+        for weight, cells_by_table in ((1, suspects), (0, parents))
         for name, cells in cells_by_table.items()
+    ]
+    if tallies is not None:
+        entries.append(tallies.select("occurrences", "check_no", "value"))
+    counts = union_all(entries).where("value IS NOT NULL").groupBy("check_no", "value").agg(
+        F.expr("sum(occurrences) AS occurrences"), F.expr("min(occurrences) = 0 AS has_parent")
     )
-    counts = entries.where("value IS NOT NULL").groupBy("check_no", "value").agg(
-        F.expr("count(*) AS occurrences"), F.expr("any(is_parent) AS has_parent")
-    )
-    allowed_rows = _per_check(str(check.allowed_rows) for check in checks)
     has_values = _per_check(str(check.has_values) for check in checks)
-    return counts.where(f"NOT has_parent AND occurrences > {allowed_rows}").selectExpr(
+    return counts.where(f"NOT has_parent AND {_too_many(checks)}").selectExpr(
         "int(check_no) AS check_no", f"if({has_values}, value, NULL) AS value", "occurrences"
     )
 
 
+def _suspect_cell(number: int, check: Check) -> str:
+    value = f"string(`{check.column}`)" if check.has_values else "''"
+    return f"if({check.suspect}, {value}, NULL) AS `{number}`"
+
+
+def _too_many(checks: Sequence[Check]) -> str:
+    return f"occurrences > {_per_check(str(check.allowed_rows) for check in checks)}"
+
+
 def _described(checks: Sequence[Check]) -> Column:
     """The `_DETAILS` of the check `check_no`."""
     details = []

@@ -72,6 +72,7 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     by the partition that they come from, so they do not gather either.
     """
     salted = rows.withColumn("_salt", F.when(F.isnull(key), F.spark_partition_id()).otherwise(0))
+    # The stored side's 0 is no constant, which the optimizer would take out of the join's keys.
     known = stored.select(key, F.isnull(key).cast("int").alias("_salt"))
     return salted.join(known, [key, "_salt"], "anti").select(rows.columns)
 

@@ -49,7 +49,7 @@ def admit_flights(flights: DataFrame, on_null_key: NullKeyPolicy) -> DataFrame:
     return flights
 
 
-def append_new_flights(fact: Table, flights: DataFrame, lookups: Lookups) -> None:
+def append_new_flights(fact: Table, flights: DataFrame, lookups: Lookups, batch: Batch | None = None) -> None:
     """Append the flights whose business key is not stored yet. Stored rows never change.
 
     Rows that share a new key are all appended. A null key matches nothing, so its row is added by
@@ -58,7 +58,7 @@ def append_new_flights(fact: Table, flights: DataFrame, lookups: Lookups) -> Non
     flights = identify(flights)
     if fact.exists:
         flights = unseen_rows(flights, fact.read(fact.partitions_of(flights)), BUSINESS_KEY)
-    fact.append(fact_rows(flights, *lookups))
+    fact.append(fact_rows(flights, *lookups), batch)
 
 
 def append_first_deliveries(fact: Table, flights: DataFrame, lookups: Lookups, batch: Batch | None = None) -> None:

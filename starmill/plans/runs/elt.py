@@ -9,9 +9,13 @@ from starmill.plans.load.raw_tables import load_delivery
 from starmill.plans.manufacturers.mapping import ensure_mapping, open_mapping, read_mapping
 from starmill.plans.manufacturers.names import name_population
 from starmill.plans.runs.build import Build, BuildPolicy, build_star
+from starmill.plans.runs.increments import delivery_name, keep_delivery
 from starmill.plans.star import STAR_TABLES, Star, stored_name
+from starmill.session import side_by_side
 from starmill.sources.layouts import LAYOUTS, CsvLayout
-from starmill.sources.warehouse import Warehouse
+from starmill.sources.warehouse import Table, Warehouse
+
+_AIRCRAFT_SOURCES = ("raw_registry", "raw_aircraft_db")
 
 
 def run_elt(
@@ -21,6 +25,7 @@ def run_elt(
     *,
     layouts: Sequence[CsvLayout] = LAYOUTS,
     refresh_mapping: bool = False,
+    approximate_mapping: bool = False,
     policy: BuildPolicy = BuildPolicy(),
 ) -> Build:
     """Load the delivery, resolve manufacturer names unless a mapping is stored, and build the star schema.
@@ -28,9 +33,14 @@ def run_elt(
     Every step either replaces a table whole or appends only flights that are not stored yet. A run
     that was stopped at any point is therefore finished by simply running it again.
     """
-    sources = load_delivery(delivery_dir, warehouse, layouts)
+    if policy.mode == "increment":
+        sources = _load_aside(delivery_dir, warehouse, layouts)
+        aircraft = [_with_stored(sources[name], warehouse.table(f"raw.{name}")) for name in _AIRCRAFT_SOURCES]
+    else:
+        sources = load_delivery(delivery_dir, warehouse, layouts)
+        aircraft = [sources[name] for name in _AIRCRAFT_SOURCES]
     mapping = open_mapping(warehouse)
-    ensure_mapping(mapping, name_population(sources["raw_registry"], sources["raw_aircraft_db"]), refresh_mapping)
+    ensure_mapping(mapping, name_population(*aircraft), refresh_mapping, approximate_mapping)
     # A name made only of legal forms maps to the empty text; staging keeps such a name as it is.
     sources |= {"airlines": airlines, "mfr_aliases": read_mapping(mapping).where("mfr_clean != ''")}
     return build_star(Star(warehouse.spark, sources.__getitem__), warehouse, policy)
@@ -45,3 +55,20 @@ def count_stored_rows(warehouse: Warehouse) -> DataFrame:
     }
     no_rows = warehouse.spark.range(0)
     return count_rows({name: table.read() if table.exists else no_rows for name, table in tables.items()})
+
+
+def _load_aside(delivery_dir: str, warehouse: Warehouse, layouts: Sequence[CsvLayout]) -> dict[str, DataFrame]:
+    """Load a delivery into scratch space, and add its rejected lines to those of the earlier ones."""
+    scratch = Warehouse(warehouse.spark)
+    sources = load_delivery(delivery_dir, scratch, layouts)
+
+    def keep_rejected(name: str) -> None:
+        rejected = scratch.read(f"quarantine.{name}")
+        keep_delivery(warehouse.table(f"quarantine.{name}"), rejected, delivery_name(rejected))
+
+    side_by_side(warehouse.spark, keep_rejected, sources)
+    return sources
+
+
+def _with_stored(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.unionByName(table.read()) if table.exists else rows

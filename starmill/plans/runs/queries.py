@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import look_up
+from starmill.plans.fact.rows import FACT, FACT_COLUMNS
 from starmill.plans.runs.build import BuildPolicy, build_star
+from starmill.plans.staging.aircraft import registry_tail, screening_columns
+from starmill.plans.staging.flights import airport_code
 from starmill.plans.star import Star
+from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
 
 
@@ -23,13 +28,39 @@ def star_build_warn_only(spark: SparkSession, source_dir: str, warehouse_dir: st
 def star_build_increment(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, new_from: str = "2024-09-01"
 ) -> DataFrame:
-    """Build from the earlier deliveries, then add the later ones alone without losing a dimension member.
+    """Build from one part of every source, then add the rest alone; the summary covers the whole warehouse.
 
-    Failing checks are warnings. Those on the fact cover the months of the later deliveries.
+    Flights are parted by their day of delivery, airports and aircraft by their code. Many aircraft thus
+    come from the register in one delivery and from the database in the other. Failing checks are warnings.
     """
-    warehouse, is_new = Warehouse(spark, warehouse_dir), F.col("delivered_on") >= new_from
-    for delivered in (~is_new, is_new):
+    in_second_delivery = {
+        "raw_flights": F.col("delivered_on") >= new_from,
+        "raw_airports": airport_code() >= "W",
+        "raw_registry": registry_tail() >= "N8",
+        "raw_aircraft_db": screening_columns()[0] < "N3",
+    }
+    warehouse = Warehouse(spark, warehouse_dir)
+    for second in (False, True):
         star = Star.from_folder(spark, source_dir)
-        star["raw_flights"] = star["raw_flights"].where(delivered)
+        for name, condition in in_second_delivery.items():
+            star[name] = star[name].where(condition.eqNullSafe(True) == second)
         build = build_star(star, warehouse, BuildPolicy("increment", warn_only=True))
     return build.summary().drop("status")
+
+
+def star_build_ignore_case(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, new_from: str = "2024-07-01"
+) -> DataFrame:
+    """The fact after two builds that match codes regardless of case and trailing spaces.
+
+    The first sees the flights delivered before `new_from`, and the second all. Each row says which one
+    added it, and whether the airline dimension has its airline.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    for run_no, seen in enumerate([F.col("delivered_on") < new_from, F.lit(True)], start=1):
+        star = Star.from_folder(spark, source_dir)
+        star["raw_flights"] = star["raw_flights"].where(seen).withColumn("run_no", F.lit(run_no))
+        tables = build_star(star, warehouse, BuildPolicy(warn_only=True, ignore_case=True)).tables
+    members = materialize(tables["dim_airline"].select("airline_sk", F.lit(True)).distinct())
+    fact = tables[FACT].select(*FACT_COLUMNS, "run_no")
+    return look_up(fact, "airline_sk", members, into="has_airline_member", default=F.lit(False))

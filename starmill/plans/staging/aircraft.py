@@ -24,7 +24,7 @@ EARLIEST_YEAR_BUILT = 1900
 def stage_registry(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """One clean row per register entry that has a mark. Repeated marks stay, for the checks to find."""
     return _with_manufacturer(raw.where("n_number IS NOT NULL"), F.col("mfr"), aliases).select(
-        _registry_tail(),
+        registry_tail(),
         *_maker_and_model(),
         F.expr("type_eng AS engine_type"),
         F.expr("nullif(no_seats, 0) AS seat_count"),
@@ -54,7 +54,7 @@ def stage_aircraft_db(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 def listed_tails(raw_registry: DataFrame, raw_database: DataFrame) -> DataFrame:
     """The tail numbers that the two sources have once staged, without staging the rest."""
     usable = screen_entries(raw_database).where("rejection IS NULL")
-    return raw_registry.select(_registry_tail()).dropna().union(usable.select(_database_tail()))
+    return raw_registry.select(registry_tail()).dropna().union(usable.select(_database_tail()))
 
 
 def database_maker() -> Column:
@@ -64,7 +64,7 @@ def database_maker() -> Column:
 
 def screen_entries(raw: DataFrame) -> DataFrame:
     """Add the `mark` that identifies a database entry's aircraft, and why it is unfit, as `rejection`."""
-    return raw.select("*", *_screening_columns())
+    return raw.select("*", *screening_columns())
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ def _with_manufacturer(rows: DataFrame, spelling: Column, aliases: DataFrame) ->
 
 
 @built_once
-def _registry_tail() -> Column:
+def registry_tail() -> Column:
+    """The tail number of a register entry."""
     return cut(tail_number("n_number"), TAIL_WIDTH).alias("tail_number")
 
 
@@ -95,7 +96,8 @@ def _maker_and_model() -> tuple[Column, Column]:
 
 
 @built_once
-def _screening_columns() -> tuple[Column, Column]:
+def screening_columns() -> tuple[Column, Column]:
+    """`mark` and `rejection` of a database entry."""
     registration, cleaned = F.col("registration"), trim_upper("registration")
     rejection = (
         F.when(registration.isNull(), "no_registration")

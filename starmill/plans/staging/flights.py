@@ -37,6 +37,11 @@ def stage_airports(raw: DataFrame) -> DataFrame:
     return raw.where("iata_code IS NOT NULL").select(columns).withColumnRenamed("airport", "airport_name")
 
 
+def airport_code() -> Column:
+    """The staged code of a raw airport."""
+    return trim_and_cut("iata_code", AIRPORT_WIDTHS["iata_code"])
+
+
 @built_once
 def _staged_flight_columns() -> tuple[Column | str, ...]:
     codes = {name: trim_and_cut(name, width) for name, width in FLIGHT_WIDTHS.items()}

@@ -13,6 +13,7 @@ from starmill.plans.dimensions.flown import FLOWN_COLUMNS, flown_values, values_
 from starmill.plans.fact.rows import FACT, Lookups, fact_rows
 from starmill.plans.staging.aircraft import stage_aircraft_db, stage_registry
 from starmill.plans.staging.flights import stage_airports, stage_flights
+from starmill.plans.staging.folding import fold_codes
 from starmill.session import side_by_side
 from starmill.sources.scratch import materialize
 from starmill.sources.tables import SEEDS, read_source
@@ -55,12 +56,14 @@ class Star(dict[str, DataFrame]):
     """Source tables and derived tables by name, each made on first use.
 
     A derived table is a query over its inputs until it is stored or pinned. From then on, tables
-    that are derived from it read the written rows.
+    that are derived from it read the written rows. Set `ignore_case` before any is derived to have
+    codes matched regardless of case and trailing spaces; the source tables stay as they are.
     """
 
     def __init__(self, spark: SparkSession, read_source_table: Callable[[str], DataFrame]):
         super().__init__()
         self.spark = spark
+        self.ignore_case = False
         self._read_source_table = read_source_table
         self._stand_ins: dict[str, dict[str, DataFrame]] = {}
 
@@ -78,7 +81,13 @@ class Star(dict[str, DataFrame]):
     def derive(self, name: str, **substitutes: DataFrame) -> DataFrame:
         """Build a table afresh, with `substitutes` in the place of the direct inputs of their names."""
         model, substitutes = MODELS[name], self._stand_ins.get(name, {}) | substitutes
-        return model.build(*[substitutes[table] if table in substitutes else self[table] for table in model.inputs])
+        inputs = {table: substitutes[table] if table in substitutes else self[table] for table in model.inputs}
+        inputs |= {table: self.as_matched(table, rows) for table, rows in inputs.items() if table not in MODELS}
+        return self.as_matched(name, model.build(*inputs.values()))
+
+    def as_matched(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows of the named table, with their codes in the form in which this star compares them."""
+        return fold_codes(name, rows) if self.ignore_case else rows
 
     def with_flown_values(self, flown: DataFrame | None = None) -> "Star":
         """Let all dimensions share one pass over the flights, or the stored `flown_values` of one."""

@@ -129,10 +129,12 @@ class Table:
         others = {name: folders for name, folders in self.version.partitions.items() if name not in draft.folders}
         return self._publish(draft, others, batch)
 
-    def draft(self, rows: DataFrame | Draft) -> Draft:
-        """Write the rows without making them visible yet."""
+    def draft(self, rows: DataFrame | Draft, partition: str | None = None) -> Draft:
+        """Write the rows without making them visible yet; all into one `partition`, if that is given."""
         if isinstance(rows, Draft):
             return rows
+        if partition:
+            return Draft(dict(rows.dtypes), {partition: self._write(rows)[_WHOLE]})
         parted = rows.withColumn(_PART, self.partition) if self.version.partition_by else rows
         return Draft(dict(rows.dtypes), self._write(parted))
 

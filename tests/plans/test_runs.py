@@ -1,14 +1,19 @@
 """Whole runs from CSV files: their result, holding the fact back, and restarting."""
 
+from datetime import date
+
 import pytest
 
-from starmill.plans.fact.rows import YEAR_MONTH
-from starmill.plans.quality.suite import DISTANCE, TABLE_KEYS
+from starmill.plans.fact.loads import open_fact
+from starmill.plans.reports.queries import airline_monthly_punctuality
+from starmill.plans.runs import increments
+from starmill.plans.runs.build import BuildPolicy, check_stored_star
 from starmill.plans.runs.elt import count_stored_rows, run_elt
-from starmill.plans.runs.queries import star_build_increment
+from starmill.plans.runs.queries import star_build_ignore_case, star_build_increment
+from starmill.plans.star import DIMENSIONS, STAGING, stored_name
 from starmill.sources.warehouse import Table
-from tests.support.compare import by_definition, rows_of, tuples
-from tests.support.sources import flight, source_frame, write_delivery
+from tests.support.compare import assert_same_table, by_definition, rows_of
+from tests.support.sources import flight, source_frame, write_delivery, write_sources
 
 FLIGHTS = [
     flight(),
@@ -34,7 +39,7 @@ def test_stopped_run_is_finished_by_running_it_again(warehouse, airlines, tmp_pa
         tmp_path / "delivery", flights=[*FLIGHTS, "cut,off"], registry=REGISTRY, aircraft_db=DATABASE
     )
 
-    def write_and_stop(table, rows):
+    def write_and_stop(table, rows, _):
         table.draft(rows)
         raise KeyboardInterrupt
 
@@ -67,13 +72,66 @@ def test_repeated_aircraft_holds_the_fact_back(warehouse, airlines, tmp_path):
     assert outcomes == [("dim_aircraft", "failed", 3), ("fact_flights", "skipped", None)]
 
 
-def test_increment_loses_no_member_or_flight_and_checks_only_its_months(spark, awkward_dir, warehouse):
-    star_build_increment(spark, awkward_dir, warehouse.folder.location)
-    for name, key in TABLE_KEYS.items():
-        stored = warehouse.read(f"core.{name}").toArrow()
-        assert set(stored[key].to_pylist()) == set(by_definition(name, awkward_dir)[key].to_pylist()), name
-
-    touched = {month for month, rebuilt, *_ in tuples(by_definition("fact_month_backfill", awkward_dir)) if rebuilt}
-    faulty = warehouse.read("core.fact_flights").where(DISTANCE.suspect).selectExpr(YEAR_MONTH).collect()
-    found = warehouse.read("audit.check_results").where("check_name = 'distance'").first().violations
-    assert 0 < found == sum(month in touched for (month,) in faulty) < len(faulty)
+def test_two_increments_give_the_tables_and_checks_of_the_whole(spark, awkward_dir, warehouse):
+    summary = star_build_increment(spark, awkward_dir, warehouse.folder.location)
+    for name in (*STAGING, *DIMENSIONS, "impossible_dates"):
+        stored = warehouse.read(stored_name(name)).drop("delivered_on")
+        assert_same_table(stored.toArrow(), by_definition(name, awkward_dir))
+    keys = {key for (key,) in rows_of(warehouse.read("core.fact_flights"), "flight_business_key")}
+    assert keys == set(by_definition("fact_flights", awkward_dir)["flight_business_key"].to_pylist())
+
+    reported, checked = warehouse.read("audit.check_results"), check_stored_star(warehouse)
+    assert rows_of(reported) == rows_of(checked)
+    assert summary.groupBy().sum("violations").first() == checked.groupBy().sum("violations").first()
+
+
+def test_increments_remember_sources_flights_and_faults(spark, warehouse, airlines, tmp_path, monkeypatch):
+    def deliver(name, **sources):
+        return run_elt(write_delivery(tmp_path / name, **sources), warehouse, airlines, policy=BuildPolicy("increment"))
+
+    boeing, piper = {"n_number": "1", "mfr": "BOEING", "no_seats": 150}, {"n_number": "2", "mfr": "PIPER"}
+    assert deliver("first", flights=[flight(month=1, distance=0), "cut,off"], registry=[boeing] * 2).fact_held_back
+    second = {
+        "flights": [flight(month=2, tail_number="N2"), flight(month=2, airline=None), "cut"],
+        "aircraft_db": [{"registration": "N1", "manufacturername": "CESSNA", "built": "1999"}],
+    }
+    deliver("repair", registry=[boeing, piper])
+    tallied, tally = [], increments.tally_suspects
+    monkeypatch.setattr(increments, "tally_suspects", lambda rows, *rest: tallied.append(rows) or tally(rows, *rest))
+    deliver("second", **second)
+    build = deliver("second again", **second)
+
+    flights = open_fact(warehouse).read().join(build.tables["dim_aircraft"], "aircraft_sk")
+    assert rows_of(flights, "date_sk", "manufacturer", "seat_count", "year_built") == [
+        (20240104, "BOEING", 150, 1999), (20240204, "BOEING", 150, 1999), (20240204, "PIPER", None, None),
+    ]
+    assert [warehouse.read(name).count() for name in ("raw.raw_flights", "stg.stg_flights")] == [3, 3]
+    assert rows_of(warehouse.read("quarantine.raw_flights"), "line") == [("cut",), ("cut,off",)]
+    assert set(rows_of(airline_monthly_punctuality(spark, warehouse.folder.location), "month")) == {(1,), (2,)}
+    assert rows_of(build.check_results.where("NOT passed"), "check_name") == [("distance",), ("not_null",)]
+    assert [rows_of(rows, "date_sk") for rows in tallied] == [[(20240204,)] * 2, []]
+
+
+def test_case_and_trailing_spaces_can_be_ignored(spark, tmp_path):
+    late = {"delivered_on": date(2024, 8, 1)}
+    sources = write_sources(
+        tmp_path,
+        raw_flights=[
+            flight(airline="aa", flight_number="7é", origin_airport="hub  X", cancellation_reason="b"),
+            flight(flight_number="7É", **late),
+            flight(flight_number="7E", cancellation_reason="B", **late),
+            flight(airline="q q", **late),
+        ],
+        raw_airports=[{"iata_code": "Hub"}],
+        raw_aircraft_db=[{"registration": "n1 "}, {"registration": "N1"}],
+        airlines=[{"iata_code": "Aa "}, {"iata_code": "aA"}],
+    )
+    fact = star_build_ignore_case(spark, sources)
+    assert rows_of(fact, "flight_business_key", "run_no", "has_airline_member") == [
+        ("20240304_0900_AA_7E_HUB_BBB", 2, True),
+        ("20240304_0900_AA_7É_HUB_BBB", 1, True),
+        ("20240304_0900_Q_1_HUB_BBB", 2, False),
+    ]
+    keys = "origin_airport_sk", "dest_airport_sk", "aircraft_sk", "cancel_reason_sk"
+    ((origin, unknown, aircraft, _),) = set(rows_of(fact.where("has_airline_member"), *keys))
+    assert unknown not in (origin, aircraft)
