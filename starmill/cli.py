@@ -82,7 +82,7 @@ def _load(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     layouts = layouts_from_headers(warehouse.spark, options.delivery)
     if options.database_url:
-        database = Database(warehouse.spark, options.database_url)
+        database = Database.from_settings(warehouse.spark, options.database_url)
         _show(load_into_database(options.delivery, warehouse, database, layouts=layouts))
     else:
         load_delivery(options.delivery, warehouse, layouts)
@@ -99,7 +99,7 @@ def _check(options: argparse.Namespace) -> int:
 def _export(options: argparse.Namespace) -> None:
     """Replace tables of an outside database by the stored tables of the same names."""
     warehouse = _warehouse(options)
-    _show(export_tables(warehouse, options.tables, Database(warehouse.spark, options.database_url)))
+    _show(export_tables(warehouse, options.tables, Database.from_settings(warehouse.spark, options.database_url)))
 
 
 def _archive(options: argparse.Namespace) -> None:

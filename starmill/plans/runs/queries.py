@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from starmill.operators.joins import look_up
 from starmill.plans.fact.rows import FACT, FACT_COLUMNS
+from starmill.plans.load.export import describe_exported, export_tables
 from starmill.plans.runs.build import BuildPolicy, build_star
 from starmill.plans.staging.aircraft import registry_tail, screening_columns
 from starmill.plans.staging.flights import airport_code
-from starmill.plans.star import Star
+from starmill.plans.star import Star, stored_name
+from starmill.sources.database import Database
 from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
 
@@ -64,3 +66,12 @@ def star_build_ignore_case(
     members = materialize(tables["dim_airline"].select("airline_sk", F.lit(True)).distinct())
     fact = tables[FACT].select(*FACT_COLUMNS, "run_no")
     return look_up(fact, "airline_sk", members, into="has_airline_member", default=F.lit(False))
+
+
+def star_export_to_database(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build all tables, publish them to the database of the session's settings, and describe what it then holds."""
+    warehouse, database = Warehouse(spark, warehouse_dir), Database.from_settings(spark)
+    build = build_star(Star.from_folder(spark, source_dir), warehouse, BuildPolicy(warn_only=True))
+    names = [stored_name(name) for name in build.tables]
+    export_tables(warehouse, names, database)
+    return describe_exported(database, names)

@@ -1,19 +1,46 @@
 """An outside relational database, reached through JDBC."""
 
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
+from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_INSERT = 10_000
 ATTEMPTS = 3
 
+# The session settings that name a database are this followed by url, user and password.
+SETTINGS_PREFIX = "spark.starmill.database."
+
+# Each database's type for bounded text, and how many of its units a code point can take. Others count bytes.
+_TEXT_TYPES = {
+    "derby": ("VARCHAR", 2),
+    "h2": ("VARCHAR", 2),
+    "mariadb": ("VARCHAR", 1),
+    "mysql": ("VARCHAR", 1),
+    "postgresql": ("VARCHAR", 1),
+    "sqlserver": ("NVARCHAR", 2),
+}
+# A database that reports a text column as wider than this means that it has no bound.
+_WIDEST_BOUND = 32_000
+
+_TABLE_NAME = ("TABLE_CAT", "TABLE_SCHEM", "TABLE_NAME")
+
 
 class IncompleteCopy(RuntimeError):
     """The database does not hold as many rows as were sent to it."""
 
 
+class Width(NamedTuple):
+    """The most code points that a text column can hold, and whether they are all ASCII."""
+
+    characters: int
+    ascii: bool = False
+
+
 @dataclass(frozen=True)
 class Database:
     """`properties` are those of Spark's JDBC source, such as `user` and `password`.
@@ -26,25 +53,84 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> "Database":
+        """The database at `url` or else at that of the session's settings, with their credentials.
+
+        If none is named, it is a new Derby database in the memory of Spark's own JVM. That serves for
+        trying things out in local mode; no other process can reach it.
+        """
+        given = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("user", "password")}
+        if not (url := url or spark.conf.get(f"{SETTINGS_PREFIX}url", None)):
+            silent = "java.io.OutputStream.nullOutputStream"
+            spark._jvm.java.lang.System.setProperty("derby.stream.error.method", silent)
+            url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+        return cls(spark, url, {name: value for name, value in given.items() if value is not None})
+
     def ensure_schema(self, name: str) -> None:
         """Create the schema unless it exists; Spark's JDBC writer creates only tables."""
-        if not name.isidentifier():
-            raise ValueError(f"Not a plain schema name: {name!r}")
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(dict(self.properties))
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            with closing(connection.getMetaData().getSchemas()) as schemas:
-                while schemas.next():
-                    if schemas.getString("TABLE_SCHEM").lower() == name.lower():
-                        return
-            connection.createStatement().executeUpdate(f"CREATE SCHEMA {name}")
+        _require_plain(name)
+        with self._transaction() as connection:
+            schemas = _listed(connection.getMetaData().getSchemas(), "TABLE_SCHEM")
+            if (name.lower(),) not in schemas:
+                _execute(connection, f"CREATE SCHEMA {name}")
 
     def replace(self, table: str, rows: DataFrame) -> int:
-        """Make the stored `rows` the whole table, and return their number as the database counts it.
+        """`replace_all` for one table whose texts are unbounded."""
+        return self.replace_all({table: rows}, {})[table]
 
-        Each task inserts in one transaction, so a failed one leaves nothing behind. One that is lost
-        just after committing is repeated, though. The count reveals that, and the table is written anew.
+    def replace_all(self, tables: Mapping[str, DataFrame], widths: Mapping[str, Mapping[str, Width]]) -> dict[str, int]:
+        """Make stored rows the whole of each table, and return their numbers as the database counts them.
+
+        Executors fill a load table for each. Only when all are complete does one transaction declare the
+        real tables anew and fill them from those, so a failure leaves the old tables as they were. In a
+        database that commits at every declaration, such as MySQL, it may leave one of them empty.
+        """
+        for table in tables:
+            _require_plain(*table.split("."))
+        loads = {table: f"{table}_load_{uuid4().hex[:8]}" for table in tables}
+        try:
+            counts = {table: self._fill(loads[table], rows) for table, rows in tables.items()}
+            with self._transaction() as connection:
+                _drop_existing(connection, list(tables))
+                for table, rows in tables.items():
+                    _execute(connection, f"CREATE TABLE {table} ({self._declarations(rows, widths.get(table, {}))})")
+                    _execute(connection, f"INSERT INTO {table} SELECT * FROM {loads[table]}")
+            return counts
+        finally:
+            with self._transaction() as connection:
+                _drop_existing(connection, list(loads.values()))
+
+    def count(self, table: str) -> int:
+        return int(self.read(f"(SELECT COUNT(*) AS held FROM {table}) counted").first()[0])
+
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """The rows of a table; in parallel over ranges of a whole-number column, if one is named."""
+        ranges = {}
+        if split_by:
+            column = self._dialect.quoteIdentifier(split_by)
+            least, most = self.read(f"(SELECT MIN({column}) AS a, MAX({column}) AS z FROM {table}) bounds").first()
+            if least is not None:
+                ranges = {"column": split_by, "lowerBound": least, "upperBound": most}
+        return self.spark.read.jdbc(
+            self.url, table, **ranges, numPartitions=self.connections, properties=dict(self.properties)
+        )
+
+    def declared_widths(self, table: str) -> dict[str, int | None]:
+        """The width of each column as the database reports it; None for numbers and unbounded text."""
+        with self._transaction() as connection, closing(connection.createStatement()) as statement:
+            columns, widths = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData(), {}
+            for number in range(1, columns.getColumnCount() + 1):
+                width = columns.getPrecision(number)
+                is_bounded = "CHAR" in columns.getColumnTypeName(number).upper() and width <= _WIDEST_BOUND
+                widths[columns.getColumnName(number).lower()] = width if is_bounded else None
+            return widths
+
+    def _fill(self, table: str, rows: DataFrame) -> int:
+        """Each task inserts in one transaction, so a failed one leaves nothing behind.
+
+        One that is lost just after committing is repeated, though. The count reveals that, and the table
+        is written anew.
         """
         writer = rows.write.options(batchsize=ROWS_PER_INSERT, numPartitions=self.connections)
         sent = rows.count()
@@ -54,8 +140,58 @@ class Database:
                 return held
         raise IncompleteCopy(f"{table} holds {held} rows instead of {sent}")
 
-    def count(self, table: str) -> int:
-        return int(self.read(f"(SELECT COUNT(*) AS held FROM {table}) counted").first()[0])
+    def _declarations(self, rows: DataFrame, widths: Mapping[str, Width]) -> str:
+        """Each column with the type that Spark's dialect gives it, or else with its width."""
+        text_type, units = _TEXT_TYPES.get(self.url.split(":")[1], ("VARCHAR", 4))
+        jdbc = getattr(self.spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils")
+        dialect, declarations = self._dialect, []
+        for column in rows._jdf.schema().fields():
+            if width := widths.get(column.name()):
+                kind = f"{text_type}({width.characters * (1 if width.ascii else units)})"
+            else:
+                kind = jdbc.getJdbcType(column.dataType(), dialect).databaseTypeDefinition()
+            declarations.append(f"{dialect.quoteIdentifier(column.name())} {kind}")
+        return ", ".join(declarations)
+
+    @property
+    def _dialect(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+
+def _require_plain(*names: str) -> None:
+    if not all(name.isidentifier() for name in names):
+        raise ValueError(f"Not a plain name: {'.'.join(names)!r}")
+
+
+def _execute(connection: JavaObject, sql: str) -> None:
+    with closing(connection.createStatement()) as statement:
+        statement.executeUpdate(sql)
+
+
+def _listed(results: JavaObject, *columns: str) -> set[tuple[str, ...]]:
+    """The names in a listing of the database's catalogue, in lower case."""
+    with closing(results):
+        return {tuple((results.getString(name) or "").lower() for name in columns) for _ in iter(results.next, False)}
+
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+def _drop_existing(connection: JavaObject, tables: list[str]) -> None:
+    listing = connection.getMetaData().getTables(None, None, "%", None)
+    existing = {f"{schema or catalog}.{name}" for catalog, schema, name in _listed(listing, *_TABLE_NAME)}
+    own_schema = connection.getSchema() or connection.getCatalog()
+    for table in tables:
+        if (table if "." in table else f"{own_schema}.{table}").lower() in existing:
+            _execute(connection, f"DROP TABLE {table}")

@@ -1,9 +1,11 @@
 import pytest
 
-from starmill.plans.load.export import load_into_database
-from starmill.sources.database import Database, IncompleteCopy
+from starmill.plans.load.export import describe_exported, export_tables, load_into_database
+from starmill.plans.runs.queries import star_export_to_database
+from starmill.plans.star import STAR_TABLES, stored_name
+from starmill.sources.database import SETTINGS_PREFIX, Database, IncompleteCopy, Width
 from starmill.sources.layouts import REGISTRY
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_table, by_definition, rows_of
 from tests.support.sources import write_delivery
 
 
@@ -31,3 +33,32 @@ def test_table_with_a_wrong_count_is_written_anew_but_not_for_ever(spark, databa
 def test_schema_name_must_be_plain(database):
     with pytest.raises(ValueError):
         database.ensure_schema("raw; DROP TABLE x")
+
+
+@pytest.mark.parametrize("text", ["if(id < 9, 'a', raise_error('stopped'))", "'too wide'"])
+def test_failed_export_leaves_all_tables_as_they_were(spark, database, text):
+    old, new = spark.range(1).selectExpr("'old' AS text"), spark.range(0, 10, 1, 2).selectExpr(f"{text} AS text")
+    database.replace_all({"one": old, "two": old}, {})
+    with pytest.raises(Exception, match="stopped|truncation"):
+        database.replace_all({"one": old.limit(0), "two": new}, {"two": {"text": Width(1)}})
+    assert rows_of(database.read("one")) == rows_of(database.read("two")) == [("old",)]
+    assert database.count("sys.systables WHERE tabletype = 'T'") == 2
+
+
+def test_star_is_published_unchanged_with_declared_widths(spark, awkward_dir, database, warehouse, configure):
+    configure({f"{SETTINGS_PREFIX}url": database.url})
+    described = rows_of(star_export_to_database(spark, awkward_dir, warehouse.folder.location))
+    tables = {name: by_definition(name, awkward_dir) for name in STAR_TABLES}
+    for name, table in tables.items():
+        assert_same_table(database.read(stored_name(name)).toArrow(), table)
+    for name, column, row_count, null_rows, total_length, number_sum, _ in described:
+        values = tables[name][column].drop_null().to_pylist()
+        sums = (sum(map(len, values)), None) if isinstance(values[0], str) else (None, float(sum(values)))
+        assert (row_count, row_count - null_rows, total_length, number_sum) == (len(tables[name]), len(values), *sums)
+
+    widths = {f"{name}.{column}": width for name, column, _, _, length, _, width in described if length is not None}
+    assert len(described) == 97
+    assert {name for name in widths if widths[name] is None} == {"stg_registry.weight_class", "dim_airline.airline_name"}
+    assert {widths[name] for name in widths if name.endswith("_sk")} == {36} and widths["stg_airports.city"] == 2 * 40
+    export_tables(warehouse, ["core.dim_time"], database)
+    assert rows_of(describe_exported(database, ["core.dim_time"])) == [row for row in described if row[0] == "dim_time"]
