@@ -94,6 +94,15 @@ def test_large_family_is_resolved_from_a_few_pairs_per_name(spark, monkeypatch):
     assert sum(checked) < 5 * 1000
 
 
+def test_names_resolve_alike_when_nothing_can_be_broadcast(spark, awkward_dir, request):
+    names = ("mfr_mapping", "mfr_pairs_approx", "mfr_similarity_components", "mfr_label_model")
+    chosen = {name: named_queries()[name] for name in names}
+    usual = run_together(spark, awkward_dir, chosen)
+    request.getfixturevalue("as_if_huge")
+    for name, result in run_together(spark, awkward_dir, chosen).items():
+        assert_same_rows(tuples(result.result()), tuples(usual[name].result()))
+
+
 def test_statistics(results, truth):
     names, others = len(truth.known), len(truth.bases)
     expected = [(names, names - others, others, len(truth.leaders), len(set(truth.mapping.values())))]
