@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Batches
+from starmill.operators.graph import smallest_reachable
 from starmill.sources.scratch import materialize
 
 LINKS_PER_TASK = 500_000
@@ -45,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def spanning_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """As few links as connect the same ids: one from each id to the smallest that it can reach."""
     ids, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
-    roots = ids[_smallest_reachable(*ends.reshape(2, -1), len(ids))]
+    roots = ids[smallest_reachable(*ends.reshape(2, -1), len(ids))]
     return ids[ids != roots], roots[ids != roots]
 
 
@@ -59,17 +60,5 @@ def _contract(batches: Batches) -> Iterator[pa.RecordBatch]:
         one, other, one_rank, other_rank = (column.to_numpy() for column in pa.concat_batches(batches).columns)
         ids, first, ends = np.unique(np.concatenate([one, other]), return_index=True, return_inverse=True)
         by_rank = np.argsort(np.concatenate([one_rank, other_rank])[first], kind="stable")
-        roots = _smallest_reachable(*np.argsort(by_rank)[ends].reshape(2, -1), len(ids))
+        roots = smallest_reachable(*np.argsort(by_rank)[ends].reshape(2, -1), len(ids))
         yield pa.record_batch({"id": ids[by_rank], "root": ids[by_rank][roots]})
-
-
-def _smallest_reachable(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
-    """For nodes numbered below `count`: hook each root under its smallest neighbour, flatten, and repeat."""
-    roots = np.arange(count)
-    while len(one):
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots = higher
-        apart = roots[one] != roots[other]
-        one, other = roots[one[apart]], roots[other[apart]]
-    return roots

@@ -78,7 +78,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, packi
     document, also one with a null or repeated id. Other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
     pack = partial(_pack_partition, definition=definition, end_id=end_id, packing=packing)
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)
 
