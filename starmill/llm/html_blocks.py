@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
 from html import unescape
+from itertools import count
 
 # A comment, a declaration, or a tag with its attributes. One that is never closed runs to the end of the page.
 _MARKUP = re.compile(
@@ -13,7 +14,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,}")
 
 # Elements whose content is not markup and not shown as text, with the pattern that ends each.
@@ -27,6 +29,7 @@ _BLOCKS = _HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul""".split()
 )
+_CONTAINERS = frozenset("article div main section td".split())
 # Elements that end, without an end tag, where another of their kind begins.
 _ITEMS = frozenset("a dd dt li option td th tr".split())
 
@@ -42,7 +45,7 @@ _ASIDE_WORDS = frozenset(
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Words that mark the article itself, and first words of classes that only describe an element, like "has-sidebar".
-_ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 
 # The container of the blocks that lie in no other.
@@ -53,7 +56,6 @@ class Region(IntEnum):
     UNMARKED = 0
     MAIN = 1
     ARTICLE = 2
-    ASIDE = 3
 
 
 @dataclass(slots=True)
@@ -61,7 +63,10 @@ class Block:
     text: str
     link_density: float
     region: Region
-    is_heading: bool
+    # How many elements around the block are marked as menus, adverts, comments and the like.
+    asides: int
+    # The tag, if the block is a heading.
+    heading: str | None
     # The number of the element that holds this block and its siblings.
     container: int
 
@@ -86,11 +91,14 @@ def split_blocks(html: str) -> list[Block]:
 
 @dataclass(slots=True)
 class _Element:
-    name: str
-    region: Region
-    is_link: bool
-    is_heading: bool
-    container: int
+    name: str = ""
+    region: Region = Region.UNMARKED
+    asides: int = 0
+    heading: str | None = None
+    container: int = BODY
+    is_link: bool = False
+    # Hidden elements and asides within a line, such as buttons, are left out without breaking the line.
+    is_left_out: bool = False
 
 
 class _Page:
@@ -98,11 +106,11 @@ class _Page:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._stack, self._open, self._containers = [_Element("", Region.UNMARKED, False, False, BODY)], Counter(), BODY
-        self._parts, self._linked, self._after_break, self._inline_aside = [], 0, False, None
+        self._stack, self._open, self._containers = [_Element()], Counter(), count(BODY + 1)
+        self._parts, self._linked, self._after_break = [], 0, False
 
     def add_text(self, source: str) -> None:
-        if source and self._inline_aside is None:
+        if source and not self._stack[-1].is_left_out:
             text = unescape(_OVERLONG_NUMBER.sub("&#65533", source)) if "&" in source else source
             self._parts.append(text)
             self._after_break &= text.isspace()
@@ -120,55 +128,50 @@ class _Page:
         if name in _ITEMS and self._stack[-1].name == name:
             self.close(name)
         if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            self._push(name, attributes.lower())
+            self._push(name, attributes)
 
     def close(self, name: str) -> None:
         if name in _BLOCKS:
             self.end_block()
         still_open = self._open[name]
         while self._open[name] == still_open > 0 and (name in _BLOCKS or self._stack[-1].name not in _BLOCKS):
-            element = self._stack.pop()
-            self._open[element.name] -= 1
-            if element is self._inline_aside:
-                self._inline_aside = None
+            self._open[self._stack.pop().name] -= 1
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            inner = self._stack[-1]
-            self.blocks.append(Block(text, self._linked / len(text), inner.region, inner.is_heading, inner.container))
+            inner, link_density = self._stack[-1], self._linked / len(text)
+            self.blocks.append(Block(text, link_density, inner.region, inner.asides, inner.heading, inner.container))
         self._parts, self._linked, self._after_break = [], 0, False
 
     def _push(self, name: str, attributes: str) -> None:
         outer = self._stack[-1]
-        is_link = outer.is_link or name == "a" and "href" in attributes
-        element = _Element(name, outer.region, is_link, outer.is_heading or name in _HEADINGS, outer.container)
-        region = _region(name, attributes, outer.region)
-        if region is not Region.ASIDE or name in _BLOCKS:
-            element.region = region
-        elif outer.region is not Region.ASIDE:
-            # An aside within a line, such as a button, is left out without breaking the line.
-            self._inline_aside = self._inline_aside or element
-        if name in ("article", "div", "main", "section", "td"):
-            element.container = self._containers = self._containers + 1
+        values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
+        region, is_aside, is_hidden = _purpose(name, {} if name in ("html", "body") else values, outer.region)
+        element = _Element(
+            name,
+            region,
+            asides=outer.asides + (is_aside and name in _BLOCKS),
+            heading=name if name in _HEADINGS else outer.heading,
+            container=next(self._containers) if name in _CONTAINERS else outer.container,
+            is_link=outer.is_link or name == "a" and "href" in values,
+            is_left_out=outer.is_left_out or is_hidden or is_aside and name not in _BLOCKS,
+        )
         self._stack.append(element)
         self._open[name] += 1
 
 
-def _region(name: str, attributes: str, outer: Region) -> Region:
-    """The region of an element that lies in `outer`."""
-    if outer is Region.ASIDE or name in _ASIDE_TAGS:
-        return Region.ASIDE
-    if name in ("html", "body") or not attributes and name not in ("article", "header", "main"):
-        return outer
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "itemprop", "role")).split()
-    spelled = (re.findall("[a-z]+", label) or [""] for label in labels)
-    words = {name, *(word for label in spelled if label[0] not in _QUALIFIERS for word in label)}
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    if hidden or values.get("role") in _ASIDE_ROLES or words & _ASIDE_WORDS:
-        return Region.ASIDE
-    if outer is Region.ARTICLE or words & _ARTICLE_WORDS and name in ("article", "div", "header", "main", "section"):
-        return Region.ARTICLE
-    if "header" in words and outer is Region.UNMARKED:
-        return Region.ASIDE
-    return Region.MAIN if "main" in (name, values.get("role")) else outer
+def _purpose(name: str, values: dict[str, str], outer: Region) -> tuple[Region, bool, bool]:
+    """The region of an element that lies in `outer`, whether it is an aside, and whether it is hidden."""
+    words, role = {name}, values.get("role")
+    for label in f"{values.get('class', '')} {values.get('id', '')} {values.get('itemprop', '')}".split():
+        parts = [part.lower() for part in _NAME_PART.findall(label)]
+        if _QUALIFIERS.isdisjoint(parts[:1]):
+            words.update(parts)
+    if words & _ARTICLE_WORDS and (name in _CONTAINERS or name == "header"):
+        region = Region.ARTICLE
+    else:
+        region = max(outer, Region.MAIN) if "main" in (name, role) else outer
+    is_site_header = "header" in words and region is Region.UNMARKED
+    is_aside = is_site_header or name in _ASIDE_TAGS or role in _ASIDE_ROLES or bool(words & _ASIDE_WORDS)
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    return region, is_aside, bool(is_hidden)

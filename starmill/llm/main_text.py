@@ -7,6 +7,7 @@ can hold tables or verse, so the rules also heed what the markup says about a re
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from enum import IntEnum
 from itertools import accumulate
 
@@ -63,17 +64,12 @@ def extract_main_text(pages: DataFrame, stop_words: frozenset[str] = STOP_WORDS)
 def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     """The article of one page."""
     blocks = split_blocks(html)
-    labels = [classify(block, stop_words) for block in blocks]
-    if Label.GOOD not in labels:
-        # The page may be in a language whose stop words are not listed.
-        labels = [classify(block, None) for block in blocks]
-    if article := _article_of(blocks, labels):
-        # The bounds of the article vouch for its blocks: one that is no prose is undecided rather than bad.
-        blocks = [blocks[index] for index in article]
-        labels = inherit_labels([max(labels[index], Label.SHORT) for index in article], edge=Label.GOOD)
-    else:
-        labels = inherit_labels(_spare_siblings(blocks, _with_anchor(blocks, labels)))
-    return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
+    kept = _good_blocks(blocks, stop_words)
+    wrappers = min((block.asides for block in blocks if block.region or block.heading == "h1"), default=0)
+    if not kept and wrappers:
+        # What looked like an aside, such as a form, encloses the whole page with its title or article.
+        kept = _good_blocks([replace(block, asides=max(block.asides - wrappers, 0)) for block in blocks], stop_words)
+    return "\n\n".join(block.text for block in kept)
 
 
 def classify(block: Block, stop_words: frozenset[str] | None) -> Label:
@@ -81,12 +77,12 @@ def classify(block: Block, stop_words: frozenset[str] | None) -> Label:
     if _is_furniture(block):
         return Label.BAD
     if len(block.text) < SHORT_CHARACTERS:
-        return Label.NEARLY_GOOD if block.is_heading else Label.SHORT
+        return Label.NEARLY_GOOD if block.heading else Label.SHORT
     words = block.text.lower().split()
     density = sum(map(stop_words.__contains__, words)) / len(words) if stop_words else 1
     if density >= MANY_STOP_WORDS and len(block.text) >= LONG_CHARACTERS:
         return Label.GOOD
-    return Label.NEARLY_GOOD if density >= SOME_STOP_WORDS or block.is_heading else Label.BAD
+    return Label.NEARLY_GOOD if density >= SOME_STOP_WORDS or block.heading else Label.BAD
 
 
 def inherit_labels(labels: Sequence[Label], edge: Label = Label.BAD) -> list[Label]:
@@ -104,6 +100,20 @@ def inherit_labels(labels: Sequence[Label], edge: Label = Label.BAD) -> list[Lab
     return settle(settle(labels, Label.NEARLY_GOOD, 1), Label.SHORT, 2)
 
 
+def _good_blocks(blocks: list[Block], stop_words: frozenset[str]) -> list[Block]:
+    labels = [classify(block, stop_words) for block in blocks]
+    if Label.GOOD not in labels:
+        # The page may be in a language whose stop words are not listed.
+        labels = [classify(block, None) for block in blocks]
+    if article := _article_of(blocks, labels):
+        # The bounds of the article vouch for its blocks: one that is no prose is undecided rather than bad.
+        blocks = [blocks[index] for index in article]
+        labels = inherit_labels([max(labels[index], Label.SHORT) for index in article], edge=Label.GOOD)
+    else:
+        labels = inherit_labels(_spare_siblings(blocks, _with_anchor(blocks, labels)))
+    return [block for block, label in zip(blocks, labels) if label is Label.GOOD]
+
+
 def _latest_decided(labels: Sequence[Label], edge: Label) -> list[Label]:
     return list(accumulate(labels, lambda last, own: own if own in (Label.GOOD, Label.BAD) else last, initial=edge))[1:]
 
@@ -111,7 +121,7 @@ def _latest_decided(labels: Sequence[Label], edge: Label) -> list[Label]:
 def _article_of(blocks: list[Block], labels: list[Label]) -> list[int]:
     """The blocks, without lists of links, of the region marked as the article, unless most prose lies outside it."""
     for region in (Region.ARTICLE, Region.MAIN):
-        marked = [region <= block.region < Region.ASIDE for block in blocks]
+        marked = [block.region >= region and not block.asides for block in blocks]
         inside = [
             index
             for index, block in enumerate(blocks)
@@ -135,13 +145,14 @@ def _spare_siblings(blocks: list[Block], labels: list[Label]) -> list[Label]:
 
 
 def _with_anchor(blocks: list[Block], labels: list[Label]) -> list[Label]:
-    """On a page too short to have a good block, the longest nearly good one counts as good."""
-    if max(labels, default=Label.BAD) is not Label.NEARLY_GOOD:
+    """On a page too short to have a good block, the longest nearly good paragraph counts as good."""
+    fair = [index for index, label in enumerate(labels) if label is Label.NEARLY_GOOD and not blocks[index].heading]
+    if Label.GOOD in labels or not fair:
         return labels
-    anchor = max(range(len(blocks)), key=lambda index: (labels[index], len(blocks[index].text)))
+    anchor = max(fair, key=lambda index: len(blocks[index].text))
     return [Label.GOOD if index == anchor else label for index, label in enumerate(labels)]
 
 
 def _is_furniture(block: Block) -> bool:
     is_copyright = len(block.text) < LONG_CHARACTERS and "©" in block.text
-    return block.region is Region.ASIDE or block.link_density > MAX_LINK_DENSITY or is_copyright
+    return block.asides > 0 or block.link_density > MAX_LINK_DENSITY or is_copyright

@@ -33,7 +33,9 @@ KEYWORDS = "cheap boats oars sails ropes anchors buoys lanterns compasses charts
         ('<article>a<script>"</p><p>"</script><!-- <p>no --><style>p{}</style>b</article>', ["ab"]),
         ('<article><p title="a > b">Read <button>Like</button>on <img src=x>now<p>Cut <a href="', ["Read on now", "Cut"]),
         (f"{MENU}<p>{'Смотритель маяка приплыл утром. ' * 8}", [("Смотритель маяка приплыл утром. " * 8).strip()]),
-        (MENU, []),
+        (f"<form><nav>{PROSE}</nav><h1>Title</h1><p>{PROSE}<div id=cookieBar>{PROSE}</div></form>", ["Title", PROSE]),
+        (f'<div class="content-sidebar"><article>Short</article><div class=sidebar>{PROSE}</div></div>', ["Short"]),
+        (f"<header><h1>Site</h1></header>{MENU}", []),
     ],
 )
 def test_only_the_article_is_left(html, blocks):
