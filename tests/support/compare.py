@@ -1,12 +1,12 @@
 """Comparing Spark results with expected rows, and with the SQL definitions run by DuckDB."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from starmill.plans.definitions import Definitions
-from starmill.sources.tables import SCHEMAS
 
 DEFINITIONS = Definitions("starmill")
 
@@ -29,8 +29,8 @@ def evaluate(spark, function, values, schema="value string"):
 def by_definition(name, source_dir, definitions=DEFINITIONS):
     """The result of a SQL definition over the source tables, as an Arrow table."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{source_dir}/{table}.parquet").create_view(table)
+        for file in Path(source_dir).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         return database.sql(definitions.standalone(name)).to_arrow_table()
 
 
