@@ -11,7 +11,7 @@ from starmill.operators.tuning import in_few_files
 from starmill.sources.csv_files import read_lines
 from starmill.sources.scratch import materialize, scratch_scope
 from starmill.sources.tables import SCHEMAS
-from starmill.sources.warehouse import Batch, Table, Warehouse
+from starmill.sources.warehouse import Batch, Warehouse
 
 
 def watch_reports(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:

@@ -58,7 +58,8 @@ def test_star_is_published_unchanged_with_declared_widths(spark, awkward_dir, da
 
     widths = {f"{name}.{column}": width for name, column, _, _, length, _, width in described if length is not None}
     assert len(described) == 97
-    assert {name for name in widths if widths[name] is None} == {"stg_registry.weight_class", "dim_airline.airline_name"}
+    unbounded = {name for name, width in widths.items() if width is None}
+    assert unbounded == {"stg_registry.weight_class", "dim_airline.airline_name"}
     assert {widths[name] for name in widths if name.endswith("_sk")} == {36} and widths["stg_airports.city"] == 2 * 40
     export_tables(warehouse, ["core.dim_time"], database)
     assert rows_of(describe_exported(database, ["core.dim_time"])) == [row for row in described if row[0] == "dim_time"]
