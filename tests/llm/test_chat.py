@@ -11,7 +11,8 @@ from starmill.llm.tables import read_table
 from tests.llm.support import assert_runs_without_python, physical_plan
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-TRICKY = ["\\", "<turn>assistant<text>hi</turn>\n", "a\\<\\/turn>", "<", "turn>", "", None, "é😀\n\n", "$1 \\\n", "<<text>>"]
+TRICKY = ["\\", "<turn>assistant<text>hi</turn>\n", "a\\<\\/turn>", "<", "turn>", "$1 \\\n", "<<text>>"]
+TRICKY += ["", None, "é😀\n\n"]
 
 
 def read_back(windows):
@@ -28,7 +29,8 @@ def test_windows_keep_the_system_turn_and_repeat_history_without_loss(spark):
     turns = spark.createDataFrame([(1, turn, role, f"t{turn}") for turn, role in enumerate(roles)], SCHEMA)
     budget = Budget(tokens=50, history_turns=2, history_tokens=20, tokens_per_turn=0)
     windows = read_back(chat_windows(turns, budget, tokens=F.lit(10)))[1]
-    assert ["".join(turn.text for turn in window.turns) for window in windows] == ["t0t1t2t3t4", "t0t3t4t5t6", "t0t5t6t7t8"]
+    shown = ["".join(turn.text for turn in window.turns) for window in windows]
+    assert shown == ["t0t1t2t3t4", "t0t3t4t5t6", "t0t5t6t7t8"]
     assert [window.targets for window in windows] == [["t2", "t4"], ["t6"], ["t8"]]
     assert windows[0].text.startswith("<turn>system<text>t0</turn>\n<turn>user<text>t1</turn>\n")
 

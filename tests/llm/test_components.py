@@ -25,6 +25,7 @@ def test_chains_hubs_and_scattered_links(spark, monkeypatch, links_per_task):
     monkeypatch.setattr("starmill.llm.components.LINKS_PER_TASK", links_per_task)
     random = Random(4)
     links = [*pairwise(range(-300, 300)), *pairwise(random.sample(range(1000, 1600), 600))]
-    links += [(5000, leaf) for leaf in range(2000, 2800)] + [tuple(random.sample(range(3000, 3500), 2)) for _ in range(300)]
+    links += [(5000, leaf) for leaf in range(2000, 2800)]
+    links += [tuple(random.sample(range(3000, 3500), 2)) for _ in range(300)]
     found = connected_components(materialize(spark.createDataFrame(links, "a long, b long")))
     assert rows_of(found) == sorted(components({end for link in links for end in link}, links).items())

@@ -23,7 +23,8 @@ def planted():
         for _ in range(random.randrange(4)):
             item = (random.choice(items)[1] or "").split()
             start = random.randrange(max(len(item) - 8, 1))
-            words += item[start : start + random.choice([9, 10, 11, 30])] + invented_words(random, random.randrange(3), 60)
+            words += item[start : start + random.choice([9, 10, 11, 30])]
+            words += invented_words(random, random.randrange(3), 60)
         texts.append(random.choice([" ", ",\n"]).join(words).upper())
     return [*enumerate(texts), (None, items[6][1]), (None, "clean"), (4, texts[4]), (1, items[7][1])], items
 
@@ -32,10 +33,11 @@ def planted():
 def test_every_shared_window_is_found_however_full_the_filter(spark, monkeypatch, without_broadcasts, blocks):
     monkeypatch.setattr("starmill.llm.bloom.MAX_BLOCKS", blocks)
     rows, items = planted()
-    documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "1 AS row", "2 AS key", "3 AS item_id", "4 AS n_hit")
+    documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "1 AS row", "2 AS key", "3 AS item_id")
+    overlap = benchmark_overlap(documents, spark.createDataFrame(items, ITEMS))
     found = [
         (doc_id, n_words, n_hit, [word for span in spans for word in range(*span)], item_ids)
-        for doc_id, n_words, n_hit, spans, item_ids in benchmark_overlap(documents, spark.createDataFrame(items, ITEMS)).collect()
+        for doc_id, n_words, n_hit, spans, item_ids in overlap.collect()
     ]
     find = overlap_finder(items)
     plain = [(doc_id, *find(text)) for doc_id, text in rows]

@@ -44,7 +44,8 @@ def test_mixed_text_is_cut_into_spans(spark, model):
     order = ["en", "de", "ru", "hi", "ja", "de"]
     text = "😀 " + ". ".join(SENTENCES[lang] for lang in order)
     mixed, one_foreign_word = predictions(spark, model, [text, SENTENCES["en"].replace("island", "Dämmerung")])
-    assert [(span.lang, text[span.start : span.end]) for span in mixed.spans] == [(key, SENTENCES[key]) for key in order]
+    spans = [(span.lang, text[span.start : span.end]) for span in mixed.spans]
+    assert spans == [(key, SENTENCES[key]) for key in order]
     assert mixed.lang == "de" and 0.4 < mixed.score < 0.6
     assert [span.lang for span in one_foreign_word.spans] == ["en"]
 

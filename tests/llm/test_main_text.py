@@ -16,22 +16,25 @@ PROSE = "The keeper of the light rowed to the island in the morning, and it was
 PROSE = PROSE.strip()
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/shop">Shop</a></ul>'
 KEYWORDS = "cheap boats oars sails ropes anchors buoys lanterns compasses charts nets hooks paddles masts"
+FRAGMENTS = [*"<>/=\"' &#;a\n", "<p", "</p>", "<!--", "<article>", "<b class=ad>", "<script>", "</b>"]
 
 
 @pytest.mark.parametrize(
     "html, blocks",
     [
-        (f"{MENU}<p>Log in<h1>Title</h1><p>{PROSE}<p>Yes.<p>{PROSE}<p>{KEYWORDS}<p>Top", ["Title", PROSE, "Yes.", PROSE]),
+        (f"{MENU}<p>Log in<h1>Sea</h1><p>{PROSE}<p>Yes.<p>{PROSE}<p>{KEYWORDS}<p>Top", ["Sea", PROSE, "Yes.", PROSE]),
         (f"{MENU}<div><p>{PROSE}<p>{KEYWORDS}<p>End.</div><div>Imprint</div><p>© Island", [PROSE, KEYWORDS, "End."]),
         (f"<p>{PROSE}</p><div id=comments><article><p>{PROSE} Nice!</article></div>", [PROSE]),
         (f'<div class="cookie-notice">{PROSE}</div><article>Short</article><div>Other</div>', ["Short"]),
-        (f"<header><h1>Site</h1></header><article><header><h1>Own</h1></header>{MENU}<p>a | b</article>", ["Own", "a | b"]),
+        (f"<header>Site</header><article><header><h1>Own</h1></header>{MENU}<p>a | b</article>", ["Own", "a | b"]),
         (f"<main><p>One<aside>{PROSE}</aside><form><p>Mail</form><p hidden>No<p>Two</main>", ["One", "Two"]),
         (f'<div class="wrap has-sidebar"><p>{PROSE}</div><div role="navigation">{PROSE}</div>', [PROSE]),
         (f"<article>Teaser</article>{MENU}<div><p>{PROSE}<p>{PROSE}<p>{PROSE}</div>", [PROSE] * 3),
-        ("<article>a &amp;lt; b&nbsp;&#x263A; \n\t<b>c</b>d<br>e<br> <br>f < g</article>", ["a &lt; b ☺ cd e", "f < g"]),
+        ("<article>a &amp;lt; b&nbsp;&#x263A; \n\t<b>c</b>d</article>", ["a &lt; b ☺ cd"]),
+        ("<article>d<br>e<br> <br>f < g</article>", ["d e", "f < g"]),
         ('<article>a<script>"</p><p>"</script><!-- <p>no --><style>p{}</style>b</article>', ["ab"]),
-        ('<article><p title="a > b">Read <button>Like</button>on <img src=x>now<p>Cut <a href="', ["Read on now", "Cut"]),
+        ('<article><p title="a > b">Read <button>Like</button>on <img src=x>now', ["Read on now"]),
+        ('<article><p>Cut <a href="', ["Cut"]),
         (f"{MENU}<p>{'Смотритель маяка приплыл утром. ' * 8}", [("Смотритель маяка приплыл утром. " * 8).strip()]),
         (f"<form><nav>{PROSE}</nav><h1>Title</h1><p>{PROSE}<div id=cookieBar>{PROSE}</div></form>", ["Title", PROSE]),
         (f'<div class="content-sidebar"><article>Short</article><div class=sidebar>{PROSE}</div></div>', ["Short"]),
@@ -52,7 +55,7 @@ def test_undecided_blocks_follow_their_neighbours(given_labels, decided):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' &#;a\n", "<p", "</p>", "<!--", "<article>", "<b class=ad>", "<script>", "</b>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
 

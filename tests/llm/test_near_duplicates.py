@@ -16,6 +16,19 @@ from tests.support.compare import in_order, rows_of
 SCHEMA = "doc_id long, text string"
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows the tiles of each pass have."""
+    counts, links = [], near_duplicates._links
+
+    def count_and_link(tiles, *rest):
+        counts.append(tiles.count())
+        return links(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", count_and_link)
+    return counts
+
+
 def edited(random, words, edits):
     words = list(words)
     for place in random.sample(range(len(words)), edits):
@@ -66,9 +79,8 @@ def test_loose_families_chains_and_shared_passages_match_brute_force(spark, monk
     assert rows_of(found) == expected_rows(texts, size)
 
 
-def test_a_large_family_costs_linear_work(spark, monkeypatch):
-    random, tile_rows, links = Random(6), [], near_duplicates._links
-    monkeypatch.setattr(near_duplicates, "_links", lambda tiles, *rest: tile_rows.append(tiles.count()) or links(tiles, *rest))
+def test_a_large_family_costs_linear_work(spark, tile_rows):
+    random = Random(6)
     base = invented_words(random, 200)
     documents = spark.createDataFrame([(key, " ".join(edited(random, base, key % 2))) for key in range(6000)], SCHEMA)
     assert rows_of(near_duplicate_groups(documents).groupBy("component_id").count()) == [(0, 6000)]
@@ -83,7 +95,8 @@ def test_odd_rows(spark):
     groups = [(1, 1), (2, 2), (3, 3), (None, None), (4, 4), (4, 4), (5, 4), (6, 6), (6, 6), (7, 7), (8, 7), (9, 9)]
     found = rows_of(near_duplicate_groups(documents), "doc_id", "component_id", "kept")
     assert found == in_order((doc_id, component, doc_id == component) for doc_id, component in groups)
-    assert rows_of(drop_near_duplicates(documents)) == in_order((0, *rows[row], 1, 2) for row in (0, 1, 2, 3, 4, 7, 9, 11))
+    kept = [(0, *rows[index], 1, 2) for index in (0, 1, 2, 3, 4, 7, 9, 11)]
+    assert rows_of(drop_near_duplicates(documents)) == in_order(kept)
 
 
 def test_sample_matches_brute_force(spark, sample_dir, sample):

@@ -47,7 +47,8 @@ def sequence_sizes(pieces):
 def test_encoding_by_word_equals_encoding_whole_texts(both_encoders, texts):
     encoder, tokenizer = both_encoders
     ids, counts = encoder.encode(pa.array(texts, pa.string()))
-    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [ids_of(tokenizer, text) for text in texts]
+    found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [ids_of(tokenizer, text) for text in texts]
 
 
 def test_forgetting_words_changes_nothing(both_encoders, monkeypatch):

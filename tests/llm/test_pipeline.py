@@ -21,12 +21,13 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, sample_dir, sample,
     corpus_pipeline.run(spark, str(tmp_path))
 
     assert [result.columns for result in results[:3]] == [documents.columns] * 3
-    identified, distinct, clean, packed = ([row.doc_id for row in result.select("doc_id").collect()] for result in results)
+    identified, distinct, clean, packed = (result.toArrow()["doc_id"].to_pylist() for result in results)
     assert {-1, -2, -3}.isdisjoint(identified) and len(identified) > 0.97 * len(texts)
     groups = duplicate_groups({doc_id: texts[doc_id] for doc_id in identified if doc_id in texts}, 5)
     assert len(distinct) == len(set(distinct)) and set(distinct) == {*groups.values(), -4, None}
     find = overlap_finder((item["item_id"], item["text"]) for item in sample("benchmark"))
-    assert set(packed) == set(clean) == {doc_id for doc_id in distinct if not find(texts.get(doc_id))[1]} != set(distinct)
+    leaks = {doc_id for doc_id in distinct if find(texts.get(doc_id))[1]}
+    assert leaks and set(packed) == set(clean) == set(distinct) - leaks
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())

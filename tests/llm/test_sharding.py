@@ -11,7 +11,8 @@ from tests.support.compare import rows_of
 
 def assert_even_and_gapless(rows, shards):
     sizes = Counter(row.shard for row in rows)
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in range(shards) for slot in range(sizes[shard])}
+    places = {(shard, slot) for shard in range(shards) for slot in range(sizes[shard])}
+    assert {(row.shard, row.slot) for row in rows} == places
     assert max(sizes.values()) - min(sizes[shard] for shard in range(shards)) <= 1
 
 

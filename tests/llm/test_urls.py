@@ -8,7 +8,8 @@ from starmill.llm.urls import ALLOW, BLOCK, Rule, canonical_url, judge_urls
 from tests.llm.support import assert_runs_without_python, physical_plan
 from tests.support.compare import evaluate, in_order, rows_of
 
-RULES = [Rule(BLOCK, "net", "/"), Rule(ALLOW, "example.net", "/en/"), Rule(ALLOW, "tie.org"), Rule(BLOCK, "org", "/tie")]
+RULES = [Rule(BLOCK, "net", "/"), Rule(ALLOW, "example.net", "/en/")]
+RULES += [Rule(ALLOW, "tie.org"), Rule(BLOCK, "org", "/tie")]
 
 
 def test_spellings_of_one_address_have_one_canonical_form(spark):

@@ -48,13 +48,15 @@ def test_a_broken_chain_is_reported(spark, tmp_path):
 @pytest.mark.parametrize("compress", [False, True])
 def test_written_pages_are_read_back(spark, tmp_path, compress):
     long_url, quoted = "http://a.example/" + "p" * 100_000, record(b"inner").decode()
-    rows = [(1, "http://a.example/\r\n\r\nx", "é" * 150_000), (2, long_url, quoted), (3, None, quoted), (4, "u", "s"), (5, "u", "s")]
+    rows = [(1, "http://a.example/\r\n\r\nx", "é" * 150_000), (2, long_url, quoted), (3, None, quoted)]
+    rows += [(4, "u", "s"), (5, "u", "s")]
     pages = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS payload", "2 AS sha1").coalesce(1)
     files = write_warc(pages, str(tmp_path), WHEN, min_revisit_bytes=2, compress=compress)
     assert rows_of(files, "records") == [(5,)]
     found = {int(row.fields["warc-page-id"]): row for row in read_warc(spark, str(tmp_path), 2**16).collect()}
     assert [found[key].payload.decode() for key in range(1, 6)] == ["é" * 150_000, "", quoted, "s", "s"]
-    assert [found[key].fields["warc-target-uri"] for key in (1, 2, 3)] == ["http://a.example/%0D%0A%0D%0Ax", long_url, "about:blank"]
+    urls = [found[key].fields["warc-target-uri"] for key in (1, 2, 3)]
+    assert urls == ["http://a.example/%0D%0A%0D%0Ax", long_url, "about:blank"]
     assert found[2].fields["warc-refers-to"] == found[3].fields["warc-record-id"]
     assert found[2].fields["warc-payload-digest"] == f"sha1:{digest(quoted)}"
     assert found[2].fields["warc-date"] == "2024-05-06T07:08:09Z" and found[2].http_head.startswith("HTTP/1.1 200")
@@ -64,7 +66,8 @@ def test_written_pages_are_read_back(spark, tmp_path, compress):
 
 def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, without_broadcasts):
     pages = [(1, None, 2), (2, "", None), (3, "é", 5), (3, "é", 5), (5, "é", None), (5, "é", None), (None, "é", None)]
-    spark.createDataFrame([(key, None, html) for key, html, _ in pages], SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
+    rows = [(key, None, html) for key, html, _ in pages]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
     assert rows_of(archived_pages(spark, str(tmp_path))) == in_order(
         (key, len((html or "").encode()), digest(html), "revisit" if original else "response", original)
         for key, html, original in pages
