@@ -4,13 +4,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from starmill.llm.arrays import Batches, binary_rows, bounds_of, mix, ranges, text_portions
 from starmill.llm.words import WHITE_SPACE, Words, gram_hashes
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 # A signature keeps one byte of each of so many minimal hashes, and is compared in batches of so many.
 HASHES = 256
 BATCH = 32
@@ -18,6 +22,7 @@ BATCH = 32
 TEXT_BYTES_AT_ONCE = 2**19
 
 SKETCH = "id long, size long, digest binary, signature binary"
+SHINGLE = "size long, shingle long"
 
 _MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
@@ -50,7 +55,7 @@ class Similarity:
     def bands(self) -> int:
         return HASHES // self.band_width
 
-    def reached_by(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def reached_by(self, shared: Counts, union: Counts) -> Counts:
         """Whether `shared / union` reaches the threshold, in whole numbers so that a tie counts."""
         ratio = Fraction(self.threshold).limit_denominator()
         return shared * ratio.denominator >= union * ratio.numerator
@@ -93,23 +98,23 @@ class ShingleSets:
         is_new[1:-1] = hashes[1:] != hashes[:-1]
         is_new[bounds] = True
         distinct = np.flatnonzero(is_new[:-1])
-        self._hashes, self._bounds = hashes[distinct], np.searchsorted(distinct, bounds)
+        self.hashes, self._bounds = hashes[distinct], np.searchsorted(distinct, bounds)
         self.sizes = np.diff(self._bounds)
 
     def digests(self) -> np.ndarray:
         """128 bits for each set, by which equal sets are known."""
-        return np.stack([self._each(np.add, self._hashes), self._each(np.add, mix(~self._hashes))], axis=1)
+        return np.stack([self._each(np.add, self.hashes), self._each(np.add, mix(~self.hashes))], axis=1)
 
     def signatures(self) -> np.ndarray:
         """A row of `HASHES` bytes for each set."""
-        values = self._hashes.astype(np.uint32) | 1
+        values = self.hashes.astype(np.uint32) | 1
         minima = np.stack([self._each(np.minimum, values * multiplier) for multiplier in _MULTIPLIERS], axis=1)
         return mix(minima.astype(np.uint64)).astype(np.uint8)
 
     def shared(self, one: int, others: np.ndarray) -> np.ndarray:
         """How many shingles a set has in common with each of some others. None of them may be empty."""
-        own = self._hashes[self._bounds[one] : self._bounds[one + 1]]
-        theirs = self._hashes[ranges(self._bounds[others], self.sizes[others])]
+        own = self.hashes[self._bounds[one] : self._bounds[one + 1]]
+        theirs = self.hashes[ranges(self._bounds[others], self.sizes[others])]
         is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
         return np.add.reduceat(is_shared, bounds_of(self.sizes[others])[:-1], dtype=np.int64)
 
@@ -129,6 +134,15 @@ def sketch_texts(batches: Batches, shingle_words: int) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"id": rows["id"], "size": sets.sizes, "digest": digests, "signature": signatures})
 
 
+def list_shingles(batches: Batches, shingle_words: int) -> Iterator[pa.RecordBatch]:
+    """A row for each distinct shingle of each text, with the columns of `SHINGLE` in the place of the text."""
+    for batch in text_portions(batches, TEXT_BYTES_AT_ONCE):
+        sets = ShingleSets(batch["text"], shingle_words)
+        sized = batch.drop_columns("text").append_column("size", pa.array(sets.sizes))
+        repeated = sized.take(np.repeat(np.arange(len(batch)), sets.sizes))
+        yield repeated.append_column("shingle", pa.array(sets.hashes.view(np.int64)))
+
+
 def plausible_pairs(signatures: np.ndarray, pairs: np.ndarray, matches_needed: list[int]) -> np.ndarray:
     """The pairs, given as two rows of indices, that last through all batches. Most fall at the first."""
     matches = np.zeros(pairs.shape[1], np.int64)

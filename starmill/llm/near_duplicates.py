@@ -23,25 +23,31 @@ from starmill.llm.arrays import Batches, flat_bytes, lists, portions, ranges, ru
 from starmill.llm.components import connected_components, spanning_links
 from starmill.llm.minhash import (
     HASHES,
+    SHINGLE,
     SKETCH,
     TEXT_BYTES_AT_ONCE,
     ShingleSets,
     Similarity,
     first_shared_band,
+    list_shingles,
     plausible_pairs,
     sketch_texts,
 )
 from starmill.llm.tables import broadcast_if_few
 from starmill.sources.scratch import materialize
 
-# A side of a tile has about so many texts.
+# A side of a tile has about so many texts. A bucket whose unconnected members fill more blocks of that
+# size than this is a crowd, and worth thinning out. Neither number changes the result.
 TILE_SIDE = 256
+CROWD_BLOCKS = 8
 
 PAIRS_AT_ONCE = 2**15
 
 # The band of a tile whose pairs occur in no other.
 _ANY_BAND = -1
 
+_LABELLED = "id long, component long"
+
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document (doc_id, text): doc_id, n_shingles, component_id and kept.
@@ -62,7 +68,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     )
     members = _bucket_members(sets, similarity)
     labels = connected_components(_links(_pivot_tiles(members), sets, texts, similarity))
-    further = _links(_remaining_tiles(members, labels), sets, texts, similarity)
+    further = _links(_remaining_tiles(*_open_buckets(members, labels, texts, similarity)), sets, texts, similarity)
     if not further.isEmpty():
         labels = connected_components(further.union(labels))
 
@@ -113,28 +119,58 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     return rows.selectExpr("tile", "side", f"{_ANY_BAND}L AS band", "id", "id AS component")
 
 
-def _remaining_tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _open_buckets(
+    members: DataFrame, labels: DataFrame, texts: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The members with their components, and the `_shapes` of the buckets that have several components.
+
+    Texts that only share a passage can form a crowd whose tiles would grow with its square. Those of its
+    members that cannot be similar to any text of another component are therefore taken out first.
+    """
+    labelled = members.join(labels, "id", "left").selectExpr("bucket", "id", "coalesce(component, id) AS component")
+    shapes = _shapes(labelled := materialize(labelled))
+    crowds = shapes.where(F.col("outside") > CROWD_BLOCKS)
+    if crowds.isEmpty():
+        return labelled, shapes
+    crowded = labelled.join(crowds, "bucket", "semi")
+    hopeful = _sharing_enough(materialize(crowded.select("id", "component").distinct()), texts, similarity)
+    labelled = materialize(labelled.join(crowds, "bucket", "anti").unionByName(crowded.join(hopeful, "id", "semi")))
+    return labelled, _shapes(labelled)
+
+
+def _shapes(labelled: DataFrame) -> DataFrame:
+    """bucket, its `largest` component, and how many blocks the members `inside` and `outside` that fill."""
+    components = labelled.groupBy("bucket", "component").count()
+    shapes = components.groupBy("bucket").agg(
+        F.expr("max_by(component, count) AS largest"),
+        F.expr(f"ceil(max(count) / {TILE_SIDE}) AS inside"),
+        F.expr(f"ceil((sum(count) - max(count)) / {TILE_SIDE}) AS outside"),
+    )
+    return materialize(shapes.where("outside > 0"))
+
+
+def _sharing_enough(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids whose text has enough shingles that any candidate of another component has too.
+
+    No intersection can be larger than that count, so leaving the others out loses no link.
+    """
+    to_shingles = partial(list_shingles, shingle_words=similarity.shingle_words)
+    shingles = texts.join(broadcast_if_few(candidates), "id").mapInArrow(to_shingles, f"{_LABELLED}, {SHINGLE}")
+    shared = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared")).where("shared")
+    counts = shingles.join(materialize(shared), "shingle", "semi").groupBy("id", "size").count()
+    return materialize(counts.where(similarity.reached_by(F.col("count"), F.col("size"))).select("id"))
+
+
+def _remaining_tiles(labelled: DataFrame, shapes: DataFrame) -> DataFrame:
     """Tiles that cover the pairs of a bucket whose ends are not connected yet.
 
     The members outside the bucket's largest component fill its first blocks, and those inside it the
     others. Each block of outsiders has a tile with every block, so insiders never meet each other.
     """
-    labelled = members.join(labels, "id", "left").selectExpr("bucket", "id", "coalesce(component, id) AS component")
-    labelled = materialize(labelled)
-    shapes = (
-        labelled.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.expr("max_by(component, count) AS largest"),
-            F.expr(f"ceil(max(count) / {TILE_SIDE}) AS inside"),
-            F.expr(f"ceil((sum(count) - max(count)) / {TILE_SIDE}) AS outside"),
-        )
-    )
     block = "if(component = largest, outside + pmod(xxhash64(id), inside), pmod(xxhash64(id), outside)) AS block"
     met = "explode(sequence(0, outside + if(component = largest, 0, inside) - 1)) AS met"
     return (
-        labelled.join(materialize(shapes.where("outside > 0")), "bucket")
+        labelled.join(shapes, "bucket")
         .selectExpr("*", block, met)
         .selectExpr(
             "xxhash64(bucket, least(block, met), greatest(block, met)) AS tile",
@@ -152,7 +188,7 @@ def _links(tiles: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Simi
         tiles.join(sets.drop("digest"), "id")
         .repartition("tile")
         .sortWithinPartitions("tile", "side")
-        .mapInArrow(partial(_prune, similarity=similarity), "tile long, id long, component long, partners array<long>")
+        .mapInArrow(partial(_prune, similarity=similarity), f"tile long, {_LABELLED}, partners array<long>")
     )
     return materialize(
         texts.join(broadcast_if_few(survivors.select("id")), "id", "semi")

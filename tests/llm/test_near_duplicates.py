@@ -66,6 +66,7 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
 @pytest.mark.parametrize("size", [2, 5])
 def test_loose_families_chains_and_shared_passages_match_brute_force(spark, monkeypatch, without_broadcasts, size):
     monkeypatch.setattr(near_duplicates, "TILE_SIDE", 16)
+    monkeypatch.setattr(near_duplicates, "CROWD_BLOCKS", 2)
     random = Random(size)
     base, passage, chain = (invented_words(random, 100) for _ in range(3))
     texts = [edited(random, base, random.randrange(16 // size)) for _ in range(150)]
@@ -87,6 +88,15 @@ def test_a_large_family_costs_linear_work(spark, tile_rows):
     assert tile_rows[0] < 10 * 3000 and tile_rows[1] == 0
 
 
+def test_a_crowd_that_shares_only_a_passage_is_not_compared_in_pairs(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(near_duplicates, "CROWD_BLOCKS", 0)
+    random = Random(11)
+    passage = invented_words(random, 70)
+    rows = [(key, " ".join(passage + invented_words(random, 30))) for key in range(3000)]
+    assert near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).where("kept").count() == 3000
+    assert tile_rows[1] == 0
+
+
 def test_odd_rows(spark):
     long_text = " ".join(invented_words(Random(7), 200_000))
     rows = [(1, None), (2, None), (3, " "), (None, "a b"), (4, "a b"), (4, "a b"), (5, "A\nb"), (6, "c"), (6, "d")]
