@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starmill.llm.arrays import Batches, bounds_of, cut_bytes, ranges, text_portions
 from starmill.llm.tokens import Encoder
 
-TEXT_BYTES_AT_ONCE = 2 * 2**20
+TEXT_BYTES_AT_ONCE = 8 * 2**20
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -154,7 +154,7 @@ def _pack_partition(batches: Batches, definition: str, end_id: int, packing: Pac
 def _pools(batches: Batches, encoder: Encoder, end_id: int, pool_tokens: int) -> Iterator[list[tuple]]:
     """Lists of (document ids, token ids, lengths) that together have about `pool_tokens` tokens."""
     pool, size = [], 0
-    for batch in text_portions(batches, min(TEXT_BYTES_AT_ONCE, pool_tokens)):
+    for batch in text_portions(batches, min(TEXT_BYTES_AT_ONCE, 2 * pool_tokens)):
         ids, lengths = encoder.encode(batch["text"])
         pool.append((pa.concat_arrays([batch["doc_id"]]), np.insert(ids, np.cumsum(lengths), end_id), lengths + 1))
         size += len(ids) + len(lengths)

@@ -12,8 +12,10 @@ from starmill.llm.arrays import bounds_of, cut_bytes, flat_bytes, portions, rang
 # The remembered words are dropped when they outgrow this.
 MEMORY_BYTES = 16 * 2**20
 
-# The tokenizer keeps about a hundred bytes for each token, so it is given little at a time.
+# The tokenizer keeps about a hundred bytes for each token, so it is given little at a time. It is
+# fastest on texts of about so many words.
 BYTES_PER_CALL = 2**17
+WORDS_PER_TEXT = 128
 
 
 class Encoder:
@@ -29,17 +31,18 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_before_white_space(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each has. A null text has none."""
+        if not self._by_word:
+            return self._tokenize(texts)
         if self._words.nbytes > MEMORY_BYTES:
             self._forget()
         data, text_bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = True
-        if self._by_word:
-            is_cut[_word_ends(data)] = True
+        is_cut[text_bounds] = is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = self._look_up(cut_bytes(data, cuts, pa.string()))
         counts = self._counts[words]
@@ -50,16 +53,28 @@ class Encoder:
         """Where the words stand among the remembered ones, to which the new ones are added."""
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, new = numbered.dictionary, numbered.dictionary[known:]
-        ids, counts = [self._ids], [self._counts]
-        for part in portions(text_sizes(new), BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(new[part].to_pylist(), add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            counts.append(np.fromiter(map(len, encoded), np.int64))
-        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
+        self._words = numbered.dictionary
+        ids, counts = self._tokenize_words(numbered.dictionary[known:])
+        self._ids, self._counts = np.concatenate([self._ids, ids]), np.concatenate([self._counts, counts])
         return numbered.indices.to_numpy()[known:].astype(np.int64)
 
+    def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words are run together wherever the tokenizer parts them anyway; the tokens' sizes tell them apart again."""
+        data, bounds = flat_bytes(words)
+        is_cut = ~np.isin(bounds, _word_ends(data))
+        is_cut[::WORDS_PER_TEXT] = True
+        ids, _ = self._tokenize(cut_bytes(data, bounds[is_cut], pa.string()))
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = [np.empty(0, np.uint32)], []
+        for part in portions(text_sizes(texts), BYTES_PER_CALL):
+            plain = texts[part].fill_null("").to_pylist()
+            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+            counts += map(len, encoded)
+        return np.concatenate(ids), np.array(counts, np.int64)
+
     def _forget(self) -> None:
         self._words, self._ids, self._counts = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
 
@@ -71,10 +86,18 @@ def _splits_before_white_space(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content or "\n" in token.content for token in added)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or {" ", "\n"} & set(token.content) for token in added)
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level vocabulary stands for."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """The offsets of the spaces and line feeds that follow a character which cannot be white space."""
     ends = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
