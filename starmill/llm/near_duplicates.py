@@ -72,7 +72,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     if not further.isEmpty():
         labels = connected_components(further.union(labels))
 
-    groups = sets.join(labels, "id", "left").selectExpr("digest", "coalesce(component, id) AS component")
+    groups = _with_component(sets, labels).select("digest", "component")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return sketches.join(groups, "digest", "left").select(
         F.col("id").alias("doc_id"),
@@ -108,14 +108,23 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     banded = sets.selectExpr("*", f"explode(sequence(0, {similarity.bands - 1})) AS band").selectExpr(bucket, "id")
     pivot = F.min_by("id", F.xxhash64("id")).alias("pivot")
     buckets = banded.groupBy("bucket").agg(pivot, F.count("*").alias("bucket_size"))
-    return materialize(banded.join(materialize(buckets.where("bucket_size > 1")), "bucket").where("id != pivot"))
+    shared = broadcast_if_few(materialize(buckets.where("bucket_size > 1")))
+    return materialize(banded.join(shared, "bucket").where("id != pivot"))
+
+
+def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_few(labels), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Tiles with a pivot on one side, and some of the members of its buckets on the other."""
-    pairs = members.groupBy("pivot", "id").agg(F.ceil(F.max("bucket_size") / TILE_SIDE).alias("parts"))
+    """Tiles with a pivot on one side, and some of the members of its buckets on the other.
+
+    A bucket is cut into a power of four of parts. Most buckets with one pivot then agree on their
+    tiles, and a pair that shares many of them is still tried about once.
+    """
+    parts = f"bigint(pow(4, ceil(log(4, ceil(bucket_size / {TILE_SIDE})))))"
     sides = "inline(array(struct(0L AS side, pivot AS id), struct(1L AS side, id)))"
-    rows = pairs.selectExpr("xxhash64(pivot, pmod(xxhash64(id), parts)) AS tile", sides).distinct()
+    rows = members.selectExpr(f"xxhash64(pivot, pmod(xxhash64(id), {parts}), {parts}) AS tile", sides).distinct()
     return rows.selectExpr("tile", "side", f"{_ANY_BAND}L AS band", "id", "id AS component")
 
 
@@ -127,8 +136,8 @@ def _open_buckets(
     Texts that only share a passage can form a crowd whose tiles would grow with its square. Those of its
     members that cannot be similar to any text of another component are therefore taken out first.
     """
-    labelled = members.join(labels, "id", "left").selectExpr("bucket", "id", "coalesce(component, id) AS component")
-    shapes = _shapes(labelled := materialize(labelled))
+    labelled = materialize(_with_component(members.select("bucket", "id"), labels))
+    shapes = _shapes(labelled)
     crowds = shapes.where(F.col("outside") > CROWD_BLOCKS)
     if crowds.isEmpty():
         return labelled, shapes
@@ -146,7 +155,7 @@ def _shapes(labelled: DataFrame) -> DataFrame:
         F.expr(f"ceil(max(count) / {TILE_SIDE}) AS inside"),
         F.expr(f"ceil((sum(count) - max(count)) / {TILE_SIDE}) AS outside"),
     )
-    return materialize(shapes.where("outside > 0"))
+    return broadcast_if_few(materialize(shapes.where("outside > 0")))
 
 
 def _sharing_enough(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
