@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from starmill.llm.arrays import Batches, lists, ranges, text_portions
 from starmill.llm.bloom import WORDS, BlockedBloomFilter
-from starmill.llm.tables import broadcast_if_few
+from starmill.llm.tables import broadcast_if_few, use_small_batches
 from starmill.llm.words import ASCII_EXCEPT_LETTERS_AND_DIGITS, Words, gram_hashes
 from starmill.sources.scratch import materialize
 
@@ -51,6 +51,7 @@ def benchmark_overlap(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
+    use_small_batches(documents.sparkSession)
     items = _winnowed(benchmark, ["item_id"], window_words)
     known = materialize(items.selectExpr("key.item_id", "inline(fingerprints)").drop("position").distinct())
     windows = known.agg(F.collect_set("window")).first()[0]

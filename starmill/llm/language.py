@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Batches, bounds_of, lists, portions, ranges, run_bounds, text_portions, text_sizes
 from starmill.llm.scripts import FEATURES, SCRIPTS, Letters, character_table
+from starmill.llm.tables import use_small_batches
 
 UNDETERMINED = "und"
 
@@ -31,7 +32,7 @@ _RULED_OUT = -1000.0
 
 # Words are scored for few texts at a time, which stay in the cache, and labelled for many.
 SCORED_BYTES = 2**17
-LABELLED_BYTES_TIMES_LANGUAGES = 2**25
+LABELLED_BYTES_TIMES_LANGUAGES = 2**24
 
 _COUNTING_TASKS = 16
 
@@ -62,6 +63,7 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 5000) ->
     A language with more rows than `texts_per_language` is sampled down to about that many, by a hash of
     the text. Sampled texts count in full, and copies of one count once.
     """
+    use_small_batches(labelled.sparkSession)
     examples = labelled.select(F.col("lang").cast("string").alias("lang"), "text").dropna(subset="lang")
     sizes = dict(examples.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.html_blocks import BODY, Block, Region, split_blocks
+from starmill.llm.tables import use_small_batches
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -57,6 +58,7 @@ def extract_main_text(pages: DataFrame, stop_words: frozenset[str] = STOP_WORDS)
     def extract(html: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py() or "", stop_words) for page in html], pa.string())
 
+    use_small_batches(pages.sparkSession)
     extracted = pages.withColumn("text", extract(F.make_valid_utf8("html")))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 

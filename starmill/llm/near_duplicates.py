@@ -33,7 +33,7 @@ from starmill.llm.minhash import (
     plausible_pairs,
     sketch_texts,
 )
-from starmill.llm.tables import broadcast_if_few
+from starmill.llm.tables import broadcast_if_few, use_small_batches
 from starmill.sources.scratch import materialize
 
 # A side of a tile has about so many texts. A bucket whose unconnected members fill more blocks of that
@@ -59,6 +59,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     with a null component. Repeated rows all come back with the same result, and different texts under
     one id may each link it. Texts of any length count in full. Other columns are ignored.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = materialize(texts.mapInArrow(partial(sketch_texts, shingle_words=similarity.shingle_words), SKETCH))
     sets = materialize(

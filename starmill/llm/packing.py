@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Batches, bounds_of, cut_bytes, ranges, text_portions
+from starmill.llm.tables import use_small_batches
 from starmill.llm.tokens import Encoder
 
-TEXT_BYTES_AT_ONCE = 8 * 2**20
+TEXT_BYTES_AT_ONCE = 4 * 2**20
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -43,7 +44,7 @@ class Packing:
     tiers: tuple[int, ...] = (512, 1024, 2048)
     step_size: int = 8
     max_gap: int = 0
-    pool_tokens: int = 4_000_000
+    pool_tokens: int = 2_000_000
     seed: int = 0
 
     def __post_init__(self):
@@ -77,6 +78,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, packi
     A null or empty text is the end id alone. Texts of any length are packed whole. Every row is a
     document, also one with a null or repeated id. Other columns are ignored.
     """
+    use_small_batches(documents.sparkSession)
     definition = Path(tokenizer_file).read_text("utf-8")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
     pack = partial(_pack_partition, definition=definition, end_id=end_id, packing=packing)

@@ -1,4 +1,4 @@
-"""The tables of a corpus, and how a stored side table joins them."""
+"""The tables of a corpus, how their texts reach Python, and how a stored side table joins them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +6,24 @@ from pyspark.sql import functions as F
 # So many rows of a few numbers make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read `<source_dir>/<name>.parquet`, a file or a folder."""
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Arrow batches of a few megabytes from now on, unless the session has chosen a size.
+
+    Spark's own limit suits narrow rows. A batch of texts is buffered several times outside the heap, in the
+    JVM and in Python, which would cost each core hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def broadcast_if_few(numbers: DataFrame) -> DataFrame:
     """A stored table of ids and other numbers, marked for broadcast if a count shows it to be small.
 

@@ -4,13 +4,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starmill.llm.arrays import bounds_of, cut_bytes, flat_bytes, portions, ranges, text_sizes
+from starmill.llm.words import slice_hashes
 
 # The remembered words are dropped when they outgrow this.
-MEMORY_BYTES = 16 * 2**20
+MEMORY_BYTES = 8 * 2**20
 
 # The tokenizer keeps about a hundred bytes for each token, so it is given little at a time. It is
 # fastest on texts of about so many words.
@@ -45,18 +47,30 @@ class Encoder:
         is_cut[text_bounds] = is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = self._look_up(cut_bytes(data, cuts, pa.string()))
+        # Arrow would keep its freed hash tables for later, beside what NumPy needs next.
+        pa.default_memory_pool().release_unused()
         counts = self._counts[words]
         ids = self._ids[ranges(bounds_of(self._counts)[words], counts)]
         return ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, text_bounds)])
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Where the words stand among the remembered ones, to which the new ones are added."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        ids, counts = self._tokenize_words(numbered.dictionary[known:])
-        self._ids, self._counts = np.concatenate([self._ids, ids]), np.concatenate([self._counts, counts])
-        return numbered.indices.to_numpy()[known:].astype(np.int64)
+        numbered = words.dictionary_encode()
+        data, bounds = flat_bytes(numbered.dictionary)
+        hashes = slice_hashes(data.tobytes(), bounds[:-1], np.diff(bounds))
+        order = np.argsort(hashes)
+        distinct, hashes = numbered.dictionary.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places.take(slots, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), distinct))
+
+        places[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        ids, counts = self._tokenize_words(distinct.take(new))
+        self._ids, self._counts = np.concatenate([self._ids, ids]), np.append(self._counts, counts.astype(np.int32))
+        return places[np.argsort(order)][numbered.indices.to_numpy()]
 
     def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words are run together wherever the tokenizer parts them anyway; the tokens' sizes tell them apart again."""
@@ -76,7 +90,9 @@ class Encoder:
         return np.concatenate(ids), np.array(counts, np.int64)
 
     def _forget(self) -> None:
-        self._words, self._ids, self._counts = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
+        """Only the empty word is left. The sorted `_hashes` of the words lead to their `_places`."""
+        self._words, self._ids, self._counts = pa.array([""]), np.empty(0, np.uint32), np.zeros(1, np.int32)
+        self._hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
 
 def _splits_before_white_space(tokenizer: Tokenizer) -> bool:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Batches, flat_bytes
-from starmill.llm.tables import broadcast_if_few
+from starmill.llm.tables import broadcast_if_few, use_small_batches
 from starmill.sources.scratch import materialize
 from starmill.sources.storage import Folder
 
@@ -44,6 +44,7 @@ def write_warc(
     if target.names():
         raise FileExistsError(f"{folder} is not empty.")
     target.file_system.mkdirs(target.path)
+    use_small_batches(pages.sparkSession)
 
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     captures = pages.select("page_id", "url", payload).withColumn("payload_hash", F.xxhash64("payload"))

@@ -21,7 +21,7 @@ class Words:
 
     def __init__(self, texts: pa.Array, separators: bytes):
         data, text_bounds = flat_bytes(spaced(texts))
-        self._bytes = data.tobytes().lower() + b" " * 8
+        self._bytes = data.tobytes().lower()
         in_word = np.frombuffer(self._bytes.translate(bytes(code not in separators for code in range(256))), bool)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
         self._starts, self._ends = edges[::2] + 1, edges[1::2] + 1
@@ -29,15 +29,7 @@ class Words:
         self.counts = np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken over all its bytes, eight at a time."""
-        sizes = self._ends - self._starts
-        hashes = mix(self._eight_bytes(self._starts, sizes)) + sizes.view(np.uint64) * _ODD
-        long = np.flatnonzero(sizes > 8)
-        further = (sizes[long] - 1) // 8
-        word, skip = np.repeat(long, further), 8 * ranges(1, further)
-        parts = self._eight_bytes(self._starts[word] + skip, sizes[word] - skip)
-        np.add.at(hashes, word, mix(mix(parts) + skip.view(np.uint64)))
-        return hashes
+        return slice_hashes(self._bytes, self._starts, self._ends - self._starts)
 
     def take(self, positions: np.ndarray) -> pa.Array:
         """The words at these positions, as strings."""
@@ -45,9 +37,21 @@ class Words:
         data = np.frombuffer(self._bytes, np.uint8)[ranges(self._starts[positions], sizes)]
         return cut_bytes(data, bounds_of(sizes), pa.string())
 
-    def _eight_bytes(self, offsets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        from_each_byte = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
-        return from_each_byte[offsets] & _LOW_BYTES.take(sizes, mode="clip")
+
+def slice_hashes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice of the data, taken over all its bytes, eight at a time."""
+    from_each_byte = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+
+    def eight_bytes(offsets: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return from_each_byte[offsets] & _LOW_BYTES.take(left, mode="clip")
+
+    hashes = mix(eight_bytes(starts, sizes)) + sizes.view(np.uint64) * _ODD
+    long = np.flatnonzero(sizes > 8)
+    further = (sizes[long] - 1) // 8
+    owner, skip = np.repeat(long, further), 8 * ranges(1, further)
+    parts = eight_bytes(starts[owner] + skip, sizes[owner] - skip)
+    np.add.at(hashes, owner, mix(mix(parts) + skip.view(np.uint64)))
+    return hashes
 
 
 def gram_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
