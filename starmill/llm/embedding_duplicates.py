@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmill.llm.arrays import lists
 from starmill.llm.components import connected_components, spanning_links
@@ -14,8 +15,7 @@ from starmill.sources.scratch import materialize
 
 MIN_SHARDS = 4
 
-_NODES = """dimensions int, shard int, shards int, id long, copies long,
-            unit array<double>, node int, hub int, edges array<int>"""
+_PLACE = "node int, hub int, edges array<int>"
 _FINDINGS = "id long, links long, root long"
 
 
@@ -42,7 +42,7 @@ def embedding_duplicate_groups(
         raise ValueError("The threshold must be above 0 and at most 1.")
     usable = """id IS NOT NULL AND exists(vector, x -> x != 0)
                 AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
-    vectors = embeddings.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector").selectExpr(
+    vectors = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector").selectExpr(
         "*", f"if({usable}, struct(xxhash64(vector) AS high, xxhash64(1, vector) AS low), NULL) AS digest"
     )
     distinct = materialize(
@@ -70,8 +70,8 @@ def _build_shards(distinct: DataFrame, threshold: float, shard_size: int) -> Dat
     shards = F.expr(f"int(greatest(ceil(count(*) / {shard_size}), {MIN_SHARDS})) AS shards")
     dealt = distinct.join(materialize(distinct.groupBy("dimensions").agg(shards)), "dimensions")
     dealt = dealt.selectExpr("* EXCEPT (digest)", "int(pmod(digest.high, shards)) AS shard", "digest.low AS draw")
-    grouped = dealt.groupBy("dimensions", "shard")
-    return materialize(grouped.applyInArrow(lambda rows: _build_shard(rows, threshold), _NODES))
+    grouped, schema = dealt.groupBy("dimensions", "shard"), StructType([*dealt.schema, *StructType.fromDDL(_PLACE)])
+    return materialize(grouped.applyInArrow(lambda rows: _build_shard(rows, threshold), schema).drop("draw"))
 
 
 def _search_all_pairs(nodes: DataFrame, threshold: float, target_recall: float) -> DataFrame:
@@ -82,8 +82,11 @@ def _search_all_pairs(nodes: DataFrame, threshold: float, target_recall: float)
     return grouped.applyInArrow(lambda rows: _search_pair(rows, threshold, target_recall), _FINDINGS)
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
+def _units(rows: pa.Table) -> np.ndarray:
+    """The vectors at length one, in double precision. Scaling them first keeps their squares finite."""
+    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1).astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _in_layers(nodes: int) -> np.ndarray:
@@ -94,24 +97,20 @@ def _in_layers(nodes: int) -> np.ndarray:
 def _build_shard(rows: pa.Table, threshold: float) -> pa.Table:
     """Each vector with its node, its hub, and its edges in all the layers that it is in."""
     rows = rows.sort_by("draw")
-    units = _matrix(rows["vector"])
-    units = units / np.abs(units).max(axis=1, keepdims=True)
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
-    graph, in_layers = SmallWorld.build(units.astype(np.float32), threshold), _in_layers(len(rows))
+    graph, in_layers = SmallWorld.build(_units(rows).astype(np.float32), threshold), _in_layers(len(rows))
     edges = np.empty((*in_layers.shape, DEGREE), np.int32)
     for level, layer in enumerate(graph.layers):
         edges[: len(layer), level] = layer
     added = {
-        "unit": lists(units.ravel(), np.full(*units.shape)),
         "node": np.arange(len(rows), dtype=np.int32),
         "hub": graph.hub.astype(np.int32),
         "edges": lists(edges[in_layers].ravel(), DEGREE * in_layers.sum(axis=1)),
     }
-    return pa.table({name: rows[name] for name in ("dimensions", "shard", "shards", "id", "copies")} | added)
+    return pa.table({name: rows[name] for name in rows.column_names} | added)
 
 
 def _load_shard(rows: pa.Table, threshold: float) -> ShardIndex:
-    units, in_layers = _matrix(rows["unit"]), _in_layers(len(rows))
+    units, in_layers = _units(rows), _in_layers(len(rows))
     edges, levels = pc.list_flatten(rows["edges"]).to_numpy().reshape(-1, DEGREE), np.nonzero(in_layers)[1]
     layers = [edges[levels == level] for level in range(in_layers.shape[1])]
     return ShardIndex(SmallWorld(units.astype(np.float32), rows["hub"].to_numpy(), layers), units, threshold)
