@@ -112,7 +112,7 @@ class SmallWorld:
             self._link_back(np.repeat(hubs, chosen.shape[1]), chosen.ravel())
 
     def _link_back(self, sources: np.ndarray, targets: np.ndarray) -> None:
-        """Give each target an edge to its sources, choosing anew where that makes too many."""
+        """Give each target edges to a few of its sources, choosing anew where that makes too many."""
         order = np.argsort(targets, kind="stable")[(targets < 0).sum() :]
         sources, targets, layer = sources[order], targets[order], self.layers[-1]
         bounds = run_bounds(targets)
