@@ -20,6 +20,9 @@ BITS_PER_KEY = 32
 # The filter never outgrows 32 MiB of bits. Beyond 8 million keys it lets more false positives through.
 MAX_BLOCKS = 2**19 - 1
 
+# With so many keys, more than a quarter of the absent ones pass, and soon after nearly all do.
+SATURATING_KEYS = 64_000_000
+
 
 @dataclass(frozen=True)
 class BlockedBloomFilter:
@@ -41,8 +44,18 @@ class BlockedBloomFilter:
         """Add `possible`, which is false only if the key is certainly absent. The rows are not shuffled."""
         key_hash = F.col(hash_column)
         joined = rows.join(F.broadcast(self.blocks), F.pmod(key_hash, self.size) == F.col("block"), "left")
-        all_set = reduce(and_, (F.col("words")[word].bitwiseAND(_bit(key_hash, word)) != 0 for word in range(WORDS)))
-        return joined.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias("possible"))
+        possible = F.coalesce(_all_set(F.col("words"), key_hash), F.lit(False))
+        return joined.select(*rows.columns, possible.alias("possible"))
+
+    def split(self, rows: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is possible and the others, unchanged. The hash is computed anew for each word."""
+        in_block = F.pmod(key_hash, self.size) == self.blocks["block"]
+        blocks, possible = F.broadcast(self.blocks), in_block & _all_set(self.blocks["words"], key_hash)
+        return rows.join(blocks, possible, "semi"), rows.join(blocks, possible, "anti")
+
+
+def _all_set(words: Column, key_hash: Column) -> Column:
+    return reduce(and_, (words[word].bitwiseAND(_bit(key_hash, word)) != 0 for word in range(WORDS)))
 
 
 def _bit(key_hash: Column, word: int) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from starmill.llm.arrays import Batches, lists, ranges, text_portions
 from starmill.llm.bloom import WORDS, BlockedBloomFilter
-from starmill.llm.tables import broadcast_if_few, use_small_batches
+from starmill.llm.tables import sparse_join, use_small_batches
 from starmill.llm.words import ASCII_EXCEPT_LETTERS_AND_DIGITS, Words, gram_hashes
 from starmill.sources.scratch import materialize
 
@@ -71,10 +71,11 @@ def benchmark_overlap(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows, with all their columns, in whose text `benchmark_overlap` finds no window."""
-    identity = F.struct(documents["doc_id"], F.xxhash64(documents["text"]).alias("text_hash"))
-    overlap = benchmark_overlap(documents, benchmark, window_words, [identity.alias("identity")])
-    contaminated = materialize(overlap.where("n_hit > 0").select("identity").distinct())
-    return documents.join(broadcast_if_few(contaminated), identity == contaminated["identity"], "anti")
+    text_hash = F.xxhash64(documents["text"])
+    overlap = benchmark_overlap(documents, benchmark, window_words, ["doc_id", text_hash.alias("text_hash")])
+    contaminated = materialize(overlap.where("n_hit > 0").select("doc_id", "text_hash").distinct())
+    same_row = documents["doc_id"].eqNullSafe(contaminated["doc_id"]) & (text_hash == contaminated["text_hash"])
+    return sparse_join(documents, contaminated, "doc_id", "anti", same_row)
 
 
 def winnow(word_hashes: np.ndarray, words_left: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:

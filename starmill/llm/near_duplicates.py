@@ -33,7 +33,7 @@ from starmill.llm.minhash import (
     plausible_pairs,
     sketch_texts,
 )
-from starmill.llm.tables import broadcast_if_few, use_small_batches
+from starmill.llm.tables import broadcast_if_few, sparse_join, use_small_batches
 from starmill.sources.scratch import materialize
 
 # A side of a tile has about so many texts. A bucket whose unconnected members fill more blocks of that
@@ -91,15 +91,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     verdicts = near_duplicate_groups(documents, similarity).where("doc_id IS NOT NULL").groupBy("doc_id")
     verdicts = verdicts.agg(F.expr("any(kept) AS kept"), F.expr("count(*) > 1 AS repeated"))
     surplus = materialize(verdicts.where("repeated OR NOT kept"))
-
-    def matching(ids: DataFrame, how: str) -> DataFrame:
-        return documents.join(broadcast_if_few(ids), documents["doc_id"] == ids["doc_id"], how)
-
-    single, repeated = matching(surplus, "anti"), surplus.where("kept")
+    single, repeated = sparse_join(documents, surplus, "doc_id", "anti"), surplus.where("kept")
     if repeated.isEmpty():
         return single
     first = F.min_by(F.struct("*"), F.struct(F.isnull("text"), "text")).alias("row")
-    return single.union(matching(repeated, "semi").groupBy("doc_id").agg(first).select("row.*"))
+    chosen = sparse_join(documents, repeated, "doc_id", "semi").groupBy("doc_id").agg(first)
+    return single.union(chosen.select("row.*"))
 
 
 def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,7 +162,7 @@ def _sharing_enough(candidates: DataFrame, texts: DataFrame, similarity: Similar
     No intersection can be larger than that count, so leaving the others out loses no link.
     """
     to_shingles = partial(list_shingles, shingle_words=similarity.shingle_words)
-    shingles = texts.join(broadcast_if_few(candidates), "id").mapInArrow(to_shingles, f"{_LABELLED}, {SHINGLE}")
+    shingles = sparse_join(texts, candidates, "id", "inner").mapInArrow(to_shingles, f"{_LABELLED}, {SHINGLE}")
     shared = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared")).where("shared")
     counts = shingles.join(materialize(shared), "shingle", "semi").groupBy("id", "size").count()
     return materialize(counts.where(similarity.reached_by(F.col("count"), F.col("size"))).select("id"))
@@ -201,7 +198,7 @@ def _links(tiles: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Simi
         .mapInArrow(partial(_prune, similarity=similarity), f"tile long, {_LABELLED}, partners array<long>")
     )
     return materialize(
-        texts.join(broadcast_if_few(survivors.select("id")), "id", "semi")
+        sparse_join(texts, survivors.select("id"), "id", "semi")
         .join(survivors, "id")
         .repartition("tile")
         .sortWithinPartitions("tile")

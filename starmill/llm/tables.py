@@ -1,11 +1,17 @@
 """The tables of a corpus, how their texts reach Python, and how a stored side table joins them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.llm.bloom import SATURATING_KEYS, BlockedBloomFilter
+
 # So many rows of a few numbers make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+JoinKind = Literal["inner", "left", "semi", "anti"]
+
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 
@@ -25,8 +31,31 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def broadcast_if_few(numbers: DataFrame) -> DataFrame:
-    """A stored table of ids and other numbers, marked for broadcast if a count shows it to be small.
+    """A stored table of ids and other numbers, marked for broadcast if a count shows it to be small."""
+    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
+
 
-    The texts that it is joined to then stay where they are. Otherwise the join shuffles both sides.
+def sparse_join(texts: DataFrame, numbers: DataFrame, key: str, how: JoinKind, on: Column | None = None) -> DataFrame:
+    """Join wide rows with a stored table that lists some of their ids, moving as few of the rows as can be.
+
+    A table that a count shows to be small is broadcast. Of a larger one, a Bloom filter of bounded size is:
+    the rows that it clears stay where they are, and only possible matches are shuffled. A table that would
+    saturate the filter is joined by a plain shuffle. All three ways give the same rows.
+
+    Rows match if their `key` is equal, or by the condition `on`, which must imply that it is equal or null on
+    both sides. The result has the columns of `texts` in their order, then the table's other ones.
     """
-    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
+
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        shared = (numbers[name] for name in numbers.columns if name in texts.columns)
+        return left.join(right, texts[key] == numbers[key] if on is None else on, how).drop(*shared)
+
+    count = numbers.count()
+    if count <= BROADCAST_ROWS:
+        return joined(texts, F.broadcast(numbers))
+    if count > SATURATING_KEYS:
+        return joined(texts, numbers)
+    bloom = BlockedBloomFilter.of(numbers, F.xxhash64(key))
+    possible, cleared = bloom.split(texts, F.xxhash64(texts[key].cast(numbers.schema[key].dataType)))
+    checked = joined(possible, numbers)
+    return checked.unionByName(cleared, allowMissingColumns=True) if how in ("left", "anti") else checked

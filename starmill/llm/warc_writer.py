@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Batches, flat_bytes
-from starmill.llm.tables import broadcast_if_few, use_small_batches
+from starmill.llm.tables import sparse_join, use_small_batches
 from starmill.sources.scratch import materialize
 from starmill.sources.storage import Folder
 
@@ -48,8 +48,9 @@ def write_warc(
 
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     captures = pages.select("page_id", "url", payload).withColumn("payload_hash", F.xxhash64("payload"))
-    revisits = broadcast_if_few(_revisits(captures, min_revisit_bytes))
-    marked = captures.join(revisits, ["page_id", "payload_hash"], "left")
+    revisits = _revisits(captures, min_revisit_bytes)
+    same_page = (captures["page_id"] == revisits["page_id"]) & (captures["payload_hash"] == revisits["payload_hash"])
+    marked = sparse_join(captures, revisits, "page_id", "left", same_page)
     records = marked.withColumn("sha1", F.sha1("payload")).select(_record(captured_at).alias("record"))
     write = partial(_write_file, folder=target.file_system.makeQualified(target.path).toString(), compress=compress)
     return materialize(records.mapInArrow(write, "path string, records long"))

@@ -72,5 +72,16 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """How many rows the shuffles of a query wrote. It must have been collected without adaptive execution."""
+    total, plans = 0, [rows._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        plans += [plan.children().apply(index) for index in range(plan.children().size())]
+        if plan.nodeName() == "Exchange":
+            total += plan.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 def assert_runs_without_python(rows):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(rows))

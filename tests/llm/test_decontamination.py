@@ -44,9 +44,11 @@ def test_every_shared_window_is_found_however_full_the_filter(spark, monkeypatch
     assert in_order(found) == in_order((doc_id, n, len(hit), sorted(hit), sorted(ids)) for doc_id, n, hit, ids in plain)
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_only_contaminated_rows_are_dropped(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("starmill.llm.tables.BROADCAST_ROWS", broadcast_rows)
     rows = [(1, "say Red fox!"), (1, "red"), (None, "red fox"), (None, "fox"), (2, None), (3, "a"), (3, "a")]
-    documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "0 AS identity")
+    documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "0 AS text_hash")
     kept = drop_contaminated(documents, spark.createDataFrame([(1, "red fox")], ITEMS))
     assert rows_of(kept) == [(None, "fox", 0), (1, "red", 0), (2, None, 0), (3, "a", 0), (3, "a", 0)]
 

@@ -109,6 +109,12 @@ def test_odd_rows(spark):
     assert rows_of(drop_near_duplicates(documents)) == in_order(kept)
 
 
+def test_duplicates_are_dropped_alike_when_their_ids_are_too_many_to_broadcast(spark, without_broadcasts):
+    rows = [(None, "a b"), (1, None), (2, "a b"), (2, "a b"), (3, "A B"), (4, "c")]
+    documents = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1).selectExpr("0 AS block", "*")
+    assert rows_of(drop_near_duplicates(documents)) == [(0, *rows[index]) for index in (0, 1, 2, 5)]
+
+
 def test_sample_matches_brute_force(spark, sample_dir, sample):
     expected = expected_rows({row["doc_id"]: row["text"] for row in sample("documents")}, 2)
     assert rows_of(document_near_duplicates(spark, sample_dir)) == expected

@@ -1,7 +1,8 @@
 import pytest
 
-from starmill.llm.tables import broadcast_if_few, use_small_batches
-from tests.llm.support import physical_plan
+from starmill.llm.tables import broadcast_if_few, sparse_join, use_small_batches
+from tests.llm.support import physical_plan, shuffled_rows
+from tests.support.compare import rows_of
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -21,3 +22,27 @@ def test_only_a_table_counted_as_small_is_broadcast(spark, configure, monkeypatc
     monkeypatch.setattr("starmill.llm.tables.BROADCAST_ROWS", 10)
     joined = spark.range(100).join(broadcast_if_few(spark.range(rows)), "id")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [{"tables.BROADCAST_ROWS": 1000}, {}, {"bloom.MAX_BLOCKS": 1}, {"tables.SATURATING_KEYS": 10}],
+    ids=["broadcast", "filter", "false positives", "shuffle"],
+)
+def test_a_sparse_join_equals_the_plain_one_at_every_size(spark, without_broadcasts, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(f"starmill.llm.{name}", value)
+    texts = spark.range(0, 600, 1, 2).selectExpr("id AS block", "int(nullif(id % 400, 7)) AS doc_id", "'x' AS words")
+    numbers = spark.range(0, 900, 6, 2).selectExpr("nullif(id % 600, 12) AS doc_id", "id AS component")
+    for how in ("inner", "left", "semi", "anti"):
+        found = sparse_join(texts, numbers, "doc_id", how)
+        assert found.columns == texts.columns + ["component"] * (how in ("inner", "left"))
+        assert rows_of(found) == rows_of(texts.join(numbers, "doc_id", how), *found.columns)
+
+
+def test_a_table_too_large_to_broadcast_moves_only_the_texts_that_it_lists(spark, without_broadcasts, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    texts = spark.range(0, 50_000, 1, 2).selectExpr("id", "string(id) AS text")
+    kept = sparse_join(texts, spark.range(0, 50_000, 50, 2), "id", "anti")
+    assert len(kept.collect()) == 49_000
+    assert 1000 <= shuffled_rows(kept) < 2100
