@@ -35,7 +35,7 @@ class Budget:
 
 
 def chat_windows(conversations: DataFrame, budget: Budget = Budget(), tokens: Column | None = None) -> DataFrame:
-    """One row per window: conv_id, first_turn, n_context, n_tokens, over_budget, text, loss_spans.
+    """One row per window: conv_id, first_turn, n_context, n_tokens, over_budget, text, loss_spans, segmented.
 
     `conversations` has conv_id, turn, role and text. `tokens` gives the tokens of a row's text; where
     it is missing, four UTF-8 bytes count as one. Prefix sums of these cut each conversation between
@@ -44,6 +44,9 @@ def chat_windows(conversations: DataFrame, budget: Budget = Budget(), tokens: Co
     opens with one, and the latest history that the budget allows. `loss_spans` (start from 0 and length,
     in code points) cover the texts of the new assistant turns, so each is a target exactly once.
 
+    A conversation of more than `SEGMENT_TURNS` turns is `segmented`, and spread over many tasks. The windows
+    of the others stay partitioned by conv_id, so grouping them by it costs no further shuffle.
+
     No text is ever cut: a turn that does not fit gets a window marked `over_budget`. A null role or
     text is empty. Turns are ordered by number, nulls last, then by role and text; repeated rows are
     repeated turns. Rows without conv_id form one conversation. Other columns are ignored.
@@ -58,13 +61,7 @@ def chat_windows(conversations: DataFrame, budget: Budget = Budget(), tokens: Co
         text.alias("text"),
         cost.alias("tokens"),
     )
-    in_order = "sort_array(collect_list(struct(isnull(turn), turn, role, text, tokens))) AS turns"
-    segments = (
-        _in_segments(turns, budget.history_turns)
-        .groupBy("conv_id", "segment")
-        .agg(F.expr(in_order), F.expr("int(count_if(carried)) AS n_carried"))
-    )
-    return _rendered(_cut_into_windows(segments, budget), budget)
+    return _rendered(_cut_into_windows(_segments(turns, budget.history_turns), budget), budget)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -85,12 +82,17 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(.)", "$1")
 
 
-def _in_segments(turns: DataFrame, history_turns: int) -> DataFrame:
-    """Add `segment`. Later segments also get copies, marked `carried`, of the turns that they may repeat."""
-    whole = turns.selectExpr("*", "0L AS segment", "false AS carried")
+def _segments(turns: DataFrame, history_turns: int) -> DataFrame:
+    """conv_id, segment, segmented and the ordered `turns`, of which the first `n_carried` are copies to repeat."""
+    in_order = F.expr("sort_array(collect_list(struct(isnull(turn), turn, role, text, tokens))) AS turns")
+
+    def whole(short_turns: DataFrame) -> DataFrame:
+        gathered = short_turns.groupBy("conv_id").agg(in_order)
+        return gathered.selectExpr("*", "0L AS segment", "0 AS n_carried", "false AS segmented")
+
     long_ones = materialize(turns.groupBy("conv_id").count().where(F.col("count") > SEGMENT_TURNS).select("conv_id"))
     if long_ones.isEmpty():
-        return whole
+        return whole(turns)
     long_ones, is_long = broadcast_if_few(long_ones.toDF("long_id")), F.expr("conv_id <=> long_id")
 
     cell = f"coalesce(turn DIV {SEGMENT_TURNS}, {2**63 - 1}) AS cell"
@@ -99,12 +101,13 @@ def _in_segments(turns: DataFrame, history_turns: int) -> DataFrame:
     last_use = f"if(rank = 0 AND role = 'system', group_size - 1, least(rank + {history_turns}, group_size - 1))"
     uses = f"explode(sequence(rank DIV {SEGMENT_TURNS}, {last_use} DIV {SEGMENT_TURNS})) AS segment"
     split = ranked.selectExpr("conv_id", "rank AS turn", "role", "text", "tokens", uses)
-    split = split.withColumn("carried", F.expr(f"segment > turn DIV {SEGMENT_TURNS}"))
-    return whole.join(long_ones, is_long, "anti").unionByName(split)
+    n_carried = F.expr(f"int(count_if(segment > turn DIV {SEGMENT_TURNS})) AS n_carried")
+    split = split.groupBy("conv_id", "segment").agg(in_order, n_carried).withColumn("segmented", F.lit(True))
+    return whole(turns.join(long_ones, is_long, "anti")).unionByName(split)
 
 
 def _cut_into_windows(segments: DataFrame, budget: Budget) -> DataFrame:
-    """conv_id, first_turn, n_context, turns.
+    """conv_id, segmented, first_turn, n_context, turns.
 
     `pinned` is 1 if the segment starts with the system turn. `sums[i]` are the tokens before turn i,
     and `since[i]` is where the history would begin if a window started at turn i.
@@ -135,7 +138,7 @@ def _cut_into_windows(segments: DataFrame, budget: Budget) -> DataFrame:
         segments.select("*", F.expr(pinned), _prefix_sums(F.col("turns.tokens")).alias("sums"))
         .selectExpr("*", since)
         .selectExpr("*", firsts)
-        .selectExpr("conv_id", windows)
+        .selectExpr("conv_id", "segmented", windows)
     )
 
 
@@ -161,6 +164,7 @@ def _rendered(windows: DataFrame, budget: Budget) -> DataFrame:
             (F.col("n_tokens") > budget.tokens).alias("over_budget"),
             F.array_join("written", "").alias("text"),
             F.array_compact(F.transform("turns", target)).alias("loss_spans"),
+            "segmented",
         )
     )
 

@@ -78,3 +78,11 @@ def test_texts_are_shuffled_once_and_stay_in_the_jvm(spark, sample_dir):
     windows = chat_windows(read_table(spark, sample_dir, "conversations"))
     assert_runs_without_python(windows)
     assert physical_plan(windows).count("Exchange") == 1
+
+
+def test_short_conversations_stay_together_beside_a_segmented_one(spark):
+    rows = [(1, turn, "user", "long") for turn in range(300)] + [(2, 0, "user", "short")]
+    windows = chat_windows(spark.createDataFrame(rows, SCHEMA))
+    short = windows.where("NOT segmented").groupBy("conv_id").agg(F.collect_list("text"))
+    assert physical_plan(short).count("Exchange hashpartitioning") == 1
+    assert short.collect() == [(2, ["<turn>user<text>short</turn>\n"])]
