@@ -69,6 +69,8 @@ class Block:
     heading: str | None
     # The number of the element that holds this block and its siblings.
     container: int
+    # The number of the element that marks the region, which tells the articles of one page apart.
+    mark: int
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -96,6 +98,7 @@ class _Element:
     asides: int = 0
     heading: str | None = None
     container: int = BODY
+    mark: int = BODY
     is_link: bool = False
     # Hidden elements and asides within a line, such as buttons, are left out without breaking the line.
     is_left_out: bool = False
@@ -140,19 +143,23 @@ class _Page:
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             inner, link_density = self._stack[-1], self._linked / len(text)
-            self.blocks.append(Block(text, link_density, inner.region, inner.asides, inner.heading, inner.container))
+            self.blocks.append(
+                Block(text, link_density, inner.region, inner.asides, inner.heading, inner.container, inner.mark)
+            )
         self._parts, self._linked, self._after_break = [], 0, False
 
     def _push(self, name: str, attributes: str) -> None:
         outer = self._stack[-1]
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
         region, is_aside, is_hidden = _purpose(name, {} if name in ("html", "body") else values, outer.region)
+        container = next(self._containers) if name in _CONTAINERS else outer.container
         element = _Element(
             name,
             region,
             asides=outer.asides + (is_aside and name in _BLOCKS),
             heading=name if name in _HEADINGS else outer.heading,
-            container=next(self._containers) if name in _CONTAINERS else outer.container,
+            container=container,
+            mark=container if region > outer.region or name == "article" else outer.mark,
             is_link=outer.is_link or name == "a" and "href" in values,
             is_left_out=outer.is_left_out or is_hidden or is_aside and name not in _BLOCKS,
         )

@@ -3,9 +3,11 @@
 The first pass judges each block by its length, its link density and its density of stop words. The
 second lets the undecided ones follow their nearest decided neighbours (Pomikálek, "Removing boilerplate
 and duplicate content from web corpora", 2011). Adverts and comments can be fluent prose, and an article
-can hold tables or verse, so the rules also heed what the markup says about a region.
+can hold tables or verse, so the rules also heed what the markup says about a region. Being marked as the
+article can raise a block's label; it never lowers the labels of the blocks outside.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from enum import IntEnum
@@ -39,9 +41,17 @@ SOME_STOP_WORDS, MANY_STOP_WORDS = 0.08, 0.15
 
 class Label(IntEnum):
     BAD = 0
-    SHORT = 1
-    NEARLY_GOOD = 2
-    GOOD = 3
+    DOUBTFUL = 1
+    SHORT = 2
+    NEARLY_GOOD = 3
+    GOOD = 4
+
+
+# What a mark makes of the labels of blocks that are no furniture. A main region often holds more than the article.
+_RAISED = {
+    Region.MAIN: {Label.BAD: Label.DOUBTFUL},
+    Region.ARTICLE: {Label.BAD: Label.DOUBTFUL, Label.SHORT: Label.NEARLY_GOOD, Label.NEARLY_GOOD: Label.GOOD},
+}
 
 
 def extract_main_text(pages: DataFrame, stop_words: frozenset[str] = STOP_WORDS) -> DataFrame:
@@ -87,59 +97,89 @@ def classify(block: Block, stop_words: frozenset[str] | None) -> Label:
     return Label.NEARLY_GOOD if density >= SOME_STOP_WORDS or block.heading else Label.BAD
 
 
-def inherit_labels(labels: Sequence[Label], edge: Label = Label.BAD) -> list[Label]:
-    """Decide the open labels: a short block needs good neighbours on both sides, a nearly good one on either.
+def inherit_labels(labels: Sequence[Label]) -> list[Label]:
+    """Decide the open labels: a nearly good block needs a good neighbour on either side, the others on both.
 
-    A neighbour is the nearest decided block, or else the `edge`. Nearly good blocks are decided first,
-    so the short ones between them and a good block stay as well.
+    A neighbour is the nearest decided block, and the page's edge is a bad one. Doubtful blocks are decided first,
+    and nearly good ones next, so the short ones between them and a good block stay as well.
     """
 
     def settle(labels: Sequence[Label], kind: Label, good_sides: int) -> list[Label]:
-        before, after = _latest_decided(labels, edge), _latest_decided(labels[::-1], edge)[::-1]
+        before, after = _latest_decided(labels), _latest_decided(labels[::-1])[::-1]
         verdicts = (Label.GOOD if sides.count(Label.GOOD) >= good_sides else Label.BAD for sides in zip(before, after))
         return [verdict if label is kind else label for label, verdict in zip(labels, verdicts)]
 
-    return settle(settle(labels, Label.NEARLY_GOOD, 1), Label.SHORT, 2)
+    return settle(settle(settle(labels, Label.DOUBTFUL, 2), Label.NEARLY_GOOD, 1), Label.SHORT, 2)
 
 
 def _good_blocks(blocks: list[Block], stop_words: frozenset[str]) -> list[Block]:
+    labels = _classify_all(blocks, stop_words)
+    articles = _articles_of(blocks, labels)
+    labels = _with_anchor(blocks, labels)
+    for article in articles:
+        for index, label in zip(article, _vouch_for([blocks[index] for index in article], stop_words)):
+            labels[index] = max(labels[index], label)
+    labels = _spare_siblings(blocks, labels)
+    # An advert or other aside set into a marked region is bad, but does not part the blocks around it.
+    flow = [index for index, block in enumerate(blocks) if not (block.region and block.asides)]
+    decided = inherit_labels([labels[index] for index in flow])
+    return [blocks[index] for index, label in zip(flow, decided) if label is Label.GOOD]
+
+
+def _classify_all(blocks: list[Block], stop_words: frozenset[str]) -> list[Label]:
     labels = [classify(block, stop_words) for block in blocks]
-    if Label.GOOD not in labels:
-        # The page may be in a language whose stop words are not listed.
-        labels = [classify(block, None) for block in blocks]
-    if article := _article_of(blocks, labels):
-        # The bounds of the article vouch for its blocks: one that is no prose is undecided rather than bad.
-        blocks = [blocks[index] for index in article]
-        labels = inherit_labels([max(labels[index], Label.SHORT) for index in article], edge=Label.GOOD)
-    else:
-        labels = inherit_labels(_spare_siblings(blocks, _with_anchor(blocks, labels)))
-    return [block for block, label in zip(blocks, labels) if label is Label.GOOD]
+    # Without a good block, the text may be in a language whose stop words are not listed.
+    return labels if Label.GOOD in labels else [classify(block, None) for block in blocks]
+
 
+def _latest_decided(labels: Sequence[Label]) -> list[Label]:
+    decided = (Label.GOOD, Label.BAD)
+    return list(accumulate(labels, lambda last, own: own if own in decided else last, initial=Label.BAD))[1:]
 
-def _latest_decided(labels: Sequence[Label], edge: Label) -> list[Label]:
-    return list(accumulate(labels, lambda last, own: own if own in (Label.GOOD, Label.BAD) else last, initial=edge))[1:]
 
+def _articles_of(blocks: list[Block], labels: list[Label]) -> list[list[int]]:
+    """The blocks, without furniture, of each marked element that is more than a teaser.
+
+    It is if it holds the page's title, or at least half as much text as there is prose outside it.
+    """
+    content = [index for index, block in enumerate(blocks) if not _is_furniture(block)]
+    title = next((index for index in content if blocks[index].heading == "h1"), None)
+    prose = [len(block.text) if label is Label.GOOD else 0 for block, label in zip(blocks, labels)]
+    all_prose = sum(prose)
+
+    def is_credible(inside: list[int]) -> bool:
+        prose_outside = all_prose - sum(prose[index] for index in inside)
+        return title in inside or prose_outside <= 2 * sum(len(blocks[index].text) for index in inside)
 
-def _article_of(blocks: list[Block], labels: list[Label]) -> list[int]:
-    """The blocks, without lists of links, of the region marked as the article, unless most prose lies outside it."""
     for region in (Region.ARTICLE, Region.MAIN):
-        marked = [block.region >= region and not block.asides for block in blocks]
-        inside = [
-            index
-            for index, block in enumerate(blocks)
-            if marked[index] and block.link_density <= MAX_LINK_DENSITY_IN_ARTICLE
-        ]
-        prose_outside = sum(
-            len(block.text) for block, label, own in zip(blocks, labels, marked) if label is Label.GOOD and not own
-        )
-        if inside and prose_outside <= 2 * max(sum(len(blocks[index].text) for index in inside), LONG_CHARACTERS):
-            return inside
+        marked = defaultdict(list)
+        for index in content:
+            if blocks[index].region is region:
+                marked[blocks[index].mark].append(index)
+        if articles := list(filter(is_credible, marked.values())):
+            return articles
     return []
 
 
+def _vouch_for(article: list[Block], stop_words: frozenset[str]) -> list[Label]:
+    """The labels of a marked element's blocks, raised by what the mark says for them."""
+    labels = _with_anchor(article, _classify_all(article, stop_words))
+    if Label.GOOD not in labels:
+        # Short lines alone, such as verse, have no paragraph to follow.
+        return [Label.GOOD] * len(article)
+    return [
+        Label.GOOD if block.heading == "h1" else _RAISED[block.region].get(label, label)
+        for block, label in zip(article, labels)
+    ]
+
+
 def _spare_siblings(blocks: list[Block], labels: list[Label]) -> list[Label]:
-    """A block without many links that shares its container with good ones is nearly good, whatever it says."""
-    trusted = {block.container for block, label in zip(blocks, labels) if label is Label.GOOD} - {BODY}
+    """A block without many links that shares its container with good ones is nearly good, whatever it says.
+
+    The body and the main region hold all kinds of things, so sharing them does not count.
+    """
+    page_wide = {BODY} | {block.mark for block in blocks if block.region is Region.MAIN}
+    trusted = {block.container for block, label in zip(blocks, labels) if label is Label.GOOD} - page_wide
     return [
         max(label, Label.NEARLY_GOOD) if block.container in trusted and not _is_furniture(block) else label
         for block, label in zip(blocks, labels)
@@ -157,4 +197,6 @@ def _with_anchor(blocks: list[Block], labels: list[Label]) -> list[Label]:
 
 def _is_furniture(block: Block) -> bool:
     is_copyright = len(block.text) < LONG_CHARACTERS and "©" in block.text
-    return block.asides > 0 or block.link_density > MAX_LINK_DENSITY or is_copyright
+    has_own_text = (1 - block.link_density) * len(block.text) >= SHORT_CHARACTERS
+    max_link_density = MAX_LINK_DENSITY_IN_ARTICLE if block.region and has_own_text else MAX_LINK_DENSITY
+    return block.asides > 0 or block.link_density > max_link_density or is_copyright

@@ -45,6 +45,46 @@ def test_only_the_article_is_left(html, blocks):
     assert main_text(html) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        (f"<article>Teaser</article><div><p>{PROSE}</div>", [PROSE]),
+        (f"<div id=content>{f'<p>{PROSE}' * 14}</div>{MENU}{f'<article>{PROSE[:150]}</article>' * 10}", [PROSE] * 14),
+        (f"<article><p>{PROSE}</article>{MENU}<div><p>{PROSE} More.</div>", [PROSE, f"{PROSE} More."]),
+        (f"<article><h1>Sea</h1><p>Grey waves</article>{MENU}<div><p>{PROSE}</div>", ["Sea", "Grey waves", PROSE]),
+    ],
+    ids=["teaser", "many teasers", "continued outside", "short article"],
+)
+def test_prose_outside_a_marked_region_stays(html, blocks):
+    assert main_text(html) == "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        (f"<main><p>Log in<h1>Sea</h1><p>{PROSE}<p>{KEYWORDS}<p>Top</main>", ["Sea", PROSE]),
+        (f"<main><div><p>{PROSE}<p>End.</div><div>{KEYWORDS}</div><div>Imprint</div></main>", [PROSE, "End."]),
+        (f'<article><p>{PROSE}<p>Next: <a href="/b">Boats</a><p>Top<p>© Island</article>', [PROSE]),
+    ],
+    ids=["loose in main", "boxed in main", "in an article"],
+)
+def test_unmarked_boilerplate_inside_a_marked_region_goes(html, blocks):
+    assert main_text(html) == "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        (f"<article><p>{PROSE}<div class=ad>Buy</div><table><tr><td>1<td>2</table></article>", [PROSE, "1", "2"]),
+        (f"<main><p>{PROSE}<pre>{KEYWORDS}</pre><p>{PROSE}</main>", [PROSE, KEYWORDS, PROSE]),
+        (f'<article><p>{PROSE} <a href="/b">{PROSE}</a></article>', [f"{PROSE} {PROSE}"]),
+    ],
+    ids=["table after an advert", "list amid prose", "prose with links"],
+)
+def test_a_marked_region_speaks_for_its_undecided_blocks(html, blocks):
+    assert main_text(html) == "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize(
     "given_labels, decided",
     [("GSG", "GGG"), ("GSB", "GBB"), ("SG", "BG"), ("BNG", "BGG"), ("BNB", "BBB"), ("BSNSG", "BBGGG"), ("", "")],
