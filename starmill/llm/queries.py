@@ -57,11 +57,15 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's place in eight shards of equal row counts, all with the corpus's mixture of sources."""
-    documents = read_table(spark, source_dir, "documents").selectExpr(
-        "doc_id", "source", "coalesce(octet_length(text), 0) + 1L AS size", "crc32(coalesce(text, '')) AS text_crc32"
-    )
-    return interleave_shards(documents, 8).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
+    return interleave_shards(read_table(spark, source_dir, "documents"), 8).selectExpr(
+        "doc_id",
+        "coalesce(octet_length(text), 0) + 1L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+        "source",
     )
 
 

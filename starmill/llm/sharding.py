@@ -1,6 +1,6 @@
 """Dealing rows into shards that each match the mixture of sources, by proportional stratified interleaving."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.ranks import measure_cells, rank_in_group
@@ -18,6 +18,7 @@ def interleave_shards(
     interval from 0 to 1. All rows are sorted by that fractional rank and cut into shards whose row
     counts are at most one apart. Every shard, and every stretch of one, then has about the mixture of
     the whole. No source or shard is ever sorted by one task, and only built-in functions are used.
+    Only sources and hashes are ranked; the rows themselves are shuffled once, to meet their places.
 
     Null is a source like any other. Rows with equal or null ids all stay, ordered by a hash of their
     other values, so partitioning never changes the result. Fewer rows than shards leave shards empty.
@@ -34,14 +35,15 @@ def interleave_shards(
         return placed.withColumns({"group": F.lit(0), "cell": F.floor(F.col("fraction") * cells)})
 
     hashable = [_named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    shuffled = rows.select(
+    keyed = rows.select(
         F.struct("*").alias("row"),
         F.struct(F.col(source_column).alias("name")).alias("group"),
         _uniform(seed, F.col(id_column)).alias("draw"),
         F.xxhash64(*hashable).alias("tiebreak"),
-    ).withColumn("cell", F.floor(F.col("draw") * cells))
+    )
+    shuffled = keyed.select("group", "draw", F.floor(F.col("draw") * cells).alias("cell"))
     source_cells = measure_cells(shuffled)
-    spread = on_the_interval(rank_in_group(shuffled, source_cells, "draw", "tiebreak")).drop("rank", "group_size")
+    spread = on_the_interval(rank_in_group(shuffled, source_cells, "draw")).drop("rank", "group_size")
 
     # The fractions follow from the counts alone, so the rows need not be ranked twice to measure their cells.
     all_ranks = source_cells.withColumn("rank", F.expr("explode(sequence(cell_start, cell_start + cell_size - 1))"))
@@ -49,8 +51,24 @@ def interleave_shards(
 
     shard = f"(rank * {shards} DIV group_size)"
     slot = F.expr(f"rank - ({shard} * group_size + {shards - 1}) DIV {shards}")
-    placed = F.col("row").withField("shard", F.expr(shard).cast("int")).withField("slot", slot)
-    return ordered.select(placed.alias("row")).select("row.*")
+    place = F.struct(F.expr(shard).cast("int").alias("shard"), slot.alias("slot"))
+    places = ordered.select(F.col("source").alias("group"), "draw", place.alias("place"))
+    placed = F.col("row").withField("shard", F.col("place.shard")).withField("slot", F.col("place.slot"))
+    return _pair(keyed, places).select(placed.alias("row")).select("row.*")
+
+
+def _pair(keyed: DataFrame, places: DataFrame) -> DataFrame:
+    """Give the n-th row of each draw and group the n-th `place` of those.
+
+    Repeated ids share a draw, so they are numbered first. A join on that number would shuffle the rows again.
+    """
+    key = ("draw", "group")
+    # Spark normalizes floating-point keys of windows, and would then shuffle anew for each.
+    whole_draw = (F.col("draw") * 2**53).cast("long")
+    both = keyed.unionByName(places, allowMissingColumns=True).withColumn("draw", whole_draw).repartition(*key)
+    copy = F.row_number().over(Window.partitionBy(*key, F.isnull("place")).orderBy("tiebreak", "place"))
+    place = F.first("place", ignorenulls=True).over(Window.partitionBy(*key, "copy"))
+    return both.withColumn("copy", copy).withColumn("place", place).where(F.isnotnull("row"))
 
 
 def _uniform(seed: int, value: Column) -> Column:

@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter
 
@@ -16,6 +17,14 @@ def assert_even_and_gapless(rows, shards):
     assert max(sizes.values()) - min(sizes[shard] for shard in range(shards)) <= 1
 
 
+def shuffle_sizes(plan):
+    """The bytes that went into each shuffle of a plan that has run without adaptive execution."""
+    if plan.nodeName() == "Exchange":
+        yield plan.metrics().apply("dataSize").value()
+    for index in range(plan.children().size()):
+        yield from shuffle_sizes(plan.children().apply(index))
+
+
 @pytest.fixture
 def mixture(spark):
     source = "CASE WHEN id < 2000 THEN 'hot' WHEN id < 2100 THEN NULL ELSE string(id DIV 700) END AS source"
@@ -51,6 +60,18 @@ def test_odd_rows_all_stay(spark):
     assert interleave_shards(documents.limit(0), 8).collect() == []
 
 
+@pytest.mark.parametrize("as_query", [True, False])
+def test_texts_are_moved_exactly_once(spark, tmp_path, configure, as_query):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(number, "a", random.Random(number).randbytes(5000).hex()) for number in range(40)]
+    location = str(tmp_path / "documents.parquet")
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(location)
+    result = document_shards(spark, str(tmp_path)) if as_query else interleave_shards(spark.read.parquet(location), 8)
+    assert len(result.collect()) == len(rows)
+    text_bytes = sum(len(text) for *_, text in rows)
+    assert sum(size >= text_bytes for size in shuffle_sizes(result._jdf.queryExecution().executedPlan())) == 1
+
+
 def test_sample_is_sharded_without_python_or_a_global_sort(spark, sample_dir, sample):
     result = document_shards(spark, sample_dir)
     assert_runs_without_python(result)
