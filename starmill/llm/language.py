@@ -60,19 +60,19 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, texts_per_language: int = 5000) -> LanguageModel:
     """Learn from the columns text and lang, skipping rows in which either is null.
 
-    A language with more rows than `texts_per_language` is sampled down to about that many, by a hash of
-    the text. Sampled texts count in full, and copies of one count once.
+    A language with more distinct texts than `texts_per_language` is sampled down to about that many, by a
+    hash of the text. Sampled texts count in full, and copies of one count once.
     """
     use_small_batches(labelled.sparkSession)
-    examples = labelled.select(F.col("lang").cast("string").alias("lang"), "text").dropna(subset="lang")
-    sizes = dict(examples.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    examples = labelled.select(F.col("lang").cast("string").alias("lang"), "text").dropna()
+    hashes = examples.select("lang", F.xxhash64("text")).distinct()
+    sizes = dict(hashes.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
     languages = F.lit(list(sizes)).cast("array<string>")
     shares = F.lit([texts_per_language / size for size in sizes.values()]).cast("array<double>")
     sample = (
-        examples.dropna()
-        .select((F.array_position(languages, F.col("lang")) - 1).cast("int").alias("language"), "text")
+        examples.select((F.array_position(languages, F.col("lang")) - 1).cast("int").alias("language"), "text")
         .where(F.pmod(F.xxhash64("text"), 2**48) / 2**48 < F.get(shares, "language"))
         .distinct()
         .select("language", F.make_valid_utf8("text").alias("text"))

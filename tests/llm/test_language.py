@@ -74,6 +74,17 @@ def test_a_model_without_examples_knows_nothing(spark):
     assert tuple(predictions(spark, untrained, ["text"])[0]) == ("und", 0.0, [])
 
 
+@pytest.mark.parametrize("filler", [SENTENCES["en"], None], ids=["copies", "nulls"])
+def test_copies_and_null_texts_do_not_shrink_the_sample(spark, filler):
+    rows = [(lang, text) for lang in ("de", "en") for text in {SENTENCES[lang], *SENTENCES[lang].split()}]
+    plain, padded = (
+        train_language_model(spark.createDataFrame(rows + padding, SCHEMA), texts_per_language=10)
+        for padding in ([], [("en", filler)] * 2000)
+    )
+    assert padded.languages == plain.languages == ("de", "en")
+    assert np.array_equal(padded.weights, plain.weights)
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample):
     labels = {row["doc_id"]: row["lang"] for row in sample("documents")}
     rows = document_languages(spark, sample_dir).collect()
