@@ -69,7 +69,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     )
     members = _bucket_members(sets, similarity)
     labels = connected_components(_links(_pivot_tiles(members), sets, texts, similarity))
-    further = _links(_remaining_tiles(*_open_buckets(members, labels, texts, similarity)), sets, texts, similarity)
+    pools = _pooled(*_open_buckets(members, labels, texts, similarity))
+    further = _links(_remaining_tiles(pools, _shapes(pools)), sets, texts, similarity)
     if not further.isEmpty():
         labels = connected_components(further.union(labels))
 
@@ -168,6 +169,26 @@ def _sharing_enough(candidates: DataFrame, texts: DataFrame, similarity: Similar
     return materialize(counts.where(similarity.reached_by(F.col("count"), F.col("size"))).select("id"))
 
 
+def _pooled(labelled: DataFrame, shapes: DataFrame) -> DataFrame:
+    """bucket, band, id, component for the members of open buckets, those with one largest component merged.
+
+    A family and the texts on its fringe fill a bucket in every band. In one merged bucket, their signatures
+    and texts are fetched once instead of once a band. Buckets stay apart if merging would not save pairs.
+    """
+    members = labelled.join(shapes, "bucket")
+    pairs = F.expr("count_if(component != largest) * double(count(*)) AS pairs")
+    apart = members.groupBy("largest", "bucket").agg(pairs).drop("bucket")
+    merged = members.select("largest", "id", "component").distinct().groupBy("largest").agg(pairs)
+    saved = apart.union(merged.selectExpr("largest", "-pairs")).groupBy("largest").agg(F.sum("pairs").alias("saved"))
+    pools = members.join(broadcast_if_few(materialize(saved)), "largest").selectExpr(
+        "if(saved > 0, xxhash64(largest), bucket) AS bucket",
+        f"if(saved > 0, {_ANY_BAND}, bucket & {HASHES - 1}) AS band",
+        "id",
+        "component",
+    )
+    return materialize(pools.distinct())
+
+
 def _remaining_tiles(labelled: DataFrame, shapes: DataFrame) -> DataFrame:
     """Tiles that cover the pairs of a bucket whose ends are not connected yet.
 
@@ -182,7 +203,7 @@ def _remaining_tiles(labelled: DataFrame, shapes: DataFrame) -> DataFrame:
         .selectExpr(
             "xxhash64(bucket, least(block, met), greatest(block, met)) AS tile",
             "if(block = met, component, block) AS side",
-            f"bucket & {HASHES - 1} AS band",
+            "band",
             "id",
             "component",
         )

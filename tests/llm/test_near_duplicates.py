@@ -88,6 +88,15 @@ def test_a_large_family_costs_linear_work(spark, tile_rows):
     assert tile_rows[0] < 10 * 3000 and tile_rows[1] == 0
 
 
+def test_a_family_meets_its_fringe_once_and_not_in_every_band(spark, tile_rows):
+    random = Random(12)
+    base = invented_words(random, 200)
+    texts = {key: " ".join(edited(random, base, 1 if key < 300 else 6)) for key in range(330)}
+    found = near_duplicate_groups(spark.createDataFrame(list(texts.items()), SCHEMA))
+    assert rows_of(found) == expected_rows(texts, 5)
+    assert 0 < tile_rows[1] < 2 * len(texts)
+
+
 def test_a_crowd_that_shares_only_a_passage_is_not_compared_in_pairs(spark, monkeypatch, tile_rows):
     monkeypatch.setattr(near_duplicates, "CROWD_BLOCKS", 0)
     random = Random(11)
