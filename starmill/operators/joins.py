@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.tuning import fits_broadcast
+from starmill.operators.tuning import fits_broadcast, has_few_rows
 from starmill.sources.scratch import materialize
 
 # A key with more rows than this is hot, and is dealt out in shares of about this size.
@@ -34,6 +34,16 @@ def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> Data
     return salted(rows, "pmod(spark_partition_id(), _shares)").join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def narrow_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """`balanced_join` with a stored table of a few keys or numbers, for rows that are costly to move.
+
+    The table is broadcast beyond the session's threshold too, as long as a count shows it to be short.
+    """
+    if not fits_broadcast(table) and has_few_rows(table):
+        return rows.join(F.broadcast(table), key, how)
+    return balanced_join(rows, table, key, how)
+
+
 def with_known_size(table: DataFrame) -> DataFrame:
     """A filtered stored table, stored anew unless even the planner's size for it, the unfiltered one, is small."""
     return table if fits_broadcast(table) else materialize(table)

@@ -6,28 +6,34 @@ the pairs that a cheap upper bound cannot rule out. The two searches differ in t
 The bound comes from the texts' sketches. Weight in slots that the other text leaves empty cannot be
 shared, and by Cauchy-Schwarz the cosine is at most the product of the lengths of what remains of the
 two vectors. The bound is part of the join condition, so pairs that fail it are never emitted.
+At a low threshold it lets too many through, so the same task goes on to compare their finer outlines.
 """
 
 from dataclasses import dataclass, replace
+from math import ceil, sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.graph import precedence
-from starmill.operators.joins import balanced_join, look_up
+from starmill.operators.joins import balanced_join, look_up, narrow_join
 from starmill.operators.rows import first_per_key
-from starmill.operators.vectors import SKETCH, SKETCH_WORDS, text_vectors
+from starmill.operators.vectors import SKETCH, SKETCH_WORDS, cosine_bound, text_vectors
 from starmill.sources.scratch import materialize
 
 # Cosines are compared at this many decimals, so that the order of summing cannot decide a pair.
 DECIMALS = 12
 
-# The texts of a key meet in square tiles of this side, so a hot key is shared among many tasks.
+# The texts of a key meet in square tiles of this side, so a hot key is shared among many tasks. Tiles
+# grow once a key has one for every core, since each further one would only cost more copies of its texts.
 TEXTS_PER_TILE = 2_000
 
 # A key with more texts than this may hide a family that has too many pairs to list without need.
 CROWD_SIZE = 500
 
+# Below this threshold, most pairs that the sketches let through are not similar.
+LOW_THRESHOLD = 0.75
+
 # Bounds are loosened by this much, so that rounding cannot make them rule out a pair.
 _SLACK = 1e-9
 
@@ -83,7 +89,7 @@ class Search:
     def _meet_all(self, starts: DataFrame, condition: str) -> DataFrame:
         """Let some postings meet all. They are counted, so that few starts of a hot key cost no copies of it."""
         counts = materialize(starts.groupBy("key").agg(F.expr("count(*) AS starts")))
-        left, right = (balanced_join(side, counts, "key", "inner") for side in (starts, self.postings))
+        left, right = (narrow_join(side, counts, "key", "inner") for side in (starts, self.postings))
         return self._meet(left, right, condition)
 
     def _meet(self, left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
@@ -91,7 +97,8 @@ class Search:
 
         A key has about as many postings as `starts` says on the left, and as `texts` says on the right.
         """
-        rows, columns = (f"int(ceil({count} / {TEXTS_PER_TILE}))" for count in ("starts", "texts"))
+        most = ceil(sqrt(left.sparkSession.sparkContext.defaultParallelism))
+        rows, columns = (f"int(least(ceil({count} / {TEXTS_PER_TILE}), {most}))" for count in ("starts", "texts"))
         one_of, each_of = "pmod(hash(text), {})".format, "explode(sequence(0, {} - 1))".format
         left = left.selectExpr("*", f"{one_of(rows)} AS tile_row", f"{each_of(columns)} AS tile_column").alias("a")
         right = right.selectExpr("*", f"{each_of(rows)} AS tile_row", f"{one_of(columns)} AS tile_column").alias("b")
@@ -104,6 +111,10 @@ class Search:
         ]
         # The planner does not see that the postings are many times the size of the table they come from.
         met = left.join(right.hint("shuffle_merge"), F.expr(" AND ".join(conditions)))
+        if self.threshold < LOW_THRESHOLD:
+            # As a generator's output, the bound is not merged into the join's condition.
+            bound = F.explode(F.array(cosine_bound("a.outline", "b.outline"))).alias("bound")
+            met = met.select("a.text", "b.text", bound).where(F.col("bound") > self.threshold - _SLACK)
         both = f"{precedence('a.text')}, {precedence('b.text')}"
         return self._verified(met.selectExpr(f"least({both}).text AS earlier", f"greatest({both}).text AS later"))
 
@@ -131,7 +142,7 @@ def exact_search(terms: DataFrame, threshold: float) -> Search:
     floor = _floor(threshold)
     key_type = "struct<key long, rest double, texts long>"
     vectors = materialize(text_vectors(terms, lambda grams: grams.prefix_keys(floor), key_type))
-    return Search(vectors, vectors.selectExpr("text", *SKETCH, "inline(keys)"), threshold)
+    return Search(vectors, vectors.selectExpr("text", "outline", *SKETCH, "inline(keys)"), threshold)
 
 
 def approximate_search(terms: DataFrame, threshold: float, bands: int = 16, band_size: int = 3) -> Search:
@@ -143,7 +154,7 @@ def approximate_search(terms: DataFrame, threshold: float, bands: int = 16, band
     The defaults find about 99 in 100 pairs at a cosine of 0.8, and more of the closer ones.
     """
     vectors = materialize(text_vectors(terms, lambda grams: grams.band_keys(bands, band_size), "long"))
-    postings = vectors.selectExpr("text", *SKETCH, "explode(keys) AS key", "1D AS rest")
+    postings = vectors.selectExpr("text", "outline", *SKETCH, "explode(keys) AS key", "1D AS rest")
     return Search(vectors, look_up(postings, "key", _crowded_keys(postings), "texts", default=F.lit(1)), threshold)
 
 

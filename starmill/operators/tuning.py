@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame
 
 BYTES_PER_FILE = 32 * 2**20
 
+# So many rows of a few keys or numbers make a broadcast of about a hundred megabytes at most.
+FEW_ROWS = 1_000_000
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(table)
 
 
+def has_few_rows(table: DataFrame) -> bool:
+    """Whether a count allows a narrow table to be broadcast. It never does if the session has broadcasts off."""
+    return _broadcast_threshold(table) >= 0 and table.count() <= FEW_ROWS
+
+
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Stored rows in only as many partitions as their size calls for, so that rewriting them merges small files."""
     return rows.coalesce(max(ceil(_bytes_read(rows) / BYTES_PER_FILE), 1))

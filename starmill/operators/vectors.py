@@ -10,7 +10,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The helpers below travel with their tasks, so executors need not have this package installed.
@@ -25,6 +25,10 @@ SKETCH = {"unit": "double", **dict.fromkeys(SKETCH_BITS, "long")}
 # A unit is this share of the text's mean squared weight per gram.
 UNIT_SHARE = 0.6
 
+# An outline lists a text's grams in three bytes each: a slot, and the weight rounded up to so many steps.
+_OUTLINE = np.dtype([("slot", "<u2"), ("steps", "u1")])
+_STEPS = 255
+
 
 class Grams:
     """The grams of a batch of texts laid end to end, those of each text from rare to common."""
@@ -58,6 +62,15 @@ class Grams:
     def weights(self) -> pa.MapArray:
         return pa.MapArray.from_arrays(_offsets(self.sizes), self.id, np.sqrt(self.mass))
 
+    def outlines(self) -> pa.Array:
+        """For each text, the bytes from which `cosine_bound` is computed."""
+        entries = np.empty(len(self.mass), _OUTLINE)
+        entries["slot"] = (self.hash >> 16) & 0xFFFF
+        entries["steps"] = np.minimum(np.ceil(np.sqrt(self.mass) * _STEPS), _STEPS)
+        entries = entries[np.lexsort((entries["slot"], self.owner))]
+        buffers = [None, pa.py_buffer(_offsets(self.sizes * _OUTLINE.itemsize)), pa.py_buffer(entries.tobytes())]
+        return pa.Array.from_buffers(pa.binary(), len(self.sizes), buffers)
+
     def sketch(self) -> list[np.ndarray]:
         """The columns of `SKETCH`."""
         unit = UNIT_SHARE / self.sizes
@@ -70,12 +83,13 @@ class Grams:
 
 
 def text_vectors(terms: DataFrame, keys_of: Callable[[Grams], pa.ListArray], key_type: str) -> DataFrame:
-    """text, weights (by gram id), keys and the `SKETCH`, from `term_scores`."""
-    types = {"weights": "map<long, double>", "keys": f"array<{key_type}>", **SKETCH}
+    """text, weights (by gram id), outline, keys and the `SKETCH`, from `term_scores`."""
+    types = {"weights": "map<long, double>", "outline": "binary", "keys": f"array<{key_type}>", **SKETCH}
 
     def describe(lists: pa.Array) -> pa.Array:
         grams = Grams(lists)
-        return pa.StructArray.from_arrays([grams.weights(), keys_of(grams), *grams.sketch()], list(types))
+        columns = [grams.weights(), grams.outlines(), keys_of(grams), *grams.sketch()]
+        return pa.StructArray.from_arrays(columns, list(types))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
     gathered = F.expr("sort_array(collect_list(struct(text_count, gram_id, xxhash64(gram), score))) AS grams")
@@ -83,6 +97,26 @@ def text_vectors(terms: DataFrame, keys_of: Callable[[Grams], pa.ListArray], key
     return terms.groupBy("text").agg(gathered).select("text", described).select("text", "vector.*")
 
 
+def cosine_bound(one: str, other: str) -> Column:
+    """From two columns of outlines, a number that is never below the cosine of their texts, and seldom far above."""
+    return F.arrow_udf(_outline_products, "double")(one, other)
+
+
+def _outline_products(one: pa.Array, other: pa.Array) -> pa.Array:
+    (places, steps), (other_places, other_steps) = _unpacked(one), _unpacked(other)
+    before = np.concatenate([[0], np.cumsum(other_steps)])
+    met = before[np.searchsorted(other_places, places, "right")] - before[np.searchsorted(other_places, places)]
+    return pa.array(np.bincount(places >> 16, steps * met, len(one)) / _STEPS**2)
+
+
+def _unpacked(outlines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For all grams, their row and slot as one ascending number, and their steps of weight."""
+    packed = outlines.to_pylist()
+    entries = np.frombuffer(b"".join(packed), _OUTLINE)
+    rows = np.repeat(np.arange(len(packed)), np.fromiter(map(len, packed), np.int64) // _OUTLINE.itemsize)
+    return rows << 16 | entries["slot"], entries["steps"].astype(np.int64)
+
+
 def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
 

@@ -84,3 +84,10 @@ def test_approximate_search_is_a_large_and_stable_subset(spark, texts, terms, co
     monkeypatch.setattr(similarity, "CROWD_SIZE", 2)
     reordered = term_scores(spark.createDataFrame([(text,) for text in reversed(texts)], "text string"))
     assert rows_of(approximate_search(reordered, 0.8).pairs(), "earlier", "later") == found
+
+
+def test_a_loose_search_fetches_vectors_for_hardly_any_dissimilar_pair(terms, cosines, monkeypatch):
+    monkeypatch.setattr(similarity.Search, "_verified", lambda self, candidates: candidates.distinct())
+    candidates = set(rows_of(exact_search(terms, 0.6).pairs()))
+    assert candidates >= {pair for pair, cosine in cosines.items() if cosine > 0.6}
+    assert sum(cosines[pair] < 0.55 for pair in candidates) <= 0.01 * len(candidates)
