@@ -2,7 +2,7 @@
 
 The fact is stored by month. A business key begins with its date, so all reports of a flight fall in
 one month, and every job here reads and rewrites only the months that its input touches. Flights are
-sifted by their keys first; only those that will be stored are joined with the dimensions.
+shuffled once, as staged rows, into shares of a month. Only there do they get their long surrogate keys.
 """
 
 from typing import Literal
@@ -14,10 +14,11 @@ from starmill.operators.checks import not_null, relationship, require
 from starmill.operators.joins import balanced_join, look_up, unseen_rows
 from starmill.operators.members import unknown_key
 from starmill.operators.rows import first_per_key
+from starmill.operators.shares import SHARE, Shares
 from starmill.plans.dimensions.aircraft import aircraft_dimension
 from starmill.plans.fact.rows import BUSINESS_KEY, FACT, YEAR_MONTH, Lookups, fact_rows, identify
 from starmill.sources.scratch import materialize
-from starmill.sources.warehouse import Batch, Table, Warehouse
+from starmill.sources.warehouse import Batch, Draft, Table, Warehouse
 
 NullKeyPolicy = Literal["keep", "drop", "fail"]
 
@@ -49,6 +50,16 @@ def admit_flights(flights: DataFrame, on_null_key: NullKeyPolicy) -> DataFrame:
     return flights
 
 
+def share_out(fact: Table, flights: DataFrame) -> Shares:
+    """The identified flights in shares that make one file each, and need few of the aircraft."""
+    return Shares(identify(flights), fact.partition, "tail_number", ["day", "scheduled_minute", "flight_number"])
+
+
+def replace_flights(fact: Table, flights: DataFrame, lookups: Lookups) -> Table:
+    """Make these flights the whole fact."""
+    return fact.replace(_draft_all(fact, flights, lookups))
+
+
 def append_new_flights(fact: Table, flights: DataFrame, lookups: Lookups, batch: Batch | None = None) -> None:
     """Append the flights whose business key is not stored yet. Stored rows never change.
 
@@ -140,5 +151,14 @@ def rekey_late_aircraft(fact: Table, dimension: Table, registry: DataFrame, data
     return changed.select(BUSINESS_KEY, "tail_number", "aircraft_sk")
 
 
+def _draft_all(fact: Table, flights: DataFrame, lookups: Lookups) -> Draft:
+    shares = share_out(fact, flights)
+    return _draft(fact, shares.deal(shares.rows), lookups, shares)
+
+
+def _draft(fact: Table, dealt: DataFrame, lookups: Lookups, shares: Shares) -> Draft:
+    return fact.draft(fact_rows(dealt, *lookups, shares).drop(SHARE), gathered=True)
+
+
 def _latest(reports: DataFrame) -> DataFrame:
     return first_per_key(reports, [BUSINESS_KEY], [F.desc("delivered_on")])

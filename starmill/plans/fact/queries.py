@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import TOTAL_MINUTES
-from starmill.plans.fact.loads import append_new_flights, backfill_months, open_fact, rekey_late_aircraft, upsert_latest
+from starmill.plans.fact.loads import (
+    append_new_flights,
+    backfill_months,
+    open_fact,
+    rekey_late_aircraft,
+    replace_flights,
+    upsert_latest,
+)
 from starmill.plans.fact.rows import BUSINESS_KEY, FACT_COLUMNS, YEAR_MONTH, identify
 from starmill.plans.load.raw_tables import load_archive
 from starmill.plans.quality.quarantine import publish_sound_rows
@@ -24,8 +31,8 @@ LOADS_OUT_OF_ORDER = ((None, "2024-03-01"), ("2024-07-01", None), ("2024-03-01",
 
 def fact_flights(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The whole fact: business key, seven foreign keys, and measures blanked where nothing was flown."""
-    fact = open_fact(Warehouse(spark, warehouse_dir))
-    return fact.replace(_star(spark, source_dir)["fact_flights"]).read().select(*FACT_COLUMNS)
+    star, fact = _star(spark, source_dir), open_fact(Warehouse(spark, warehouse_dir))
+    return replace_flights(fact, star["stg_flights"], star.lookups).read().select(*FACT_COLUMNS)
 
 
 def fact_incremental_append(

@@ -10,6 +10,7 @@ from starmill.functions.keys import composite_key, date_key, guid, time_key
 from starmill.functions.numbers import MINUTES
 from starmill.operators.joins import look_up
 from starmill.operators.members import unknown_key
+from starmill.operators.shares import SHARE, Shares
 from starmill.operators.tuning import compiled_apart
 from starmill.plans.dimensions.codes import reason_key
 
@@ -74,7 +75,7 @@ def blank_measures(flights: DataFrame) -> DataFrame:
     return flights.withColumns(_blanked_measures())
 
 
-def fact_rows(flights: DataFrame, airports: DataFrame, aircraft: DataFrame) -> DataFrame:
+def fact_rows(flights: DataFrame, airports: DataFrame, aircraft: DataFrame, shares: Shares | None = None) -> DataFrame:
     """`FACT_COLUMNS`, those of the `LOAD_COLUMNS` that the staged flights have, and `unmatched_tail`.
 
     Airports and aircraft that their dimensions lack get the unknown member, and `unmatched_tail`
@@ -83,19 +84,21 @@ def fact_rows(flights: DataFrame, airports: DataFrame, aircraft: DataFrame) -> D
     cancellation keys are hashed without a lookup, so an unlisted airline shows up as an orphan.
 
     The flights are shuffled only if a dimension is too large to broadcast. Aircraft are the likelier
-    one, so they are looked up first, while the rows are still narrow.
+    one, so they are looked up first, while the rows are still narrow. Flights that are dealt into
+    `shares` stay where they are in any case, and keep their `SHARE`.
     """
-    unknown = unknown_key()
+    unknown, find = unknown_key(), shares.look_up if shares else look_up
     aircraft_keys = aircraft.select("tail_number", "aircraft_sk")
     airport_keys = airports.select("airport_code", "airport_sk")
-    rows = look_up(compiled_apart(flights), "tail_number", aircraft_keys, "aircraft_sk", unknown)
-    rows = look_up(rows, "origin_airport_code", airport_keys, "origin_airport_sk", unknown)
-    rows = look_up(rows, "dest_airport_code", airport_keys, "dest_airport_sk", unknown)
+    rows = find(compiled_apart(flights), "tail_number", aircraft_keys, "aircraft_sk", unknown)
+    rows = find(rows, "origin_airport_code", airport_keys, "origin_airport_sk", unknown)
+    rows = find(rows, "dest_airport_code", airport_keys, "dest_airport_sk", unknown)
     rows = _with_airline_key(rows).withColumn("cancel_reason_sk", reason_key("cancellation_reason_code"))
     return blank_measures(identify(rows)).select(
         *FACT_COLUMNS,
         *[name for name in LOAD_COLUMNS if name in flights.columns],
         F.when(F.col("aircraft_sk") == unknown, F.col("tail_number")).alias("unmatched_tail"),
+        *([SHARE] if shares else []),
     )
 
 

@@ -129,14 +129,17 @@ class Table:
         others = {name: folders for name, folders in self.version.partitions.items() if name not in draft.folders}
         return self._publish(draft, others, batch)
 
-    def draft(self, rows: DataFrame | Draft, partition: str | None = None) -> Draft:
-        """Write the rows without making them visible yet; all into one `partition`, if that is given."""
+    def draft(self, rows: DataFrame | Draft, partition: str | None = None, gathered: bool = False) -> Draft:
+        """Write the rows without making them visible yet; all into one `partition`, if that is given.
+
+        Rows that are `gathered` by partition already are written from where they are.
+        """
         if isinstance(rows, Draft):
             return rows
         if partition:
             return Draft(dict(rows.dtypes), {partition: self._write(rows)[_WHOLE]})
         parted = rows.withColumn(_PART, self.partition) if self.version.partition_by else rows
-        return Draft(dict(rows.dtypes), self._write(parted))
+        return Draft(dict(rows.dtypes), self._write(parted, gathered))
 
     def preview(self, draft: Draft) -> DataFrame:
         """The rows of a draft, to check them before they become visible."""
@@ -151,13 +154,13 @@ class Table:
         bad = self._scan([folders.pop(_SET_ASIDE)] if _SET_ASIDE in folders else [], types)
         return Draft({name: types[name] for name in columns}, folders), bad
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, gathered: bool = False) -> dict[str, str]:
         name = f"data/{uuid4().hex}"
         location = f"{self.folder.location}/{name}"
         if _PART not in rows.columns:
             rows.write.save(location, self.version.file_format, **self.version.options)
             return {_WHOLE: name}
-        if self.version.partition_by:
+        if self.version.partition_by and not gathered:
             # Otherwise every task writes a file for every partition. Adaptive execution splits the large ones.
             rows = rows.hint("rebalance", _PART)
         rows.write.save(location, self.version.file_format, partitionBy=_PART, **self.version.options)
