@@ -5,18 +5,20 @@ one month, and every job here reads and rewrites only the months that its input
 shuffled once, as staged rows, into shares of a month. Only there do they get their long surrogate keys.
 """
 
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.checks import not_null, relationship, require
-from starmill.operators.joins import balanced_join, look_up, unseen_rows
+from starmill.operators.joins import balanced_join, look_up, narrow_join, unseen_rows
 from starmill.operators.members import unknown_key
 from starmill.operators.rows import first_per_key
 from starmill.operators.shares import SHARE, Shares
 from starmill.plans.dimensions.aircraft import aircraft_dimension
 from starmill.plans.fact.rows import BUSINESS_KEY, FACT, YEAR_MONTH, Lookups, fact_rows, identify
+from starmill.session import side_by_side
 from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Batch, Draft, Table, Warehouse
 
@@ -33,6 +35,9 @@ END"""
 # Flights that were loaded from CSV files have no day of delivery, and count as delivered on this one.
 _BEFORE_ALL_DELIVERIES = "DATE'1900-01-01'"
 
+# Each month that is being rewritten may hold a broadcast of its own.
+_MONTHS_AT_ONCE = 4
+
 
 def open_fact(warehouse: Warehouse) -> Table:
     """The stored fact, which need not exist yet."""
@@ -96,24 +101,29 @@ def upsert_latest(fact: Table, quarantine: Table, flights: DataFrame, lookups: L
     """Merge flights so that the fact holds the latest delivered report of each, once.
 
     Rows without a business key go to the quarantine. Neither the order of loads nor repeating one
-    changes the fact. Only the months in which a report wins are written anew.
+    changes the fact. Only reports that have a rival are ranked, and only the months in which a stored
+    one is beaten are written anew.
     """
     flights = identify(flights)
     keyless = fact_rows(flights.where(f"NOT {_KEYED}"), *lookups)
     quarantine.append(keyless.exceptAll(quarantine.read()) if quarantine.exists else keyless)
-    reports = fact_rows(flights.where(_KEYED), *lookups)
-    if not fact.exists:
-        fact.replace(_latest(reports))
-        return
-    winners = materialize(winning_reports(reports, fact.read(fact.partitions_of(flights)), flights))
-    if months := fact.partitions_of(winners):
-        unchanged = fact.read(months).join(winners.select(BUSINESS_KEY), BUSINESS_KEY, "anti")
-        fact.replace_partitions(winners.unionByName(unchanged))
+
+    shares = share_out(fact, flights.where(_KEYED))
+    reports = fact_rows(shares.deal(shares.rows), *_least_members(lookups), shares)
+    stored = fact.read(shares.sizes) if fact.exists else keyless.limit(0)
+    reports = shares.mark(reports, _contested_keys(shares.rows, stored), BUSINESS_KEY, "has_rival")
+    unrivalled, contested = fact.sort_out(reports.drop(SHARE), F.col("has_rival"), keyless.columns, gathered=True)
+    contested = contested.drop("has_rival")
+    winners = fact.draft(winning_reports(contested, stored, contested))
+    beaten = stored.select(BUSINESS_KEY).join(fact.preview(winners).select(BUSINESS_KEY, "date_sk"), BUSINESS_KEY)
+    rewritten = _rewrite_months(fact, beaten, lambda rows, keys: narrow_join(rows, keys, BUSINESS_KEY, "anti"))
+    fact.revise(rewritten, [unrivalled, winners])
 
 
 def winning_reports(reports: DataFrame, stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The reports that are new or beat the stored one. Only stored rows with one of their `keys` are ranked."""
-    rivals = stored.join(keys.select(BUSINESS_KEY).distinct(), BUSINESS_KEY, "semi")
+    known = materialize(stored.select(BUSINESS_KEY).intersect(keys.select(BUSINESS_KEY)))
+    rivals = narrow_join(stored, known, BUSINESS_KEY, "semi")
     contest = reports.withColumn("is_new", F.lit(True)).unionByName(rivals.withColumn("is_new", F.lit(False)))
     return _latest(contest).where("is_new").drop("is_new")
 
@@ -160,5 +170,37 @@ def _draft(fact: Table, dealt: DataFrame, lookups: Lookups, shares: Shares) -> D
     return fact.draft(fact_rows(dealt, *lookups, shares).drop(SHARE), gathered=True)
 
 
+def _rewrite_months(fact: Table, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> list[Draft]:
+    """Draft the months that the `date_sk` of narrow `changes` fall in, from their stored rows and their changes.
+
+    A month needs only its own changes, which are seldom too many to broadcast, so its rows stay in place.
+    """
+    changes = materialize(changes.withColumn("month", fact.partition).drop("date_sk").distinct())
+    months = [month for (month,) in changes.select("month").distinct().collect()]
+
+    def rewrite(month: str) -> Draft:
+        return fact.draft(apply(fact.read([month]), changes.where(F.col("month") == month).drop("month")), month)
+
+    lots = [months[start : start + _MONTHS_AT_ONCE] for start in range(0, len(months), _MONTHS_AT_ONCE)]
+    return [draft for lot in lots for draft in side_by_side(fact.spark, rewrite, lot)]
+
+
+def _contested_keys(flights: DataFrame, stored: DataFrame) -> DataFrame:
+    """The business key and `SHARE` of the flights that are stored already or reported more than once."""
+    reports = flights.select(BUSINESS_KEY, SHARE).unionByName(stored.select(BUSINESS_KEY), allowMissingColumns=True)
+    counts = reports.groupBy(BUSINESS_KEY).agg(F.count("*").alias("reports"), F.collect_set(SHARE).alias("shares"))
+    return counts.where("reports > 1").select(BUSINESS_KEY, F.explode("shares").alias(SHARE))
+
+
+def _least_members(lookups: Lookups) -> Lookups:
+    """Of a repeated member only the key that `_latest` would prefer, so that a report makes a single row."""
+
+    def least(dimension: DataFrame, code: str, key: str) -> DataFrame:
+        return dimension.groupBy(code).agg(F.min(F.coalesce(key, unknown_key())).alias(key))
+
+    airports, aircraft = lookups
+    return Lookups(least(airports, "airport_code", "airport_sk"), least(aircraft, "tail_number", "aircraft_sk"))
+
+
 def _latest(reports: DataFrame) -> DataFrame:
     return first_per_key(reports, [BUSINESS_KEY], [F.desc("delivered_on")])

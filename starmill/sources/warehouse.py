@@ -117,17 +117,21 @@ class Table:
 
     def replace(self, rows: DataFrame | Draft) -> Self:
         """Make these rows the whole table."""
-        return self._publish(self.draft(rows), kept={})
+        return self._publish([self.draft(rows)], kept={})
 
     def append(self, rows: DataFrame | Draft, batch: Batch | None = None) -> Self:
         """Add the rows, creating the table if need be. A column that only one side has is null on the other."""
-        return self._publish(self.draft(rows), self.version.partitions, batch)
+        return self._publish([self.draft(rows)], self.version.partitions, batch)
 
     def replace_partitions(self, rows: DataFrame | Draft, batch: Batch | None = None) -> Self:
         """Replace the partitions that the rows fall in, and leave the others alone."""
-        draft = self.draft(rows)
-        others = {name: folders for name, folders in self.version.partitions.items() if name not in draft.folders}
-        return self._publish(draft, others, batch)
+        return self.revise([self.draft(rows)], batch=batch)
+
+    def revise(self, rewritten: Sequence[Draft], added: Sequence[Draft] = (), batch: Batch | None = None) -> Self:
+        """In one change, replace the partitions of the `rewritten` drafts and append the `added` ones."""
+        replaced = {name for draft in rewritten for name in draft.folders}
+        others = {name: folders for name, folders in self.version.partitions.items() if name not in replaced}
+        return self._publish([*rewritten, *added], others, batch)
 
     def draft(self, rows: DataFrame | Draft, partition: str | None = None, gathered: bool = False) -> Draft:
         """Write the rows without making them visible yet; all into one `partition`, if that is given.
@@ -145,11 +149,13 @@ class Table:
         """The rows of a draft, to check them before they become visible."""
         return self._scan(list(draft.folders.values()), draft.columns)
 
-    def sort_out(self, rows: DataFrame, is_bad: Column, columns: Sequence[str]) -> tuple[Draft, DataFrame]:
+    def sort_out(
+        self, rows: DataFrame, is_bad: Column, columns: Sequence[str], gathered: bool = False
+    ) -> tuple[Draft, DataFrame]:
         """Compute the rows once, giving a draft with `columns` of the good ones, and the bad ones whole."""
         notes = {name: F.when(is_bad, F.col(name)) for name in rows.columns if name not in columns}
         part = F.when(is_bad, _SET_ASIDE).otherwise(self.partition)
-        folders = self._write(rows.withColumns({**notes, _PART: part}))
+        folders = self._write(rows.withColumns({**notes, _PART: part}), gathered)
         types = dict(rows.dtypes)
         bad = self._scan([folders.pop(_SET_ASIDE)] if _SET_ASIDE in folders else [], types)
         return Draft({name: types[name] for name in columns}, folders), bad
@@ -174,16 +180,19 @@ class Table:
         locations = [f"{self.folder.location}/{folder}" for folder in folders]
         return self.spark.read.load(locations, self.version.file_format, schema, **self.version.options)
 
-    def _publish(self, draft: Draft, kept: Mapping[str, list[str]], batch: Batch | None = None) -> Self:
+    def _publish(self, drafts: Sequence[Draft], kept: Mapping[str, list[str]], batch: Batch | None = None) -> Self:
         columns = dict(self.version.columns) if kept else {}
-        for name, kind in draft.columns.items():
-            if columns.setdefault(name, kind) != kind:
-                raise ValueError(f"{name} is {columns[name]} in {self.folder.location}, not {kind}")
+        partitions = dict(kept)
+        for draft in drafts:
+            for name, kind in draft.columns.items():
+                if columns.setdefault(name, kind) != kind:
+                    raise ValueError(f"{name} is {columns[name]} in {self.folder.location}, not {kind}")
+            partitions |= {name: [*partitions.get(name, []), new] for name, new in draft.folders.items()}
         version = replace(
             self.version,
             number=self.version.number + 1,
             columns=columns,
-            partitions={**kept, **{name: [*kept.get(name, []), new] for name, new in draft.folders.items()}},
+            partitions=partitions,
             batches={**self.version.batches, **({batch.stream: batch.number} if batch else {})},
         )
         try:

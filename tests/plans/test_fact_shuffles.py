@@ -5,7 +5,8 @@ from datetime import date
 
 import pytest
 
-from starmill.plans.fact import queries
+from starmill.plans.fact import loads, queries
+from tests.support.compare import rows_of
 from tests.support.sources import flight, write_sources
 
 
@@ -45,3 +46,11 @@ def moves(spark, configure, monkeypatch):
 def test_full_load_moves_the_flights_once(spark, folder, moves):
     assert queries.fact_flights(spark, folder).count() == 4
     assert moves == ["staged"]
+
+
+def test_upsert_ranks_only_reports_with_a_rival(spark, folder, monkeypatch):
+    ranked, latest = [], loads._latest
+    monkeypatch.setattr(loads, "_latest", lambda reports: ranked.append(reports.count()) or latest(reports))
+    stored = queries.fact_upsert_latest(spark, folder, loads=[(None, "2024-09-01"), ("2024-09-01", None)])
+    assert rows_of(stored, "date_sk", "distance") == [(20240304, 7), (20240305, 400), (20240306, 400)]
+    assert ranked == [0, 2]
