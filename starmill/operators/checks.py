@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.joins import look_up, with_known_size
 from starmill.operators.rows import union_all
+from starmill.operators.shares import Shares
 from starmill.sources.literals import sql_literal
 from starmill.sources.scratch import materialize
 
@@ -129,13 +130,16 @@ def require(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> None:
         raise ChecksFailed("; ".join(failed))
 
 
-def with_faults(tables: Mapping[str, DataFrame], table: str, faults: Mapping[str, Sequence[Check]]) -> DataFrame:
+def with_faults(
+    tables: Mapping[str, DataFrame], table: str, faults: Mapping[str, Sequence[Check]], shares: Shares | None = None
+) -> DataFrame:
     """All rows of `table`, with the sorted names of their faults in `faults`, comma-separated.
 
     A row has a fault if it violates any of the checks listed for it. Rows are joined only with the
     offending values, and only for the checks that found some, so a sound table is never shuffled.
+    Neither is a faulty one that is dealt into `shares`.
     """
-    rows = tables[table]
+    rows, find = tables[table], shares.look_up if shares else look_up
     columns = rows.columns
     conditions = {check: check.suspect for checks in faults.values() for check in checks if check.is_row_rule}
     by_value = [check for checks in faults.values() for check in checks if not check.is_row_rule]
@@ -146,7 +150,7 @@ def with_faults(tables: Mapping[str, DataFrame], table: str, faults: Mapping[str
             value = F.col("value").try_cast(rows.schema[check.column].dataType)
             offenders = with_known_size(offences.where(f"check_no = {number}").select(value, F.lit(True)))
             conditions[check] = f"_offends_{number}"
-            rows = look_up(rows, check.column, offenders, into=conditions[check], default=F.lit(False))
+            rows = find(rows, check.column, offenders, into=conditions[check], default=F.lit(False))
     names = [
         F.when(F.expr(" OR ".join(f"({conditions.get(check, 'false')})" for check in checks)), name)
         for name, checks in sorted(faults.items())

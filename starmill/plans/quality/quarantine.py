@@ -1,14 +1,14 @@
 """Keeping faulty rows out of the published fact."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.checks import not_null, require, unique, with_faults
-from starmill.plans.fact.loads import open_fact
-from starmill.plans.fact.rows import BUSINESS_KEY, FACT
+from starmill.operators.shares import SHARE
+from starmill.plans.fact.loads import open_fact, share_out
+from starmill.plans.fact.rows import BUSINESS_KEY, FACT, fact_rows
 from starmill.plans.quality.suite import DELAY_SUM, DISTANCE, MINOR_DELAYS, RELATIONSHIPS
+from starmill.plans.star import DIMENSIONS, Star
 from starmill.sources.warehouse import Warehouse
 
 FAULTS = {
@@ -21,13 +21,16 @@ FAULTS = {
 }
 
 
-def publish_sound_rows(star: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+def publish_sound_rows(star: Star, warehouse: Warehouse) -> DataFrame:
     """Replace the stored fact by its rows without faults, and return the quarantine with the others.
 
     Quarantined rows are kept whole, with their `faults`, so the two tables together are the fact.
     """
     fact = open_fact(warehouse)
-    sound, faulty = fact.sort_out(with_faults(star, FACT, FAULTS), F.expr("faults != ''"), star[FACT].columns)
+    shares = share_out(fact, star["stg_flights"])
+    rows = fact_rows(shares.deal(shares.rows), *star.lookups, shares)
+    judged = with_faults({name: star[name] for name in DIMENSIONS} | {FACT: rows}, FACT, FAULTS, shares).drop(SHARE)
+    sound, faulty = fact.sort_out(judged, F.expr("faults != ''"), rows.drop(SHARE).columns, gathered=True)
     require({FACT: fact.preview(sound)}, [*FAULTS["null_key"], *FAULTS["repeated_key"]])
     quarantined = warehouse.store(f"quarantine.{FACT}", faulty)
     fact.replace(sound)

@@ -54,3 +54,8 @@ def test_upsert_ranks_only_reports_with_a_rival(spark, folder, monkeypatch):
     stored = queries.fact_upsert_latest(spark, folder, loads=[(None, "2024-09-01"), ("2024-09-01", None)])
     assert rows_of(stored, "date_sk", "distance") == [(20240304, 7), (20240305, 400), (20240306, 400)]
     assert ranked == [0, 2]
+
+
+def test_faults_are_marked_where_the_rows_lie(spark, folder, moves):
+    assert queries.fact_quarantine(spark, folder).where("faults LIKE '%repeated_key'").count() == 2
+    assert moves == ["staged"]
