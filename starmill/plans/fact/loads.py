@@ -71,10 +71,9 @@ def append_new_flights(fact: Table, flights: DataFrame, lookups: Lookups, batch:
     Rows that share a new key are all appended. A null key matches nothing, so its row is added by
     every load that sees it.
     """
-    flights = identify(flights)
-    if fact.exists:
-        flights = unseen_rows(flights, fact.read(fact.partitions_of(flights)), BUSINESS_KEY)
-    fact.append(fact_rows(flights, *lookups), batch)
+    shares = share_out(fact, flights)
+    dealt = _deal_unseen(fact, shares) if fact.folders(shares.sizes) else shares.deal(shares.rows)
+    fact.append(_draft(fact, dealt, lookups, shares), batch)
 
 
 def append_first_deliveries(fact: Table, flights: DataFrame, lookups: Lookups, batch: Batch | None = None) -> None:
@@ -170,6 +169,19 @@ def _draft(fact: Table, dealt: DataFrame, lookups: Lookups, shares: Shares) -> D
     return fact.draft(fact_rows(dealt, *lookups, shares).drop(SHARE), gathered=True)
 
 
+def _deal_unseen(fact: Table, shares: Shares) -> DataFrame:
+    """The dealt flights whose key is not stored.
+
+    Only their keys are joined with the stored ones. Of a share without a new key, as most are when a source
+    holds the whole history, only the keyless rows are moved.
+    """
+    keys = shares.rows.select(BUSINESS_KEY, SHARE).where(_KEYED)
+    unseen = materialize(unseen_rows(keys, fact.read(shares.sizes), BUSINESS_KEY))
+    with_news = F.broadcast(unseen.selectExpr(SHARE, "true AS has_news").distinct())
+    flights = shares.rows.join(with_news, SHARE, "left").where(f"has_news OR NOT {_KEYED}")
+    return shares.mark(identify(shares.deal(flights)), unseen, BUSINESS_KEY, "is_new").where(f"is_new OR NOT {_KEYED}")
+
+
 def _rewrite_months(fact: Table, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> list[Draft]:
     """Draft the months that the `date_sk` of narrow `changes` fall in, from their stored rows and their changes.
 

@@ -5,9 +5,12 @@ from datetime import date
 
 import pytest
 
+from starmill.operators.shares import Shares
 from starmill.plans.fact import loads, queries
+from starmill.plans.staging.flights import stage_flights
+from starmill.plans.star import Star
 from tests.support.compare import rows_of
-from tests.support.sources import flight, write_sources
+from tests.support.sources import flight, source_frame, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +62,14 @@ def test_upsert_ranks_only_reports_with_a_rival(spark, folder, monkeypatch):
 def test_faults_are_marked_where_the_rows_lie(spark, folder, moves):
     assert queries.fact_quarantine(spark, folder).where("faults LIKE '%repeated_key'").count() == 2
     assert moves == ["staged"]
+
+
+def test_reloading_the_history_deals_no_flights_of_complete_months(spark, folder, warehouse, monkeypatch):
+    fact, lookups = loads.open_fact(warehouse), Star.from_folder(spark, folder).pin("dim_aircraft").lookups
+    history = stage_flights(source_frame(spark, "raw_flights", [flight(month=1), flight(), flight(day=5)]))
+    loads.append_new_flights(fact, history.where("day = 4"), lookups)
+    dealt, deal = [], Shares.deal
+    monkeypatch.setattr(Shares, "deal", lambda self, rows: dealt.append(rows) or deal(self, rows))
+    loads.append_new_flights(fact, history, lookups)
+    assert [rows_of(rows, "month") for rows in dealt if "taxi_out" in rows.columns] == [[(3,), (3,)]]
+    assert rows_of(fact.read(), "date_sk") == [(20240104,), (20240304,), (20240305,)]
