@@ -73,3 +73,9 @@ def test_reloading_the_history_deals_no_flights_of_complete_months(spark, folder
     loads.append_new_flights(fact, history, lookups)
     assert [rows_of(rows, "month") for rows in dealt if "taxi_out" in rows.columns] == [[(3,), (3,)]]
     assert rows_of(fact.read(), "date_sk") == [(20240104,), (20240304,), (20240305,)]
+
+
+def test_each_append_moves_its_flights_once(spark, folder, moves):
+    stored = queries.fact_incremental_append(spark, folder, loads=[(None, "2024-09-01"), (None, None)])
+    assert rows_of(stored, "date_sk", "run_no") == [(20240304, 1), (20240305, 1), (20240306, 2)]
+    assert moves == ["staged", "staged"]
