@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.checks import not_null, relationship, require
-from starmill.operators.joins import balanced_join, look_up, narrow_join, unseen_rows
+from starmill.operators.joins import balanced_join, narrow_join, unseen_rows
 from starmill.operators.members import unknown_key
 from starmill.operators.rows import first_per_key
 from starmill.operators.shares import SHARE, Shares
@@ -148,11 +148,9 @@ def rekey_late_aircraft(fact: Table, dimension: Table, registry: DataFrame, data
     members = materialize(first_per_key(aircraft_dimension(registry, database, waiting), ["tail_number"]))
     keys = members.select("tail_number", "aircraft_sk")
     changed = balanced_join(waiting.drop("aircraft_sk"), keys, "tail_number", "inner")
-    if months := fact.partitions_of(changed):
+    if rewritten := _rewrite_months(fact, changed.select("date_sk", "tail_number", "aircraft_sk"), _with_aircraft):
         dimension.append(unseen_rows(members, dimension.read(), "aircraft_sk"))
-        rows = look_up(fact.read(months), "unmatched_tail", keys, "aircraft_sk", F.col("aircraft_sk"))
-        still_unmatched = F.when(F.col("aircraft_sk") == unknown_key(), F.col("unmatched_tail"))
-        fact.replace_partitions(rows.withColumn("unmatched_tail", still_unmatched))
+        fact.revise(rewritten)
     require(
         {FACT: fact.read(), "dim_aircraft": dimension.read()},
         [relationship(FACT, "aircraft_sk", "dim_aircraft", "aircraft_sk")],
@@ -197,6 +195,14 @@ def _rewrite_months(fact: Table, changes: DataFrame, apply: Callable[[DataFrame,
     return [draft for lot in lots for draft in side_by_side(fact.spark, rewrite, lot)]
 
 
+def _with_aircraft(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Fact rows with the aircraft key that the two-column table `keys` has for their unmatched tail."""
+    found = narrow_join(rows, keys.toDF("unmatched_tail", "found_sk"), "unmatched_tail", "left")
+    rekeyed = found.withColumn("aircraft_sk", F.coalesce("found_sk", "aircraft_sk"))
+    still_unmatched = F.when(F.col("aircraft_sk") == unknown_key(), F.col("unmatched_tail"))
+    return rekeyed.withColumn("unmatched_tail", still_unmatched).select(rows.columns)
+
+
 def _contested_keys(flights: DataFrame, stored: DataFrame) -> DataFrame:
     """The business key and `SHARE` of the flights that are stored already or reported more than once."""
     reports = flights.select(BUSINESS_KEY, SHARE).unionByName(stored.select(BUSINESS_KEY), allowMissingColumns=True)

@@ -83,7 +83,7 @@ def fact_rekey_late_aircraft(spark: SparkSession, source_dir: str, warehouse_dir
     """The stored flights that get their real aircraft key from the archived register delivery."""
     star, warehouse = Star.from_folder(spark, source_dir), Warehouse(spark, warehouse_dir)
     star.store("dim_aircraft", warehouse)
-    fact = open_fact(warehouse).replace(star["fact_flights"])
+    fact = replace_flights(open_fact(warehouse), star["stg_flights"], star.lookups)
     delivered = stage_registry(load_archive(star[REGISTRY.archive], REGISTRY, warehouse), star["mfr_aliases"])
     return rekey_late_aircraft(fact, warehouse.table("core.dim_aircraft"), delivered, star["stg_aircraft_db"])
 

@@ -7,6 +7,7 @@ import pytest
 
 from starmill.operators.shares import Shares
 from starmill.plans.fact import loads, queries
+from starmill.plans.staging.aircraft import stage_registry
 from starmill.plans.staging.flights import stage_flights
 from starmill.plans.star import Star
 from tests.support.compare import rows_of
@@ -79,3 +80,13 @@ def test_each_append_moves_its_flights_once(spark, folder, moves):
     stored = queries.fact_incremental_append(spark, folder, loads=[(None, "2024-09-01"), (None, None)])
     assert rows_of(stored, "date_sk", "run_no") == [(20240304, 1), (20240305, 1), (20240306, 2)]
     assert moves == ["staged", "staged"]
+
+
+def test_rekeying_moves_no_stored_row(spark, folder, warehouse, moves):
+    star = Star.from_folder(spark, folder)
+    star.store("dim_aircraft", warehouse)
+    fact = loads.replace_flights(loads.open_fact(warehouse), star["stg_flights"], star.lookups)
+    delivered = stage_registry(source_frame(spark, "raw_registry", [{"n_number": "2"}]), star["mfr_aliases"])
+    loads.rekey_late_aircraft(fact, warehouse.table("core.dim_aircraft"), delivered, star["stg_aircraft_db"])
+    assert rows_of(fact.read(), "unmatched_tail") == [(None,)] * 4
+    assert moves == ["staged"]
