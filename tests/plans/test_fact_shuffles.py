@@ -7,6 +7,7 @@ import pytest
 
 from starmill.operators.shares import Shares
 from starmill.plans.fact import loads, queries
+from starmill.plans.runs.build import BuildPolicy, build_star
 from starmill.plans.staging.aircraft import stage_registry
 from starmill.plans.staging.flights import stage_flights
 from starmill.plans.star import Star
@@ -90,3 +91,10 @@ def test_rekeying_moves_no_stored_row(spark, folder, warehouse, moves):
     loads.rekey_late_aircraft(fact, warehouse.table("core.dim_aircraft"), delivered, star["stg_aircraft_db"])
     assert rows_of(fact.read(), "unmatched_tail") == [(None,)] * 4
     assert moves == ["staged"]
+
+
+@pytest.mark.parametrize("mode", ["increment"])
+def test_a_build_moves_the_flights_once(spark, folder, warehouse, moves, mode):
+    build = build_star(Star.from_folder(spark, folder), warehouse, BuildPolicy(mode, warn_only=True))
+    assert build.tables["fact_flights"].count() == 4
+    assert moves == ["staged"]
