@@ -81,10 +81,10 @@ def append_first_deliveries(fact: Table, flights: DataFrame, lookups: Lookups, b
 
     Only the few keys that were delivered on more than one day are joined back to the wide rows.
     """
-    flights = identify(flights)
-    reports = flights.select(BUSINESS_KEY, "delivered_on")
+    shares = share_out(fact, flights)
+    reports = shares.rows.select(BUSINESS_KEY, "delivered_on")
     if fact.exists:
-        reports = reports.unionByName(fact.read(fact.partitions_of(flights)), allowMissingColumns=True)
+        reports = reports.unionByName(fact.read(shares.sizes), allowMissingColumns=True)
     repeated = (
         reports.selectExpr(BUSINESS_KEY, f"coalesce(delivered_on, {_BEFORE_ALL_DELIVERIES}) AS delivered_on")
         .groupBy(BUSINESS_KEY)
@@ -92,8 +92,9 @@ def append_first_deliveries(fact: Table, flights: DataFrame, lookups: Lookups, b
         .where("first_delivered < last_delivered")
         .drop("last_delivered")
     )
-    dated = balanced_join(flights, materialize(repeated), BUSINESS_KEY, "left")
-    fact.append(fact_rows(dated.where("(delivered_on > first_delivered) IS NOT TRUE"), *lookups), batch)
+    dealt = identify(shares.deal(shares.rows))
+    dated = shares.look_up(dealt, BUSINESS_KEY, materialize(repeated), into="first_delivered", default=F.lit(None))
+    fact.append(_draft(fact, dated.where("(delivered_on > first_delivered) IS NOT TRUE"), lookups, shares), batch)
 
 
 def upsert_latest(fact: Table, quarantine: Table, flights: DataFrame, lookups: Lookups) -> None:

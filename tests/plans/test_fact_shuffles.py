@@ -98,3 +98,10 @@ def test_a_build_moves_the_flights_once(spark, folder, warehouse, moves, mode):
     build = build_star(Star.from_folder(spark, folder), warehouse, BuildPolicy(mode, warn_only=True))
     assert build.tables["fact_flights"].count() == 4
     assert moves == ["staged"]
+
+
+def test_a_batch_of_deliveries_moves_its_flights_once(spark, folder, warehouse, moves):
+    star, fact = Star.from_folder(spark, folder).pin("dim_aircraft"), loads.open_fact(warehouse)
+    loads.append_first_deliveries(fact, star["stg_flights"], star.lookups)
+    assert rows_of(fact.read(), "distance") == [(400,)] * 3
+    assert moves == ["staged"]
