@@ -1,8 +1,9 @@
 """Findings that say what to put right in the sources, and what it would be worth."""
 
 from collections.abc import Mapping
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import ratio
@@ -17,6 +18,8 @@ JOINED_DIMENSIONS = {
     "dim_aircraft": ("tail_number", ("tail_number",)),
 }
 
+FLIGHTS_PER_TASK = 200_000
+
 
 def likely_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """For each unlisted airport code, the listed airport that it most likely stands for.
@@ -24,14 +27,20 @@ def likely_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     A carrier's flight with the same number and distance serves the same airports on other days. Each
     report with an unlisted code therefore votes for the listed one that its service usually has at
     that end. Columns: code, flights, likely_code (null without votes), votes, and their share of all.
+
+    Services are nearly as many as flights, so they are counted only in tasks of a bounded size. The counts
+    are first kept apart by input partition, which spreads a service with very many reports.
     """
     service = ["airline_code", "flight_number", "distance", "route_end"]
     ends = flights.selectExpr("*", "posexplode(array(origin_airport_code, dest_airport_code)) AS (route_end, code)")
-    uses = ends.where("code IS NOT NULL").groupBy(*service, "code").count()
+    ends = ends.where("code IS NOT NULL").select(*service, "code", F.spark_partition_id().alias("source"))
+    tasks = max(flights.sparkSession.sparkContext.defaultParallelism, ceil(flights.count() / FLIGHTS_PER_TASK))
+    parts = ends.repartition(tasks, *ends.columns).groupBy(ends.columns).count()
+    uses = parts.repartition(tasks, *service).groupBy(*service, "code").agg(F.expr("sum(count) AS count"))
     listed = airports.selectExpr("airport_code", "true").distinct()
-    uses = materialize(look_up(uses, "code", listed, into="listed", default=F.lit(False)))
-    usual = uses.where("listed").groupBy(service).agg(F.expr("min(struct(-count, code)).code AS likely_code"))
-    ballots = uses.where("NOT listed").join(usual, service, "left").groupBy("code", "likely_code").agg(
+    uses = look_up(uses, "code", listed, into="listed", default=F.lit(False))
+    usual = F.min(F.expr("if(listed, struct(-count, code), NULL)")).over(Window.partitionBy(*service))
+    ballots = uses.withColumn("likely_code", usual["code"]).where("NOT listed").groupBy("code", "likely_code").agg(
         F.expr("sum(count) AS flights"), F.expr("sum(if(likely_code IS NULL, 0, count)) AS votes")
     )
     return ballots.groupBy("code").agg(

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from starmill.operators.checks import run_checks
-from starmill.plans.audits.queries import dim_members_lost
+from starmill.plans.audits.queries import airport_code_recovery, dim_members_lost
 from starmill.plans.fact.rows import FACT
 from starmill.plans.quality.queries import dq_report
 from starmill.plans.quality.suite import checks_on
@@ -13,6 +13,7 @@ from starmill.plans.reports.queries import airport_rolling_delay
 from starmill.plans.star import Star
 from starmill.sources.csv_records import parse_lines
 from starmill.sources.layouts import FLIGHTS
+from tests.support.sources import flight, write_sources
 
 # The JVM does not compile longer methods to machine code.
 LONGEST_COMPILED_METHOD = 8000
@@ -76,3 +77,9 @@ def test_generated_code_is_short_enough_to_be_compiled(star, explain):
     for rows in (star[FACT], parse_lines(star[FLIGHTS.archive], FLIGHTS), run_checks(star, checks_on(FACT))):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
         assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
+def test_services_are_counted_in_as_many_tasks_as_the_flights_call_for(spark, tmp_path, explain, monkeypatch):
+    monkeypatch.setattr("starmill.plans.audits.repairs.FLIGHTS_PER_TASK", 1)
+    plan = explain(airport_code_recovery(spark, write_sources(tmp_path, raw_flights=[flight()] * 999)), "simple")
+    assert re.findall(r"Exchange hashpartitioning\(airline_code.*, (\d+)\)", plan) == ["999", "999"]
