@@ -119,13 +119,16 @@ class Search:
         return self._verified(met.selectExpr(f"least({both}).text AS earlier", f"greatest({both}).text AS later"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The grams of a pair fan out and are summed again within one task, so they are never shuffled."""
+        """The grams of a pair fan out and are summed again within one task, so they are never shuffled.
+
+        Both ends read one shuffle of the vectors. A plain `explode` would add a filter to one and so need two.
+        """
         pairs = materialize(candidates.distinct())
         for end in ("earlier", "later"):
             weights = self.vectors.selectExpr(f"text AS {end}", f"weights AS {end}_weights")
             pairs = balanced_join(pairs, weights, end, "inner")
         return (
-            pairs.selectExpr("earlier", "later", "later_weights", "explode(earlier_weights) AS (gram_id, weight)")
+            pairs.selectExpr("earlier", "later", "later_weights", "explode_outer(earlier_weights) AS (gram_id, weight)")
             .groupBy("earlier", "later")
             .agg(F.expr("sum(weight * try_element_at(later_weights, gram_id)) AS cosine"))
             .where(F.round("cosine", DECIMALS) > self.threshold)

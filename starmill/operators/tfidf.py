@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions import ColumnOrName
-from starmill.operators.joins import balanced_join
+from starmill.operators.joins import narrow_join
 from starmill.sources.scratch import materialize
 
 GRAM_SIZES = (2, 3, 4)
@@ -40,7 +40,7 @@ def term_scores(texts: DataFrame, sizes: Sequence[int] = GRAM_SIZES) -> DataFram
         .withColumn("gram_id", F.monotonically_increasing_id())
     )
     terms = grams.selectExpr("text", "explode_outer(grams) AS gram").groupBy("text", "gram").count()
-    return balanced_join(terms, vocabulary, "gram", "inner").selectExpr(
+    return narrow_join(terms, vocabulary, "gram", "inner").selectExpr(
         "text",
         "gram",
         "gram_id",

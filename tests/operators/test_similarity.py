@@ -91,3 +91,15 @@ def test_a_loose_search_fetches_vectors_for_hardly_any_dissimilar_pair(terms, co
     candidates = set(rows_of(exact_search(terms, 0.6).pairs()))
     assert candidates >= {pair for pair, cosine in cosines.items() if cosine > 0.6}
     assert sum(cosines[pair] < 0.55 for pair in candidates) <= 0.01 * len(candidates)
+
+
+def test_grams_stay_with_their_text_when_the_vocabulary_passes_the_broadcast_threshold(spark, texts, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    term_scores(spark.createDataFrame([(text,) for text in texts], "text string")).explain()
+    assert "hashpartitioning(gram" not in capsys.readouterr().out
+
+
+def test_both_ends_of_the_pairs_share_one_shuffle_of_the_vectors(terms, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    exact_search(terms, 0.8).pairs().explain()
+    assert "ReusedExchange" in capsys.readouterr().out
