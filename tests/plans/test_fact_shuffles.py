@@ -93,7 +93,7 @@ def test_rekeying_moves_no_stored_row(spark, folder, warehouse, moves):
     assert moves == ["staged"]
 
 
-@pytest.mark.parametrize("mode", ["increment"])
+@pytest.mark.parametrize("mode", ["append", "increment", "replace"])
 def test_a_build_moves_the_flights_once(spark, folder, warehouse, moves, mode):
     build = build_star(Star.from_folder(spark, folder), warehouse, BuildPolicy(mode, warn_only=True))
     assert build.tables["fact_flights"].count() == 4
