@@ -134,7 +134,7 @@ def backfill_months(fact: Table, arrived: DataFrame, history: DataFrame, lookups
     Returns the names of the rebuilt partitions.
     """
     months = fact.partitions_of(identify(arrived))
-    fact.replace_partitions(fact_rows(identify(history).where(fact.partition.isin(months)), *lookups))
+    fact.replace_partitions(_draft_all(fact, identify(history).where(fact.partition.isin(months)), lookups))
     return months
 
 

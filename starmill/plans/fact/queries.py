@@ -61,7 +61,7 @@ def fact_month_backfill(
 ) -> DataFrame:
     """Each month of the stored fact before and after rebuilding those that new deliveries touch."""
     star, fact = _star(spark, source_dir), open_fact(Warehouse(spark, warehouse_dir))
-    before = fact.replace(star.derive("fact_flights", stg_flights=_delivered_in(star, (None, new_from)))).read()
+    before = replace_flights(fact, _delivered_in(star, (None, new_from)), star.lookups).read()
     arrived = _delivered_in(star, (new_from, None))
     backfill_months(fact, arrived, star["stg_flights"], star.lookups)
     days = (

@@ -105,3 +105,8 @@ def test_a_batch_of_deliveries_moves_its_flights_once(spark, folder, warehouse,
     loads.append_first_deliveries(fact, star["stg_flights"], star.lookups)
     assert rows_of(fact.read(), "distance") == [(400,)] * 3
     assert moves == ["staged"]
+
+
+def test_backfill_moves_the_flights_of_its_months_once(spark, folder, moves):
+    assert rows_of(queries.fact_month_backfill(spark, folder), "rows_before", "rows_after") == [(2, 4)]
+    assert moves == ["staged", "staged"]
