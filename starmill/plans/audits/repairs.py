@@ -39,7 +39,8 @@ def likely_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     uses = parts.repartition(tasks, *service).groupBy(*service, "code").agg(F.expr("sum(count) AS count"))
     listed = airports.selectExpr("airport_code", "true").distinct()
     uses = look_up(uses, "code", listed, into="listed", default=F.lit(False))
-    usual = F.min(F.expr("if(listed, struct(-count, code), NULL)")).over(Window.partitionBy(*service))
+    is_known = " AND ".join(f"{name} IS NOT NULL" for name in service)
+    usual = F.min(F.expr(f"if(listed AND {is_known}, struct(-count, code), NULL)")).over(Window.partitionBy(*service))
     ballots = uses.withColumn("likely_code", usual["code"]).where("NOT listed").groupBy("code", "likely_code").agg(
         F.expr("sum(count) AS flights"), F.expr("sum(if(likely_code IS NULL, 0, count)) AS votes")
     )

@@ -13,6 +13,7 @@ from starmill.plans.reports.queries import airport_rolling_delay
 from starmill.plans.star import Star
 from starmill.sources.csv_records import parse_lines
 from starmill.sources.layouts import FLIGHTS
+from tests.support.compare import rows_of
 from tests.support.sources import flight, write_sources
 
 # The JVM does not compile longer methods to machine code.
@@ -83,3 +84,9 @@ def test_services_are_counted_in_as_many_tasks_as_the_flights_call_for(spark, tm
     monkeypatch.setattr("starmill.plans.audits.repairs.FLIGHTS_PER_TASK", 1)
     plan = explain(airport_code_recovery(spark, write_sources(tmp_path, raw_flights=[flight()] * 999)), "simple")
     assert re.findall(r"Exchange hashpartitioning\(airline_code.*, (\d+)\)", plan) == ["999", "999"]
+
+
+def test_flights_without_a_number_are_no_service_and_cast_no_vote(spark, tmp_path):
+    reports = [flight(flight_number=None), flight(flight_number=None, origin_airport="12345")]
+    folder = write_sources(tmp_path, raw_flights=reports, raw_airports=[{"iata_code": "HUB"}, {"iata_code": "BBB"}])
+    assert rows_of(airport_code_recovery(spark, folder), "code", "likely_code", "votes") == [("12345", None, 0)]
