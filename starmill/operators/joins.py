@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.tuning import fits_broadcast, has_few_rows
+from starmill.operators.tuning import FEW_ROWS, fits_broadcast, has_few_rows
 from starmill.sources.scratch import materialize
 
 # A key with more rows than this is hot, and is dealt out in shares of about this size.
@@ -75,15 +75,39 @@ def mark_listed(totals: DataFrame, listed: DataFrame) -> DataFrame:
     return totals.join(marks, listed.columns, "left").fillna(False, "listed")
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def mark_candidates(rows: DataFrame, number: Column, listed: DataFrame, into: str) -> DataFrame:
+    """Add `into`: true if the one-column table `listed` has a row's whole `number`, and seldom otherwise.
+
+    This sifts rows where they lie, ahead of an exact comparison. The list is broadcast as the bits of
+    `FEW_ROWS` words at most, however long it is; a longer one merely lets more rows pass.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value.cast("long"), 6), FEW_ROWS)
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(value, 64).cast("int"))
+
+    words = listed.groupBy(word(listed[0]).alias("_word")).agg(F.bit_or(bit(listed[0])).alias("_bits"))
+    sifted = rows.join(F.broadcast(words), word(number) == F.col("_word"), "left")
+    is_set = F.col("_bits").bitwiseAND(bit(number)) != 0
+    return sifted.select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias(into))
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
     """The rows whose key is not in `stored`. A null key matches nothing, so its rows always pass.
 
     This is a single anti join, whose hot keys adaptive execution splits. Rows without a key are salted
-    by the partition that they come from, so they do not gather either.
+    by the partition that they come from, so they do not gather either. Given a number of `tasks`, the
+    stored keys are dealt out to so many at least, and each holds its part in memory, so nothing is sorted.
     """
     salted = rows.withColumn("_salt", F.when(F.isnull(key), F.spark_partition_id()).otherwise(0))
     # The stored side's 0 is no constant, which the optimizer would take out of the join's keys.
     known = stored.select(key, F.isnull(key).cast("int").alias("_salt"))
+    if tasks:
+        # The salt of a key that cannot be null is a constant after all.
+        salt = ["_salt"] if rows.schema[key].nullable and stored.schema[key].nullable else []
+        known = known.repartition(tasks, key, *salt).hint("shuffle_hash")
     return salted.join(known, [key, "_salt"], "anti").select(rows.columns)
 
 

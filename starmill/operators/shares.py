@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators import joins
-from starmill.operators.tuning import fits_broadcast
+from starmill.operators.tuning import compiled_apart, fits_broadcast
 from starmill.sources.literals import literal_rows
 from starmill.sources.scratch import materialize
 
@@ -16,6 +16,14 @@ SHARE = "_share"
 
 ROWS_PER_TASK = 250_000
 
+# So many rows of a full share have one bit between them when they are sifted.
+ROWS_PER_BIT = 2
+
+
+def tasks_for(rows: int) -> int:
+    """How many tasks so many rows call for. Spark would shuffle a single partition again for a join."""
+    return max(ceil(rows / ROWS_PER_TASK), 2)
+
 
 class Shares:
     """Rows divided into shares of about `ROWS_PER_TASK` at most, each within one of a few named groups.
@@ -49,6 +57,17 @@ class Shares:
         self._key, self._key_shares = key, uses.withColumn("_salt", every_salt).select(key, share)
         # Spark would shuffle a single partition again for a join.
         self._count = max(sum(widths), 2)
+        self._shares_of = {name: range(first, first + width) for name, first, width in places}
+
+    def within(self, groups: Sequence[str]) -> Column:
+        """Whether a row's `SHARE` lies in one of these groups."""
+        return F.col(SHARE).isin([share for name in groups for share in self._shares_of[name]])
+
+    def mark_candidates(self, listed: DataFrame, key: str, into: str) -> DataFrame:
+        """`rows` with the column `into`, ahead of dealing: true wherever `mark` would be, and for a few more."""
+        bits = ceil(min(max(self.sizes.values(), default=1), ROWS_PER_TASK) / ROWS_PER_BIT)
+        number = F.col(SHARE).cast("long") * bits + F.pmod(F.xxhash64(key), bits)
+        return joins.mark_candidates(compiled_apart(self.rows), number, listed.select(number), into)
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Move rows to the partition of their `SHARE`."""

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.checks import not_null, relationship, require
-from starmill.operators.joins import balanced_join, narrow_join, unseen_rows
+from starmill.operators.joins import balanced_join, mark_candidates, narrow_join, unseen_rows
 from starmill.operators.members import unknown_key
 from starmill.operators.rows import first_per_key
-from starmill.operators.shares import SHARE, Shares
+from starmill.operators.shares import SHARE, Shares, tasks_for
 from starmill.plans.dimensions.aircraft import aircraft_dimension
 from starmill.plans.fact.rows import BUSINESS_KEY, FACT, YEAR_MONTH, Lookups, fact_rows, identify
 from starmill.session import side_by_side
@@ -41,7 +41,7 @@ _MONTHS_AT_ONCE = 4
 
 def open_fact(warehouse: Warehouse) -> Table:
     """The stored fact, which need not exist yet."""
-    return warehouse.table(f"core.{FACT}", partition_by=_PARTITION)
+    return warehouse.table(f"core.{FACT}", partition_by=_PARTITION, compression="zstd")
 
 
 def admit_flights(flights: DataFrame, on_null_key: NullKeyPolicy) -> DataFrame:
@@ -171,14 +171,24 @@ def _draft(fact: Table, dealt: DataFrame, lookups: Lookups, shares: Shares) -> D
 def _deal_unseen(fact: Table, shares: Shares) -> DataFrame:
     """The dealt flights whose key is not stored.
 
-    Only their keys are joined with the stored ones. Of a share without a new key, as most are when a source
-    holds the whole history, only the keyless rows are moved.
+    Only keys are joined with the stored ones, and only those of stored months. Flights that turn out to be
+    stored, as most are when a source holds the whole history, are sifted out before they would be moved.
     """
-    keys = shares.rows.select(BUSINESS_KEY, SHARE).where(_KEYED)
-    unseen = materialize(unseen_rows(keys, fact.read(shares.sizes), BUSINESS_KEY))
-    with_news = F.broadcast(unseen.selectExpr(SHARE, "true AS has_news").distinct())
-    flights = shares.rows.join(with_news, SHARE, "left").where(f"has_news OR NOT {_KEYED}")
-    return shares.mark(identify(shares.deal(flights)), unseen, BUSINESS_KEY, "is_new").where(f"is_new OR NOT {_KEYED}")
+    months = [month for month in shares.sizes if month in fact.version.partitions]
+    in_doubt = F.expr(_KEYED) & shares.within(months)
+    keys = shares.rows.select(BUSINESS_KEY, SHARE).where(in_doubt)
+    unseen = materialize(_unseen_keys(keys, sum(shares.sizes[month] for month in months), fact.read(months)))
+    flights = shares.mark_candidates(unseen, BUSINESS_KEY, "may_be_new").where(F.col("may_be_new") | ~in_doubt)
+    marked = shares.mark(identify(shares.deal(flights)), unseen, BUSINESS_KEY, "is_new")
+    return marked.where(F.col("is_new") | ~in_doubt)
+
+
+def _unseen_keys(keys: DataFrame, count: int, stored: DataFrame) -> DataFrame:
+    """Those of about `count` keys that are not stored. For a few late reports, few stored keys are moved."""
+    stored_count, key_hash = stored.count(), F.xxhash64(BUSINESS_KEY)
+    if 2 * count < stored_count:
+        stored = mark_candidates(stored, key_hash, keys.select(key_hash), "may_match").where("may_match")
+    return unseen_rows(keys, stored, BUSINESS_KEY, tasks_for(max(count, stored_count)))
 
 
 def _rewrite_months(fact: Table, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> list[Draft]:

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import balanced_join, full_outer_join, look_up, mark_listed, unseen_rows
+from starmill.operators.joins import balanced_join, full_outer_join, look_up, mark_candidates, mark_listed, unseen_rows
 from starmill.operators.tuning import fits_broadcast
 from starmill.sources.scratch import materialize
 from tests.support.compare import rows_of
@@ -69,3 +69,19 @@ def test_null_keys_are_never_seen(spark):
         spark.createDataFrame([(key,) for key in keys], "key int") for keys in ([1, 2, 2, None], [1, 1, 3, None])
     )
     assert rows_of(unseen_rows(arriving, stored, "key")) == [(None,), (2,), (2,)]
+
+
+def test_unseen_rows_are_found_in_as_many_tasks_as_asked_for(spark):
+    unseen = unseen_rows(spark.range(3000), spark.range(1000, 5000), "id", tasks=20)
+    assert unseen.selectExpr("id", "spark_partition_id() AS task").selectExpr(
+        "count(*)", "max(id)", "count(DISTINCT task)"
+    ).first() == (1000, 999, 20)
+
+
+@pytest.mark.parametrize("words, expected", [(1000, [-64, -1, 0, 63]), (1, [-65, -64, -1, 0, 63, 64])])
+def test_sifting_loses_no_listed_row_however_few_its_bits(spark, monkeypatch, words, expected):
+    monkeypatch.setattr("starmill.operators.joins.FEW_ROWS", words)
+    listed = spark.createDataFrame([(-64,), (-1,), (0,), (63,), (63,), (None,)], "number long")
+    marked = mark_candidates(spark.range(-70, 70), F.col("id"), listed, "passes")
+    assert marked.count() == 140
+    assert sorted(row.id for row in marked.where("passes").collect()) == expected

@@ -77,6 +77,28 @@ def test_reloading_the_history_deals_no_flights_of_complete_months(spark, folder
     assert rows_of(fact.read(), "date_sk") == [(20240104,), (20240304,), (20240305,)]
 
 
+def test_a_late_report_moves_neither_the_stored_flights_nor_keys_of_new_months(spark, folder, warehouse, monkeypatch):
+    fact, lookups = loads.open_fact(warehouse), Star.from_folder(spark, folder).pin("dim_aircraft").lookups
+    stored, april = ([flight(month=month, flight_number=str(number)) for number in range(200)] for month in (3, 4))
+    loads.append_new_flights(fact, stage_flights(source_frame(spark, "raw_flights", stored)), lookups)
+    dealt, deal, compared, compare = [], Shares.deal, [], loads.unseen_rows
+    monkeypatch.setattr(Shares, "deal", lambda self, rows: dealt.append(rows) or deal(self, rows))
+    monkeypatch.setattr(loads, "unseen_rows", lambda *given: compared.extend(given[:2]) or compare(*given))
+
+    delivery = [*stored[:50], flight(day=9), flight(airline=None), *april]
+    loads.append_new_flights(fact, stage_flights(source_frame(spark, "raw_flights", delivery)), lookups)
+
+    assert rows_of(fact.read().groupBy("date_sk").count()) == [(20240304, 201), (20240309, 1), (20240404, 200)]
+    assert [keys.count() for keys in compared] == [51, 50]
+    (moved,) = [rows for rows in dealt if "taxi_out" in rows.columns]
+    assert moved.where("month = 3").count() < 8
+
+
+def test_the_fact_is_stored_tightly_compressed(spark, folder):
+    (file,) = queries.fact_flights(spark, folder).inputFiles()
+    assert file.endswith(".zstd.parquet")
+
+
 def test_each_append_moves_its_flights_once(spark, folder, moves):
     stored = queries.fact_incremental_append(spark, folder, loads=[(None, "2024-09-01"), (None, None)])
     assert rows_of(stored, "date_sk", "run_no") == [(20240304, 1), (20240305, 1), (20240306, 2)]
