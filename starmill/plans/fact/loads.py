fact_upsert_latest: read each delivery three times, not five

Symptom: Every upsert read its delivery five times, and the stored months that it changed five times.
Evidence: On 4 million flights it read 41,167,276 rows in 214 CPU s. Two scans of each delivery only picked out some 2,500 keyless reports, and two scans of the stored keys only found again which rivals were stored.
Fix: Sort the reports out once and reuse the outcome. Keyless ones are set aside by the write that drafts the others, and the count of rivals also says which keys are stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2699 -> 3090 s, shuffle 4.72 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 4.09 GB, longest task 57 -> 36 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 16792 -> 11407 s, shuffle 37.24 -> 36.19 GB, spill 6.58 -> 5.46 GB, read 38.82 -> 27.77 GB, longest task 102 -> 40 s, peak JVM execution memory of a task 940 -> 1208 MB; with hot keys, at 1 GB of input CPU 3306 -> 2447 s, shuffle 4.59 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.93 GB, longest task 57 -> 25 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -104,26 +104,27 @@ def upsert_latest(fact: Table, quarantine: Table, flights: DataFrame, lookups: L
     changes the fact. Only reports that have a rival are ranked, and only the months in which a stored
     one is beaten are written anew.
     """
-    flights = identify(flights)
-    keyless = fact_rows(flights.where(f"NOT {_KEYED}"), *lookups)
+    shares = share_out(fact, flights)
+    reports = fact_rows(shares.deal(shares.rows), *_least_members(lookups), shares)
+    columns = reports.drop(SHARE).columns
+    stored = fact.read(shares.sizes) if fact.exists else reports.select(columns).limit(0)
+    contested = materialize(_contested_keys(shares.rows, stored))
+    reports = shares.mark(reports, contested, BUSINESS_KEY, "has_rival").drop(SHARE)
+    unrivalled, set_aside = fact.sort_out(reports, F.expr(f"has_rival OR NOT {_KEYED}"), columns, gathered=True)
+
+    keyless = _once_per_member(set_aside.where(f"NOT {_KEYED}"), lookups).select(columns)
     quarantine.append(keyless.exceptAll(quarantine.read()) if quarantine.exists else keyless)
 
-    shares = share_out(fact, flights.where(_KEYED))
-    reports = fact_rows(shares.deal(shares.rows), *_least_members(lookups), shares)
-    stored = fact.read(shares.sizes) if fact.exists else keyless.limit(0)
-    reports = shares.mark(reports, _contested_keys(shares.rows, stored), BUSINESS_KEY, "has_rival")
-    unrivalled, contested = fact.sort_out(reports.drop(SHARE), F.col("has_rival"), keyless.columns, gathered=True)
-    contested = contested.drop("has_rival")
-    winners = fact.draft(winning_reports(contested, stored, contested))
-    beaten = stored.select(BUSINESS_KEY).join(fact.preview(winners).select(BUSINESS_KEY, "date_sk"), BUSINESS_KEY)
+    known = materialize(contested.where("is_stored").select(BUSINESS_KEY).distinct())
+    winners = fact.draft(winning_reports(set_aside.where(_KEYED).select(columns), stored, known))
+    beaten = fact.preview(winners).select(BUSINESS_KEY, "date_sk").join(known, BUSINESS_KEY, "semi")
     rewritten = _rewrite_months(fact, beaten, lambda rows, keys: narrow_join(rows, keys, BUSINESS_KEY, "anti"))
     fact.revise(rewritten, [unrivalled, winners])
 
 
 def winning_reports(reports: DataFrame, stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The reports that are new or beat the stored one. Only stored rows with one of their `keys` are ranked."""
-    known = materialize(stored.select(BUSINESS_KEY).intersect(keys.select(BUSINESS_KEY)))
-    rivals = narrow_join(stored, known, BUSINESS_KEY, "semi")
+    rivals = narrow_join(stored, keys.select(BUSINESS_KEY), BUSINESS_KEY, "semi")
     contest = reports.withColumn("is_new", F.lit(True)).unionByName(rivals.withColumn("is_new", F.lit(False)))
     return _latest(contest).where("is_new").drop("is_new")
 
@@ -215,10 +216,14 @@ def _with_aircraft(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _contested_keys(flights: DataFrame, stored: DataFrame) -> DataFrame:
-    """The business key and `SHARE` of the flights that are stored already or reported more than once."""
+    """The business key, `is_stored` and `SHARE` of the flights that are stored already or reported more than once."""
     reports = flights.select(BUSINESS_KEY, SHARE).unionByName(stored.select(BUSINESS_KEY), allowMissingColumns=True)
-    counts = reports.groupBy(BUSINESS_KEY).agg(F.count("*").alias("reports"), F.collect_set(SHARE).alias("shares"))
-    return counts.where("reports > 1").select(BUSINESS_KEY, F.explode("shares").alias(SHARE))
+    counts = reports.groupBy(BUSINESS_KEY).agg(
+        F.count(BUSINESS_KEY).alias("reports"),
+        F.bool_or(F.isnull(SHARE)).alias("is_stored"),
+        F.collect_set(SHARE).alias("shares"),
+    )
+    return counts.where("reports > 1").select(BUSINESS_KEY, "is_stored", F.explode("shares").alias(SHARE))
 
 
 def _least_members(lookups: Lookups) -> Lookups:
@@ -231,5 +236,16 @@ def _least_members(lookups: Lookups) -> Lookups:
     return Lookups(least(airports, "airport_code", "airport_sk"), least(aircraft, "tail_number", "aircraft_sk"))
 
 
+def _once_per_member(rows: DataFrame, lookups: Lookups) -> DataFrame:
+    """Fact rows that were made with `_least_members`, multiplied as the whole dimensions multiply them.
+
+    A member's key is the hash of its code, so the key is repeated just as often as the code.
+    """
+    airports, aircraft = lookups.airports.select("airport_sk"), lookups.aircraft.select("aircraft_sk")
+    for key, members in {"aircraft_sk": aircraft, "origin_airport_sk": airports, "dest_airport_sk": airports}.items():
+        rows = balanced_join(rows, members.toDF(key).where(F.col(key) != unknown_key()), key, "left")
+    return rows
+
+
 def _latest(reports: DataFrame) -> DataFrame:
     return first_per_key(reports, [BUSINESS_KEY], [F.desc("delivered_on")])
