@@ -37,17 +37,18 @@ class Shares:
 
     def __init__(self, rows: DataFrame, group: Column, key: str, spread: Sequence[str]):
         uses = materialize(rows.groupBy(group.alias("_group"), key).count())
-        self.sizes: dict[str, int] = dict(sorted(uses.groupBy("_group").sum("count").collect()))
+        totals = sorted(uses.groupBy("_group").agg(F.sum("count"), F.max("count")).collect())
+        self.sizes: dict[str, int] = {name: size for name, size, _ in totals}
         widths = [ceil(size / ROWS_PER_TASK) for size in self.sizes.values()]
         places = list(zip(self.sizes, accumulate(widths, initial=0), widths))
         layout = F.broadcast(literal_rows(rows.sparkSession, places, "_group string, _first int, _width int"))
         placed, uses = rows.withColumn("_group", group).join(layout, "_group", "left"), uses.join(layout, "_group")
 
         salt = every_salt = F.lit(0)
-        if max(widths, default=1) > 1:
+        if any(size > ROWS_PER_TASK and hottest > joins.ROWS_PER_SHARE for _, size, hottest in totals):
             name, parts = F.xxhash64("_group", key), F.ceil(F.col("count") / joins.ROWS_PER_SHARE)
             hot = uses.select(name.alias("_hot"), parts.alias("_parts")).where("_parts > 1")
-            hot = F.broadcast(hot.orderBy(F.desc("_parts"), "_hot").limit(joins.MAX_SHARES))
+            hot = F.broadcast(materialize(hot.orderBy(F.desc("_parts"), "_hot").limit(joins.MAX_SHARES)))
             placed, uses = (side.join(hot, name == F.col("_hot"), "left") for side in (placed, uses))
             salts = F.least(F.coalesce("_parts", F.lit(1)), "_width")
             salt, every_salt = F.pmod(F.xxhash64(*spread), salts), F.explode(F.sequence(F.lit(0), salts - 1))

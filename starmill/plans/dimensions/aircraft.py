@@ -68,7 +68,9 @@ def aircraft_dimension(registry: DataFrame, database: DataFrame, flights: DataFr
     Most listed aircraft never fly, so both sources are narrowed before they are merged.
     """
     flying = materialize(flights.select("tail_number").distinct())
-    merged = merge_aircraft(*[balanced_join(source, flying, "tail_number", "semi") for source in (registry, database)])
+    registered, listed = (balanced_join(source, flying, "tail_number", "semi") for source in (registry, database))
+    # The merge reads the register's side up to three times, and would stage and narrow it each time.
+    merged = merge_aircraft(materialize(registered), listed)
     members = merged.select("tail_number", "manufacturer", "model", "year_built", "seat_count", *_classes())
     return keyed_dimension(members, "tail_number", "aircraft_sk")
 

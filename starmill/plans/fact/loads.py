@@ -188,6 +188,7 @@ def _unseen_keys(keys: DataFrame, count: int, stored: DataFrame) -> DataFrame:
     """Those of about `count` keys that are not stored. For a few late reports, few stored keys are moved."""
     stored_count, key_hash = stored.count(), F.xxhash64(BUSINESS_KEY)
     if 2 * count < stored_count:
+        keys = materialize(keys)
         stored = mark_candidates(stored, key_hash, keys.select(key_hash), "may_match").where("may_match")
     return unseen_rows(keys, stored, BUSINESS_KEY, tasks_for(max(count, stored_count)))
 

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from starmill.operators import shares
 from starmill.plans.fact import loads
 from starmill.plans.fact.rows import BUSINESS_KEY, fact_rows
 from starmill.plans.star import Star
@@ -81,3 +82,31 @@ def test_upsert_quarantines_keyless_rows_as_the_full_fact_has_them(star, warehou
     assert quarantine.read().dtypes == fact.read().dtypes == keyless.dtypes
     assert rows_of(quarantine.read()) == rows_of(keyless)
     assert (quarantine.read().count(), fact.read().count()) == (13, 3)
+
+
+def test_late_reports_are_read_three_times_and_only_new_or_keyless_ones_added(star, warehouse, scans):
+    fact, flights = loads.open_fact(warehouse), star["stg_flights"]
+    earlier = flights.where(flights.delivered_on < LATER)
+    loads.append_new_flights(fact, earlier.union(earlier), star.lookups)
+    before = fact.read()
+    scans.clear()
+    loads.append_new_flights(fact, flights, star.lookups)
+    assert times_read("raw_flights", scans) == 3
+    added = fact_rows(flights, *star.lookups).where(f"{BUSINESS_KEY} IS NULL OR date_sk = 20240306")
+    assert rows_of(fact.read()) == rows_of(before.union(added))
+
+
+@pytest.mark.parametrize("hot_from, joins", [(2, 2), (100, 1)])
+def test_hot_tails_are_not_sought_again_whenever_flights_are_read(star, warehouse, monkeypatch, hot_from, joins):
+    monkeypatch.setattr(shares, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(shares.joins, "ROWS_PER_SHARE", hot_from)
+    rows = loads.share_out(loads.open_fact(warehouse), star["stg_flights"]).rows
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort" not in plan and plan.count("Join") == joins
+    assert rows.dropna(subset=shares.SHARE).count() == 8
+
+
+def test_the_aircraft_dimension_stages_the_register_once(spark, folder, scans):
+    members = Star.from_folder(spark, folder).pin("dim_aircraft")["dim_aircraft"]
+    assert times_read("raw_registry", scans) == 1
+    assert rows_of(members, "tail_number") == [("N1",), ("N1",), ("N2",), ("UNKNOWN",)]
