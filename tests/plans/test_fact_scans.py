@@ -8,6 +8,7 @@ import pytest
 from starmill.operators import shares
 from starmill.plans.fact import loads
 from starmill.plans.fact.rows import BUSINESS_KEY, fact_rows
+from starmill.plans.runs.build import BuildPolicy, build_star
 from starmill.plans.star import Star
 from tests.support.compare import rows_of
 from tests.support.sources import flight, write_sources
@@ -110,3 +111,24 @@ def test_the_aircraft_dimension_stages_the_register_once(spark, folder, scans):
     members = Star.from_folder(spark, folder).pin("dim_aircraft")["dim_aircraft"]
     assert times_read("raw_registry", scans) == 1
     assert rows_of(members, "tail_number") == [("N1",), ("N1",), ("N2",), ("UNKNOWN",)]
+
+
+@pytest.mark.parametrize("mode, on_null_key", [("append", "keep"), ("replace", "drop")])
+def test_a_build_counts_the_flights_once_and_loses_none(
+    spark, folder, star, warehouse, scans, monkeypatch, mode, on_null_key
+):
+    monkeypatch.setattr(shares, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(shares.joins, "ROWS_PER_SHARE", 2)
+    monkeypatch.setattr(shares, "fits_broadcast", lambda pairs: "aircraft_sk" not in pairs.columns)
+    policy = BuildPolicy(mode, warn_only=True, on_null_key=on_null_key, ignore_case=True)
+    tables = build_star(Star.from_folder(spark, folder), warehouse, policy).tables
+    assert times_read("stg_flights", scans) == 2
+    admitted = loads.admit_flights(star["stg_flights"], on_null_key)
+    assert rows_of(tables["fact_flights"]) == rows_of(fact_rows(admitted, *star.lookups))
+    assert rows_of(tables["dim_aircraft"]) == rows_of(star["dim_aircraft"])
+
+
+def test_a_build_without_flights_has_nothing_to_count(spark, empty_dir, warehouse):
+    tables = build_star(Star.from_folder(spark, empty_dir), warehouse, BuildPolicy(ignore_case=True)).tables
+    assert tables["fact_flights"].isEmpty()
+    assert rows_of(tables["dim_aircraft"], "tail_number") == [("UNKNOWN",)]
